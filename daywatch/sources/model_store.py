@@ -1,0 +1,75 @@
+"""Models as Parquet tables: `risk_models.parquet`, and `forest_trees.parquet` for a forest's trees.
+
+Saving adds a folder `version=N` and never touches an earlier one. The model row is written last,
+and loading takes the latest version that has it, so a stopped run leaves the earlier model in use.
+"""
+
+from dataclasses import asdict
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from daywatch import schemas
+from daywatch.models.autoencoder import Autoencoder, Layer
+from daywatch.models.forest import IsolationForest
+from daywatch.models.scaling import Scaler
+from daywatch.models.scoring import Calibration, RiskModel
+from daywatch.sources.storage import complete_versions
+from daywatch.sources.tables import DataFolder, read_table, small_table, write_table
+
+SCALER = schemas.schema(position=schemas.INT, feature=schemas.STRING, mean=schemas.DOUBLE, scale=schemas.DOUBLE)
+
+
+def saved_versions(spark: SparkSession, folder: str) -> list[int]:
+    return complete_versions(spark, f"{folder}/version", "/risk_models.parquet")
+
+
+def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
+    """Store the model, with its type, feature order, scaler and calibration, as the folder's next version."""
+    version = DataFolder(spark, f"{folder}/version={max(saved_versions(spark, folder), default=0) + 1}")
+    detector = model.detector
+    row = {"model_type": model.model_type, "feature_cols": detector.feature_cols, **asdict(model.calibration)}
+    if isinstance(detector, IsolationForest):
+        row |= {"scaler_mean": [], "scaler_scale": [], "layers": []}
+        trees = [{"tree_id": tree_id, "nodes": nodes} for tree_id, nodes in enumerate(detector.trees)]
+        write_table(small_table(spark, trees, schemas.FOREST_TREES), version.path("forest_trees"))
+    else:
+        layers = [asdict(layer) for layer in detector.layers]
+        row |= {"scaler_mean": detector.scaler.mean, "scaler_scale": detector.scaler.scale, "layers": layers}
+    write_table(small_table(spark, [row], schemas.RISK_MODELS), version.path("risk_models"))
+
+
+def load_model(spark: SparkSession, folder: str, model_type: str | None = None) -> RiskModel:
+    """Load the latest saved model, or one whose tables lie directly in the folder.
+
+    `model_type` is needed only where the table holds several models. A missing model is an error.
+    """
+    versions = saved_versions(spark, folder)
+    tables = DataFolder(spark, f"{folder}/version={versions[-1]}" if versions else folder)
+    stored = tables["risk_models"]
+    rows = (stored.where(F.col("model_type") == model_type) if model_type else stored).take(2)
+    if not rows:
+        raise LookupError(f"No {model_type or 'model'} is stored in {folder}")
+    if len(rows) > 1:
+        raise LookupError(f"Several models are stored in {folder}; name the type to load")
+
+    row = rows[0]
+    if row.model_type == IsolationForest.model_type:
+        detector = IsolationForest.from_table(row.feature_cols, tables["forest_trees"])
+    elif row.model_type == Autoencoder.model_type:
+        scaler = Scaler(tuple(row.feature_cols), tuple(row.scaler_mean), tuple(row.scaler_scale))
+        detector = Autoencoder(scaler, tuple(Layer(**layer.asDict()) for layer in row.layers))
+    else:
+        raise ValueError(f"Unknown model type {row.model_type!r} in {folder}")
+    return RiskModel(detector, Calibration(row.score_min, row.score_max))
+
+
+def save_scaler(spark: SparkSession, scaler: Scaler, path: str) -> None:
+    """Store each feature's mean and scale, one row per feature in feature order."""
+    parameters = zip(range(len(scaler.mean)), scaler.feature_cols, scaler.mean, scaler.scale)
+    write_table(small_table(spark, [dict(zip(SCALER.names, row)) for row in parameters], SCALER), path)
+
+
+def load_scaler(spark: SparkSession, path: str) -> Scaler:
+    _, feature_cols, mean, scale = zip(*sorted(read_table(spark, path, SCALER).collect()))
+    return Scaler(feature_cols, mean, scale)
