@@ -6,6 +6,7 @@ from daywatch.functions.sql import columns, literal, named
 from daywatch.operators.quantiles import exact_quantiles
 from daywatch.operators.sessions import flag_sessions
 from daywatch.operators.summaries import LABEL_COUNTS, session_measures, stacked
+from daywatch.sources.storage import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_REACH = 1.5
@@ -14,16 +15,24 @@ FENCE_SLACK = 1e-9
 
 
 def describe(table: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each measure's non-null values."""
-    quartiles = exact_quantiles(stacked(table, measures), "value", QUARTILES, by="measure")
+    """Count, mean, sample deviation, extremes and exact quartiles of each measure's non-null values.
+
+    The table is read once, into the frequency of each value; everything else follows from those.
+    """
+    counts = materialize(stacked(table, measures).where("value IS NOT NULL").groupBy("measure", "value").count())
+    quartiles = exact_quantiles(counts, "value", QUARTILES, by="measure", weight="count")
 
     def description(name: str) -> str:
         q25, q50, q75 = (f"double({literal(q)})" for q in quartiles.get(name, [None] * 3))
-        return f"""struct('{name}' AS measure, count({name}) AS value_count, avg({name}) AS mean,
-                          stddev_samp({name}) AS std, double(min({name})) AS min,
-                          {q25} AS q25, {q50} AS q50, {q75} AS q75, double(max({name})) AS max)"""
-
-    descriptions = table.selectExpr(f"array({', '.join(map(description, measures))}) AS descriptions")
+        own = f"FILTER (WHERE measure = '{name}')"
+        # Moments about the median, which is never further than one deviation from the mean.
+        size, offset, squares = (f"sum(count * pow(value - {q50}, {power})) {own}" for power in range(3))
+        return f"""struct('{name}' AS measure, coalesce(sum(count) {own}, 0) AS value_count,
+                          {q50} + {offset} / {size} AS mean,
+                          sqrt(try_divide({squares} - {offset} * {offset} / {size}, {size} - 1)) AS std,
+                          min(value) {own} AS min, {q25} AS q25, {q50} AS q50, {q75} AS q75, max(value) {own} AS max)"""
+
+    descriptions = counts.selectExpr(f"array({', '.join(map(description, measures))}) AS descriptions")
     return descriptions.selectExpr("inline(descriptions)")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.daywatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+FEW_USERS = 100
 
 
 def is_small(table: DataFrame) -> bool:
@@ -32,5 +33,15 @@ def look_up(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Colum
 
 
 def restrict_to_users(history: DataFrame, records: DataFrame) -> DataFrame:
-    """The rows of `history` that belong to a user who occurs in `records`."""
-    return look_up(history, gather_if_small(records.select("user_id")).distinct(), "user_id", "left_semi")
+    """The rows of `history` that belong to a user who occurs in `records`.
+
+    A few users become a filter that reaches the scan, where Parquet statistics let it skip most of
+    a table sorted by user. More users take a semi-join.
+    """
+    if not is_small(records):
+        return look_up(history, records.select("user_id").distinct(), "user_id", "left_semi")
+    users = records.select("user_id").coalesce(1).distinct()
+    listed = [row.user_id for row in users.take(FEW_USERS + 1)]
+    if len(listed) <= FEW_USERS:
+        return history.where(F.col("user_id").isin(listed))
+    return history.join(F.broadcast(users), "user_id", "left_semi")

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daywatch import schemas
 from daywatch.functions.sql import columns
 from daywatch.operators.features import daily_features
-from daywatch.sources.csv_logs import CSV_COLUMNS, parse_lines, read_features_csv, read_lines, write_csv
-from daywatch.sources.tables import read_catalog, read_optional_table, replacing
+from daywatch.sources.csv_logs import CSV_COLUMNS, parse_lines, read_lines, with_log_ids
+from daywatch.sources.tables import read_catalog, read_csv, read_optional_table, replacing, write_csv, write_table
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,16 @@ def load_lines(lines: DataFrame, output: str) -> LoadedLog:
     )
 
 
+def import_logs(spark: SparkSession, logs: str, output: str) -> None:
+    """Turn a folder of CSV session logs into the Parquet log that the other jobs read.
+
+    The log goes to `output/activity_log.parquet`; the loaded sessions and the quarantined lines go
+    to `output/sessions`.
+    """
+    loaded = load_lines(read_lines(spark, logs), f"{output}/sessions")
+    write_table(with_log_ids(loaded.activity).selectExpr(*schemas.ACTIVITY_LOG.names), f"{output}/activity_log.parquet")
+
+
 def build_feature_files(spark: SparkSession, logs: str, catalog: str, output: str) -> DataFrame:
     """Turn a folder of CSV session logs into CSV features.
 
@@ -46,4 +57,4 @@ def build_feature_files(spark: SparkSession, logs: str, catalog: str, output: st
     """
     loaded = load_lines(read_lines(spark, logs), f"{output}/sessions")
     write_csv(daily_features(loaded.activity, read_catalog(spark, catalog), order="line_id"), f"{output}/features")
-    return read_features_csv(spark, f"{output}/features")
+    return read_csv(spark, f"{output}/features", schemas.FEATURES)

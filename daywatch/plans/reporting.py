@@ -52,6 +52,15 @@ def write_incident_documents(
     return _publish(render_documents(_reports(spark, scored, activity, user_id)), output, user_id)
 
 
+def read_incident_document(spark: SparkSession, documents: str, user_id: str) -> str:
+    """Fetch one user's audit document, an HTML page, from the folder of documents."""
+    fields = schemas.schema(user_id=schemas.STRING, document=schemas.STRING)
+    found = UserFolder(spark, documents).read(fields, user_id).first()
+    if found is None:
+        raise UnknownUserError(f"Unknown user {user_id!r}")
+    return found.document
+
+
 def export_payloads(spark: SparkSession, scored: str, activity: str, output: str) -> DataFrame:
     """Write every user's scored days and raw sessions as JSON, and return an outline of each payload."""
     days, sessions = read_table(spark, scored, schemas.SCORED_DAYS), read_activity(spark, activity)

@@ -13,9 +13,10 @@ from daywatch.operators.profiles import USER_DAY
 from daywatch.operators.sessions import acceptable
 from daywatch.sources.features_table import read_features
 from daywatch.sources.incremental import AppendTable
+from daywatch.sources.json_requests import validate_requests
 from daywatch.sources.model_store import load_model, save_model
 from daywatch.sources.storage import materialize
-from daywatch.sources.tables import read_activity, read_alerts, read_catalog, read_table, write_table
+from daywatch.sources.tables import read_activity, read_alerts, read_catalog, read_table, small_table, write_table
 
 
 def score_features(
@@ -41,14 +42,30 @@ def recalibrate(
     return scale.grade(raw.withColumns(ends))
 
 
+def _scored_alone(records: DataFrame, activity: str, catalog: str, model: RiskModel) -> DataFrame:
+    spark = records.sparkSession
+    features = candidate_features(records, read_activity(spark, activity), read_catalog(spark, catalog))
+    return model.score(features.selectExpr("record_id", *USER_DAY, *schemas.FEATURE_NAMES)).drop("raw_score")
+
+
 def evaluate_records(
     spark: SparkSession, records: str, activity: str, catalog: str, model: str, model_type: str | None = None
 ) -> DataFrame:
     """Score candidate records, each alone against the stored log. Nothing is written."""
     candidates = acceptable(read_table(spark, records, schemas.LIVE_ACTIVITY)).distinct()
-    features = candidate_features(candidates, read_activity(spark, activity), read_catalog(spark, catalog))
-    features = features.selectExpr("record_id", *USER_DAY, *schemas.FEATURE_NAMES)
-    return load_model(spark, model, model_type).score(features).drop("raw_score")
+    return _scored_alone(candidates, activity, catalog, load_model(spark, model, model_type))
+
+
+def evaluate_request(
+    spark: SparkSession, body: str, activity: str, catalog: str, model: str, model_type: str | None = None
+) -> DataFrame:
+    """Score one activity record, given as JSON, against the stored log. Nothing is written."""
+    request = small_table(spark, [{"request_id": 0, "body": body}], schemas.ACTIVITY_REQUESTS)
+    checked = validate_requests(request).withColumnRenamed("request_id", "record_id").first()
+    if checked.status != "accepted":
+        raise ValueError(f"The record is {checked.status}: {', '.join(checked.bad_fields) or 'not one JSON object'}")
+    record = small_table(spark, [checked.asDict()], schemas.LIVE_ACTIVITY)
+    return _scored_alone(record, activity, catalog, load_model(spark, model, model_type))
 
 
 def backfill_alerts(spark: SparkSession, scored: str, activity: str, alerts: str) -> None:

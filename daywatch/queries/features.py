@@ -6,16 +6,25 @@ from daywatch.operators import profiles, summaries
 from daywatch.operators.features import Frames, features_of
 from daywatch.operators.sessions import with_durations
 from daywatch.plans.features import build_features
-from daywatch.plans.ingestion import load_lines
+from daywatch.plans.ingestion import LoadedLog, load_lines
 from daywatch.queries import _inputs
 from daywatch.sources.features_table import read_features
 from daywatch.sources.storage import new_run_folder
 from daywatch.sources.tables import DataFolder
 
 
+def _loaded(spark: SparkSession, data_dir: str) -> LoadedLog:
+    return load_lines(DataFolder(spark, data_dir)["activity_csv_lines"], new_run_folder(spark, "csv-load"))
+
+
 def load_activity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw CSV lines into a typed activity table, quarantining the broken ones."""
-    return load_lines(DataFolder(spark, data_dir)["activity_csv_lines"], new_run_folder(spark, "csv-load")).activity
+    return _loaded(spark, data_dir).activity
+
+
+def quarantined_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw CSV lines that a load sets aside, each with the reason."""
+    return _loaded(spark, data_dir).quarantine
 
 
 def session_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ _TABLES = {
     "employees": "employees",
     "earlier_alerts": "alert_log",
 }
+_SCORE_COLUMNS = ("record_id", "user_id", "date", *FEATURE_NAMES, "risk_score", "risk_level", "alert_triggered")
 
 
 def _settings(spark: SparkSession, data_dir: str, *inputs: str, source: str = "live_activity") -> dict:
@@ -42,9 +43,15 @@ def append_live_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole live job, and return each record's features and risk as of its arrival."""
     job = LiveScoring(**_settings(spark, data_dir, "history", "catalog"), model=data_dir, model_type=SCORING_MODEL)
-    return job.run().selectExpr(
-        "record_id", "user_id", "date", *FEATURE_NAMES, "risk_score", "risk_level", "alert_triggered"
-    )
+    return job.run().selectExpr(*_SCORE_COLUMNS)
+
+
+def score_posted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From posted JSON to risk: validate the requests, and run the live job on the accepted ones."""
+    validation = RequestValidation(**_settings(spark, data_dir, source="activity_requests"))
+    validation.run()
+    settings = {**_settings(spark, data_dir, "history", "catalog"), "source": validation.accepted.path}
+    return LiveScoring(**settings, model=data_dir, model_type=SCORING_MODEL).run().selectExpr(*_SCORE_COLUMNS)
 
 
 def raise_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +72,7 @@ def stream_user_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live user-day's profile, written once when the day closes or the input ends."""
-    job = DailyProfiles(**_settings(spark, data_dir, "catalog"))
-    job.run()
-    job.close_open_days()
-    return job.result()
+    return DailyProfiles(**_settings(spark, data_dir, "catalog"), input_ends=True).run()
 
 
 def stream_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:

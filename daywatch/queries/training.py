@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daywatch.functions.sql import named
 from daywatch.models import splitting
 from daywatch.models.autoencoder_training import HISTORY
 from daywatch.models.pca import fit_principal_plane
@@ -37,6 +38,15 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir).days.where("split IS NOT NULL").selectExpr("user_id", "date", "is_anomaly", "split")
 
 
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and anomaly rate of the training set and of the test set."""
+    return (
+        stratified_split(spark, data_dir)
+        .groupBy("split")
+        .agg(*named(user_days="count(*)", anomalous_days="sum(is_anomaly)", anomaly_rate_pct="100 * avg(is_anomaly)"))
+    )
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a scaler, and give the features with mean 0 and deviation 1."""
     features = _stored_features(spark, data_dir)

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows and models cost much time per byte, so keep the cores busy even on a small shuffle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Jobs and micro-batches share most of their generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column triples the time to build a plan.

@@ -1,4 +1,4 @@
-"""Session logs and feature tables as CSV.
+"""Raw session logs in CSV.
 
 Logs are read line by line and checked with native expressions. Spark's CSV reader would quietly
 accept an unclosed quote, and cannot tell an unlabelled line (good) from a cut-off one (bad).
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from daywatch import schemas
 from daywatch.functions.clock import strict_date
 from daywatch.functions.numeric import finite
-from daywatch.sources.storage import exists
-from daywatch.sources.tables import replacing
+from daywatch.functions.sql import named
+from daywatch.operators.lookups import look_up
+from daywatch.operators.ordering import running_totals
+from daywatch.sources.storage import exists, materialize
 
 CSV_COLUMNS = (*schemas.ACTIVITY_FIELDS, "is_anomaly")
 
@@ -20,9 +22,6 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
 _HEADER = r'\A(?:user_id|"user_id")(?:,|\z)'
 _DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
-# Doubled quotes, and no trimming, so that any text survives writing and reading.
-_DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of CSV files, as `line_id`, `source_file` and `line`.
@@ -38,6 +37,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def with_log_ids(sessions: DataFrame) -> DataFrame:
+    """Add `log_id`, a plain number in reading order, to stored rows that came from `read_lines`.
+
+    Only the size of each file block is shuffled; a row's id is its place in its block plus the blocks before.
+    """
+    placed = sessions.selectExpr("*", "line_id.file", "line_id.block")
+    blocks = placed.groupBy("file", "block").agg(*named(first_row="min(line_id.row)", last_row="max(line_id.row)"))
+    ends = running_totals(materialize(blocks), [], ["file", "block"], sums={"last_id": "last_row - first_row + 1"})
+    numbered = look_up(placed, ends, ["file", "block"])
+    return numbered.selectExpr("last_id - (last_row - line_id.row) AS log_id", *sessions.columns)
+
+
 def _typed(name: str, text: str) -> Column:
     """The field's value, or null if the text does not fit its type."""
     match name:
@@ -74,14 +85,3 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                       WHEN size(fields) NOT IN (14, 15) THEN size(fields) || ' fields' {unfit} END"""
     typed = split.withColumns({name: _typed(name, text) for name, text in texts.items()})
     return typed.selectExpr(*lines.columns, *CSV_COLUMNS, f"{reason} AS reason")
-
-
-def write_csv(table: DataFrame, folder: str) -> None:
-    """Replace a folder with CSV files that each have a header."""
-    replacing(table).options(**_DIALECT).csv(folder)
-
-
-def read_features_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """A CSV features folder. Other columns than the features', or a broken line, are an error."""
-    strict = {"mode": "FAILFAST", "enforceSchema": "false", "multiLine": "true"}
-    return spark.read.schema(schemas.FEATURES).options(**_DIALECT, **strict).csv(folder)

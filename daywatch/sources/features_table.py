@@ -1,11 +1,11 @@
-"""The features table, as the batch job writes it or as the live jobs keep it."""
+"""The features table, as a batch job writes it, in Parquet or CSV, or as the live jobs keep it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daywatch import schemas
 from daywatch.sources.incremental import MergeTable
-from daywatch.sources.storage import exists
-from daywatch.sources.tables import read_table
+from daywatch.sources.storage import exists, holds_csv
+from daywatch.sources.tables import read_csv, read_table
 
 
 def live_features_table(spark: SparkSession, path: str) -> MergeTable:
@@ -14,7 +14,7 @@ def live_features_table(spark: SparkSession, path: str) -> MergeTable:
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of either kind of features table. A missing one is an error."""
+    """The current rows of any kind of features table. A missing one is an error."""
     if exists(spark, f"{path}/snapshots"):
         return live_features_table(spark, path).read()
-    return read_table(spark, path, schemas.FEATURES)
+    return (read_csv if holds_csv(spark, path) else read_table)(spark, path, schemas.FEATURES)

@@ -51,7 +51,8 @@ class MergeTable:
 
     A batch writes just its own rows, to `changes/batch=N`, so its cost does not grow with the table.
     Reading lays the changes over the latest `snapshots/batch=N`. A new snapshot is taken every
-    `snapshot_every` batches, which bounds the changes that a read has to merge.
+    `snapshot_every` batches, which bounds the changes that a read has to merge. Every file is sorted
+    by `user_id`, so that a read for a few users can skip most of it.
     """
 
     spark: SparkSession
@@ -98,4 +99,5 @@ class MergeTable:
         return reader.option("basePath", folder).parquet(*(f"{folder}/batch={batch}" for batch in batches))
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        write_table(rows.selectExpr(*self.schema.names), f"{self.path}/{kind}/batch={batch}")
+        by_user = rows.selectExpr(*self.schema.names).sortWithinPartitions("user_id")
+        write_table(by_user, f"{self.path}/{kind}/batch={batch}")

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a CSV file, or a folder with such files."""
+    file_system, pattern = _locate(spark, path if path.endswith(".csv") else f"{path}/*.csv")
+    return bool(file_system.globStatus(pattern))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -1,4 +1,4 @@
-"""Parquet and JSON tables with fixed schemas."""
+"""Parquet, CSV and JSON tables with fixed schemas."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,10 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daywatch import schemas
-from daywatch.sources.storage import exists, is_file
+from daywatch.sources.storage import exists, holds_csv, is_file
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# Doubled quotes, and no trimming, so that any text survives writing and reading.
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # Whatever the cluster's defaults, a write replaces its whole folder and marks it as complete.
 _REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -68,6 +71,13 @@ def read_optional_table(spark: SparkSession, path: str, schema: StructType) -> D
     return read_table(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A CSV file or folder with headers. A missing table, other columns or a broken line are errors."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No table at {path}")
+    return spark.read.csv(path, schema, mode="FAILFAST", enforceSchema=False, multiLine=True, **_CSV_OPTIONS)
+
+
 def read_activity(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.ACTIVITY_LOG)
 
@@ -76,12 +86,28 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.FILE_CATALOG)
 
 
+def catalog_of(
+    spark: SparkSession, ordinary: Mapping[str, Sequence[str]], confidential: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """A file catalog from each department's lists of ordinary and of confidential files."""
+    entries = [
+        {"file_name": file_name, "department": department, "confidential": is_confidential}
+        for is_confidential, listing in ((False, ordinary), (True, confidential))
+        for department, file_names in listing.items()
+        for file_name in file_names
+    ]
+    numbered = [{"entry_id": number, **entry} for number, entry in enumerate(entries)]
+    return small_table(spark, numbered, schemas.FILE_CATALOG)
+
+
 def read_employees(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.EMPLOYEES)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The alert table; empty until the first alert has been raised."""
+    """The alert table, in Parquet or CSV; empty until the first alert has been raised."""
+    if holds_csv(spark, path):
+        return read_csv(spark, path, schemas.ALERTS)
     return read_optional_table(spark, path, schemas.ALERTS)
 
 
@@ -94,7 +120,7 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
         # The file source takes only folders and patterns, so name the file by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return reader.parquet(path)
+    return reader.parquet(path).selectExpr(*schema.names)
 
 
 def replacing(table: DataFrame) -> DataFrameWriter:
@@ -107,6 +133,11 @@ def write_table(table: DataFrame, path: str) -> None:
     replacing(table).parquet(path)
 
 
+def write_csv(table: DataFrame, path: str) -> None:
+    """Replace a folder with CSV files that each have a header."""
+    replacing(table).csv(path, **_CSV_OPTIONS)
+
+
 def write_json(table: DataFrame, path: str) -> None:
     """Replace a folder of JSON lines, keeping null fields."""
     replacing(table).options(**JSON_OPTIONS).json(path)

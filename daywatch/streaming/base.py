@@ -60,6 +60,9 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Give tables their starting rows. This runs at every start and skips what is already there."""
 
+    def finish(self) -> None:
+        """Write what is due once a run has worked off all its input."""
+
     def start(self) -> StreamingQuery:
         self.prepare()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -70,6 +73,7 @@ class StreamJob(ABC):
     def run(self) -> DataFrame:
         """Run until the stream ends, and return the result."""
         self.start().awaitTermination()
+        self.finish()
         return self.result()
 
     def _read(self, schema: StructType) -> DataFrame:

@@ -60,9 +60,13 @@ class DailyProfiles(RecordJob):
     Days are closed by the time of *receipt*. A watermark on the records' own dates would let one
     future-dated record close everyone's day, and would drop late records unseen. So the open days
     and the clock are kept as small tables, one version per batch.
+
+    With `input_ends`, a run finishes by writing the days that are still open. Should records come
+    after all, the next batch takes those rows back and reopens their days.
     """
 
     catalog: str
+    input_ends: bool = False
 
     @property
     def profiles(self) -> AppendTable:
@@ -111,12 +115,8 @@ class DailyProfiles(RecordJob):
             lambda: self._clock.append(small_table(self.spark, [{"today": today}], self._clock.schema), batch),
         ]
 
-    def close_open_days(self) -> None:
-        """Write the days that are still open, after a run that has worked off the last of the input.
-
-        Should records come after all, the next batch takes these rows back and reopens their days.
-        """
-        batches = complete_versions(self.spark, f"{self._open_days.path}/batch")
+    def finish(self) -> None:
+        batches = complete_versions(self.spark, f"{self._open_days.path}/batch") if self.input_ends else []
         if batches:
             self.profiles.append(_day_profiles(self._open_days.read(batches[-1])), "end")
 

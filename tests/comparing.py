@@ -1,10 +1,11 @@
 """Comparing Spark results with DuckDB's, or with each other, whatever the row order."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -17,35 +18,31 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _sort_key(value):
-    if isinstance(value, (list, tuple)):
-        return 1, [_sort_key(item) for item in value]
-    if isinstance(value, dict):
-        return _sort_key(list(value.values()))
-    if isinstance(value, float):
-        return (2, 0.0) if math.isnan(value) else (1, round(value, 5))
-    return (0, 0) if value is None else (1, value)
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that last digits cannot change the order."""
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    keys = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in keys])
 
 
-def close(actual, expected) -> bool:
-    """Equality, but numbers may differ in their last digits."""
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-7) or math.isnan(actual) and math.isnan(expected)
-    if isinstance(actual, dict) and isinstance(expected, dict):
-        return actual.keys() == expected.keys() and all(close(actual[key], expected[key]) for key in actual)
-    if isinstance(actual, list) and isinstance(expected, list):
-        return len(actual) == len(expected) and all(map(close, actual, expected))
-    return actual == expected
+def _agrees(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_nested(actual.type):
+        return np.array([got == wanted for got, wanted in zip(actual.to_pylist(), expected.to_pylist())], dtype=bool)
+    same_nulls = pc.equal(actual.is_null(), expected.is_null()).to_numpy()
+    if pa.types.is_floating(actual.type):
+        return same_nulls & np.isclose(actual.to_numpy(), expected.to_numpy(), rtol=1e-9, atol=1e-7, equal_nan=True)
+    return same_nulls & pc.equal(actual, expected.cast(actual.type)).fill_null(True).to_numpy()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Both have the same columns and rows; numbers may differ in their last digits."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
-    exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
-    ordered = (
-        sorted(side.to_pylist(), key=lambda row: [_sort_key(row[name]) for name in exact_first])
-        for side in (actual, expected)
-    )
-    differences = [(got, wanted) for got, wanted in zip(*ordered) if got != wanted and not close(got, wanted)]
-    assert not differences, f"{len(differences)} rows differ, first:\n{differences[0][0]}\n{differences[0][1]}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        wrong = np.flatnonzero(~_agrees(actual[name], expected[name]))
+        assert not len(wrong), (
+            f"{name} differs in {len(wrong)} rows, first:\n"
+            f"{actual.take(wrong[:1]).to_pylist()}\n{expected.take(wrong[:1]).to_pylist()}"
+        )
