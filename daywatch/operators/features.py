@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from daywatch import schemas
 from daywatch.functions.clock import circular_hour_diff, is_weekend
 from daywatch.functions.numeric import safe_ratio, zscore
-from daywatch.functions.sql import RUNNING, WHOLE, columns, named, over
+from daywatch.functions.sql import BEFORE, RUNNING, WHOLE, columns, named, over
 from daywatch.operators.lookups import look_up, restrict_to_users
 from daywatch.operators.profiles import USER_DAY, daily_profiles, profiles_of, visits_of
 from daywatch.operators.sessions import flag_sessions
@@ -81,20 +81,32 @@ def daily_features(
     return features_of(daily_profiles(flag_sessions(activity, catalog), order), frames, look_ahead)
 
 
+def _volume_moments(direction: str) -> str:
+    """The count, mean and summed squared deviation of the daily totals before (ASC) or after (DESC) a day."""
+    side = over(["user_id"], [f"date {direction}"], BEFORE)
+    return f"""struct(count(total_mb) {side} AS days, coalesce(avg(total_mb) {side}, 0D) AS mean,
+                      coalesce(var_pop(total_mb) {side} * count(total_mb) {side}, 0D) AS squares)"""
+
+
+def _pooled(a: str, b: str) -> str:
+    """The moments of two sets of days together. Nothing is subtracted from a sum of squares, so no digits are lost."""
+    share, gap = f"coalesce(try_divide({b}.days, {a}.days + {b}.days), 0D)", f"({b}.mean - {a}.mean)"
+    return f"""struct({a}.days + {b}.days AS days, {a}.mean + {gap} * {share} AS mean,
+                      {a}.squares + {b}.squares + {gap} * {gap} * {a}.days * {share} AS squares)"""
+
+
 def _day_contexts(visits: DataFrame, records: DataFrame) -> DataFrame:
-    """What the history says about each day that a record falls on; a day not yet logged counts as empty."""
+    """What the history says about each day that a record falls on; a day not yet logged has null totals."""
     asked = records.selectExpr(*USER_DAY).distinct().selectExpr("*", "true AS asked")
     days = profiles_of(visits.unionByName(asked, allowMissingColumns=True), asked="any(asked)")
-    calendar, every_day = Frames.CALENDAR_DAYS, _by_day(WHOLE)
-    earlier, week = calendar.last(HABIT_DAYS, until="1 PRECEDING"), calendar.last(WEEK_DAYS)
+    earlier, week = Frames.CALENDAR_DAYS.last(HABIT_DAYS, until="1 PRECEDING"), Frames.CALENDAR_DAYS.last(WEEK_DAYS)
     contexts = days.select(
         *USER_DAY,
         "asked",
         *named(
             logged="struct(total_mb, file_accesses, outside_accesses, earliest_login_hour)",
-            known_days=f"count(total_mb) {every_day}",
-            known_mean=f"avg(total_mb) {every_day}",
-            known_variance=f"var_pop(total_mb) {every_day}",
+            days_before=_volume_moments("ASC"),
+            days_after=_volume_moments("DESC"),
             earlier_hours=f"coalesce(sum(earliest_login_hour) {earlier}, 0)",
             earlier_hour_days=f"count(earliest_login_hour) {earlier}",
             week_usb=f"coalesce(sum(usb_count) {week}, 0)",
@@ -111,14 +123,11 @@ def candidate_features(records: DataFrame, activity: DataFrame, catalog: DataFra
     in constant time, so the work does not grow with records times history.
     """
     visits = visits_of(flag_sessions(restrict_to_users(activity, records), catalog))
-    joined = look_up(flag_sessions(records, catalog), _day_contexts(visits, records), USER_DAY)
-    # Welford's update for a changed value. A new day is a value that enters at the mean and then changes.
-    before = "coalesce(logged.total_mb, known_mean)"
-    squares = f"known_variance * known_days + (total_mb - {before}) * (total_mb - mean_mb + ({before} - known_mean))"
     days = (
-        joined.withColumns(
+        look_up(flag_sessions(records, catalog), _day_contexts(visits, records), USER_DAY)
+        .withColumns(
             columns(
-                days="known_days + int(logged.total_mb IS NULL)",
+                other_days=_pooled("days_before", "days_after"),
                 total_mb="coalesce(logged.total_mb, 0D) + volume_mb",
                 file_accesses="coalesce(logged.file_accesses, 0) + file_accessed",
                 outside_accesses="coalesce(logged.outside_accesses, 0) + outside_access",
@@ -127,13 +136,14 @@ def candidate_features(records: DataFrame, activity: DataFrame, catalog: DataFra
                 distinct_locations_7day="size(week_locations) + int(!array_contains(week_locations, login_location))",
             )
         )
+        .withColumns(columns(baseline=_pooled("other_days", "struct(1 AS days, total_mb AS mean, 0D AS squares)")))
         .withColumns(
             columns(
                 usual_hour="(earlier_hours + earliest_login_hour) / (earlier_hour_days + 1)",
-                mean_mb=f"known_mean + (total_mb - {before}) / days",
+                mean_mb="baseline.mean",
+                std_mb="sqrt(try_divide(baseline.squares, baseline.days - 1))",
             )
         )
-        .withColumns(columns(std_mb=f"sqrt(try_divide(greatest({squares}, 0D), days - 1))"))
     )
     return compare_with_habits(days).selectExpr(*records.columns, *schemas.FEATURE_NAMES)
 

@@ -50,8 +50,9 @@ def features_on_arrival(
 
     # Opening totals come first, oldest day first, and then the arrivals.
     turn_order = ["isnotnull(is_arrival)", "IF(is_arrival, NULL, date)", *order]
+    # Spark drops a constant `slice` from the windows but not from the shuffle, and would then shuffle again.
     replayed = (
-        entries.repartition(*_SLICE)
+        entries.repartition(*(_SLICE if slices.cut_count else ["user_id"]))
         .transform(_with_day_so_far, turn_order)
         .transform(_with_baseline_so_far, turn_order)
         .transform(_with_frames_so_far)

@@ -46,3 +46,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             f"{name} differs in {len(wrong)} rows, first:\n"
             f"{actual.take(wrong[:1]).to_pylist()}\n{expected.take(wrong[:1]).to_pylist()}"
         )
+
+
+def exact_auc(labels, scores) -> float | None:
+    """The share of pairs of an anomalous and a normal day that the scores order rightly, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    normal, anomalous = np.sort(scores[labels == 0]), scores[labels == 1]
+    if not len(normal) or not len(anomalous):
+        return None
+    wins = np.searchsorted(normal, anomalous, "left") + np.searchsorted(normal, anomalous, "right")
+    return wins.sum() / (2 * len(normal) * len(anomalous))

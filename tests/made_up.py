@@ -119,7 +119,7 @@ def _odd_log(chance: random.Random) -> list[dict]:
         is_large = (row["data_transferred_mb"] or 0) >= 300
         row["is_anomaly"] = None if chance.random() < 0.1 else int(chance.random() < (0.8 if is_large else 0.02))
     sessions += sessions[:20]
-    sessions += [session(user_id="one-day"), session(user_id="undated", date=None)]
+    sessions += [session(user_id="one-day", name="<script>&%s"), session(user_id="undated", date=None)]
     sessions += [session(user_id="steady", date=day(offset), data_transferred_mb=0.1) for offset in range(9)]
     sessions += [session(user_id="timeless", date=day(offset), login_time="09:00:00\n") for offset in range(3)]
     return log_rows(sessions)
