@@ -6,7 +6,7 @@ slice is scanned in a task of its own, and the totals of earlier slices are adde
 sample only balances the work: results are exact wherever the cuts fall.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,7 @@ def _as_struct(expressions: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the groups of a table are cut. Slice numbers rise by one along the order of a group."""
+    """Where the groups of a table are cut. A group's slices are numbered from 0, along its order."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -36,29 +36,42 @@ class Slices:
     cuts: Column | None = None
     may_be_cut: Column | None = None
 
-    def of_row(self) -> Column:
-        """The slice that holds the row."""
-        if not self.cut_count:
-            return F.lit(0)
-        row = F.struct(_as_struct(self.keys).alias("group"), _as_struct(self.order).alias("place"))
-        return self._count_cuts(lambda cut: cut <= row)
+    @property
+    def partitioning(self) -> list[str]:
+        """The columns to shuffle by. A constant `slice` is left out, as Spark's windows leave it out too."""
+        return [*self.keys, "slice"] if self.cut_count else [*self.keys]
+
+    def assign(self, table: DataFrame) -> DataFrame:
+        """Add `slice`, the one that holds each row."""
+        row = F.struct(
+            _as_struct(self.keys).alias("group"),
+            _as_struct(self.order).alias("place"),
+            F.lit(self.cut_count).alias("number"),
+        )
+        return self._with_latest_cut(table, "slice", row, lambda cut: cut)
 
-    def first_of_group(self) -> Column:
-        return self._count_cuts(lambda cut: cut["group"] < _as_struct(self.keys))
+    def with_last_slice(self, table: DataFrame) -> DataFrame:
+        """Add `last_slice`, the highest slice number in each row's group."""
+        return self._with_latest_cut(table, "last_slice", _as_struct(self.keys), lambda cut: cut["group"])
 
-    def last_of_group(self) -> Column:
-        return self._count_cuts(lambda cut: cut["group"] <= _as_struct(self.keys))
+    def _with_latest_cut(
+        self, table: DataFrame, name: str, sought: Column, compared: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Add the number of the group's last cut at or before `sought`, or 0.
 
-    def _count_cuts(self, is_passed) -> Column:
-        """How many of the sorted cuts satisfy a condition, by binary search; 0 in groups that stay whole."""
+        This is a binary search with one projection per step, which keeps it in generated code.
+        """
         if not self.cut_count:
-            return F.lit(0)
-        strides = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(is_passed(F.try_element_at(self.cuts, passed + stride)), passed + stride).otherwise(passed)
-
-        return F.when(self.may_be_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+            return table.withColumn(name, F.lit(0))
+        table = table.withColumns({"_sought": F.when(self.may_be_cut, sought), "_passed": F.lit(0)})
+        passed = F.col("_passed")
+        for bit in reversed(range(self.cut_count.bit_length())):
+            further = passed + (1 << bit)
+            is_passed = compared(F.try_element_at(self.cuts, further)) <= F.col("_sought")
+            table = table.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
+        cut = F.get(self.cuts, passed - 1)
+        number = F.when(cut["group"] == _as_struct(self.keys), cut["number"])
+        return table.withColumn(name, F.coalesce(number, F.lit(0))).drop("_sought", "_passed")
 
 
 def plan_slices(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
@@ -76,17 +89,17 @@ def plan_slices(table: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
     places = table.select(_as_struct(keys).alias("group"), _as_struct(order).alias("place"))
-    cuts = (
+    cut_table = (
         places.sample(spacing / slice_rows, seed=0)
         .withColumn("seen", F.expr(f"row_number() {over(['group'], ['place'])}"))
         .where(f"seen % {spacing} = 0")
-        .selectExpr("group.field_0 AS leading_key", "to_json(struct(group, place)) AS text")
-        .collect()
+        .selectExpr("group", "place", f"int(seen DIV {spacing}) AS number")
     )
+    cuts = cut_table.selectExpr("group.field_0 AS leading_key", "to_json(struct(*)) AS text").collect()
     if not cuts:
         return Slices(keys, order)
 
-    cut_array = F.from_json(F.lit(f"[{','.join(cut.text for cut in cuts)}]"), ArrayType(places.schema))
+    cut_array = F.from_json(F.lit(f"[{','.join(cut.text for cut in cuts)}]"), ArrayType(cut_table.schema))
     may_be_cut = F.lit(True)
     if keys:
         leading_key = F.col(keys[0])
@@ -110,19 +123,19 @@ def running_totals(
     aggregates = {name: f"sum(coalesce({value}, 0))" for name, value in sums.items()}
     aggregates |= {name: f"min({value})" for name, value in minima.items()}
     slices = plan_slices(table, keys, order)
-    sliced = table.withColumn("_slice", slices.of_row())
-    in_slice = over([*keys, "_slice"], order, RUNNING)
+    sliced = slices.assign(table)
+    in_slice = over(slices.partitioning, order, RUNNING)
     totals = sliced.withColumns(columns(**{name: f"{value} {in_slice}" for name, value in aggregates.items()}))
     if not slices.cut_count:
-        return totals.drop("_slice")
+        return totals.drop("slice")
 
-    earlier = over(keys, ["_slice"], BEFORE)
+    earlier = over(keys, ["slice"], BEFORE)
     carried = (
         sliced.where(slices.may_be_cut)
-        .groupBy(*keys, "_slice")
+        .groupBy(*keys, "slice")
         .agg(*named(**aggregates))
         .select(
-            _as_struct([*keys, "_slice"]).alias("_carried_to"),
+            _as_struct([*keys, "slice"]).alias("_carried_to"),
             *named(_follows=f"count(*) {earlier} > 0"),
             *named(**{f"_carried_{name}": f"sum({name}) {earlier}" for name in sums}),
             *named(**{f"_carried_{name}": f"min({name}) {earlier}" for name in minima}),
@@ -133,9 +146,9 @@ def running_totals(
     combined |= {name: f"least({name}, _carried_{name})" for name in minima}
     # `carried` has at most one row per cut.
     return (
-        totals.join(F.broadcast(carried), _as_struct([*keys, "_slice"]) == F.col("_carried_to"), "left")
+        totals.join(F.broadcast(carried), _as_struct([*keys, "slice"]) == F.col("_carried_to"), "left")
         .withColumns(columns(**combined))
-        .drop("_slice", *carried.columns)
+        .drop("slice", *carried.columns)
     )
 
 

@@ -1,44 +1,57 @@
 """Each user's whole activity as nested records, ready to be written as JSON."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from daywatch import schemas
 from daywatch.functions.numeric import json_safe
-from daywatch.functions.sql import named
-from daywatch.operators.ordering import with_position
+from daywatch.functions.sql import BEFORE, columns, named, over
+from daywatch.operators.ordering import plan_slices
 from daywatch.operators.reports import EARLIEST_IDENTITY
 from daywatch.operators.sessions import TIME_ORDER, attributable
 
 SESSIONS_PER_PIECE = 2000
+_PIECES_PER_SLICE = 10**9
 
 
-def _in_order(fields: list[str], order: str) -> str:
-    """An aggregate that lists the group's rows, sorted by one column."""
-    return f"sort_array(collect_list(struct({order} AS place, struct({', '.join(fields)}) AS item))).item"
+def _entry(order: str, fields: Sequence[str]) -> str:
+    return f"struct({order} AS place, struct({', '.join(fields)}) AS item)"
 
 
-def _timelines(scored_days: DataFrame, day_fields: list[str]) -> DataFrame:
-    days = json_safe(scored_days).groupBy("user_id")
-    return days.agg(*named(**EARLIEST_IDENTITY, daily_activity=_in_order(day_fields, "date")))
+def _in_order(entry: str) -> str:
+    """An aggregate that lists the items of a group's non-null entries, sorted by their place."""
+    return f"sort_array(collect_list({entry})).item"
 
 
 def payload_pieces(
     scored_days: DataFrame, activity: DataFrame, sessions_per_piece: int = SESSIONS_PER_PIECE
 ) -> DataFrame:
-    """Each user's `metadata`, `daily_activity` and `raw_sessions`, with JSON-safe numbers.
+    """Each user's `metadata`, `daily_activity` and `raw_sessions`, with JSON-safe numbers, in one shuffle.
 
-    Most users fit in piece 0. A busy account's sessions go on in pieces 1, 2 and so on, which hold
-    nothing else, so that no record grows without bound and nothing is cut.
+    Most users fit in `piece` 0. A busy account's sessions go on in further pieces, which hold nothing
+    else, so that no record grows without bound and nothing is cut. Piece numbers rise, with gaps.
     """
-    sessions = (
-        json_safe(with_position(attributable(activity), ["user_id"], TIME_ORDER))
-        .groupBy("user_id", *named(piece=f"(position - 1) DIV {sessions_per_piece:d}"))
-        .agg(*named(raw_sessions=_in_order(activity.columns, "position")))
-    )
-    heads = _timelines(scored_days, [*schemas.FEATURES.names, "risk_score", "risk_level"]).selectExpr(
-        "user_id", "0L AS piece", f"struct({', '.join(schemas.IDENTITY)}) AS metadata", "daily_activity"
+    sessions = json_safe(attributable(activity))
+    slices = plan_slices(sessions, ["user_id"], TIME_ORDER)
+    day = _entry("date", [*schemas.FEATURES.names, "risk_score", "risk_level"])
+    days = json_safe(scored_days).selectExpr("user_id", "0 AS slice", f"{day} AS day")
+    identity = ", ".join(f"day.item.{name}" for name in schemas.IDENTITY)
+    return (
+        slices.assign(sessions)
+        .unionByName(days, allowMissingColumns=True)
+        # Days have no session date, so they sort first and fall in the first piece.
+        .withColumns(columns(earlier=f"count(log_id) {over(slices.partitioning, TIME_ORDER, BEFORE)}"))
+        .groupBy(*slices.partitioning, *named(piece=f"slice * {_PIECES_PER_SLICE}L + earlier DIV {sessions_per_piece}"))
+        .agg(
+            *named(
+                metadata=f"min_by(struct({identity}), day.place)",
+                daily_activity=_in_order("day"),
+                raw_sessions=_in_order(f"IF(day IS NULL, {_entry('earlier', activity.columns)}, NULL)"),
+            )
+        )
+        .drop("slice")
     )
-    return heads.join(sessions, ["user_id", "piece"], "right")
 
 
 def payload_outlines(scored_days: DataFrame, activity: DataFrame) -> DataFrame:
@@ -49,4 +62,6 @@ def payload_outlines(scored_days: DataFrame, activity: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(*named(session_count="count(*)", first_log_id=f"min({place}).log_id", last_log_id=f"max({place}).log_id"))
     )
-    return _timelines(scored_days, ["date", "risk_score", "risk_level"]).join(sessions, "user_id")
+    scores = _in_order(_entry("date", ["date", "risk_score", "risk_level"]))
+    timelines = scored_days.groupBy("user_id").agg(*named(**EARLIEST_IDENTITY, daily_activity=scores))
+    return timelines.join(sessions, "user_id")

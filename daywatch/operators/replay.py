@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daywatch.functions.sql import BEFORE, RUNNING, columns, named, over
+from daywatch.functions.sql import BEFORE, RUNNING, WHOLE, columns, named, over
 from daywatch.operators.features import HABIT_DAYS, WEEK_DAYS, compare_with_habits
 from daywatch.operators.ordering import Slices, plan_slices
 from daywatch.operators.profiles import DAY_SUMS, MERGED_TOTALS, USER_DAY
@@ -39,7 +39,7 @@ def features_on_arrival(
         *order, *keep, *_PLACE, *named(**DAY_SUMS, earliest_login_hour="login_hour", is_arrival="true")
     )
     slices = plan_slices(arrivals, ["user_id"], order)
-    arrivals = arrivals.withColumn("slice", slices.of_row())
+    arrivals = slices.assign(arrivals)
 
     parts = [arrivals]
     if slices.cut_count:
@@ -49,11 +49,12 @@ def features_on_arrival(
     entries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
     # Opening totals come first, oldest day first, and then the arrivals.
-    turn_order = ["isnotnull(is_arrival)", "IF(is_arrival, NULL, date)", *order]
-    # Spark drops a constant `slice` from the windows but not from the shuffle, and would then shuffle again.
+    turn_order = ["opening_date NULLS LAST", *order]
     replayed = (
-        entries.repartition(*(_SLICE if slices.cut_count else ["user_id"]))
+        entries.repartition(*slices.partitioning)
+        .withColumns(columns(opening_date="IF(is_arrival, NULL, date)"))
         .transform(_with_day_so_far, turn_order)
+        .transform(_with_turns, turn_order)
         .transform(_with_baseline_so_far, turn_order)
         .transform(_with_frames_so_far)
     )
@@ -63,9 +64,10 @@ def features_on_arrival(
 def _known_before(history: DataFrame, slices: Slices) -> DataFrame:
     """The stored history as opening totals for every slice of its user."""
     totals = history.selectExpr(*_PLACE, *MERGED_TOTALS)
-    if slices.cut_count:
-        totals = totals.groupBy(*_PLACE).agg(*named(**MERGED_TOTALS))
-    return totals.withColumn("slice", F.explode(F.sequence(slices.first_of_group(), slices.last_of_group())))
+    if not slices.cut_count:
+        return totals.withColumn("slice", F.lit(0))
+    totals = slices.with_last_slice(totals.groupBy(*_PLACE).agg(*named(**MERGED_TOTALS)))
+    return totals.selectExpr(*_PLACE, *MERGED_TOTALS, "explode(sequence(0, last_slice)) AS slice")
 
 
 def _carried_over(arrivals: DataFrame, slices: Slices) -> DataFrame:
@@ -75,10 +77,11 @@ def _carried_over(arrivals: DataFrame, slices: Slices) -> DataFrame:
         arrivals.where(slices.may_be_cut)
         .groupBy(*_PLACE, "slice")
         .agg(*named(**MERGED_TOTALS))
+        .transform(slices.with_last_slice)
         .withColumns(
             columns(
                 **{name: f"{total} {by_slice}" for name, total in MERGED_TOTALS.items()},
-                valid_until=F.coalesce(F.expr(f"lead(slice) {by_slice}"), slices.last_of_group()),
+                valid_until=f"coalesce(lead(slice) {by_slice}, last_slice)",
             )
         )
         .where("slice < valid_until")
@@ -98,16 +101,34 @@ def _with_day_so_far(entries: DataFrame, turn_order: Sequence[str]) -> DataFrame
             earliest_login_hour=f"min(earliest_login_hour) {so_far}",
             previous_mb=f"sum(total_mb) {before}",
             previous_hour=f"min(earliest_login_hour) {before}",
-            moved=f"login_location IS NOT NULL AND login_location IS DISTINCT FROM last(login_location, true) {before}",
+        )
+    )
+
+
+def _with_turns(entries: DataFrame, turn_order: Sequence[str]) -> DataFrame:
+    """Number the entries of a slice, and note how each stands to those before it.
+
+    `sighted_days` counts the days, from the entry's own on, whose week is already known to include
+    its location because the entry just before it was there too.
+    """
+    in_turn, so_far = over(_SLICE, turn_order), over(_SLICE, turn_order, RUNNING)
+    gap = f"datediff(date, lag(date) {in_turn})"
+    return entries.withColumns(
+        columns(
+            turn=f"row_number() {so_far}",
+            back_dated=f"date < max(date) {so_far}",
+            origin=f"rint(first(total_mb) {so_far})",
+            first_scored_date=f"min(IF(is_arrival, date, NULL)) {over(_SLICE, turn_order, WHOLE)}",
+            sighted_days=f"IF(login_location = lag(login_location) {in_turn} AND {gap} >= 0, {WEEK_DAYS} - {gap}, 0)",
         )
     )
 
 
 def _with_baseline_so_far(entries: DataFrame, turn_order: Sequence[str]) -> DataFrame:
-    """Add the mean and deviation of the user's daily totals, the entry's `turn`, and whether it is `back_dated`.
+    """Add the mean and deviation of the user's daily totals.
 
     A running sum of squares loses its digits when the totals are large and close together. So totals
-    are measured from the first one and split into whole megabytes, whose sums cancel exactly, and
+    are measured from the first one, `origin`, and split into whole megabytes, whose sums cancel exactly, and
     small remainders.
     """
     so_far = over(_SLICE, turn_order, RUNNING)
@@ -125,25 +146,11 @@ def _with_baseline_so_far(entries: DataFrame, turn_order: Sequence[str]) -> Data
     spread = (
         "(days * whole_squares - whole_sum * whole_sum) + (days * rest_squares - rest_sum * (2 * whole_sum + rest_sum))"
     )
-    return (
-        entries.withColumns(
-            columns(
-                turn=f"row_number() {so_far}",
-                back_dated=f"date < max(date) {so_far}",
-                origin=f"rint(first(total_mb) {so_far})",
-            )
-        )
-        .withColumns(
-            columns(
-                days=f"sum(int(previous_mb IS NULL)) {so_far}",
-                **{name: f"sum({new[name]} - coalesce({old[name]}, 0D)) {so_far}" for name in new},
-            )
-        )
-        .withColumns(
-            columns(
-                mean_mb="origin + (whole_sum + rest_sum) / days",
-                std_mb=f"sqrt(try_divide(greatest({spread}, 0D), days * (days - 1)))",
-            )
+    sums = {name: f"sum({new[name]} - coalesce({old[name]}, 0D)) {so_far}" for name in new}
+    return entries.withColumns(columns(days=f"sum(int(previous_mb IS NULL)) {so_far}", **sums)).withColumns(
+        columns(
+            mean_mb="origin + (whole_sum + rest_sum) / days",
+            std_mb=f"sqrt(try_divide(greatest({spread}, 0D), days * (days - 1)))",
         )
     )
 
@@ -155,9 +162,10 @@ def _with_frames_so_far(entries: DataFrame) -> DataFrame:
     on, where a running sum picks it up. The common case needs no copies: an earliest hour that is
     not back-dated arrived before everything on later days, so a sum over dates accounts for it.
     """
-    weekly = "(moved OR usb_count > 0)"
+    new_sighting = f"login_location IS NOT NULL AND sighted_days < {WEEK_DAYS}"
     copies = (
-        entries.withColumns(
+        entries.where(f"datediff(first_scored_date, date) < {HABIT_DAYS}")
+        .withColumns(
             columns(
                 hours="coalesce(earliest_login_hour, 0) - coalesce(previous_hour, 0)",
                 hour_days="int(earliest_login_hour IS NOT NULL AND previous_hour IS NULL)",
@@ -167,20 +175,19 @@ def _with_frames_so_far(entries: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"explode(sequence(0, CASE WHEN revises_hour THEN {HABIT_DAYS - 1}"
-            f" WHEN {weekly} THEN {WEEK_DAYS - 1} ELSE 0 END)) AS ahead",
+            f" WHEN usb_count > 0 OR {new_sighting} THEN {WEEK_DAYS - 1} ELSE 0 END)) AS ahead",
         )
         .withColumns(
             columns(
                 day="unix_date(date) + ahead",
                 usb_count=f"IF(ahead < {WEEK_DAYS}, usb_count, 0)",
-                login_location=f"IF(ahead < {WEEK_DAYS}, login_location, NULL)",
+                login_location=f"IF(ahead >= sighted_days AND ahead < {WEEK_DAYS}, login_location, NULL)",
             )
         )
+        .where("ahead = 0 OR revises_hour OR usb_count > 0 OR login_location IS NOT NULL")
     )
     sighting = f"row_number() {over([*_SLICE, 'day', 'login_location'], ['turn'])}"
-    changes = copies.withColumns(columns(new_location=f"int(login_location IS NOT NULL AND {sighting} = 1)")).where(
-        "ahead = 0 OR revises_hour OR usb_count > 0 OR new_location = 1"
-    )
+    changes = copies.withColumns(columns(new_location=f"int(login_location IS NOT NULL AND {sighting} = 1)"))
 
     so_far = over([*_SLICE, "day"], ["turn"], RUNNING)
 

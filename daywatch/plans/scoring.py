@@ -45,14 +45,15 @@ def recalibrate(
 def _scored_alone(records: DataFrame, activity: str, catalog: str, model: RiskModel) -> DataFrame:
     spark = records.sparkSession
     features = candidate_features(records, read_activity(spark, activity), read_catalog(spark, catalog))
-    return model.score(features.selectExpr("record_id", *USER_DAY, *schemas.FEATURE_NAMES)).drop("raw_score")
+    without_copies = features.selectExpr("record_id", *USER_DAY, *schemas.FEATURE_NAMES).distinct()
+    return model.score(without_copies).drop("raw_score")
 
 
 def evaluate_records(
     spark: SparkSession, records: str, activity: str, catalog: str, model: str, model_type: str | None = None
 ) -> DataFrame:
     """Score candidate records, each alone against the stored log. Nothing is written."""
-    candidates = acceptable(read_table(spark, records, schemas.LIVE_ACTIVITY)).distinct()
+    candidates = acceptable(read_table(spark, records, schemas.LIVE_ACTIVITY))
     return _scored_alone(candidates, activity, catalog, load_model(spark, model, model_type))
 
 

@@ -34,7 +34,7 @@ class UserFolder:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         lines = self._lines(records, buckets)
         # Spread by piece as well, so that the pieces of one very large user are written by many tasks.
-        task = F.col("bucket") + F.pmod(F.col("piece"), F.lit(buckets)).cast("int")
+        task = F.expr("IF(piece = 0, bucket, pmod(hash(bucket, piece), buckets))")
         replacing(lines.repartitionById(buckets, task).drop("piece")).partitionBy("buckets", "bucket").text(self.path)
 
     def replace_user(self, user_id: str, records: DataFrame) -> None:

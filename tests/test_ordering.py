@@ -38,7 +38,7 @@ def test_only_the_hot_group_is_cut_and_its_slices_are_even_although_its_ids_are_
     configure({MIN_SLICE_SETTING: 1})
     table = spark.range(96_000).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", "id * id * id AS place")
     slices = plan_slices(table, ["key"], ["place"])
-    sizes = table.groupBy("key", slices.of_row()).count().collect()
+    sizes = slices.assign(table).groupBy("key", "slice").count().collect()
 
     hot = [row["count"] for row in sizes if row.key == -1]
     assert len(sizes) - len(hot) == 500
