@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.functions.numeric import finite, percentage
-from daywatch.functions.sql import columns, named, over
+from daywatch.functions.sql import named, over
 from daywatch.functions.text import contains_any_case, has_file, initials
 from daywatch.operators.ordering import top_per_user, with_position
 from daywatch.operators.sessions import TIME_ORDER, attributable, of_user

@@ -1,8 +1,8 @@
 -- The features and score of each `id` on its `user_id` and `date`, from the sessions that `seen`, which the
 -- including file defines, pairs with it. A session's own date is `seen_date`.
 WITH days AS (
-    SELECT id, user_id, date, date - seen_date AS age, coalesce(sum(volume_mb), 0) AS total, min(login_hour) AS earliest,
-           sum(usb) AS usb, sum(file_accessed) AS files, sum(outside_access) AS outside,
+    SELECT id, user_id, date, date - seen_date AS age, coalesce(sum(volume_mb), 0) AS total,
+           min(login_hour) AS earliest, sum(usb) AS usb, sum(file_accessed) AS files, sum(outside_access) AS outside,
            list(DISTINCT CASE WHEN date - seen_date BETWEEN 0 AND 6 THEN login_location END) AS places
     FROM seen
     GROUP BY id, user_id, date, seen_date

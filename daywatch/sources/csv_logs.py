@@ -17,8 +17,8 @@ from daywatch.sources.storage import exists, materialize
 
 CSV_COLUMNS = (*schemas.ACTIVITY_FIELDS, "is_anomaly")
 
-# A field with its closing comma: either quoted, with inner quotes doubled, or not starting with a quote.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
+# A field and its closing comma: either quoted, with inner quotes doubled, or not starting with a quote.
+_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
 _HEADER = r'\A(?:user_id|"user_id")(?:,|\z)'
 _DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
@@ -49,6 +49,10 @@ def with_log_ids(sessions: DataFrame) -> DataFrame:
     return numbered.selectExpr("last_id - (last_row - line_id.row) AS log_id", *sessions.columns)
 
 
+def _unquoted(field: str) -> str:
+    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
 def _typed(name: str, text: str) -> Column:
     """The field's value, or null if the text does not fit its type."""
     match name:
@@ -68,20 +72,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Empty lines and headers are dropped. A line without the label is good; empty fields are null.
     """
-    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 3), '""', '"'),
-                     left(field, length(field) - 1))"""
+    unquoted = ", ".join(_unquoted(f"get(fields, {place})") for place in range(len(CSV_COLUMNS)))
     # Generators keep later filters from repeating the split for every column that they mention.
     split = (
         lines.where(f"line <> '' AND line NOT RLIKE r'{_HEADER}'")
-        .selectExpr("*", rf"explode(array(regexp_extract_all(line || ',', r'\G{_FIELD}', 0))) AS fields")
-        .selectExpr("*", f"explode(array(transform(fields, field -> {unquoted}))) AS texts")
+        .selectExpr("*", f"explode(array(regexp_extract_all(line || ',', r'{_NEXT_FIELD}', 1))) AS fields")
+        .selectExpr("*", f"explode(array(array({unquoted}))) AS texts")
     )
     texts = {name: f"nullif(get(texts, {place}), '')" for place, name in enumerate(CSV_COLUMNS)}
     unfit = " ".join(
         f"WHEN {name} IS NULL AND {texts[name]} IS NOT NULL THEN 'unfit {name}'"
         for name in ("date", "data_transferred_mb", "usb_connected", "is_anomaly")
     )
-    reason = f"""CASE WHEN octet_length(array_join(fields, '')) <= octet_length(line) THEN 'unclosed quote'
+    reason = f"""CASE WHEN array_join(fields, ',') <> line THEN 'unclosed quote'
                       WHEN size(fields) NOT IN (14, 15) THEN size(fields) || ' fields' {unfit} END"""
     typed = split.withColumns({name: _typed(name, text) for name, text in texts.items()})
     return typed.selectExpr(*lines.columns, *CSV_COLUMNS, f"{reason} AS reason")

@@ -7,17 +7,21 @@ are never changed or removed.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from daywatch.functions.sql import over
 from daywatch.operators.lookups import look_up
-from daywatch.sources.storage import complete_versions, is_complete
+from daywatch.schemas import BIGINT, extended
+from daywatch.sources.storage import complete_versions, is_complete, size_in_bytes
 from daywatch.sources.tables import empty_table, read_optional_table, write_table
 
 _BEFORE_FIRST_BATCH = -1
+_CHANGED_SHARE = 0.25
+_MOST_PENDING_BATCHES = 500
 
 
 @dataclass(frozen=True)
@@ -50,9 +54,8 @@ class MergeTable:
     """A table in which a batch replaces all earlier rows with the same `keys`; without keys it only adds rows.
 
     A batch writes just its own rows, to `changes/batch=N`, so its cost does not grow with the table.
-    Reading lays the changes over the latest `snapshots/batch=N`. A new snapshot is taken every
-    `snapshot_every` batches, which bounds the changes that a read has to merge. Every file is sorted
-    by `user_id`, so that a read for a few users can skip most of it.
+    Reading lays the changes over the latest `snapshots/batch=N`. Every `snapshot_every` batches a new
+    snapshot is considered. Each file is sorted by `user_id`, so a read for a few users skips most of it.
     """
 
     spark: SparkSession
@@ -63,21 +66,23 @@ class MergeTable:
 
     def start_with(self, rows: Callable[[], DataFrame]) -> None:
         """Give the table its first rows, unless an earlier run already has."""
-        if not self._batches("snapshots"):
+        if self._latest_snapshot() is None:
             self._write(rows(), "snapshots", _BEFORE_FIRST_BATCH)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        """Apply a batch. Batch numbers must rise; applying the latest one again changes nothing."""
+        """Apply the next batch, counting from 0. Applying the latest one again changes nothing."""
+        if self._has_changes(batch + 1) or batch > 0 and not self._has_changes(batch - 1):
+            raise ValueError(f"Batch {batch} does not follow on {self.path}; was the job's checkpoint replaced?")
         self._write(rows, "changes", batch)
-        if (batch + 1) % self.snapshot_every == 0 and batch not in self._batches("snapshots"):
-            self._write(self.read(up_to=batch).hint("rebalance"), "snapshots", batch)
+        if (batch + 1) % self.snapshot_every == 0 and self._is_snapshot_due():
+            self._write(self.read().hint("rebalance"), "snapshots", batch)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current rows, or those as of batch `up_to`. Half-written batches are not seen."""
-        snapshot = max(self._batches("snapshots", up_to), default=None)
+        snapshot = self._latest_snapshot(up_to)
         base = empty_table(self.spark, self.schema) if snapshot is None else self._read("snapshots", [snapshot])
         base = base.drop("batch")
-        later = [batch for batch in self._batches("changes", up_to) if snapshot is None or batch > snapshot]
+        later = self._changes_after(snapshot, up_to)
         if not later:
             return base
         changes = self._read("changes", later)
@@ -89,15 +94,33 @@ class MergeTable:
                 changes = changes.where("age = 1")
         return base.unionByName(changes.selectExpr(*self.schema.names))
 
-    def _batches(self, kind: str, up_to: int | None = None) -> list[int]:
-        batches = complete_versions(self.spark, f"{self.path}/{kind}/batch")
-        return [batch for batch in batches if up_to is None or batch <= up_to]
+    def _is_snapshot_due(self) -> bool:
+        """Rewriting the table pays once the changes are a good part of it, or lie in very many folders."""
+        snapshot = self._latest_snapshot()
+        later = self._changes_after(snapshot)
+        if not later:
+            return False
+        changed = sum(size_in_bytes(self.spark, self._folder("changes", batch)) for batch in later)
+        kept = 0 if snapshot is None else size_in_bytes(self.spark, self._folder("snapshots", snapshot))
+        return changed >= kept * _CHANGED_SHARE or len(later) >= _MOST_PENDING_BATCHES
+
+    def _latest_snapshot(self, up_to: int | None = None) -> int | None:
+        snapshots = complete_versions(self.spark, f"{self.path}/snapshots/batch")
+        return max((batch for batch in snapshots if up_to is None or batch <= up_to), default=None)
+
+    def _changes_after(self, snapshot: int | None, up_to: int | None = None) -> list[int]:
+        first = 0 if snapshot is None else snapshot + 1
+        return list(takewhile(self._has_changes, count(first) if up_to is None else range(first, up_to + 1)))
+
+    def _has_changes(self, batch: int) -> bool:
+        return is_complete(self.spark, self._folder("changes", batch))
+
+    def _folder(self, kind: str, batch: int) -> str:
+        return f"{self.path}/{kind}/batch={batch}"
 
     def _read(self, kind: str, batches: Sequence[int]) -> DataFrame:
-        folder = f"{self.path}/{kind}"
-        reader = self.spark.read.schema(StructType([*self.schema, StructField("batch", LongType())]))
-        return reader.option("basePath", folder).parquet(*(f"{folder}/batch={batch}" for batch in batches))
+        reader = self.spark.read.schema(extended(self.schema, batch=BIGINT)).option("basePath", f"{self.path}/{kind}")
+        return reader.parquet(*(self._folder(kind, batch) for batch in batches))
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        by_user = rows.selectExpr(*self.schema.names).sortWithinPartitions("user_id")
-        write_table(by_user, f"{self.path}/{kind}/batch={batch}")
+        write_table(rows.selectExpr(*self.schema.names).sortWithinPartitions("user_id"), self._folder(kind, batch))

@@ -23,6 +23,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path is a CSV file, or a folder with such files."""
     file_system, pattern = _locate(spark, path if path.endswith(".csv") else f"{path}/*.csv")

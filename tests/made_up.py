@@ -6,6 +6,7 @@ import json
 import random
 import shutil
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -91,6 +92,30 @@ def csv_line(row: dict) -> str:
     return text.getvalue()
 
 
+def regular_staff_with_threats(users: int = 60, days: int = 120) -> list[dict]:
+    """A log of ten small sessions per weekday and user, in which 3% are large transfers with a second warning sign."""
+    chance, sessions = random.Random(3), []
+    warning_signs = [
+        {"login_time": "02:00:00"},
+        {"login_time": "23:00:00", "usb_connected": True},
+        {"files_accessed": "keys.kdbx"},
+        {"login_location": "Far, Away"},
+    ]
+    for user, offset in product(range(users), range(days)):
+        count = 10 if offset % 7 < 5 else int(chance.random() < 0.05)
+        for _ in range(count):
+            row = session(
+                user_id=f"u{user}",
+                date=day(offset),
+                login_time=f"{7 + user % 3 + chance.randrange(9):02}:00:00",
+                data_transferred_mb=chance.expovariate(1 / 7),
+            )
+            if chance.random() < 0.03:
+                row.update(chance.choice(warning_signs), is_anomaly=1, data_transferred_mb=chance.uniform(100, 3500))
+            sessions.append(row)
+    return log_rows(sessions)
+
+
 def _odd_session(chance: random.Random, offset: int) -> dict:
     """A third of the sessions come from one account. Any field may be odd or null, and some sessions are threats."""
     row = session(
@@ -188,9 +213,9 @@ def write_odd_tables(folder: Path, models_from: str, empty: bool = False) -> str
     chance = random.Random(7)
     log = _odd_log(chance)
     lines = [",".join([*schemas.ACTIVITY_FIELDS, "is_anomaly"]), ""]
-    lines += [csv_line(_odd_session(chance, place // 10)) + chance.choice([",0", ",1", ",", ""]) for place in range(300)]
+    lines += [csv_line(_odd_session(chance, n // 10)) + chance.choice([",0", ",1", ",", ""]) for n in range(300)]
     lines += [line[: chance.randrange(len(line))] for line in lines[2:30]]
-    bodies = [json.dumps(_odd_session(chance, 60 + place // 10), default=str) for place in range(60)] + ["[]", "{", None]
+    bodies = [json.dumps(_odd_session(chance, 60 + n // 10), default=str) for n in range(60)] + ["[]", "{", None]
     requests = [{"request_id": n, "received_at": received(60 + n // 10), "body": body} for n, body in enumerate(bodies)]
     tables = {
         "activity_log": (log, schemas.ACTIVITY_LOG),

@@ -13,7 +13,8 @@ def test_every_command_explains_itself(command, capsys):
 def test_from_a_log_to_one_users_document(spark, odd_dir, tmp_path, capsys):
     log, out = f"--activity={odd_dir}/activity_log.parquet", f"--output={tmp_path}"
     main(["features", log, f"--catalog={odd_dir}/file_catalog.parquet", f"{out}/features"])
-    main(["score", f"--features={tmp_path}/features", f"--model={odd_dir}", "--model-type=autoencoder", f"{out}/scored"])
+    model = [f"--model={odd_dir}", "--model-type=autoencoder"]
+    main(["score", f"--features={tmp_path}/features", *model, f"{out}/scored"])
     main(["documents", f"--scored={tmp_path}/scored", log, f"{out}/documents"])
     capsys.readouterr()
 

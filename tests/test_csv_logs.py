@@ -30,6 +30,7 @@ BAD = {
     PLAIN + ",0,spare": "16 fields",
     PLAIN.rpartition(",")[0]: "13 fields",
     PLAIN + ',"0': "unclosed quote",
+    ',"': "unclosed quote",
     PLAIN + ",2": "unfit is_anomaly",
     csv_line(session(date="2025-02-30")): "unfit date",
     csv_line(session(usb_connected="1")): "unfit usb_connected",
@@ -53,8 +54,8 @@ def test_lines_are_loaded_quarantined_or_dropped_also_on_a_rerun(spark, tmp_path
 
 def test_no_line_of_the_sample_goes_missing(spark, sample_dir):
     lines = DataFolder(spark, sample_dir)["activity_csv_lines"].where("line <> '' AND NOT startswith(line, 'user_id,')")
-    loaded, quarantined = (query(spark, sample_dir).select("line_id") for query in (load_activity_csv, quarantined_csv_lines))
-    assert_same_rows(loaded.union(quarantined), lines.select("line_id"))
+    loaded, quarantined = load_activity_csv(spark, sample_dir), quarantined_csv_lines(spark, sample_dir)
+    assert_same_rows(loaded.select("line_id").union(quarantined.select("line_id")), lines.select("line_id"))
 
 
 @pytest.fixture
@@ -76,7 +77,8 @@ def test_features_survive_the_way_from_csv_files_to_csv_files(spark, tmp_path, o
     catalog = f"{odd_dir}/file_catalog.parquet"
     written = build_feature_files(spark, f"{tmp_path}/logs", catalog, f"{tmp_path}/out")
 
-    assert_same_rows(written, daily_features(log_of(spark, [{**row, "is_anomaly": None} for row in csv_logs]), read_catalog(spark, catalog)))
+    unlabelled = log_of(spark, [{**row, "is_anomaly": None} for row in csv_logs])
+    assert_same_rows(written, daily_features(unlabelled, read_catalog(spark, catalog)))
     assert_same_rows(read_features(spark, f"{tmp_path}/out/features"), written)
     assert spark.read.parquet(f"{tmp_path}/out/sessions/table=quarantine").count() == 3
 

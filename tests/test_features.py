@@ -18,7 +18,7 @@ from tests.made_up import day, log_of, session, small_catalog
 SPARSE_USER = [
     session(date=day(-3), login_time="09:00:00", data_transferred_mb=10.0, usb_connected=True, login_location="a"),
     session(date=day(0), login_time="10:00:00", data_transferred_mb=15.0, login_location="a"),
-    session(date=day(0), login_time="11:00:00", data_transferred_mb=5.0, login_location="b", files_accessed="keys.kdbx"),
+    session(date=day(0), login_time="11:00:00", data_transferred_mb=5, login_location="b", files_accessed="keys.kdbx"),
     session(date=day(14), login_time="02:00:00", data_transferred_mb=60.0, usb_connected=True, login_location="c"),
     session(date=day(28), login_time="03:00:00", data_transferred_mb=30.0, login_location="a", files_accessed="None"),
 ]

@@ -31,14 +31,21 @@ EXAMPLES = {
         "TIMESTAMP '2026-04-05 23:30:00-02:00'": date(2026, 4, 6),
         "TIMESTAMP '1969-12-31 23:59:59.5Z'": date(1969, 12, 31),
     },
-    risk.risk_level: {"39.999": "Low", "40": "Medium", "70": "Medium", "70.001": "High", NO_NUMBER: "High", NAN: "High"},
+    risk.risk_level: {
+        "39.999": "Low",
+        **dict.fromkeys(["40", "70"], "Medium"),
+        **dict.fromkeys(["70.001", NO_NUMBER, NAN], "High"),
+    },
     risk.report_level: {"39.99": "LOW", "40": "MEDIUM", "70": "MEDIUM", "70.01": "HIGH"},
     text.has_file: {"'a.txt'": True, "'none'": True, "'None'": False, "''": False, NO_TEXT: False},
     text.file_extension: {"'a.tar.GZ'": "GZ", "'README'": "README", "'a.'": ""},
     text.initials: {"'Ada Quill'": "AQ", "'  émile  😀x '": "é😀", "' '": "", NO_TEXT: None},
     text.shorten: {"repeat('😀', 23)": "😀" * 23, "repeat('😀', 24)": "😀" * 21 + "..", NO_TEXT: None},
     text.title_of: {"'odd_hour_usb'": "Odd Hour Usb"},
-    text.contains_any_case: {("'Zoé'", "'É'"): True, ("'Zoe'", "'É'"): False, ("'ab'", "'%'"): False, (NO_TEXT, "''"): False},
+    text.contains_any_case: {
+        ("'Zoé'", "'É'"): True,
+        **dict.fromkeys([("'Zoe'", "'É'"), ("'ab'", "'%'"), (NO_TEXT, "''")], False),
+    },
 }
 
 

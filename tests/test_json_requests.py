@@ -63,10 +63,11 @@ def test_only_exactly_one_object_is_well_formed(spark):
 def test_every_kind_of_value_in_every_kind_of_field_where_the_last_one_counts(spark):
     values = [
         *("null", "true", "1", "0", "2", "1.0", "-0.5e2", "1e999", "NaN", "01", "[]", '["_"]', '{"a":1,"a":"_"}'),
-        *('""', '"_"', '"5"', '"05"', '" 5"', '"1e999"', '"TRUE"', '"yes"', '"2026-04-06"', '"2026-04-31"', '"23:59:59"'),
-        *(r'"1"', r'"a\\"', r'"a\"b"', r'"\x"', r'"\u12"', '"tab\there"', '"' + '\\"é' * 20_000 + '"'),
+        *('""', '"_"', '"5"', '"05"', '" 5"', '"1e999"', '"TRUE"', '"yes"'),
+        *('"2026-04-06"', '"2026-04-31"', '"23:59:59"'),
+        *(r'"\u0031"', r'"a\\"', r'"a\"b"', r'"\x"', r'"\u12"', '"tab\there"', '"' + '\\"é' * 20_000 + '"'),
     ]
-    names = ["name", "date", "login_time", "data_transferred_mb", "usb_connected", "Name", "closed", r"name"]
+    names = ["name", "date", "login_time", "data_transferred_mb", "usb_connected", "Name", "closed", r"n\u0061me"]
     assert_outcomes(spark, [f'{BODY[:-1]}, "{name}": {value}}}' for name in names for value in values])
 
 

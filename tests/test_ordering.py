@@ -16,7 +16,7 @@ def test_running_totals_equal_a_plain_loop(spark, configure, keys, slice_rows):
     rows = [
         {
             "key": chance.choice(["hot", "hot", None, 'qu"ote', f"k{chance.randrange(40)}"]),
-            "word": chance.choice([None, "", "é", "😀", "￿", "a"]),
+            "word": chance.choice([None, "", "é", "😀", "\uffff", "a"]),
             "id": number,
             "value": chance.choice([None, chance.randrange(-500, 500)]),
         }

@@ -57,7 +57,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(reporting.recent_sessions(spark, sample_dir)))
+    plan = plan_of(reporting.recent_sessions(spark, sample_dir))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, plan_of, configure):

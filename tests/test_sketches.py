@@ -77,6 +77,7 @@ def test_roc_auc_with_heavy_ties_and_with_a_single_label(spark):
         "int(id % 3 > 0 AND id % 7 = 0) AS is_anomaly",
         "double(pmod(hash(id), IF(id % 3 = 1, 3, 50000)) * IF(id % 7 = 0, 2, 1)) AS raw_score",
     )
-    exact = {week: exact_auc(rows.is_anomaly, rows.raw_score) for week, rows in days.toArrow().to_pandas().groupby("week")}
-    assert exact[0] is None
-    assert {row.week: row.roc_auc for row in sketches.roc_auc(days, ["week"]).collect()} == pytest.approx(exact, abs=0.002)
+    weeks = days.toArrow().to_pandas().groupby("week")
+    exact = {week: exact_auc(rows.is_anomaly, rows.raw_score) for week, rows in weeks}
+    estimated = {row.week: row.roc_auc for row in sketches.roc_auc(days, ["week"]).collect()}
+    assert exact[0] is None and estimated == pytest.approx(exact, abs=0.002)

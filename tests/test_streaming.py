@@ -33,15 +33,17 @@ def make_job(spark, odd_dir, tmp_path):
     def make(kind: type[StreamJob], *inputs: str, **settings) -> StreamJob:
         (tmp_path / "source").mkdir(exist_ok=True)
         paths = {name: f"{odd_dir}/{TABLES[name]}.parquet" for name in inputs}
-        return kind(spark=spark, source=f"{tmp_path}/source", output=f"{tmp_path}/out", files_per_batch=1, **paths, **settings)
+        paths |= {"source": f"{tmp_path}/source", "output": f"{tmp_path}/out"}
+        return kind(spark=spark, files_per_batch=1, **paths, **settings)
 
     return make
 
 
-def run_with_trouble(job: StreamJob, rows: pa.Table, failing_table: str) -> None:
+def run_with_trouble(job: StreamJob, rows: pa.Table, failing_table: str, copies: int = 9) -> None:
     """Deliver three files, the last with copies from the first, and fail while the second is half written."""
     third = len(rows) // 3
-    for number, part in enumerate([rows[:third], rows[third : 2 * third], pa.concat_tables([rows[2 * third :], rows[:0 if "alert_timestamp" in rows.column_names else 9]])]):
+    parts = [rows[:third], rows[third : 2 * third], pa.concat_tables([rows[2 * third :], rows[:copies]])]
+    for number, part in enumerate(parts):
         path = Path(job.source) / f"{number}.parquet"
         pq.write_table(part, path)
         os.utime(path, (1_700_000_000 + number,) * 2)
@@ -49,9 +51,11 @@ def run_with_trouble(job: StreamJob, rows: pa.Table, failing_table: str) -> None
     def is_failing(_, path: str) -> bool:
         return f"/{failing_table}/" in path and path.endswith("batch=1")
 
-    with stop_at(incremental, "write_table", only_if=is_failing), pytest.raises(StreamingQueryException, match="Stopped"):
-        job.run()
+    with stop_at(incremental, "write_table", only_if=is_failing):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            job.run()
     job.run()
+    assert any(Path(job.output).glob("checkpoint/state/0/0/3.changelog"))
 
 
 @pytest.fixture(scope="module")
@@ -130,7 +134,7 @@ def test_a_day_closes_by_the_clock_and_not_by_a_future_date(make_job):
 
 def test_repeated_alerts_are_counted_across_batches(make_job, odd_dir):
     job = make_job(AlertDeduplication)
-    run_with_trouble(job, pq.read_table(f"{odd_dir}/alert_log.parquet"), "events")
+    run_with_trouble(job, pq.read_table(f"{odd_dir}/alert_log.parquet"), "events", copies=0)
     assert_stated(job.result(), "stream_dedupe_alerts", odd_dir)
 
 
@@ -167,3 +171,16 @@ def test_a_merge_table_gives_the_same_rows_across_replays_and_snapshots(spark, t
     assert_same_rows(table.read(up_to=1), rows(("a", 7), ("a", 8), ("b", 3), (None, 6)))
     assert_same_rows(table.read(), rows(("a", 7), ("a", 8), ("b", 3), ("c", 9), (None, 10)))
     assert not any("batch=1" in file or "batch=-1" in file for file in table.read().inputFiles())
+    for out_of_turn in (0, 5):
+        with pytest.raises(ValueError, match="does not follow"):
+            table.merge(rows(), out_of_turn)
+
+
+def test_small_changes_do_not_rewrite_a_large_merge_table(spark, tmp_path):
+    users = spark.range(20_000).selectExpr("md5(string(id)) AS user_id")
+    table = MergeTable(spark, str(tmp_path), users.schema, ["user_id"], snapshot_every=1)
+    table.start_with(lambda: users)
+    table.merge(users.limit(3), 0)
+    table.merge(users, 1)
+    assert {folder.name for folder in (tmp_path / "snapshots").iterdir()} == {"batch=-1", "batch=1"}
+    assert table.read().count() == 20_000

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from daywatch import schemas
 from daywatch.models import autoencoder_training
 from daywatch.models.autoencoder_training import TrainingSettings, fit_autoencoder
 from daywatch.models.evaluation import compare_models
@@ -14,6 +15,7 @@ from daywatch.models.pca import fit_principal_plane
 from daywatch.models.scaling import Scaler
 from daywatch.models.scoring import Calibration
 from daywatch.models.splitting import stratified_split
+from daywatch.operators.features import daily_features
 from daywatch.plans import rebuild as rebuilding
 from daywatch.plans.features import build_features
 from daywatch.plans.training import train_and_select
@@ -23,8 +25,10 @@ from daywatch.schemas import FEATURE_NAMES
 from daywatch.sources import model_store
 from daywatch.sources.features_table import read_features
 from daywatch.sources.model_store import load_model, load_scaler, save_model, save_scaler
+from daywatch.sources.tables import read_activity, write_table
 from tests.comparing import assert_same_rows, exact_auc, run_sql
 from tests.failing import Stopped, stop_at
+from tests.made_up import regular_staff_with_threats, small_catalog, write_parquet
 
 
 def stored_features(spark, data_dir: str, tmp_path_factory) -> str:
@@ -146,12 +150,20 @@ def test_the_better_model_is_stored_and_reproduces_its_reported_measures(spark,
     model = load_model(spark, str(tmp_path))
     test = model.score(split.test, rounded=False).toArrow().to_pandas()
     predicted = test.risk_score >= test.risk_score.quantile(1 - winner.contamination)
-    assert (model.model_type, len(test), split.train.count()) == (winner.model_type, winner.test_rows, winner.train_rows)
+    assert (model.model_type, split.train.count(), len(test)) == winner[:3]
     assert winner.precision == pytest.approx(test.is_anomaly[predicted].mean())
     assert winner.recall == pytest.approx(predicted[test.is_anomaly == 1].mean())
     assert winner.roc_auc == pytest.approx(exact_auc(test.is_anomaly, test.risk_score))
 
 
+def test_plain_threats_among_regular_staff_are_found_almost_without_fail(spark, tmp_path):
+    log = write_parquet(tmp_path / "log.parquet", regular_staff_with_threats(), schemas.ACTIVITY_LOG)
+    write_table(daily_features(read_activity(spark, log), small_catalog(spark)), f"{tmp_path}/features")
+    results = train_and_select(spark, f"{tmp_path}/features", f"{tmp_path}/model")
+    winner = results.where("selected").first()
+    assert winner.roc_auc >= 0.98 and winner.f1 >= 0.9
+
+
 def test_a_tie_goes_to_the_forest_and_one_label_has_no_roc_area(spark):
     scores = spark.range(5).selectExpr(
         "explode(array('autoencoder', 'isolation_forest')) AS model_type", "double(id) AS risk_score", "0 AS is_anomaly"
@@ -188,13 +200,18 @@ def test_models_survive_storage_and_a_stopped_save_leaves_the_earlier_one(spark,
 
 def test_scoring_follows_the_stored_feature_order(spark, sample_dir, odd_split):
     forest = load_model(spark, sample_dir, "isolation_forest").detector
-    trees = [[{**node, "feature": 5 - node["feature"]} if "feature" in node else node for node in t] for t in forest.trees]
+    trees = [
+        [{**node, "feature": 5 - node["feature"]} if "feature" in node else node for node in tree]
+        for tree in forest.trees
+    ]
     mirrored = replace(forest, feature_cols=forest.feature_cols[::-1], trees=tuple(trees))
     assert_same_rows(mirrored.with_raw_score(odd_split.days), forest.with_raw_score(odd_split.days))
 
 
 def test_constant_inputs_neither_scale_nor_calibrate_to_nonsense(spark, tmp_path):
-    days = spark.range(1000, numPartitions=7).selectExpr("0.1D AS steady", "double(NULL) AS absent", "0.3D AS raw_score")
+    days = spark.range(1000, numPartitions=7).selectExpr(
+        "0.1D AS steady", "double(NULL) AS absent", "0.3D AS raw_score"
+    )
     scaler = Scaler.fit(days, ["steady", "absent"])
     save_scaler(spark, scaler, str(tmp_path))
     assert scaler == load_scaler(spark, str(tmp_path)) == Scaler(("steady", "absent"), (0.1, 0.0), (1.0, 1.0))
