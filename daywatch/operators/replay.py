@@ -63,11 +63,9 @@ def features_on_arrival(
 
 def _known_before(history: DataFrame, slices: Slices) -> DataFrame:
     """The stored history as opening totals for every slice of its user."""
-    totals = history.selectExpr(*_PLACE, *MERGED_TOTALS)
-    if not slices.cut_count:
-        return totals.withColumn("slice", F.lit(0))
-    totals = slices.with_last_slice(totals.groupBy(*_PLACE).agg(*named(**MERGED_TOTALS)))
-    return totals.selectExpr(*_PLACE, *MERGED_TOTALS, "explode(sequence(0, last_slice)) AS slice")
+    totals = slices.with_last_slice(history.groupBy(*_PLACE).agg(*named(**MERGED_TOTALS)))
+    every_slice = "explode(sequence(0, last_slice))" if slices.cut_count else "0"
+    return totals.selectExpr(*_PLACE, *MERGED_TOTALS, f"{every_slice} AS slice")
 
 
 def _carried_over(arrivals: DataFrame, slices: Slices) -> DataFrame:
