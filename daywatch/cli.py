@@ -44,6 +44,7 @@ COMMANDS: dict[str, Callable] = {
     "reports": reporting.write_incident_reports,
     "documents": reporting.write_incident_documents,
     "print-document": reporting.read_incident_document,
+    "export-documents": reporting.export_incident_documents,
     "live": live.LiveScoring,
     "live-alerts": live.LiveAlerts,
     "live-features": live.FeatureUpkeep,

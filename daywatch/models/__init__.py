@@ -1 +1 @@
-"""Anomaly models: fitting them on Spark, scoring with them and measuring them against labels."""
+"""Anomaly models: fitting them on Spark, storing them, scoring with them and measuring them against labels."""

@@ -7,7 +7,7 @@ from daywatch.functions.sql import columns, literal, named
 from daywatch.models.forest import IsolationForest
 from daywatch.operators.ordering import running_totals
 from daywatch.operators.quantiles import exact_quantiles
-from daywatch.sources.storage import materialize
+from daywatch.workspace import materialize
 
 _LABEL_COUNTS = {"positives": "count_if(is_anomaly = 1)", "negatives": "count_if(is_anomaly = 0)"}
 

@@ -8,7 +8,7 @@ from daywatch.operators.features import Frames, with_features
 from daywatch.operators.lookups import restrict_to_users
 from daywatch.operators.profiles import LIVE_RECORDS, USER_DAY, live_visits, logged_visits, profiles_of
 from daywatch.operators.sessions import flag_sessions
-from daywatch.sources.storage import materialize
+from daywatch.workspace import materialize
 
 
 def frame_level_gaps(profiles: DataFrame, model: RiskModel) -> DataFrame:

@@ -10,7 +10,7 @@ from daywatch.operators.lookups import look_up
 from daywatch.operators.ordering import running_totals
 from daywatch.operators.profiles import USER_DAY
 from daywatch.operators.sessions import attributable
-from daywatch.sources.storage import materialize
+from daywatch.workspace import materialize
 
 # What an alert says about the event, as opposed to when it was raised.
 EVENT_COLUMNS = tuple(name for name in schemas.ALERTS.names if name != "alert_timestamp")

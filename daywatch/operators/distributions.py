@@ -6,7 +6,7 @@ from daywatch.functions.sql import columns, literal, named
 from daywatch.operators.quantiles import exact_quantiles
 from daywatch.operators.sessions import flag_sessions
 from daywatch.operators.summaries import LABEL_COUNTS, session_measures, stacked
-from daywatch.sources.storage import materialize
+from daywatch.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_REACH = 1.5

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daywatch.functions.sql import BEFORE, RUNNING, WHOLE, columns, named, over
 from daywatch.operators.features import HABIT_DAYS, WEEK_DAYS, compare_with_habits

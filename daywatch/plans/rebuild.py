@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from daywatch import schemas
+from daywatch.models.store import saved_versions
 from daywatch.plans.features import build_features
 from daywatch.plans.scoring import score_features
 from daywatch.plans.training import train_and_select
-from daywatch.sources.model_store import saved_versions
 from daywatch.sources.storage import is_complete
 from daywatch.sources.tables import read_table
 

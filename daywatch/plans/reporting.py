@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daywatch import schemas
+from daywatch.models.store import load_model
 from daywatch.operators import console
 from daywatch.operators.alerts import alert_feed
 from daywatch.operators.documents import render_documents
@@ -11,10 +12,12 @@ from daywatch.operators.payloads import payload_outlines, payload_pieces
 from daywatch.operators.reports import incident_reports
 from daywatch.operators.sessions import of_user
 from daywatch.sources.features_table import read_features
-from daywatch.sources.model_store import load_model
 from daywatch.sources.tables import read_activity, read_alerts, read_catalog, read_table, write_json
+from daywatch.sources.text_files import write_text_files
 from daywatch.sources.user_folders import UserFolder
 
+_DOCUMENTS = schemas.schema(user_id=schemas.STRING, document=schemas.STRING)
+
 
 class UnknownUserError(LookupError):
     """A report was asked for an account that has no scored day."""
@@ -54,13 +57,20 @@ def write_incident_documents(
 
 def read_incident_document(spark: SparkSession, documents: str, user_id: str) -> str:
     """Fetch one user's audit document, an HTML page, from the folder of documents."""
-    fields = schemas.schema(user_id=schemas.STRING, document=schemas.STRING)
-    found = UserFolder(spark, documents).read(fields, user_id).first()
+    found = UserFolder(spark, documents).read(_DOCUMENTS, user_id).first()
     if found is None:
         raise UnknownUserError(f"Unknown user {user_id!r}")
     return found.document
 
 
+def export_incident_documents(spark: SparkSession, documents: str, output: str) -> int:
+    """Write each stored audit document as an HTML file of its own, named for its user, and count them."""
+    # The digest keeps ids apart that differ only in case, or in characters that a file name cannot hold.
+    name = "left(regexp_replace(user_id, '[^A-Za-z0-9]', '-'), 64) || '-' || left(sha2(user_id, 256), 16) || '.html'"
+    stored = UserFolder(spark, documents).read(_DOCUMENTS)
+    return write_text_files(stored.selectExpr(f"{name} AS file_name", "document AS text"), output)
+
+
 def export_payloads(spark: SparkSession, scored: str, activity: str, output: str) -> DataFrame:
     """Write every user's scored days and raw sessions as JSON, and return an outline of each payload."""
     days, sessions = read_table(spark, scored, schemas.SCORED_DAYS), read_activity(spark, activity)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daywatch import schemas
 from daywatch.functions.sql import columns, literal
 from daywatch.models.scoring import Calibration, RiskModel
+from daywatch.models.store import load_model, save_model
 from daywatch.operators.alerts import daily_alerts
 from daywatch.operators.features import candidate_features
 from daywatch.operators.profiles import USER_DAY
@@ -14,9 +15,8 @@ from daywatch.operators.sessions import acceptable
 from daywatch.sources.features_table import read_features
 from daywatch.sources.incremental import AppendTable
 from daywatch.sources.json_requests import validate_requests
-from daywatch.sources.model_store import load_model, save_model
-from daywatch.sources.storage import materialize
-from daywatch.sources.tables import read_activity, read_alerts, read_catalog, read_table, small_table, write_table
+from daywatch.sources.tables import read_activity, read_catalog, read_table, small_table, write_table
+from daywatch.workspace import materialize
 
 
 def score_features(
@@ -71,10 +71,12 @@ def evaluate_request(
 
 def backfill_alerts(spark: SparkSession, scored: str, activity: str, alerts: str) -> None:
     """Append an alert for each High day of the scored table that the alert table does not cover yet."""
-    existing = read_alerts(spark, alerts)
+    table = AppendTable(spark, alerts, schemas.ALERTS)
+    existing = table.read()
     due = daily_alerts(read_table(spark, scored, schemas.SCORED_DAYS), read_activity(spark, activity))
     new = due.join(existing.select(*USER_DAY).distinct(), list(USER_DAY), "left_anti").selectExpr(*schemas.ALERTS.names)
+    # A table that a live job keeps has a folder per batch, and Parquet allows no loose files beside those.
     if any("/batch=" in file for file in existing.inputFiles()):
-        AppendTable(spark, alerts, schemas.ALERTS).append(new, f"backfill-{uuid.uuid4().hex}")
+        table.append(new, f"backfill-{uuid.uuid4().hex}")
     else:
         new.write.mode("append").parquet(alerts)

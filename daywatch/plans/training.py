@@ -10,11 +10,11 @@ from daywatch.models.evaluation import compare_models
 from daywatch.models.forest import fit_isolation_forest
 from daywatch.models.scoring import Calibration, Detector, RiskModel, score_with_each
 from daywatch.models.splitting import SEED, Split, stratified_split
+from daywatch.models.store import save_model
 from daywatch.session import run_together
 from daywatch.sources.features_table import read_features
-from daywatch.sources.model_store import save_model
-from daywatch.sources.storage import materialize
 from daywatch.sources.tables import small_table
+from daywatch.workspace import materialize
 
 log = logging.getLogger(__name__)
 

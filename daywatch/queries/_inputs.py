@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daywatch.models.autoencoder import Autoencoder
 from daywatch.models.scoring import RiskModel
+from daywatch.models.store import load_model
 from daywatch.operators.features import daily_features
 from daywatch.operators.sessions import flag_sessions
-from daywatch.sources.model_store import load_model
-from daywatch.sources.storage import new_run_folder
 from daywatch.sources.tables import DataFolder, write_table
+from daywatch.workspace import new_run_folder
 
 # The one of a data folder's stored models that grades days and records.
 SCORING_MODEL = Autoencoder.model_type

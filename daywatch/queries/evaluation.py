@@ -10,10 +10,10 @@ from daywatch.models.autoencoder import Autoencoder
 from daywatch.models.forest import IsolationForest
 from daywatch.models.scoring import CAP_QUANTILE, score_with_each
 from daywatch.models.splitting import IS_USABLE
+from daywatch.models.store import load_model
 from daywatch.operators import sketches
 from daywatch.queries import _inputs
 from daywatch.session import run_together
-from daywatch.sources.model_store import load_model
 
 
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:

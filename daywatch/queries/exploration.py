@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daywatch.operators import distributions, sketches, summaries
 from daywatch.plans.exploration import explore
 from daywatch.queries import _inputs
-from daywatch.sources.storage import new_run_folder
 from daywatch.sources.tables import DataFolder
+from daywatch.workspace import new_run_folder
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from daywatch.plans.features import build_features
 from daywatch.plans.ingestion import LoadedLog, load_lines
 from daywatch.queries import _inputs
 from daywatch.sources.features_table import read_features
-from daywatch.sources.storage import new_run_folder
 from daywatch.sources.tables import DataFolder
+from daywatch.workspace import new_run_folder
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> LoadedLog:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daywatch.queries._inputs import SCORING_MODEL
 from daywatch.schemas import FEATURE_NAMES, LIVE_ACTIVITY
-from daywatch.sources.storage import new_run_folder
 from daywatch.sources.tables import DataFolder
 from daywatch.streaming.checks import Enrichment, LateRecords, ThreatRules
 from daywatch.streaming.intake import ActivityAppender, RequestValidation
 from daywatch.streaming.scoring import BaselineUpkeep, FeatureUpkeep, LiveAlerts, LiveScoring
 from daywatch.streaming.windows import AlertDeduplication, DailyProfiles, SlidingWeeks
+from daywatch.workspace import new_run_folder
 
 # The table of a data folder that each job setting stands for.
 _TABLES = {

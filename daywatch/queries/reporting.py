@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daywatch.operators import console, reports
 from daywatch.plans import reporting
 from daywatch.queries import _inputs
-from daywatch.sources.storage import new_run_folder
 from daywatch.sources.tables import DataFolder, read_alerts
+from daywatch.workspace import new_run_folder
 
 SEARCH_TERMS = ("VEN", "svc-", "h & d", "É", "")
 SHARED_ACCOUNT = "SVC-SYNC"

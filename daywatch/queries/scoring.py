@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daywatch.models import level_changes
 from daywatch.models.forest import IsolationForest
+from daywatch.models.store import load_model
 from daywatch.operators.profiles import daily_profiles
 from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import acceptable
 from daywatch.plans import scoring
 from daywatch.queries import _inputs
 from daywatch.queries._inputs import SCORING_MODEL
-from daywatch.sources.model_store import load_model
-from daywatch.sources.storage import new_run_folder
 from daywatch.sources.tables import DataFolder, read_alerts
+from daywatch.workspace import new_run_folder
 
 
 def score_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from daywatch.models.autoencoder_training import HISTORY
 from daywatch.models.pca import fit_principal_plane
 from daywatch.models.scaling import Scaler
 from daywatch.models.scoring import RiskModel
+from daywatch.models.store import load_model, save_model, save_scaler
 from daywatch.plans import training
 from daywatch.plans.rebuild import rebuild
 from daywatch.queries import _inputs
 from daywatch.sources.features_table import read_features
-from daywatch.sources.model_store import load_model, save_model, save_scaler
-from daywatch.sources.storage import new_run_folder
 from daywatch.sources.tables import DataFolder, small_table
+from daywatch.workspace import new_run_folder
 
 
 def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: input tables, raw CSV and JSON feeds, incremental tables and stored models."""
+"""Reading and writing: input tables, raw CSV and JSON feeds, incremental tables and per-user folders."""

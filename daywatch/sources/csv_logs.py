@@ -13,7 +13,8 @@ from daywatch.functions.numeric import finite
 from daywatch.functions.sql import named
 from daywatch.operators.lookups import look_up
 from daywatch.operators.ordering import running_totals
-from daywatch.sources.storage import exists, materialize
+from daywatch.sources.storage import exists
+from daywatch.workspace import materialize
 
 CSV_COLUMNS = (*schemas.ACTIVITY_FIELDS, "is_anomaly")
 

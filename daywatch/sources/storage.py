@@ -1,11 +1,6 @@
-"""Paths on whichever file system Spark uses, and the folder that all executors share."""
+"""Questions about paths, on whichever file system Spark uses."""
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -13,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and root that Spark would give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -44,27 +45,3 @@ def complete_versions(spark: SparkSession, prefix: str, suffix: str = "") -> lis
     file_system, pattern = _locate(spark, f"{prefix}=*{suffix}/_SUCCESS")
     markers = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
     return sorted(int(marker.removesuffix(f"{suffix}/_SUCCESS").rpartition("=")[2]) for marker in markers)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="daywatch-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/daywatch/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once, into the shared folder, where it outlives any executor."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()

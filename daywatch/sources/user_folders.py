@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daywatch.sources.storage import exists, materialize
+from daywatch.sources.storage import exists
 from daywatch.sources.tables import JSON_OPTIONS, replacing
+from daywatch.workspace import materialize
 
 
 def _bucket_of(user_id: Column) -> Column:

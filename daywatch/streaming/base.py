@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MIN_ROWS_PER_FILE = 25_000
+
 SET_ASIDE = schemas.extended(schemas.LIVE_ACTIVITY, reason=schemas.STRING)
 
 Write = Callable[[], None]
@@ -84,6 +87,20 @@ class StreamJob(ABC):
             return rows.dropDuplicates([id_column])
         return rows.withWatermark("received_at", self.redelivery_window).dropDuplicates([id_column, "received_at"])
 
+    def _sort_out(self, rows: DataFrame, batch: int, is_good: str, good: AppendTable, bad: AppendTable) -> None:
+        """Append each row to one of two tables, in no more files than their sizes call for."""
+
+        def append(table: AppendTable, condition: str, count: int) -> None:
+            table.append(rows.where(condition).coalesce(count // MIN_ROWS_PER_FILE + 1), batch)
+
+        conditions = (is_good, f"NOT ({is_good})")
+        rows.persist()
+        try:
+            counts = rows.selectExpr(*(f"count_if({condition})" for condition in conditions)).first()
+            run_together(self.spark, *(partial(append, *part) for part in zip((good, bad), conditions, counts)))
+        finally:
+            rows.unpersist()
+
     def _append_table(self, name: str, schema: StructType) -> AppendTable:
         return AppendTable(self.spark, f"{self.output}/{name}", schema)
 
@@ -115,13 +132,5 @@ class RecordJob(StreamJob):
         return with_rejection_reason(self._without_copies(self._read(schemas.LIVE_ACTIVITY), "record_id"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            self.accepted.append(rows.where("reason IS NULL"), batch)
-            run_together(
-                self.spark,
-                lambda: self.quarantine.append(rows.where("reason IS NOT NULL"), batch),
-                *self.writes(self.accepted.read(batch), batch),
-            )
-        finally:
-            rows.unpersist()
+        self._sort_out(rows, batch, "reason IS NULL", self.accepted, self.quarantine)
+        run_together(self.spark, *self.writes(self.accepted.read(batch), batch))

@@ -44,12 +44,8 @@ class RequestValidation(StreamJob):
         return validate_requests(self._without_copies(self._read(schemas.ACTIVITY_REQUESTS), "request_id"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            self.accepted.append(rows.where("status = 'accepted'").withColumnRenamed("request_id", "record_id"), batch)
-            self.quarantine.append(rows.where("status <> 'accepted'"), batch)
-        finally:
-            rows.unpersist()
+        records = rows.selectExpr("*", "request_id AS record_id")
+        self._sort_out(records, batch, "status = 'accepted'", self.accepted, self.quarantine)
 
     def result(self) -> DataFrame:
         """The outcome of every request, with the typed fields of the accepted ones."""

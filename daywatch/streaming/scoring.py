@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from daywatch import schemas
 from daywatch.functions.sql import columns
 from daywatch.models.scoring import RiskModel
+from daywatch.models.store import load_model
 from daywatch.operators.alerts import raise_alerts
 from daywatch.operators.features import current_baselines, features_of
 from daywatch.operators.lookups import restrict_to_users
@@ -23,11 +24,10 @@ from daywatch.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTA
 from daywatch.session import run_together
 from daywatch.sources.features_table import live_features_table
 from daywatch.sources.incremental import AppendTable, MergeTable
-from daywatch.sources.model_store import load_model
-from daywatch.sources.storage import materialize
 from daywatch.sources.tables import read_activity, read_alerts, read_catalog
 from daywatch.streaming.base import RecordJob, Write
 from daywatch.streaming.intake import live_rows, logged_rows
+from daywatch.workspace import materialize
 
 VISITS = schema(
     **schemas.IDENTITY,

@@ -12,12 +12,19 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at(owner: object, name: str, call: int = 1, only_if: Callable[..., bool] | None = None) -> Iterator[None]:
-    """Within the block, the given call of `owner.name` raises `Stopped`. `only_if` picks the calls that count."""
+def stop_at(
+    owner: object, name: str, call: int = 1, only_if: Callable[..., bool] | None = None, afterwards: bool = False
+) -> Iterator[None]:
+    """Within the block, the given call of `owner.name` raises `Stopped`, instead of or after its work.
+
+    `only_if` picks the calls that count.
+    """
     original, calls = getattr(owner, name), count(1)
 
     def stopping(*arguments, **options):
         if (only_if is None or only_if(*arguments, **options)) and next(calls) == call:
+            if afterwards:
+                original(*arguments, **options)
             raise Stopped
         return original(*arguments, **options)
 

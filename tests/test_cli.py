@@ -10,7 +10,7 @@ def test_every_command_explains_itself(command, capsys):
     assert ending.value.code == 0 and "--" in capsys.readouterr().out
 
 
-def test_from_a_log_to_one_users_document(spark, odd_dir, tmp_path, capsys):
+def test_from_a_log_to_printable_documents(spark, odd_dir, tmp_path, capsys):
     log, out = f"--activity={odd_dir}/activity_log.parquet", f"--output={tmp_path}"
     main(["features", log, f"--catalog={odd_dir}/file_catalog.parquet", f"{out}/features"])
     model = [f"--model={odd_dir}", "--model-type=autoencoder"]
@@ -21,6 +21,11 @@ def test_from_a_log_to_one_users_document(spark, odd_dir, tmp_path, capsys):
     main(["print-document", f"--documents={tmp_path}/documents", "--user-id=u3"])
     page = capsys.readouterr().out
     assert page.startswith("<!DOCTYPE html>") and "(u3)" in page
+    main(["export-documents", f"--documents={tmp_path}/documents", f"{out}/to print"])
+    files = list((tmp_path / "to print").iterdir())
+    assert len(files) == int(capsys.readouterr().out) == spark.read.json(f"{tmp_path}/documents").count()
+    assert [file.read_text(encoding="utf-8") + "\n" for file in files if file.name.startswith("u3-")] == [page]
+
     with pytest.raises(SystemExit):
         main(["print-document", f"--documents={tmp_path}/documents", "--user-id=nobody"])
     assert "Unknown user 'nobody'" in capsys.readouterr().err

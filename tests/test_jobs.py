@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 
 from daywatch import schemas
+from daywatch.models.store import load_model
 from daywatch.operators.payloads import payload_pieces
 from daywatch.plans import exploration, reporting, scoring
 from daywatch.plans.features import build_features
 from daywatch.queries.reporting import render_incident_documents
 from daywatch.queries.sql import statement
 from daywatch.sources.incremental import AppendTable
-from daywatch.sources.model_store import load_model
 from daywatch.sources.tables import read_activity, read_alerts, read_table, write_table
 from daywatch.sources.user_folders import UserFolder
 from tests.comparing import assert_same_rows, run_sql

@@ -7,8 +7,8 @@ import pytest
 
 from daywatch.operators.lookups import BROADCAST_SETTING, look_up, restrict_to_users
 from daywatch.queries import features, reporting, rules, scoring
-from daywatch.sources.storage import shared_folder
 from daywatch.sources.tables import DataFolder
+from daywatch.workspace import shared_folder
 
 
 @pytest.fixture

@@ -40,7 +40,7 @@ def make_job(spark, odd_dir, tmp_path):
 
 
 def run_with_trouble(job: StreamJob, rows: pa.Table, failing_table: str, copies: int = 9) -> None:
-    """Deliver three files, the last with copies from the first, and fail while the second is half written."""
+    """Deliver three files, the last with copies from the first, and fail twice on the second."""
     third = len(rows) // 3
     parts = [rows[:third], rows[third : 2 * third], pa.concat_tables([rows[2 * third :], rows[:copies]])]
     for number, part in enumerate(parts):
@@ -51,8 +51,10 @@ def run_with_trouble(job: StreamJob, rows: pa.Table, failing_table: str, copies:
     def is_failing(_, path: str) -> bool:
         return f"/{failing_table}/" in path and path.endswith("batch=1")
 
-    with stop_at(incremental, "write_table", only_if=is_failing):
-        with pytest.raises(StreamingQueryException, match="Stopped"):
+    half_written = stop_at(incremental, "write_table", only_if=is_failing)
+    written_but_not_committed = stop_at(job, "process", afterwards=True)
+    for trouble in (half_written, written_but_not_committed):
+        with trouble, pytest.raises(StreamingQueryException, match="Stopped"):
             job.run()
     job.run()
     assert any(Path(job.output).glob("checkpoint/state/0/0/3.changelog"))
@@ -132,6 +134,22 @@ def test_a_day_closes_by_the_clock_and_not_by_a_future_date(make_job):
     ]
 
 
+def test_a_job_with_an_interval_keeps_taking_files_as_they_land(make_job):
+    job = make_job(Enrichment, "catalog", "employees", interval="100 milliseconds")
+    query = job.start()
+    try:
+        for record_id in (1, 2):
+            record = {"record_id": record_id, "received_at": received(0), **session()}
+            hidden = write_parquet(Path(job.source) / "_landing", [record], schemas.LIVE_ACTIVITY)
+            os.rename(hidden, f"{job.source}/{record_id}.parquet")
+            # The first call may return on a listing that was taken just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.result().count() == record_id
+    finally:
+        query.stop()
+
+
 def test_repeated_alerts_are_counted_across_batches(make_job, odd_dir):
     job = make_job(AlertDeduplication)
     run_with_trouble(job, pq.read_table(f"{odd_dir}/alert_log.parquet"), "events", copies=0)

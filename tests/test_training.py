@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from daywatch import schemas
-from daywatch.models import autoencoder_training
+from daywatch.models import autoencoder_training, store
 from daywatch.models.autoencoder_training import TrainingSettings, fit_autoencoder
 from daywatch.models.evaluation import compare_models
 from daywatch.models.forest import fit_isolation_forest
@@ -15,6 +15,7 @@ from daywatch.models.pca import fit_principal_plane
 from daywatch.models.scaling import Scaler
 from daywatch.models.scoring import Calibration
 from daywatch.models.splitting import stratified_split
+from daywatch.models.store import load_model, load_scaler, save_model, save_scaler
 from daywatch.operators.features import daily_features
 from daywatch.plans import rebuild as rebuilding
 from daywatch.plans.features import build_features
@@ -22,9 +23,7 @@ from daywatch.plans.training import train_and_select
 from daywatch.queries import training
 from daywatch.queries.sql import statement
 from daywatch.schemas import FEATURE_NAMES
-from daywatch.sources import model_store
 from daywatch.sources.features_table import read_features
-from daywatch.sources.model_store import load_model, load_scaler, save_model, save_scaler
 from daywatch.sources.tables import read_activity, write_table
 from tests.comparing import assert_same_rows, exact_auc, run_sql
 from tests.failing import Stopped, stop_at
@@ -191,7 +190,7 @@ def test_a_rebuild_scores_every_odd_day(spark, odd_dir, odd_split):
 def test_models_survive_storage_and_a_stopped_save_leaves_the_earlier_one(spark, sample_dir, tmp_path):
     autoencoder, forest = (load_model(spark, sample_dir, kind) for kind in ("autoencoder", "isolation_forest"))
     save_model(spark, autoencoder, str(tmp_path))
-    with stop_at(model_store, "write_table", call=2), pytest.raises(Stopped):
+    with stop_at(store, "write_table", call=2), pytest.raises(Stopped):
         save_model(spark, forest, str(tmp_path))
     assert load_model(spark, str(tmp_path)) == autoencoder
     save_model(spark, forest, str(tmp_path))
