@@ -7,7 +7,7 @@ from daywatch.models.scoring import RiskModel
 from daywatch.operators.features import Frames, with_features
 from daywatch.operators.lookups import restrict_to_users
 from daywatch.operators.profiles import LIVE_RECORDS, USER_DAY, live_visits, logged_visits, profiles_of
-from daywatch.operators.sessions import flag_sessions
+from daywatch.operators.sessions import acceptable, flag_sessions
 from daywatch.workspace import materialize
 
 
@@ -36,9 +36,13 @@ def frame_level_gaps(profiles: DataFrame, model: RiskModel) -> DataFrame:
 
 
 def changes_after_records(activity: DataFrame, records: DataFrame, catalog: DataFrame, model: RiskModel) -> DataFrame:
-    """The logged days whose level changes once these accepted records join the log. Other users are not rescored."""
-    logged = materialize(logged_visits(flag_sessions(restrict_to_users(activity, records), catalog)))
-    grown = logged.unionByName(live_visits(flag_sessions(records, catalog)))
+    """The logged days whose level changes once the acceptable live records join the log, each once.
+
+    Only the users of those records are rescored.
+    """
+    records = acceptable(records)
+    logged = materialize(restrict_to_users(logged_visits(flag_sessions(activity, catalog)), records))
+    grown = logged.unionByName(live_visits(flag_sessions(records.distinct(), catalog)))
     old = model.score(with_features(profiles_of(logged)))
     new = model.score(with_features(profiles_of(grown, added_records=LIVE_RECORDS)))
     return (

@@ -122,7 +122,7 @@ def candidate_features(records: DataFrame, activity: DataFrame, catalog: DataFra
     The history is summarised once per day asked about, and each record then updates that summary
     in constant time, so the work does not grow with records times history.
     """
-    visits = visits_of(flag_sessions(restrict_to_users(activity, records), catalog))
+    visits = restrict_to_users(visits_of(flag_sessions(activity, catalog)), records)
     days = (
         look_up(flag_sessions(records, catalog), _day_contexts(visits, records), USER_DAY)
         .withColumns(

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 BROADCAST_SETTING = "spark.daywatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 FEW_USERS = 100
+_ROW_OVERHEAD_BYTES = 16
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size, taken from its files, is within the broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(table)
 
 
 def gather_if_small(table: DataFrame) -> DataFrame:
@@ -35,13 +39,14 @@ def look_up(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Colum
 def restrict_to_users(history: DataFrame, records: DataFrame) -> DataFrame:
     """The rows of `history` that belong to a user who occurs in `records`.
 
-    A few users become a filter that reaches the scan, where Parquet statistics let it skip most of
-    a table sorted by user. More users take a semi-join.
+    The users are measured first, because it is the history that must not be shuffled. A few become a
+    filter that reaches the scan, where Parquet statistics let it skip most of a table sorted by user.
+    More are broadcast if they fit. Spark moves either below a grouping by user, so pass the history
+    already grouped: if the users do not fit, only the grouped rows are shuffled.
     """
-    if not is_small(records):
-        return look_up(history, records.select("user_id").distinct(), "user_id", "left_semi")
-    users = records.select("user_id").coalesce(1).distinct()
-    listed = [row.user_id for row in users.take(FEW_USERS + 1)]
-    if len(listed) <= FEW_USERS:
-        return history.where(F.col("user_id").isin(listed))
-    return history.join(F.broadcast(users), "user_id", "left_semi")
+    users = gather_if_small(records).select("user_id").distinct()
+    count, size = users.selectExpr("count(*)", f"sum(octet_length(user_id) + {_ROW_OVERHEAD_BYTES})").first()
+    if count <= FEW_USERS:
+        return history.where(F.col("user_id").isin([row.user_id for row in users.collect()]))
+    side = F.broadcast(users) if size <= _broadcast_limit(users) else users.hint("rebalance")
+    return history.join(side, "user_id", "left_semi")

@@ -42,11 +42,12 @@ def load_lines(lines: DataFrame, output: str) -> LoadedLog:
 def import_logs(spark: SparkSession, logs: str, output: str) -> None:
     """Turn a folder of CSV session logs into the Parquet log that the other jobs read.
 
-    The log goes to `output/activity_log.parquet`; the loaded sessions and the quarantined lines go
-    to `output/sessions`.
+    The log goes to `output/activity_log.parquet`, each file sorted by user so that looking one up
+    skips most of it. The loaded sessions and the quarantined lines go to `output/sessions`.
     """
     loaded = load_lines(read_lines(spark, logs), f"{output}/sessions")
-    write_table(with_log_ids(loaded.activity).selectExpr(*schemas.ACTIVITY_LOG.names), f"{output}/activity_log.parquet")
+    log = with_log_ids(loaded.activity).selectExpr(*schemas.ACTIVITY_LOG.names)
+    write_table(log.sortWithinPartitions("user_id", "date"), f"{output}/activity_log.parquet")
 
 
 def build_feature_files(spark: SparkSession, logs: str, catalog: str, output: str) -> DataFrame:

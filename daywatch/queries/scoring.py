@@ -7,7 +7,6 @@ from daywatch.models.forest import IsolationForest
 from daywatch.models.store import load_model
 from daywatch.operators.profiles import daily_profiles
 from daywatch.operators.replay import features_on_arrival
-from daywatch.operators.sessions import acceptable
 from daywatch.plans import scoring
 from daywatch.queries import _inputs
 from daywatch.queries._inputs import SCORING_MODEL
@@ -64,9 +63,8 @@ def replay_log_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_after_live_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged days whose level changes once the live records have shifted their baselines."""
     data = DataFolder(spark, data_dir)
-    records = acceptable(data["live_activity"]).distinct()
     model = _inputs.scoring_model(spark, data_dir)
-    return level_changes.changes_after_records(data["activity_log"], records, data["file_catalog"], model)
+    return level_changes.changes_after_records(data["activity_log"], data["live_activity"], data["file_catalog"], model)
 
 
 def batch_live_level_gap(spark: SparkSession, data_dir: str) -> DataFrame:

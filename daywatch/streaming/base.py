@@ -15,8 +15,10 @@ from daywatch.session import default_settings, run_together
 from daywatch.sources.incremental import AppendTable, MergeTable
 from daywatch.sources.tables import stream_table
 
-# State lives on the executors' disks rather than their heaps, and a batch saves only what it changed.
 STATE_SETTINGS = {
+    # Old ids can wait for the next batch with data to be forgotten.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # State lives on the executors' disks rather than their heaps, and a batch saves only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,8 +39,8 @@ class StreamJob(ABC):
     Without an `interval`, such as "1 minute", the job works off what has arrived and ends.
 
     Every id is remembered by default, so a copy is recognised however late it comes. A
-    `redelivery_window`, such as "7 days", bounds that state; use it only if no file arrives with
-    rows that were received more than that long before the newest row so far, as Spark drops those.
+    `redelivery_window`, such as "7 days", bounds that state: an id is forgotten that long after it was
+    first processed. No record is ever dropped for being old. The choice cannot change between runs.
     """
 
     spark: SparkSession
@@ -85,7 +87,8 @@ class StreamJob(ABC):
     def _without_copies(self, rows: DataFrame, id_column: str) -> DataFrame:
         if self.redelivery_window is None:
             return rows.dropDuplicates([id_column])
-        return rows.withWatermark("received_at", self.redelivery_window).dropDuplicates([id_column, "received_at"])
+        timed = rows.selectExpr("*", "current_timestamp() AS seen_at").withWatermark("seen_at", self.redelivery_window)
+        return timed.dropDuplicatesWithinWatermark([id_column]).drop("seen_at")
 
     def _sort_out(self, rows: DataFrame, batch: int, is_good: str, good: AppendTable, bad: AppendTable) -> None:
         """Append each row to one of two tables, in no more files than their sizes call for."""

@@ -56,6 +56,14 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
     assert "In(user_id, [a,b])" in plan_of(restrict_to_users(DataFolder(spark, sample_dir)["activity_log"], two_users))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_many_users_are_broadcast_only_if_they_fit(spark, plan_of, configure, limit, join):
+    configure({BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
+    history, records = (spark.range(size).selectExpr("string(id DIV 2) AS user_id") for size in (5000, 700))
+    restricted = restrict_to_users(history.groupBy("user_id").count(), records)
+    assert join in plan_of(restricted) and restricted.count() == 350
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(reporting.recent_sessions(spark, sample_dir))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)

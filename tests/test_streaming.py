@@ -93,6 +93,16 @@ def test_jobs_that_take_records_in_any_order(make_job, odd_dir, shuffled, kind,
     assert_stated(job.result(), name, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("kind", "inputs", "table", "name"),
+    [(LateRecords, ["history"], "late", "stream_late_records"), (SlidingWeeks, [], "weeks", "stream_sliding_week")],
+)
+def test_a_redelivery_window_drops_copies_but_no_old_record(make_job, odd_dir, shuffled, kind, inputs, table, name):
+    job = make_job(kind, *inputs, redelivery_window="1 hour")
+    run_with_trouble(job, shuffled, table)
+    assert_stated(job.result(), name, odd_dir)
+
+
 def test_the_live_job_keeps_all_its_tables_consistent(spark, make_job, odd_dir, in_arrival_order):
     job = make_job(LiveScoring, "history", "catalog", "earlier_alerts", model=odd_dir, model_type="autoencoder")
     run_with_trouble(job, in_arrival_order, "alerts")
