@@ -6,14 +6,14 @@ slice is scanned in a task of its own, and the totals of earlier slices are adde
 sample only balances the work: results are exact wherever the cuts fall.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from daywatch.functions.sql import BEFORE, RUNNING, columns, named, over
+from daywatch.workspace import materialize
 
 MIN_SLICE_SETTING = "spark.daywatch.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -21,19 +21,23 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 
-def _as_struct(expressions: Sequence[str]) -> Column:
+def _as_struct(expressions: Sequence[str]) -> str:
     fields = (f"'field_{place}', {expression}" for place, expression in enumerate(expressions or ["0"]))
-    return F.expr(f"named_struct({', '.join(fields)})")
+    return f"named_struct({', '.join(fields)})"
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the groups of a table are cut. A group's slices are numbered from 0, along its order."""
+    """Where the groups of a table are cut. A group's slices are numbered from 0, along its order.
+
+    `cuts` has a row for each cut: its group and place, its `_cut_number` within the group, and its
+    `_cut_index` among all cuts in sorted order.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     cut_count: int = 0
-    cuts: Column | None = None
+    cuts: DataFrame | None = None
     may_be_cut: Column | None = None
 
     @property
@@ -43,35 +47,28 @@ class Slices:
 
     def assign(self, table: DataFrame) -> DataFrame:
         """Add `slice`, the one that holds each row."""
-        row = F.struct(
-            _as_struct(self.keys).alias("group"),
-            _as_struct(self.order).alias("place"),
-            F.lit(self.cut_count).alias("number"),
-        )
-        return self._with_latest_cut(table, "slice", row, lambda cut: cut)
+        row = f"struct({_as_struct(self.keys)} AS group, {_as_struct(self.order)} AS place)"
+        return self._with_latest_cut(table, "slice", "_cut", row)
 
     def with_last_slice(self, table: DataFrame) -> DataFrame:
         """Add `last_slice`, the highest slice number in each row's group."""
-        return self._with_latest_cut(table, "last_slice", _as_struct(self.keys), lambda cut: cut["group"])
+        return self._with_latest_cut(table, "last_slice", "_cut.group", _as_struct(self.keys))
 
-    def _with_latest_cut(
-        self, table: DataFrame, name: str, sought: Column, compared: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Add the number of the group's last cut at or before `sought`, or 0.
+    def _with_latest_cut(self, table: DataFrame, name: str, compared: str, sought: str) -> DataFrame:
+        """Add the number of the group's last cut at which `compared` is at most `sought`, or 0.
 
-        This is a binary search with one projection per step, which keeps it in generated code.
+        This is a binary search. Every step looks one cut up in the same broadcast table, so it runs
+        in generated code and the plan grows only with the logarithm of the number of cuts.
         """
         if not self.cut_count:
             return table.withColumn(name, F.lit(0))
-        table = table.withColumns({"_sought": F.when(self.may_be_cut, sought), "_passed": F.lit(0)})
-        passed = F.col("_passed")
+        kept, cuts = [f"`{column}`" for column in table.columns], F.broadcast(self.cuts)
+        search = table.withColumns(columns(_sought=sought, _passed=F.when(self.may_be_cut, 0)))
         for bit in reversed(range(self.cut_count.bit_length())):
-            further = passed + (1 << bit)
-            is_passed = compared(F.try_element_at(self.cuts, further)) <= F.col("_sought")
-            table = table.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
-        cut = F.get(self.cuts, passed - 1)
-        number = F.when(cut["group"] == _as_struct(self.keys), cut["number"])
-        return table.withColumn(name, F.coalesce(number, F.lit(0))).drop("_sought", "_passed")
+            search = search.join(cuts, F.expr(f"_cut_index = _passed + {1 << bit}"), "left")
+            search = search.selectExpr(*kept, "_sought", f"IF({compared} <= _sought, _cut_index, _passed) AS _passed")
+        number = f"IF(_cut.group = {_as_struct(self.keys)}, _cut_number, 0) AS {name}"
+        return search.join(cuts, F.expr("_cut_index = _passed"), "left").selectExpr(*kept, number)
 
 
 def plan_slices(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
@@ -88,23 +85,23 @@ def plan_slices(table: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return Slices(keys, order)
 
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
-    places = table.select(_as_struct(keys).alias("group"), _as_struct(order).alias("place"))
-    cut_table = (
-        places.sample(spacing / slice_rows, seed=0)
+    # The unpartitioned window sees one row per cut.
+    cuts = materialize(
+        table.select(*named(group=_as_struct(keys), place=_as_struct(order)))
+        .sample(spacing / slice_rows, seed=0)
         .withColumn("seen", F.expr(f"row_number() {over(['group'], ['place'])}"))
         .where(f"seen % {spacing} = 0")
-        .selectExpr("group", "place", f"int(seen DIV {spacing}) AS number")
+        .selectExpr(
+            "struct(group, place) AS _cut",
+            f"int(seen DIV {spacing}) AS _cut_number",
+            "row_number() OVER (ORDER BY group, seen) AS _cut_index",
+        )
     )
-    cuts = cut_table.selectExpr("group.field_0 AS leading_key", "to_json(struct(*)) AS text").collect()
-    if not cuts:
-        return Slices(keys, order)
-
-    cut_array = F.from_json(F.lit(f"[{','.join(cut.text for cut in cuts)}]"), ArrayType(cut_table.schema))
+    leading_keys = [key for (key,) in cuts.selectExpr("_cut.group.field_0").collect()]
     may_be_cut = F.lit(True)
     if keys:
-        leading_key = F.col(keys[0])
-        may_be_cut = leading_key.isin(list({cut.leading_key for cut in cuts} - {None})) | leading_key.isNull()
-    return Slices(keys, order, len(cuts), F.sort_array(cut_array), may_be_cut)
+        may_be_cut = F.col(keys[0]).isin(list(set(leading_keys) - {None})) | F.col(keys[0]).isNull()
+    return Slices(keys, order, len(leading_keys), cuts, may_be_cut)
 
 
 def running_totals(
@@ -129,14 +126,13 @@ def running_totals(
     if not slices.cut_count:
         return totals.drop("slice")
 
-    earlier = over(keys, ["slice"], BEFORE)
+    this_slice, earlier = _as_struct([*keys, "slice"]), over(keys, ["slice"], BEFORE)
     carried = (
         sliced.where(slices.may_be_cut)
         .groupBy(*keys, "slice")
         .agg(*named(**aggregates))
         .select(
-            _as_struct([*keys, "slice"]).alias("_carried_to"),
-            *named(_follows=f"count(*) {earlier} > 0"),
+            *named(_carried_to=this_slice, _follows=f"count(*) {earlier} > 0"),
             *named(**{f"_carried_{name}": f"sum({name}) {earlier}" for name in sums}),
             *named(**{f"_carried_{name}": f"min({name}) {earlier}" for name in minima}),
         )
@@ -146,7 +142,7 @@ def running_totals(
     combined |= {name: f"least({name}, _carried_{name})" for name in minima}
     # `carried` has at most one row per cut.
     return (
-        totals.join(F.broadcast(carried), _as_struct([*keys, "slice"]) == F.col("_carried_to"), "left")
+        totals.join(F.broadcast(carried), F.expr(f"_carried_to = {this_slice}"), "left")
         .withColumns(columns(**combined))
         .drop("slice", *carried.columns)
     )

@@ -34,6 +34,14 @@ def test_running_totals_equal_a_plain_loop(spark, configure, keys, slice_rows):
     assert sorted((row.id, (row.total, row.least)) for row in totals.collect()) == sorted(expected.items())
 
 
+def test_thousands_of_cuts_leave_the_plan_small(spark, configure, capsys):
+    configure({MIN_SLICE_SETTING: 1, "spark.sql.shuffle.partitions": 4000})
+    numbered = running_totals(spark.range(40_000), [], ["id"], {"position": "1"})
+    numbered.explain()
+    assert len(capsys.readouterr().out) < 100_000
+    assert numbered.selectExpr("count_if(position = id + 1)").first()[0] == 40_000
+
+
 def test_only_the_hot_group_is_cut_and_its_slices_are_even_although_its_ids_are_not(spark, configure):
     configure({MIN_SLICE_SETTING: 1})
     table = spark.range(96_000).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", "id * id * id AS place")
