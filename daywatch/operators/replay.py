@@ -47,7 +47,8 @@ def features_on_arrival(
         parts.append(_known_before(history, slices))
     entries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
-    # Opening totals come first, oldest day first, and then the arrivals.
+    # Opening totals come first, oldest day first, and then the arrivals. Opening totals of one day tie,
+    # which does no harm: only their sum reaches an arrival.
     turn_order = ["opening_date NULLS LAST", *order]
     replayed = (
         entries.repartition(*slices.partitioning)
@@ -146,7 +147,7 @@ def _with_baseline_so_far(entries: DataFrame, turn_order: Sequence[str]) -> Data
     sums = {name: f"sum({new[name]} - coalesce({old[name]}, 0D)) {so_far}" for name in new}
     return entries.withColumns(columns(days=f"sum(int(previous_mb IS NULL)) {so_far}", **sums)).withColumns(
         columns(
-            mean_mb="origin + (whole_sum + rest_sum) / days",
+            mean_mb="origin + try_divide(whole_sum + rest_sum, days)",
             std_mb=f"sqrt(try_divide(greatest({spread}, 0D), days * (days - 1)))",
         )
     )
