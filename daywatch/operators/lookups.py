@@ -11,13 +11,14 @@ FEW_USERS = 100
 _ROW_OVERHEAD_BYTES = 16
 
 
-def _broadcast_limit(table: DataFrame) -> int:
+def broadcast_limit(table: DataFrame) -> int:
+    """The most bytes that the table's session allows a broadcast to have."""
     return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size, taken from its files, is within the broadcast limit."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(table)
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(table)
 
 
 def gather_if_small(table: DataFrame) -> DataFrame:
@@ -48,5 +49,5 @@ def restrict_to_users(history: DataFrame, records: DataFrame) -> DataFrame:
     count, size = users.selectExpr("count(*)", f"sum(octet_length(user_id) + {_ROW_OVERHEAD_BYTES})").first()
     if count <= FEW_USERS:
         return history.where(F.col("user_id").isin([row.user_id for row in users.collect()]))
-    side = F.broadcast(users) if size <= _broadcast_limit(users) else users.hint("rebalance")
+    side = F.broadcast(users) if size <= broadcast_limit(users) else users.hint("rebalance")
     return history.join(side, "user_id", "left_semi")
