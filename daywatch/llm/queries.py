@@ -5,13 +5,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daywatch.llm.curriculum import cycled_schedules, plan_curriculum, training_order
+from daywatch.llm.exact_search import exact_top_k
+from daywatch.llm.graph_search import search_graph
 from daywatch.llm.language_id import fit_language_classifier, identify_languages
+from daywatch.llm.language_model import count_corpus, fit_mixture_weights, score_documents
+from daywatch.llm.neighbour_graph import build_neighbour_graph
 from daywatch.llm.pieces import PieceTokenizer, encode_documents, load_tokenizer
+from daywatch.llm.simhash import near_duplicate_groups
+from daywatch.llm.substrings import remove_repeats
+from daywatch.llm.texts import whole_text
 from daywatch.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from daywatch.llm.vectors import is_complete
 from daywatch.sources.storage import size_in_bytes
+from daywatch.workspace import materialize
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
+# Weights at the start, middle and end of training: fading, rising and steady. Their means are 3, 1 and 2.
+SCHEDULE_SHAPES = ((4, 3, 2), (0.5, 0.75, 2), (2, 2, 2))
+
 _LEAST_SPLIT_BYTES = 4 << 20
 
 
@@ -39,6 +52,26 @@ def labelled_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel
     return fit_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
+def default_curriculum(documents: DataFrame) -> DataFrame:
+    """The plan for one and a half times the corpus, in at most two epochs, with the sources taking the shapes in turn."""
+    return plan_curriculum(documents, cycled_schedules(documents, SCHEDULE_SHAPES), budget_ratio=1.5, most_epochs=2)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest rows that a graph of all vectors finds for every twentieth of them."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return search_graph(embeddings.where("vec_id % 20 = 0"), build_neighbour_graph(embeddings), count=20)
+
+
+def curriculum_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the training order holds, beside its source's target, and when they start."""
+    plan = materialize(default_curriculum(read_corpus_table(spark, data_dir, "documents")))
+    readings = materialize(training_order(plan)).groupBy("doc_id")
+    read = readings.agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
+    shares = plan.join(read, "doc_id", "left").fillna(0, "taken")
+    return shares.select("doc_id", "size", "source_size", "target", "taken", "first_position")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a classifier that has not seen the held-out quarter."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(4, 2)
@@ -46,6 +79,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 50 words or more, and a digest of those that it keeps."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), least_words=50)
+    single_spaced = F.trim(F.regexp_replace(whole_text(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a bigram model that has not seen the held-out tenth."""
+    held_out = in_fold(10, 0)
+    corpus = count_corpus(read_corpus_table(spark, data_dir, "documents"), learn_from=~held_out, order=2)
+    scored = score_documents(corpus, fit_mixture_weights(corpus))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document of its group of near duplicates."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces, with digests of its ids and of the text that they decode to."""
     return encode_documents(read_corpus_table(spark, data_dir, "documents"), stored_tokenizer()).select(
@@ -60,3 +114,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, by a model that has not seen the held-out labels."""
     scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), labelled_toxicity_model(spark, data_dir))
     return scored.select("doc_id", in_fold(5, 0).alias("held_out"), "score", "predicted")
+
+
+def quantized_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector, with components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    quantized = read_corpus_table(spark, data_dir, "embeddings").where(is_complete()).withColumn("embedding", steps)
+    return exact_top_k(quantized.where("vec_id % 50 = 0"), quantized, count=5)
