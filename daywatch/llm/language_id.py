@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywatch.llm.arrays import as_lists, chunks, code_points, elements_of, lengths_of, offsets_of, run_starts
+from daywatch.llm.tables import sum_of_arrays
 from daywatch.llm.texts import in_chunks, whole_text
 from daywatch.workspace import materialize
 
@@ -161,12 +162,11 @@ def _normal_equations(sample: DataFrame, landmarks: Landmarks, languages: list[s
             kernel = np.concatenate([landmarks.kernel(texts) for texts in chunks(batch["text"], _CHUNK_BYTES)])
             targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
             total += kernel.T @ np.hstack((kernel, targets))
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
+        yield pa.record_batch({"total": [total.ravel()]})
 
-    sums = sample.mapInArrow(add_up, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
-    sums = sums.toArrow()
-    return np.bincount(sums["cell"].to_numpy(), sums["value"].to_numpy(), shape[0] * shape[1]).reshape(shape)
+    # Each task returns a whole matrix, so there are no more tasks than cores.
+    per_core = sample.coalesce(sample.sparkSession.sparkContext.defaultParallelism)
+    return sum_of_arrays(per_core.mapInArrow(add_up, "total array<double>")).reshape(shape)
 
 
 def fit_language_classifier(
