@@ -135,8 +135,9 @@ def _sample(documents: DataFrame, per_language: int, most_languages: int) -> Dat
 
     # Thinning comes first, so that only a little more than the sample is shuffled.
     shares = [F.lit(value) for lang, count in counts for value in (lang, (1.1 * per_language + 100) / count)]
-    thinned = labelled.where(F.pmod("draw", F.lit(1 << 40)) / (1 << 40) < F.create_map(*shares)[F.col("lang")])
-    lettered = (thinned if counts else labelled).where(F.col("text").rlike(r"\p{L}")).distinct()
+    share = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
+    thinned = labelled.where(F.pmod("draw", F.lit(1 << 40)) / (1 << 40) < share)
+    lettered = thinned.where(F.col("text").rlike(r"\p{L}")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     numbered = lettered.select("lang", whole_text().alias("text"), place.alias("place"))
     return numbered.where(F.col("place") <= per_language).repartition("place")
