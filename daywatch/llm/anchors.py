@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.llm.arrays import run_starts, scramble
-from daywatch.llm.tables import join_side
+from daywatch.llm.tables import split_by_ids
 from daywatch.llm.texts import as_bytes, word_hashes
 from daywatch.workspace import materialize
 
@@ -92,7 +92,7 @@ def _shared_passages(pieces: DataFrame, window: int, anchor_words: int, crowd: i
         F.max("doc_id").alias("last_id"),
         (F.count("*") > crowd).alias("common"),
     )
-    shared = marks.join(join_side(anchors.where("first_id < last_id")), "anchor")
+    shared = marks.join(materialize(anchors.where("first_id < last_id")), "anchor")
 
     doc_id, exact = F.col("doc_id"), anchor_words == window
     crowded = F.lit(False) if exact else F.col("common")
@@ -104,8 +104,9 @@ def _shared_passages(pieces: DataFrame, window: int, anchor_words: int, crowd: i
         (doc_id == F.col("first_id") if exact else doc_id < F.col("last_id")).alias("is_source"),
         (doc_id > F.col("first_id")).alias("is_suspect"),
     )
-    by_piece = shared.groupBy(*PIECE).agg(F.sort_array(F.collect_set(mark)).alias("marks"))
-    return materialize(_cut_passages(pieces.join(join_side(by_piece, 64 * F.size("marks")), PIECE), window))
+    by_piece = materialize(shared.groupBy(*PIECE).agg(F.sort_array(F.collect_set(mark)).alias("marks")))
+    likely_marked, _ = split_by_ids(pieces, by_piece)
+    return materialize(_cut_passages(likely_marked.join(by_piece, PIECE), window))
 
 
 def candidate_passages(pieces: DataFrame, window: int, crowd: int = 64) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daywatch.llm.anchors import PIECE, candidate_passages
 from daywatch.llm.suffix_automaton import SuffixAutomaton, build_automaton, matching_statistics
-from daywatch.llm.tables import columns_of, join_side, map_cogroups
+from daywatch.llm.tables import columns_of, join_side, map_cogroups, split_by_ids
 from daywatch.llm.texts import WORD, as_bytes, whole_text, word_count
 from daywatch.workspace import materialize
 
@@ -131,16 +131,22 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
     A kept word keeps the white space that follows it, but an edited text has none at either end.
     """
-    cuts = spans.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "end"))))
-    cuts = join_side(cuts.toDF("id", "version", "spans"), 32 * F.size("spans"))
-    own = columns_of(documents)
-    joined = documents.join(cuts, (own["doc_id"] == cuts["id"]) & (F.hash(own["text"]) == cuts["version"]), "left")
-
-    to_edit = F.when(cuts["spans"].isNotNull(), whole_text(own["text"]))
-    edited = F.arrow_udf(_without_spans, "text string, n_removed long")(to_edit, cuts["spans"])
-    added = {"n_words": word_count(own["text"]), "n_removed": F.coalesce(edited["n_removed"], F.lit(0))}
-    result = own | {"text": F.coalesce(edited["text"], own["text"])} | added
-    return joined.select(*(column.alias(name) for name, column in result.items()))
+    cuts = spans.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    cuts = materialize(cuts)
+    # The other columns travel in a struct, where their names cannot clash.
+    rows = documents.select("doc_id", "text", F.struct(*columns_of(documents).values()).dropFields("text").alias("row"))
+    likely_cut, uncut = split_by_ids(rows, cuts)
+
+    to_edit = F.when(F.col("spans").isNotNull(), whole_text())
+    edited = F.arrow_udf(_without_spans, "text string, n_removed long")(to_edit, "spans")
+    joined = likely_cut.withColumn("version", F.hash("text")).join(cuts, ["doc_id", "version"], "left")
+    united = joined.select(*rows.columns, edited.alias("edited")).unionByName(uncut, allowMissingColumns=True)
+    result = {name: F.col("row")[name] for name in documents.columns} | {
+        "text": F.coalesce("edited.text", "text"),
+        "n_words": word_count(),
+        "n_removed": F.coalesce("edited.n_removed", F.lit(0)),
+    }
+    return united.select(*(column.alias(name) for name, column in result.items()))
 
 
 def remove_repeats(documents: DataFrame, least_words: int = 50) -> DataFrame:

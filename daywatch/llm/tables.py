@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from daywatch.operators.lookups import broadcast_limit
 from daywatch.workspace import materialize
 
+# Half a million words of 64 bits, which is 12 MB as rows.
+_BITMAP_WORD_BITS = 19
+
 
 def join_side(table: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
     """Compute a table, measure it, and mark it for broadcast if it is within the limit.
@@ -25,6 +28,25 @@ def join_side(table: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
     return F.broadcast(table) if size <= broadcast_limit(table) else table
 
 
+def split_by_ids(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc_id` may be in `listed`, and those whose id surely is not, without shuffling either.
+
+    This keeps texts out of a join that would not match them. The test is one bit of a broadcast bitmap
+    of fixed size; the more ids are listed, the more other rows pass it too.
+    """
+
+    def slot(doc_id: Column) -> tuple[Column, Column]:
+        drawn = F.xxhash64(doc_id.cast("long"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(drawn, F.lit(64)).cast("int"))
+        return F.shiftrightunsigned(drawn, 64 - _BITMAP_WORD_BITS), bit
+
+    slots = listed.select(*slot(F.col("doc_id"))).toDF("word", "bit")
+    bitmap = F.broadcast(slots.groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    word, bit = slot(rows["doc_id"])
+    is_set = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def map_cogroups(
     left: DataFrame, right: DataFrame, keys: list[str], kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
