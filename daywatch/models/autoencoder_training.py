@@ -1,6 +1,6 @@
 """Data-parallel training of the autoencoder, by local SGD with periodic averaging.
 
-Days are dealt to tasks by hash. Starting from the shared weights, every block of days trains its
+Days are dealt into blocks by hash. Starting from the shared weights, every block of days trains its
 own copy with mini-batch Adam for a few epochs; the model after each epoch is the average of the
 copies, and the last average is where the next stage starts. So a stage of epochs costs one Spark
 job, and only parameters leave the tasks. Dealing, order and seeds depend on the data alone, which
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from daywatch.models.autoencoder import Autoencoder, Layer
-from daywatch.models.kernels import adam_pass, even_blocks, layer_views, total_error
+from daywatch.models.kernels import adam_pass, layer_views, numbered_blocks, total_error
 from daywatch.models.scaling import Scaler
 from daywatch.models.splitting import SEED, choose, draw
 from daywatch.schemas import BIGINT, DOUBLE, INT, schema
@@ -29,9 +29,7 @@ from daywatch.sources.tables import read_table, small_table, write_table
 
 log = logging.getLogger(__name__)
 
-BLOCK_ROWS = 250_000
-MIN_TASK_ROWS = 1024
-FEW_TASKS = 8
+# Each task returns one set of parameters. More blocks than this share tasks, which changes no block.
 MOST_TASKS = 2048
 # Inputs are rounded to this grid, so that the last digits of a floating-point sum cannot steer the training.
 INPUT_GRID = 2**20
@@ -43,13 +41,13 @@ _PROGRESS = schema(state=_MATRIX, unmeasured=_MATRIX, errors=_MATRIX)
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Batches grow beyond `batch_size` where a block would otherwise take more than `most_steps` per epoch."""
+    """There is one block per `block_rows` days, and it takes one step per `batch_size` of them in every epoch."""
 
     hidden_widths: tuple[int, ...] = (4, 2, 4)
     epochs: int = 70
     epochs_per_stage: int = 10
     batch_size: int = 32
-    most_steps: int = 64
+    block_rows: int = 5000
     learning_rate: float = 0.01
     validation_percent: int = 10
     seed: int = SEED
@@ -97,17 +95,19 @@ def _saved_progress(spark: SparkSession, folder: str, settings: TrainingSettings
     return _Progress(**read_table(spark, f"{folder}/epoch={usable[-1]}", _PROGRESS).first().asDict())
 
 
-def _deal(days: DataFrame, rows: int, scaler: Scaler, is_held_out: str, seed: int) -> DataFrame:
-    """The scaled features and a held-out flag, in partitions whose content and order depend only on the days."""
-    tasks = min(MOST_TASKS, max(math.ceil(rows / BLOCK_ROWS), min(FEW_TASKS, math.ceil(rows / MIN_TASK_ROWS))))
+def _deal(days: DataFrame, rows: int, scaler: Scaler, is_held_out: str, settings: TrainingSettings) -> DataFrame:
+    """The scaled features, a held-out flag and the block, in an order that depends only on the days."""
+    blocks = max(1, math.ceil(rows / settings.block_rows))
+    tasks = min(blocks, MOST_TASKS)
     inputs = [
         f"float(rint({value} * {INPUT_GRID}) / {INPUT_GRID}) AS `{name}`"
         for name, value in zip(scaler.feature_cols, scaler.expressions())
     ]
     return (
-        days.selectExpr(*inputs, f"float({is_held_out}) AS held_out", f"{draw('deal', seed)} AS drawn")
-        .repartitionById(tasks, F.expr(f"int(pmod(drawn, {tasks}))"))
-        .sortWithinPartitions("drawn")
+        days.selectExpr(*inputs, f"float({is_held_out}) AS held_out", f"{draw('deal', settings.seed)} AS drawn")
+        .selectExpr("*", f"pmod(drawn, {blocks}) AS block")
+        .repartitionById(tasks, F.expr(f"int(block % {tasks})"))
+        .sortWithinPartitions("block", "drawn")
         .drop("drawn")
     )
 
@@ -116,17 +116,17 @@ def _run_stage(dealt: DataFrame, progress: _Progress, widths: list[int], setting
     """In one job, measure the epochs of the previous stage and train those of the next, if any remain."""
     epochs = range(progress.epochs, min(progress.epochs + settings.epochs_per_stage, settings.epochs))
     start, unmeasured = np.array(progress.state), np.array(progress.unmeasured)
-    seed, batch_size, most_steps, rate = settings.seed, settings.batch_size, settings.most_steps, settings.learning_rate
+    seed, batch_size, rate = settings.seed, settings.batch_size, settings.learning_rate
 
     def train_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted, states, errors = 0, np.zeros((len(epochs), *start.shape)), np.zeros((len(unmeasured), 2))
-        for block in even_blocks((np.column_stack(batch.columns).astype(float) for batch in batches), BLOCK_ROWS):
+        for block in numbered_blocks(np.column_stack(batch.columns).astype(float) for batch in batches):
             fit, validation = block[block[:, -1] == 0, :-1], block[block[:, -1] == 1, :-1]
             for sums, weights in zip(errors, unmeasured):
                 sums += total_error(weights, widths, fit), total_error(weights, widths, validation)
             if not len(fit):
                 continue
-            state, steps = start.copy(), min(most_steps, math.ceil(len(fit) / batch_size))
+            state, steps = start.copy(), math.ceil(len(fit) / batch_size)
             for total, epoch in zip(states, epochs):
                 shuffled = fit[np.random.default_rng([seed, epoch]).permutation(len(fit))]
                 adam_pass(state, widths, np.array_split(shuffled, steps), rate)
@@ -136,9 +136,10 @@ def _run_stage(dealt: DataFrame, progress: _Progress, widths: list[int], setting
 
     # One row per task, in task order.
     results = dealt.mapInArrow(train_task, "fitted bigint, states binary, errors binary").collect()
-    states = sum(np.frombuffer(row.states) for row in results) / max(sum(row.fitted for row in results), 1)
-    states = states.reshape(len(epochs), *start.shape)
-    errors = sum(np.frombuffer(row.errors) for row in results).reshape(-1, 2)
+    fitted, states = sum(row.fitted for row in results), np.tile(start, (len(epochs), 1, 1))
+    if fitted:
+        states = sum(np.frombuffer(row.states) for row in results).reshape(states.shape) / fitted
+    errors = sum((np.frombuffer(row.errors).reshape(-1, 2) for row in results), np.zeros((len(unmeasured), 2)))
     return _Progress(
         state=states[-1].tolist() if epochs else progress.state,
         unmeasured=states[:, 0].tolist(),
@@ -171,6 +172,7 @@ def fit_autoencoder(
     """Scale by all the training days, then learn to reproduce those labelled 0, except a share held out.
 
     With a `progress_folder` every stage is saved, and a stopped run continues to the same result.
+    Without days to fit, the network keeps its first weights and the losses of an empty set are null.
     """
     spark, normal = train.sparkSession, train.where("is_anomaly = 0")
 
@@ -179,15 +181,13 @@ def fit_autoencoder(
 
     scaler = Scaler.fit(train)
     is_held_out, sizes = choose(normal, draw("validation", settings.seed), held_out)
-    if not sizes:
-        raise ValueError("An autoencoder needs training days labelled 0")
-    rows = sizes[None]
+    rows = sizes.get(None, 0)
     widths = [len(scaler.feature_cols), *settings.hidden_widths, len(scaler.feature_cols)]
 
     folder = progress_folder and f"{progress_folder}/{_fingerprint(settings, scaler, rows)}"
     progress = (folder and _saved_progress(spark, folder, settings)) or _initial_progress(widths, settings.seed)
     history = []
-    dealt = _deal(normal, rows, scaler, is_held_out, settings.seed).persist()
+    dealt = _deal(normal, rows, scaler, is_held_out, settings).persist()
     try:
         while len(progress.errors) < settings.epochs:
             progress = _run_stage(dealt, progress, widths, settings)

@@ -61,19 +61,26 @@ def _with_chance(drawn: str, chance: float) -> str:
 
 
 def fit_isolation_forest(
-    train: DataFrame, rows: int | None = None, trees: int = TREES, sample_size: int = SAMPLE_SIZE, seed: int = SEED
+    train: DataFrame,
+    rows: int | None = None,
+    trees: int = TREES,
+    sample_size: int = SAMPLE_SIZE,
+    seed: int = SEED,
+    features: Sequence[str] = schemas.FEATURE_NAMES,
+    keys: Sequence[str] = ("user_id", "date"),
 ) -> IsolationForest:
     """Grow every tree, in parallel, from its own random sample of the `rows` complete training days.
 
     One scan thins the days to a pool of fixed size. Each tree is offered comfortably more of the
     pool than it needs and keeps the days with its smallest draws, so no group grows with the input.
+    Rows other than days need their own `features`, and `keys` that tell them apart.
     """
     rows = train.count() if rows is None else rows
     if not rows:
         raise ValueError("An isolation forest needs training days")
     offered = 2 * sample_size + 100
     pool = min(rows, trees * offered)
-    max_depth, features = math.ceil(math.log2(sample_size)), schemas.FEATURE_NAMES
+    max_depth = math.ceil(math.log2(sample_size))
     tree_schema = to_arrow_schema(schemas.FOREST_TREES)
 
     def grow(offer: pa.Table) -> pa.Table:
@@ -85,9 +92,9 @@ def fit_isolation_forest(
         return pa.Table.from_pylist([{"tree_id": tree_id, "nodes": nodes}], tree_schema)
 
     offers = (
-        train.where(_with_chance(draw("pool", seed), pool / rows))
+        train.where(_with_chance(draw("pool", seed, keys=keys), pool / rows))
         .selectExpr("*", f"explode(sequence(0L, {trees - 1}L)) AS tree_id")
-        .selectExpr("tree_id", f"{draw('tree', seed, 'tree_id')} AS drawn", *features)
+        .selectExpr("tree_id", f"{draw('tree', seed, 'tree_id', keys=keys)} AS drawn", *features)
         .where(_with_chance("drawn", offered / pool))
     )
     tasks = min(trees, train.sparkSession.sparkContext.defaultParallelism)

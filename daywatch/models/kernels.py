@@ -6,7 +6,7 @@ package installed.
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark import cloudpickle
@@ -18,18 +18,11 @@ ADAM_DECAYS = (0.9, 0.999)
 ADAM_EPSILON = 1e-7
 
 
-def even_blocks(matrices: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
-    """Regroup consecutive matrices into blocks of `rows` rows, so that no result depends on Arrow's batch size."""
-    held, count = [], 0
-    for matrix in matrices:
-        held.append(matrix)
-        count += len(matrix)
-        while count >= rows:
-            joined = np.concatenate(held)
-            yield joined[:rows]
-            held, count = [joined[rows:]], count - rows
-    if count:
-        yield np.concatenate(held)
+def numbered_blocks(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Regroup consecutive rows by their last column, which is dropped, so that Arrow's batch size plays no role."""
+    parts = (part for rows in matrices for part in np.split(rows, np.flatnonzero(np.diff(rows[:, -1])) + 1))
+    for _, same_block in groupby(filter(len, parts), lambda part: part[0, -1]):
+        yield np.concatenate(list(same_block))[:, :-1]
 
 
 def layer_views(parameters: np.ndarray, widths: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:

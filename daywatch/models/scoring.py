@@ -12,6 +12,7 @@ from daywatch.functions.sql import columns, literal
 from daywatch.models.autoencoder import Autoencoder
 from daywatch.models.forest import IsolationForest
 from daywatch.operators.quantiles import exact_quantiles
+from daywatch.workspace import materialize
 
 # The worst 5% of the days that a scale is fitted on get risk 100.
 CAP_QUANTILE = 0.95
@@ -59,6 +60,16 @@ class RiskModel:
         return self.calibration.grade(self.detector.with_raw_score(days), rounded)
 
 
+def calibrated(detectors: Sequence[Detector], train: DataFrame) -> list[RiskModel]:
+    """Each detector with a risk scale fitted on the training rows, from one pass over them."""
+    for place, detector in enumerate(detectors):
+        train = detector.with_raw_score(train).withColumnRenamed("raw_score", f"raw_{place}")
+    scores = ", ".join(f"raw_{place}" for place in range(len(detectors)))
+    raw = materialize(train.selectExpr(f"array({scores}) AS raw")).selectExpr("posexplode(raw) AS (place, raw_score)")
+    ends = exact_quantiles(raw, "raw_score", [0.0, CAP_QUANTILE], by="place")
+    return [RiskModel(one, Calibration(*ends.get(place, [None, None]))) for place, one in enumerate(detectors)]
+
+
 def score_with_each(days: DataFrame, models: Sequence[RiskModel], rounded: bool = True) -> DataFrame:
     """One row per day and `model_type`, with its `raw_score` and `risk_score`, from a single pass over the days."""
     kept = days.columns

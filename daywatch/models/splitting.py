@@ -5,7 +5,7 @@ hashes. Finding the last hash to include takes a few scans and no shuffle, and t
 neither on the order of the rows nor on how they are partitioned.
 """
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,9 +21,9 @@ IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in FEATURE_NAMES)
 IS_USABLE = f"is_anomaly IS NOT NULL AND {IS_COMPLETE}"
 
 
-def draw(purpose: str, seed: int, *also: str) -> str:
-    """A uniform 64-bit number for each user-day. Draws for different purposes are independent."""
-    return f"xxhash64({', '.join([literal(purpose), literal(seed), *also])}, user_id, date)"
+def draw(purpose: str, seed: int, *also: str, keys: Sequence[str] = ("user_id", "date")) -> str:
+    """A uniform 64-bit number for each user-day, or each value of `keys`. Draws for other purposes are independent."""
+    return f"xxhash64({', '.join([literal(purpose), literal(seed), *also, *keys])})"
 
 
 def choose(

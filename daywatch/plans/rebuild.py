@@ -1,6 +1,7 @@
 """Setting the whole system up from a raw log."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +20,14 @@ def rebuild(spark: SparkSession, activity: str, catalog: str, output: str) -> Da
     """Build features, train and choose a model, then score every day with the stored winner.
 
     The stages write `features`, `model` and `scored` under `output`. Run on the same folder again,
-    the job continues with the first unfinished stage; to start from a newer log, use a new folder.
+    the job continues with the first unfinished stage, and training with its last saved epoch. To
+    start from a newer log, use a new folder.
     """
-    features, model, scored = (f"{output}/{name}" for name in ("features", "model", "scored"))
+    features, model, progress, scored = (f"{output}/{name}" for name in ("features", "model", "progress", "scored"))
+    train = partial(train_and_select, spark, features, model)
     stages = [
         ("features", is_complete(spark, features), lambda: build_features(spark, activity, catalog, features)),
-        ("training", bool(saved_versions(spark, model)), lambda: train_and_select(spark, features, model)),
+        ("training", bool(saved_versions(spark, model)), lambda: train(progress=progress)),
         ("scoring", is_complete(spark, scored), lambda: score_features(spark, features, model, scored)),
     ]
     up_to_date = True

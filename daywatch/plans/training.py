@@ -8,24 +8,20 @@ from daywatch.functions.sql import literal
 from daywatch.models.autoencoder_training import TrainingSettings, fit_autoencoder
 from daywatch.models.evaluation import compare_models
 from daywatch.models.forest import fit_isolation_forest
-from daywatch.models.scoring import Calibration, Detector, RiskModel, score_with_each
+from daywatch.models.scoring import Calibration, RiskModel, calibrated, score_with_each
 from daywatch.models.splitting import SEED, Split, stratified_split
 from daywatch.models.store import save_model
+from daywatch.operators.sessions import SESSION_FEATURES, is_grown, with_session_features
 from daywatch.session import run_together
 from daywatch.sources.features_table import read_features
-from daywatch.sources.tables import small_table
+from daywatch.sources.tables import read_activity, read_table, small_table, write_table
 from daywatch.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def calibrated(detector: Detector, train: DataFrame) -> RiskModel:
-    """The detector with a risk scale fitted on the training days."""
-    return RiskModel(detector, Calibration.fit(materialize(detector.with_raw_score(train).select("raw_score"))))
-
-
 def train_forest(split: Split, seed: int = SEED) -> RiskModel:
-    return calibrated(fit_isolation_forest(split.train, split.train_counts.rows, seed=seed), split.train)
+    return calibrated([fit_isolation_forest(split.train, split.train_counts.rows, seed=seed)], split.train)[0]
 
 
 def train_autoencoder(
@@ -33,7 +29,7 @@ def train_autoencoder(
 ) -> tuple[RiskModel, list[dict]]:
     """The calibrated autoencoder, and its losses after every epoch."""
     trained = fit_autoencoder(split.train, TrainingSettings(seed=seed), progress_folder)
-    return calibrated(trained.autoencoder, split.train), trained.history
+    return calibrated([trained.autoencoder], split.train)[0], trained.history
 
 
 def train_and_select(
@@ -51,11 +47,15 @@ def train_and_select(
         log.info("%s set: %d days, %.2f%% anomalous", name, counts.rows, 100 * counts.anomaly_rate)
     if not test.rows:
         raise ValueError(f"Too few labelled days in {features} to hold any out")
+    if not train.normal:
+        raise ValueError(f"An autoencoder needs days labelled 0, and {features} has none")
 
-    forest, (autoencoder, _) = run_together(
-        spark, lambda: train_forest(split, seed), lambda: train_autoencoder(split, seed, progress)
+    detectors = run_together(
+        spark,
+        lambda: fit_isolation_forest(split.train, train.rows, seed=seed),
+        lambda: fit_autoencoder(split.train, TrainingSettings(seed=seed), progress).autoencoder,
     )
-    candidates = {candidate.model_type: candidate for candidate in (forest, autoencoder)}
+    candidates = {candidate.model_type: candidate for candidate in calibrated(detectors, split.train)}
     scores = score_with_each(split.test, list(candidates.values()), rounded=False)
     comparison = compare_models(scores, train.anomaly_rate).selectExpr(
         "model_type",
@@ -73,3 +73,25 @@ def train_and_select(
     save_model(spark, candidates[winner["model_type"]], model)
     log.info("Stored the %s (F1 %.4f) in %s", winner["model_type"], winner["f1"], model)
     return small_table(spark, results, comparison.schema)
+
+
+def find_anomalous_sessions(spark: SparkSession, activity: str, model: str, output: str, seed: int = SEED) -> DataFrame:
+    """Train an isolation forest on single sessions, store it, and write every session with its score.
+
+    The forest learns from all sessions that have an hour, a volume and a length; the others get no
+    score. Labels play no role. Give this model a folder of its own, as it cannot score days.
+    """
+    log_table = read_activity(spark, activity)
+    keys = ["origin", "source_id"] if is_grown(log_table) else ["log_id"]
+    sessions = with_session_features(log_table).select(*keys, "user_id", "date", "is_anomaly", *SESSION_FEATURES)
+    complete = sessions.dropna(subset=list(SESSION_FEATURES))
+    if rows := complete.count():
+        forest = fit_isolation_forest(complete, rows, seed=seed, features=SESSION_FEATURES, keys=keys)
+        raw = materialize(forest.with_raw_score(sessions))
+        scale = Calibration.fit(raw)
+        save_model(spark, RiskModel(forest, scale), model)
+        scored = scale.grade(raw, rounded=False).drop("risk_level")
+    else:
+        scored = sessions.selectExpr("*", "double(NULL) AS raw_score", "double(NULL) AS risk_score")
+    write_table(scored, output)
+    return read_table(spark, output, scored.schema)

@@ -94,3 +94,9 @@ def rebuild_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = rebuild(spark, data.path("activity_log"), data.path("file_catalog"), output)
     winner = F.lit(load_model(spark, f"{output}/model").model_type).alias("model_type")
     return scored.select("user_id", "date", "is_anomaly", winner, "risk_score", "risk_level")
+
+
+def find_anomalous_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's odd-hour flag, volume and length, scored by a forest that is trained on them."""
+    log, folder = DataFolder(spark, data_dir).path("activity_log"), new_run_folder(spark, "sessions")
+    return training.find_anomalous_sessions(spark, log, f"{folder}/model", f"{folder}/scored")
