@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from daywatch import schemas
 from daywatch.functions.numeric import json_safe
 from daywatch.functions.sql import columns, named
-from daywatch.operators.lookups import look_up
+from daywatch.operators.lookups import look_up_computed
 from daywatch.operators.ordering import running_totals
 from daywatch.operators.profiles import USER_DAY
-from daywatch.operators.sessions import attributable
+from daywatch.operators.sessions import append_order, attributable
 from daywatch.workspace import materialize
 
 # What an alert says about the event, as opposed to when it was raised.
@@ -34,7 +34,7 @@ def daily_alerts(scored_days: DataFrame, activity: DataFrame) -> DataFrame:
     last_sessions = (
         attributable(activity)
         .groupBy(*USER_DAY)
-        .agg(*named(last_session="max_by(struct(application_used, files_accessed), log_id)"))
+        .agg(*named(last_session=f"max_by(struct(application_used, files_accessed), {append_order(activity)})"))
         .selectExpr(*USER_DAY, "last_session.*")
     )
     return raise_alerts(scored_days.join(last_sessions, list(USER_DAY)), "current_timestamp()")
@@ -45,7 +45,7 @@ def alert_feed(alerts: DataFrame) -> DataFrame:
     times = materialize(alerts.groupBy("alert_timestamp").agg(*named(tied="count(*)")))
     ranks = running_totals(times, [], ["-unix_micros(alert_timestamp)"], sums={"as_new": "tied"})
     return (
-        look_up(json_safe(alerts), ranks, "alert_timestamp", "inner")
+        look_up_computed(json_safe(alerts), ranks, "alert_timestamp", "inner")
         .selectExpr(
             "as_new - tied + 1 AS feed_rank",
             *schemas.ALERTS.names,

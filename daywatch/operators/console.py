@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from daywatch.functions.numeric import finite, percentage
 from daywatch.functions.sql import named, over
 from daywatch.functions.text import contains_any_case, has_file, initials
+from daywatch.operators.lookups import look_up_computed
 from daywatch.operators.ordering import top_per_user, with_position
-from daywatch.operators.sessions import TIME_ORDER, attributable, of_user
+from daywatch.operators.profiles import REPORTED_IDENTITY, USER_DAY
+from daywatch.operators.sessions import attributable, is_grown, of_user, time_order
 from daywatch.schemas import IDENTITY
 
 RECENT_SESSIONS = 15
@@ -50,7 +52,7 @@ def dashboard_counters(features: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def recent_sessions(activity: DataFrame, count: int = RECENT_SESSIONS) -> DataFrame:
     """Each user's latest sessions, newest first, worded for display."""
-    latest = top_per_user(attributable(activity), [f"{key} DESC" for key in TIME_ORDER], count)
+    latest = top_per_user(attributable(activity), [f"{key} DESC" for key in time_order(activity)], count)
     return latest.select(
         "user_id",
         "position",
@@ -67,11 +69,11 @@ def recent_sessions(activity: DataFrame, count: int = RECENT_SESSIONS) -> DataFr
 
 def user_timeline(activity: DataFrame, scored_days: DataFrame, user_id: str) -> DataFrame:
     """One user's sessions, numbered in time order, each beside the risk of its day."""
-    sessions = with_position(attributable(of_user(activity, user_id)), ["user_id"], TIME_ORDER)
+    sessions = with_position(attributable(of_user(activity, user_id)), ["user_id"], time_order(activity))
     # One user has at most one row per calendar day.
     risks = F.broadcast(of_user(scored_days, user_id).select("date", "risk_score", "risk_level"))
     return sessions.join(risks, "date", "left").select(
-        "log_id",
+        *(["origin", "source_id"] if is_grown(activity) else ["log_id"]),
         "position",
         "date",
         "login_time",
@@ -84,6 +86,14 @@ def user_timeline(activity: DataFrame, scored_days: DataFrame, user_id: str) ->
     )
 
 
+def timelines(activity: DataFrame, scored_days: DataFrame) -> DataFrame:
+    """Every user's sessions of a grown log, numbered in time order, each with the identity and risk of its day."""
+    own = ("origin", "source_id", "user_id", "position", "date", "login_time", "is_anomaly")
+    of_day = (*REPORTED_IDENTITY, "risk_score", "risk_level")
+    sessions = with_position(attributable(activity), ["user_id"], time_order(activity)).select(*own)
+    return look_up_computed(sessions, scored_days.select(*USER_DAY, *of_day), USER_DAY).select(*own, *of_day)
+
+
 def department_daily_risk(scored_days: DataFrame) -> DataFrame:
     """Users at each risk level, and the mean and peak score, per department and day."""
     return (

@@ -1,10 +1,12 @@
-"""Exact distributions of session measures: descriptions, box plots and histograms."""
+"""Exact distributions of session measures: descriptions, box plots and histograms.
+
+`labelled` is always the result of `summaries.labelled_sessions`, or a tally of it by volume.
+"""
 
 from pyspark.sql import DataFrame
 
 from daywatch.functions.sql import columns, literal, named
 from daywatch.operators.quantiles import exact_quantiles
-from daywatch.operators.sessions import flag_sessions
 from daywatch.operators.summaries import LABEL_COUNTS, session_measures, stacked
 from daywatch.workspace import materialize
 
@@ -41,15 +43,10 @@ def describe_sessions(activity: DataFrame) -> DataFrame:
     return describe(session_measures(activity), ("login_hour", "session_duration_mins"))
 
 
-def _labelled_volumes(activity: DataFrame) -> DataFrame:
-    sessions = flag_sessions(activity.where("is_anomaly IS NOT NULL"))
-    return sessions.where("volume_mb IS NOT NULL").select("is_anomaly", "volume_mb")
-
-
-def volume_box_stats(activity: DataFrame) -> DataFrame:
+def volume_box_stats(labelled: DataFrame) -> DataFrame:
     """Box-plot figures of the volume for each label; the whiskers end at the last values inside the fences."""
-    volumes = _labelled_volumes(activity)
-    quartiles = exact_quantiles(volumes, "volume_mb", QUARTILES, by="is_anomaly")
+    volumes = labelled.where("volume_mb IS NOT NULL")
+    quartiles = exact_quantiles(volumes, "volume_mb", QUARTILES, by="is_anomaly", weight="sessions")
     normal, anomalous = (quartiles.get(label, [None] * 3) for label in (0, 1))
     q1, median, q3 = (f"double(IF(is_anomaly = 0, {literal(a)}, {literal(b)}))" for a, b in zip(normal, anomalous))
     reach = f"({literal(WHISKER_REACH)} * ({q3} - {q1}) + {literal(FENCE_SLACK)})"
@@ -58,27 +55,27 @@ def volume_box_stats(activity: DataFrame) -> DataFrame:
         .groupBy("is_anomaly")
         .agg(
             *named(
-                sessions="count(*)",
+                sessions="sum(sessions)",
                 q1=q1,
                 median=median,
                 q3=q3,
                 whisker_low="min(volume_mb) FILTER (WHERE inside)",
                 whisker_high="max(volume_mb) FILTER (WHERE inside)",
-                outliers="count_if(NOT inside)",
+                outliers="sum(IF(inside, 0, sessions))",
             )
         )
     )
 
 
-def volume_log_histogram(activity: DataFrame, bins: int = 50) -> DataFrame:
+def volume_log_histogram(labelled: DataFrame, bins: int = 50) -> DataFrame:
     """Normal and anomalous sessions in bins of equal width on the logarithm of their positive volumes."""
-    volumes = _labelled_volumes(activity).where("volume_mb > 0")
+    volumes = labelled.where("volume_mb > 0")
     low, high = volumes.selectExpr("log10(min(volume_mb))", "log10(max(volume_mb))").first()
     start, span = (literal(0.0), literal(0.0)) if low is None else (literal(low), literal(high - low))
 
     number = f"least(int(coalesce(try_divide((log10(volume_mb) - {start}) * {bins}, {span}), 0)) + 1, {bins})"
     counts = volumes.groupBy(*named(bin=number)).agg(*named(**LABEL_COUNTS))
-    edges = activity.sparkSession.range(0 if low is None else bins, numPartitions=1).selectExpr(
+    edges = labelled.sparkSession.range(0 if low is None else bins, numPartitions=1).selectExpr(
         "int(id + 1) AS bin",
         f"pow(10, {start} + {span} * id / {bins}) AS lower_mb",
         f"pow(10, {start} + {span} * (id + 1) / {bins}) AS upper_mb",

@@ -12,7 +12,7 @@ from daywatch import schemas
 from daywatch.functions.clock import circular_hour_diff, is_weekend
 from daywatch.functions.numeric import safe_ratio, zscore
 from daywatch.functions.sql import BEFORE, RUNNING, WHOLE, columns, named, over
-from daywatch.operators.lookups import look_up, restrict_to_users
+from daywatch.operators.lookups import look_up_computed, restrict_to_users
 from daywatch.operators.profiles import USER_DAY, daily_profiles, profiles_of, visits_of
 from daywatch.operators.sessions import flag_sessions
 
@@ -70,14 +70,20 @@ def features_of(profiles: DataFrame, frames: Frames = Frames.ACTIVE_DAYS, look_a
     return with_features(profiles, frames, look_ahead).selectExpr(*schemas.FEATURES.names)
 
 
+def changed_features(profiles: DataFrame) -> DataFrame:
+    """The days with features whose frames hold a profile that `is_changed`. Of the others, only the z-score can differ."""
+    affected = f"any(is_changed) {Frames.ACTIVE_DAYS.last(HABIT_DAYS)}"
+    return with_features(profiles).withColumns(columns(affected=affected)).where("affected")
+
+
 def daily_features(
     activity: DataFrame,
     catalog: DataFrame,
     frames: Frames = Frames.ACTIVE_DAYS,
     look_ahead: bool = True,
-    order: str = "log_id",
+    order: str | None = None,
 ) -> DataFrame:
-    """From raw sessions to the features of every user-day. `order` is the order of appending."""
+    """From raw sessions to the features of every user-day. `order` replaces the order of appending."""
     return features_of(daily_profiles(flag_sessions(activity, catalog), order), frames, look_ahead)
 
 
@@ -124,7 +130,7 @@ def candidate_features(records: DataFrame, activity: DataFrame, catalog: DataFra
     """
     visits = restrict_to_users(visits_of(flag_sessions(activity, catalog)), records)
     days = (
-        look_up(flag_sessions(records, catalog), _day_contexts(visits, records), USER_DAY)
+        look_up_computed(flag_sessions(records, catalog), _day_contexts(visits, records), USER_DAY)
         .withColumns(
             columns(
                 other_days=_pooled("days_before", "days_after"),

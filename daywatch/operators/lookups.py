@@ -1,15 +1,21 @@
 """Joins from a large, skewed table to a lookup table of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.daywatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 FEW_USERS = 100
+# Every user falls in one of this many slots, and a bucket of a stored table is a set of slots.
+USER_SLOTS = 4096
+USER_SLOT = f"pmod(hash(user_id), {USER_SLOTS})"
 _ROW_OVERHEAD_BYTES = 16
 
+JoinKeys = str | Sequence[str] | Column
+
 
 def broadcast_limit(table: DataFrame) -> int:
     """The most bytes that the table's session allows a broadcast to have."""
@@ -17,37 +23,82 @@ def broadcast_limit(table: DataFrame) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size, taken from its files, is within the broadcast limit."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(table)
+    """Whether a stored table's decoded rows are within the broadcast limit.
 
+    Small files may hold a great deal once decompressed, so unless they are too large already, they are read.
+    """
+    limit = broadcast_limit(table)
+    if int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > limit:
+        return False
+    cells = (f"8 + coalesce(octet_length(string(`{name}`)), 0)" for name in table.columns)
+    return table.selectExpr(f"coalesce(sum(8L + {' + '.join(cells)}), 0)").first()[0] <= limit
 
-def gather_if_small(table: DataFrame) -> DataFrame:
-    """Read a small lookup table in one task, so that grouping it takes no shuffle."""
-    return table.coalesce(1) if is_small(table) else table
 
+def _join(facts: DataFrame, side: DataFrame, on: JoinKeys, how: str) -> DataFrame:
+    return facts.join(side, on if isinstance(on, (str, Column)) else list(on), how)
 
-def look_up(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
-    """Join `facts` to a table with one row per key, without sending a hot key to one task.
 
-    A small lookup is broadcast. A large one goes through a shuffle join, whose hot partitions
-    adaptive execution splits. It only does so when both sides come straight from a shuffle, so the
-    lookup first sheds any partitioning that a grouping by the same key has left on it.
+def look_up(
+    facts: DataFrame,
+    stored: DataFrame,
+    on: JoinKeys,
+    how: str = "left",
+    condense: Callable[[DataFrame], DataFrame] = lambda table: table,
+) -> DataFrame:
+    """Join `facts` to a stored table, which `condense` reduces to one row per key if it has more.
+
+    The table is measured. A small one is condensed in one task and broadcast. A large one never is,
+    whatever Spark makes of its file sizes; it is joined as in `look_up_computed`.
     """
-    side = F.broadcast(lookup) if is_small(lookup) else lookup.hint("rebalance")
-    return facts.join(side, on if isinstance(on, (str, Column)) else list(on), how)
+    if is_small(stored):
+        return _join(facts, F.broadcast(condense(stored.coalesce(1))), on, how)
+    return _join(facts, condense(stored).hint("rebalance").hint("merge"), on, how)
 
 
-def restrict_to_users(history: DataFrame, records: DataFrame) -> DataFrame:
-    """The rows of `history` that belong to a user who occurs in `records`.
+def look_up_computed(facts: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
+    """Join `facts` to a result with one row per key, without sending a hot key to one task.
 
-    The users are measured first, because it is the history that must not be shuffled. A few become a
-    filter that reaches the scan, where Parquet statistics let it skip most of a table sorted by user.
-    More are broadcast if they fit. Spark moves either below a grouping by user, so pass the history
-    already grouped: if the users do not fit, only the grouped rows are shuffled.
+    Adaptive execution sees the result's true size, and broadcasts it or splits the hot partitions. It
+    only splits when both sides come straight from a shuffle, so the lookup first sheds any
+    partitioning that a grouping by the same key has left on it.
     """
-    users = gather_if_small(records).select("user_id").distinct()
-    count, size = users.selectExpr("count(*)", f"sum(octet_length(user_id) + {_ROW_OVERHEAD_BYTES})").first()
+    return _join(facts, lookup.hint("rebalance"), on, how)
+
+
+@dataclass(frozen=True)
+class Users:
+    """Some users, measured so that a history can be restricted to them without being shuffled."""
+
+    slots: Sequence[int]
+    few: Sequence[str] | None
+    many: DataFrame | None = None
+
+    def restrict(self, history: DataFrame) -> DataFrame:
+        """The rows of these users.
+
+        A few become a filter that reaches the scan, where Parquet statistics let it skip most of a table
+        sorted by user. More are broadcast if they fit. Spark moves either below a grouping by user, so
+        pass the history already grouped: if the users do not fit, only the grouped rows are shuffled.
+        """
+        if self.few is not None:
+            return history.where(F.col("user_id").isin(list(self.few)))
+        return history.join(self.many, "user_id", "left_semi")
+
+
+def users_of(records: DataFrame) -> Users:
+    """The users who occur in the records."""
+    users = records.select("user_id").distinct()
+    measures = ("count(*)", f"sum(octet_length(user_id) + {_ROW_OVERHEAD_BYTES})", f"collect_set({USER_SLOT})")
+    count, size, slots = users.selectExpr(*measures).first()
     if count <= FEW_USERS:
-        return history.where(F.col("user_id").isin([row.user_id for row in users.collect()]))
-    side = F.broadcast(users) if size <= broadcast_limit(users) else users.hint("rebalance")
-    return history.join(side, "user_id", "left_semi")
+        return Users(slots, [row.user_id for row in users.collect()])
+    return Users(slots, None, F.broadcast(users) if size <= broadcast_limit(users) else users.hint("rebalance"))
+
+
+def one_user(spark: SparkSession, user_id: str) -> Users:
+    return Users(spark.sql(f"SELECT {USER_SLOT} FROM VALUES (:id) t(user_id)", {"id": user_id}).first(), [user_id])
+
+
+def restrict_to_users(history: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows of `history` that belong to a user who occurs in `records`."""
+    return users_of(records).restrict(history)

@@ -9,7 +9,7 @@ from daywatch.functions.numeric import json_safe
 from daywatch.functions.sql import BEFORE, columns, named, over
 from daywatch.operators.ordering import plan_slices
 from daywatch.operators.reports import EARLIEST_IDENTITY
-from daywatch.operators.sessions import TIME_ORDER, attributable
+from daywatch.operators.sessions import attributable, time_order
 
 SESSIONS_PER_PIECE = 2000
 _PIECES_PER_SLICE = 10**9
@@ -32,8 +32,8 @@ def payload_pieces(
     Most users fit in `piece` 0. A busy account's sessions go on in further pieces, which hold nothing
     else, so that no record grows without bound and nothing is cut. Piece numbers rise, with gaps.
     """
-    sessions = json_safe(attributable(activity))
-    slices = plan_slices(sessions, ["user_id"], TIME_ORDER)
+    sessions, order = json_safe(attributable(activity)), time_order(activity)
+    slices = plan_slices(sessions, ["user_id"], order)
     day = _entry("date", [*schemas.FEATURES.names, "risk_score", "risk_level"])
     days = json_safe(scored_days).selectExpr("user_id", "0 AS slice", f"{day} AS day")
     identity = ", ".join(f"day.item.{name}" for name in schemas.IDENTITY)
@@ -41,7 +41,7 @@ def payload_pieces(
         slices.assign(sessions)
         .unionByName(days, allowMissingColumns=True)
         # Days have no session date, so they sort first and fall in the first piece.
-        .withColumns(columns(earlier=f"count(log_id) {over(slices.partitioning, TIME_ORDER, BEFORE)}"))
+        .withColumns(columns(earlier=f"count(date) {over(slices.partitioning, order, BEFORE)}"))
         .groupBy(*slices.partitioning, *named(piece=f"slice * {_PIECES_PER_SLICE}L + earlier DIV {sessions_per_piece}"))
         .agg(
             *named(
@@ -56,7 +56,7 @@ def payload_pieces(
 
 def payload_outlines(scored_days: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per payload: identity, daily scores, and the number, first and last of its sessions."""
-    place = f"struct({', '.join(TIME_ORDER)})"
+    place = f"struct({', '.join(dict.fromkeys([*time_order(activity), 'log_id']))})"
     sessions = (
         attributable(activity)
         .groupBy("user_id")
@@ -65,3 +65,22 @@ def payload_outlines(scored_days: DataFrame, activity: DataFrame) -> DataFrame:
     scores = _in_order(_entry("date", ["date", "risk_score", "risk_level"]))
     timelines = scored_days.groupBy("user_id").agg(*named(**EARLIEST_IDENTITY, daily_activity=scores))
     return timelines.join(sessions, "user_id")
+
+
+def payload_entries(pieces: DataFrame) -> DataFrame:
+    """One row per entry of the payloads, with its `section` and `position`; the fields that it lacks are null."""
+    # The window sees one number per piece.
+    earlier = f"coalesce(sum(size(raw_sessions)) {over(['user_id'], ['piece'], BEFORE)}, 0) AS earlier"
+    placed = pieces.join(pieces.selectExpr("user_id", "piece", earlier), ["user_id", "piece"])
+
+    def section(rows: DataFrame, name: str, items: str, before: str = "0L") -> DataFrame:
+        entries = rows.selectExpr(f"{before} AS before", f"posexplode({items}) AS (place, item)")
+        return entries.selectExpr(f"'{name}' AS section", "before + place + 1 AS position", "item.*")
+
+    fields = dict.fromkeys([*schemas.FEATURES.names, "risk_score", "risk_level", *schemas.ACTIVITY_FIELDS])
+    return (
+        section(pieces, "metadata", "array_compact(array(metadata))")
+        .unionByName(section(pieces, "daily_activity", "daily_activity"), allowMissingColumns=True)
+        .unionByName(section(placed, "raw_sessions", "raw_sessions", "earlier"), allowMissingColumns=True)
+        .select("section", "position", *fields)
+    )

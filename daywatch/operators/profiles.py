@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from daywatch.functions.numeric import safe_ratio
 from daywatch.functions.sql import columns, named
 from daywatch.operators.ordering import running_totals
-from daywatch.operators.sessions import attributable, flag_sessions
+from daywatch.operators.sessions import append_order, attributable, flag_sessions, is_grown
 
 USER_DAY = ("user_id", "date")
 REPORTED_IDENTITY = ("name", "department", "role")
@@ -35,17 +35,21 @@ LIVE_RECORDS = "sum(IF(first_seen.received_at IS NULL, 0, sessions))"
 PROFILE_COLUMNS = ("user_id", *REPORTED_IDENTITY, "date", *MERGED_TOTALS, "locations", "is_anomaly")
 
 
-def visits_of(sessions: DataFrame, order: str = "log_id") -> DataFrame:
-    """Add up flagged sessions into visits. `first_seen` is the smallest `order` value of each."""
+def visits_of(sessions: DataFrame, order: str | None = None, **extra: str) -> DataFrame:
+    """Add up flagged sessions into visits. `extra` names further SQL aggregates over a visit's sessions.
+
+    `first_seen` is a visit's smallest value of `order`, by default of the order of appending.
+    """
     return (
         attributable(sessions)
         .groupBy(*USER_DAY, *REPORTED_IDENTITY, "login_location")
         .agg(
             *named(
-                first_seen=f"min({order})",
+                first_seen=f"min({order or append_order(sessions)})",
                 **{name: f"sum({value})" for name, value in DAY_SUMS.items()},
                 earliest_login_hour="min(login_hour)",
                 is_anomaly="max(is_anomaly)",
+                **extra,
             )
         )
     )
@@ -53,13 +57,14 @@ def visits_of(sessions: DataFrame, order: str = "log_id") -> DataFrame:
 
 def logged_visits(sessions: DataFrame) -> DataFrame:
     """The visits of a stored log, in a form that live visits can follow: no arrival time sorts before any."""
-    first_seen = "struct(timestamp(NULL) AS received_at, first_seen AS id)"
+    first_seen = "first_seen" if is_grown(sessions) else "struct(timestamp(NULL) AS received_at, first_seen AS id)"
     return visits_of(sessions).withColumns(columns(first_seen=first_seen))
 
 
-def live_visits(sessions: DataFrame) -> DataFrame:
+def live_visits(sessions: DataFrame, **extra: str) -> DataFrame:
     """The visits of flagged live records, which have no label and are ordered by arrival."""
-    return visits_of(sessions.withColumns(columns(is_anomaly="int(NULL)")), "struct(received_at, record_id AS id)")
+    unlabelled = sessions.withColumns(columns(is_anomaly="int(NULL)"))
+    return visits_of(unlabelled, "struct(received_at, record_id AS id)", **extra)
 
 
 def profiles_of(visits: DataFrame, **extra: str) -> DataFrame:
@@ -83,7 +88,7 @@ def profiles_of(visits: DataFrame, **extra: str) -> DataFrame:
     )
 
 
-def daily_profiles(sessions: DataFrame, order: str = "log_id") -> DataFrame:
+def daily_profiles(sessions: DataFrame, order: str | None = None) -> DataFrame:
     """The profile of every user-day in the flagged sessions."""
     return profiles_of(visits_of(sessions, order))
 

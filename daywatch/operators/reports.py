@@ -9,7 +9,7 @@ from daywatch.functions.sql import named
 from daywatch.functions.text import shorten
 from daywatch.operators.ordering import top_per_user
 from daywatch.operators.profiles import REPORTED_IDENTITY
-from daywatch.operators.sessions import TIME_ORDER, attributable
+from daywatch.operators.sessions import attributable, time_order
 
 TOP_DAYS = 8
 LISTED_SESSIONS = 10
@@ -54,7 +54,7 @@ def top_risk_days(scored_days: DataFrame, count: int = TOP_DAYS) -> DataFrame:
 
 def anomalous_sessions(activity: DataFrame, count: int = LISTED_SESSIONS) -> DataFrame:
     """Each user's first sessions labelled 1, with texts cut to the width of the report's columns."""
-    return top_per_user(attributable(activity).where("is_anomaly = 1"), TIME_ORDER, count).select(
+    return top_per_user(attributable(activity).where("is_anomaly = 1"), time_order(activity), count).select(
         "user_id",
         "position",
         "log_id",

@@ -24,16 +24,16 @@ def _beside_anomalous_total(counts: DataFrame, activity: DataFrame, extra: str)
     return total.selectExpr(_every_scenario(extra), "anomalous").join(counts, "scenario", "left").fillna(0)
 
 
-def scenario_breakdown(matches: DataFrame, activity: DataFrame) -> DataFrame:
-    """The anomalous sessions by the most specific scenario that explains them, or `unmatched`."""
-    explained = matches.where("is_anomaly = 1").selectExpr(
-        "stack(2, scenarios[0], 1, 'unmatched', -1) AS (scenario, change)"
-    )
-    changes = explained.groupBy("scenario").agg(*named(change="sum(change)"))
+def scenario_breakdown(anomalous: DataFrame) -> DataFrame:
+    """The `anomalous` sessions, from `rules.with_scenarios`, by the most specific that explains them, or `unmatched`."""
+    explained = anomalous.groupBy(*named(scenario="coalesce(get(scenarios, 0), 'unmatched')"))
+    counts = explained.agg(*named(sessions="count(*)"))
+    scenarios = anomalous.sparkSession.sql(f"SELECT {_every_scenario('unmatched')}")
+    # The unpartitioned window sees one row per scenario.
     return (
-        _beside_anomalous_total(changes, activity, "unmatched")
-        .withColumns(columns(sessions="IF(scenario = 'unmatched', anomalous, 0) + change"))
-        .withColumns(columns(title=title_of("scenario"), share_pct=percentage("sessions", "anomalous")))
+        scenarios.join(counts, "scenario", "left")
+        .fillna(0)
+        .withColumns(columns(title=title_of("scenario"), share_pct=percentage("sessions", "sum(sessions) OVER ()")))
         .select("scenario", "title", "sessions", "share_pct")
     )
 

@@ -5,14 +5,15 @@ Labels and the reported file sensitivity play no role; the catalog decides what
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.functions.sql import columns, literal, literals, named
 from daywatch.functions.text import file_extension, has_file
-from daywatch.operators.lookups import gather_if_small, look_up
-from daywatch.operators.sessions import flag_sessions
+from daywatch.operators.lookups import look_up, look_up_computed
+from daywatch.operators.sessions import ODD_HOURS, flag_sessions
 
 # Most specific first: the order in which a session that matches several is explained.
 SCENARIOS = ("resignation_usb", "odd_hour_download", "odd_hour_usb", "unusual_location", "outside_dept_access")
@@ -27,7 +28,7 @@ class Thresholds:
     odd_hour_usb_mb: float = 500.0
     unusual_location_mb: float = 300.0
     outside_dept_access_mb: float = 100.0
-    download_hours: tuple[int, ...] = (23, 0, 1, 2, 3)
+    download_hours: tuple[int, ...] = ODD_HOURS
     usb_hours: tuple[int, ...] = (22, 23, 0, 1, 2, 3, 4)
     final_days: int = 7
 
@@ -90,7 +91,8 @@ def unusual_location_transfers(
 ) -> DataFrame:
     """Large confidential transfers away from the user's `usual_location`, by default learnt from the log."""
     usual = usual_locations(activity) if usual is None else usual
-    candidates = look_up(_large_transfers(activity, catalog, thresholds.unusual_location_mb), usual, "user_id")
+    large = _large_transfers(activity, catalog, thresholds.unusual_location_mb)
+    candidates = look_up_computed(large, usual, "user_id")
     return _hits(candidates, thresholds.condition("unusual_location"), "login_location", "usual_location", "ip_address")
 
 
@@ -107,6 +109,15 @@ def resignation_usb_copies(activity: DataFrame, employees: DataFrame, thresholds
     return _hits(candidates, thresholds.condition("resignation_usb"), "resignation_date", days_left)
 
 
+def with_scenarios(
+    sessions: DataFrame, catalog: DataFrame, employees: DataFrame, usual: DataFrame, thresholds: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Add the `scenarios` that each session matches, most specific first."""
+    known = look_up_computed(look_up(flag_sessions(sessions, catalog), leavers(employees), "user_id"), usual, "user_id")
+    matched = ", ".join(f"IF({thresholds.condition(scenario)}, '{scenario}', NULL)" for scenario in SCENARIOS)
+    return known.selectExpr(*sessions.columns, f"array_compact(array({matched})) AS scenarios")
+
+
 def scenario_matches(
     activity: DataFrame,
     catalog: DataFrame,
@@ -116,11 +127,8 @@ def scenario_matches(
 ) -> DataFrame:
     """All five rules in one pass: the sessions that match any, with their `scenarios`, most specific first."""
     usual = usual_locations(activity) if usual is None else usual
-    candidates = _large_transfers(activity, catalog, min(map(thresholds.volume, SCENARIOS)))
-    candidates = look_up(look_up(candidates, leavers(employees), "user_id"), usual, "user_id")
-    matched = ", ".join(f"IF({thresholds.condition(scenario)}, '{scenario}', NULL)" for scenario in SCENARIOS)
-    matches = candidates.selectExpr(*activity.columns, f"array_compact(array({matched})) AS scenarios")
-    return matches.where("size(scenarios) > 0")
+    candidates = activity.where(f"data_transferred_mb >= {literal(min(map(thresholds.volume, SCENARIOS)))}")
+    return with_scenarios(candidates, catalog, employees, usual, thresholds).where("size(scenarios) > 0")
 
 
 def _with_application(activity: DataFrame) -> DataFrame:
@@ -134,6 +142,10 @@ def unapproved_applications(activity: DataFrame, approved_apps: DataFrame) -> Da
     return sessions.select("log_id", "user_id", "date", "department", "application_used")
 
 
+def _application_sets(table: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return table.groupBy(*keys).agg(F.collect_set("application").alias(name))
+
+
 def file_application_mismatches(activity: DataFrame, file_type_apps: DataFrame, approved_apps: DataFrame) -> DataFrame:
     """Files opened with an application that is not expected for their type.
 
@@ -148,8 +160,7 @@ def file_application_mismatches(activity: DataFrame, file_type_apps: DataFrame,
     sessions = _with_application(activity).where(has_file("files_accessed"))
     sessions = sessions.withColumn("extension", file_extension("files_accessed"))
     for name, (table, keys) in sources.items():
-        expected = gather_if_small(table).groupBy(*keys).agg(F.collect_set("application").alias(name))
-        sessions = look_up(sessions, expected, keys)
+        sessions = look_up(sessions, table, keys, condense=partial(_application_sets, keys=keys, name=name))
     return sessions.where(f"array_contains(coalesce({', '.join(sources)}), application_used) IS NOT TRUE").select(
         "log_id", "user_id", "date", "department", "files_accessed", "extension", "application_used"
     )

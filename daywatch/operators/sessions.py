@@ -5,14 +5,30 @@ from pyspark.sql import functions as F
 
 from daywatch.functions.clock import SECONDS_PER_DAY, hour_of, is_valid_time, is_weekend, second_of_day, utc_instant
 from daywatch.functions.numeric import finite
-from daywatch.functions.sql import columns, named
+from daywatch.functions.sql import columns, literals, named
 from daywatch.functions.text import has_file
-from daywatch.operators.lookups import gather_if_small, look_up
+from daywatch.operators.lookups import look_up
 from daywatch.schemas import ACTIVITY_FIELDS
 
-# A user's sessions in time order. Times sort as text, missing ones last.
-TIME_ORDER = ("date", "isnull(login_time)", "login_time", "log_id")
 ARRIVAL_ORDER = ("received_at", "record_id")
+ODD_HOURS = (23, 0, 1, 2, 3)
+SESSION_FEATURES = ("is_odd_hour", "log_data_transferred", "session_duration_mins")
+
+
+def is_grown(activity: DataFrame) -> bool:
+    """Whether these are rows of the activity table of a live job, rather than of a plain log."""
+    return "source_id" in activity.columns
+
+
+def append_order(activity: DataFrame) -> str:
+    """The order in which sessions were appended. In a grown log, the logged ones have no arrival time and come first."""
+    return "struct(received_at, source_id AS id)" if is_grown(activity) else "log_id"
+
+
+def time_order(activity: DataFrame) -> list[str]:
+    """A user's sessions in time order. Times sort as text, missing ones last, and ties in the order of appending."""
+    ties = ["received_at", "source_id"] if is_grown(activity) else ["log_id"]
+    return ["date", "isnull(login_time)", "login_time", *ties]
 
 
 def attributable(activity: DataFrame) -> DataFrame:
@@ -25,10 +41,10 @@ def of_user(table: DataFrame, user_id: str) -> DataFrame:
 
 
 def ruling_entries(catalog: DataFrame) -> DataFrame:
-    """One owner per file name: a confidential entry wins, then the latest one."""
-    entries = gather_if_small(catalog).groupBy("file_name")
+    """One owner per file, named `files_accessed`: a confidential entry wins, then the latest one."""
+    entries = catalog.where(has_file("file_name")).groupBy("file_name")
     return entries.agg(*named(entry="max(struct(confidential, entry_id, department))")).selectExpr(
-        "file_name", "entry.department AS owner_department", "entry.confidential AS confidential"
+        "file_name AS files_accessed", "entry.department AS owner_department", "entry.confidential AS confidential"
     )
 
 
@@ -42,8 +58,7 @@ def flag_sessions(activity: DataFrame, catalog: DataFrame | None = None) -> Data
     if catalog is None:
         owned = activity.withColumns(columns(owner_department="string(NULL)", confidential="boolean(NULL)"))
     else:
-        owners = ruling_entries(catalog).where(has_file("file_name"))
-        owned = look_up(activity, owners.withColumnRenamed("file_name", "files_accessed"), "files_accessed")
+        owned = look_up(activity, catalog, "files_accessed", condense=ruling_entries)
     return owned.withColumns(
         columns(
             login_hour=hour_of("login_time"),
@@ -76,6 +91,13 @@ def with_durations(activity: DataFrame) -> DataFrame:
     )
 
 
+def with_session_features(activity: DataFrame) -> DataFrame:
+    """Add the `SESSION_FEATURES`, each null where its times are not valid or its volume is not finite and above 0."""
+    odd_hour = f"int(login_hour IN ({literals(ODD_HOURS)}))"
+    measured = with_durations(flag_sessions(activity))
+    return measured.withColumns(columns(is_odd_hour=odd_hour, log_data_transferred="log10(volume_mb)"))
+
+
 def with_rejection_reason(records: DataFrame) -> DataFrame:
     """Add `reason`: why a live record cannot be scored, or null if it can."""
     missing = "concat_ws(', ', {})".format(", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in ACTIVITY_FIELDS))

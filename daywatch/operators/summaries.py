@@ -9,7 +9,11 @@ from daywatch.functions.sql import columns, literals, named
 from daywatch.operators.sessions import flag_sessions, ruling_entries, with_durations
 from daywatch.schemas import FEATURE_NAMES
 
-LABEL_COUNTS = {"normal_sessions": "count_if(is_anomaly = 0)", "anomalous_sessions": "count_if(is_anomaly = 1)"}
+# Over rows that each stand for a number of `sessions`.
+LABEL_COUNTS = {
+    "normal_sessions": "sum(IF(is_anomaly = 0, sessions, 0))",
+    "anomalous_sessions": "sum(IF(is_anomaly = 1, sessions, 0))",
+}
 COMPARED_FEATURES = tuple(name for name in FEATURE_NAMES if name != "is_weekend_access")
 SESSION_MEASURES = ("data_transferred_mb", "usb_connected", "is_anomaly", "login_hour", "session_duration_mins")
 
@@ -53,20 +57,28 @@ def dataset_summary(activity: DataFrame) -> DataFrame:
     )
 
 
-def login_hour_histogram(activity: DataFrame) -> DataFrame:
+def labelled_sessions(activity: DataFrame) -> DataFrame:
+    """What the charts by label are drawn from. Each row stands for a number of `sessions`, here for one."""
+    sessions = flag_sessions(activity.where("is_anomaly IS NOT NULL"))
+    return sessions.selectExpr("is_anomaly", "department", "login_hour", "volume_mb", "1L AS sessions")
+
+
+def tallied(labelled: DataFrame, *kept: str) -> DataFrame:
+    """Labelled sessions added up by label and the `kept` columns, for several charts to share."""
+    return labelled.groupBy("is_anomaly", *kept).agg(*named(sessions="sum(sessions)"))
+
+
+def login_hour_histogram(labelled: DataFrame) -> DataFrame:
     """Normal and anomalous logins for each of the 24 hours."""
-    counts = flag_sessions(activity).groupBy("login_hour").agg(*named(**LABEL_COUNTS))
-    hours = activity.sparkSession.sql("SELECT explode(sequence(0, 23)) AS login_hour")
+    counts = labelled.groupBy("login_hour").agg(*named(**LABEL_COUNTS))
+    hours = labelled.sparkSession.sql("SELECT explode(sequence(0, 23)) AS login_hour")
     return hours.join(counts, "login_hour", "left").fillna(0)
 
 
-def department_anomaly_rates(activity: DataFrame) -> DataFrame:
+def department_anomaly_rates(labelled: DataFrame) -> DataFrame:
     """Departments ranked by their share of anomalous sessions, beside the company-wide share."""
-    counts = (
-        activity.where("is_anomaly IS NOT NULL")
-        .groupBy("department")
-        .agg(*named(labelled_sessions="count(*)", anomalous_sessions="count_if(is_anomaly = 1)"))
-    )
+    sizes = named(labelled_sessions="sum(sessions)", anomalous_sessions=LABEL_COUNTS["anomalous_sessions"])
+    counts = labelled.groupBy("department").agg(*sizes)
     # The unpartitioned windows see one row per department.
     return (
         counts.withColumns(
@@ -81,24 +93,26 @@ def department_anomaly_rates(activity: DataFrame) -> DataFrame:
 
 
 def correlations(table: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    """Pearson's coefficient for every ordered pair of measures, each over the rows that have both."""
-    pairs = list(combinations_with_replacement(measures, 2))
-    values = ", ".join(f"{place}, double({a}), double({b})" for place, (a, b) in enumerate(pairs))
-    firsts, seconds = (f"array({literals(side)})[pair]" for side in zip(*pairs))
-    coefficient = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
+    """Pearson's coefficient for every ordered pair of measures, each over the rows that have both, in one aggregate."""
+
+    def moments(one: str, other: str) -> str:
+        if one == other:
+            return f"struct(count({one}) AS rows, IF(min({one}) < max({one}), 1D, NULL) AS raw)"
+        a, b = (f"IF({partner} IS NULL, NULL, double({own}))" for own, partner in ((one, other), (other, one)))
+        coefficient = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
+        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
+        return f"struct(count({a}) AS rows, IF({both_vary}, {coefficient}, NULL) AS raw)"
+
+    def cell(one: str, other: str) -> str:
+        pair = "_".join(sorted((one, other)))
+        return f"'{one}', '{other}', {pair}.rows, {pair}.raw"
+
+    pairs = {"_".join(sorted(pair)): moments(*pair) for pair in combinations_with_replacement(measures, 2)}
+    cells = [cell(one, other) for one in measures for other in measures]
     return (
-        table.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
-        .agg(*named(pair_count="count(*)", raw=f"IF(min(a) < max(a) AND min(b) < max(b), {coefficient}, NULL)"))
-        .join(table.sparkSession.sql(f"SELECT explode(sequence(0, {len(pairs) - 1})) AS pair"), "pair", "right")
-        .withColumns(columns(one=firsts, other=seconds, limited=clip("raw", -1, 1)))
-        .selectExpr(
-            "inline(array_distinct(array(struct(one AS measure_a, other AS measure_b),"
-            " struct(other AS measure_a, one AS measure_b))))",
-            "coalesce(pair_count, 0) AS pair_count",
-            "IF(one = other, round(limited), limited) AS correlation",
-        )
+        table.agg(*named(**pairs))
+        .selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (measure_a, measure_b, pair_count, correlation)")
+        .withColumn("correlation", clip("correlation", -1, 1))
     )
 
 
@@ -140,7 +154,8 @@ def file_access_summary(activity: DataFrame, catalog: DataFrame) -> DataFrame:
     use = (
         flag_sessions(activity, catalog)
         .where("file_accessed = 1")
-        .groupBy(*named(file_name="files_accessed"))
+        .groupBy("files_accessed")
         .agg(*named(**measures))
     )
-    return ruling_entries(catalog).join(use, "file_name", "full").fillna(0, list(measures))
+    files = ruling_entries(catalog).join(use, "files_accessed", "full")
+    return files.withColumnRenamed("files_accessed", "file_name").fillna(0, list(measures))

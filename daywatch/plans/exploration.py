@@ -1,5 +1,6 @@
 """The exploratory job: the tables behind a first look at a session log."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,26 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from daywatch.operators import distributions, summaries
 from daywatch.session import run_together
 from daywatch.sources.tables import read_activity, write_table
+from daywatch.workspace import materialize
 
-TABLES = {
+Tables = dict[str, Callable[[DataFrame], DataFrame]]
+
+_OF_SESSIONS: Tables = {
     "session_description": distributions.describe_sessions,
+    "session_correlations": summaries.session_correlations,
+}
+_OF_VOLUMES: Tables = {
     "volume_log_histogram": distributions.volume_log_histogram,
     "volume_box_stats": distributions.volume_box_stats,
+}
+_OF_LOGINS: Tables = {
     "login_hour_histogram": summaries.login_hour_histogram,
     "department_anomaly_rates": summaries.department_anomaly_rates,
-    "session_correlations": summaries.session_correlations,
 }
+TABLES = _OF_SESSIONS | _OF_VOLUMES | _OF_LOGINS
 
 
 def explore(spark: SparkSession, activity: str, output: str) -> DataFrame:
     """Replace the exploration tables under `output`, and return the description of login hour and session length.
 
-    Each table reads just its own two to five columns of the log, and all are computed side by side.
+    The log is scanned four times, side by side, each time for two to five columns.
     """
     sessions = read_activity(spark, activity)
 
-    def write(name: str) -> None:
-        write_table(TABLES[name](sessions), f"{output}/{name}")
+    def write(tables: Tables, source: DataFrame) -> None:
+        def write_one(name: str) -> None:
+            write_table(tables[name](source), f"{output}/{name}")
+
+        run_together(spark, *(partial(write_one, name) for name in tables))
+
+    def tally(*kept: str) -> DataFrame:
+        return materialize(summaries.tallied(summaries.labelled_sessions(sessions), *kept))
 
-    run_together(spark, *(partial(write, name) for name in TABLES))
+    run_together(
+        spark,
+        lambda: write(_OF_SESSIONS, sessions),
+        lambda: write(_OF_VOLUMES, tally("volume_mb")),
+        lambda: write(_OF_LOGINS, tally("department", "login_hour")),
+    )
     return spark.read.parquet(f"{output}/session_description")

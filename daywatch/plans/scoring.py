@@ -15,6 +15,7 @@ from daywatch.operators.sessions import acceptable
 from daywatch.sources.features_table import read_features
 from daywatch.sources.incremental import AppendTable
 from daywatch.sources.json_requests import validate_requests
+from daywatch.sources.storage import any_matches
 from daywatch.sources.tables import read_activity, read_catalog, read_table, small_table, write_table
 from daywatch.workspace import materialize
 
@@ -76,7 +77,7 @@ def backfill_alerts(spark: SparkSession, scored: str, activity: str, alerts: str
     due = daily_alerts(read_table(spark, scored, schemas.SCORED_DAYS), read_activity(spark, activity))
     new = due.join(existing.select(*USER_DAY).distinct(), list(USER_DAY), "left_anti").selectExpr(*schemas.ALERTS.names)
     # A table that a live job keeps has a folder per batch, and Parquet allows no loose files beside those.
-    if any("/batch=" in file for file in existing.inputFiles()):
+    if any_matches(spark, f"{alerts}/batch=*"):
         table.append(new, f"backfill-{uuid.uuid4().hex}")
     else:
         new.write.mode("append").parquet(alerts)

@@ -9,6 +9,10 @@ from daywatch.sources.tables import DataFolder
 from daywatch.workspace import new_run_folder
 
 
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.labelled_sessions(_inputs.activity(spark, data_dir))
+
+
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exploration tables, and describe login hour and session length."""
     return explore(spark, DataFolder(spark, data_dir).path("activity_log"), new_run_folder(spark, "exploration"))
@@ -21,22 +25,22 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal and anomalous sessions in 50 logarithmic bins of volume."""
-    return distributions.volume_log_histogram(_inputs.activity(spark, data_dir))
+    return distributions.volume_log_histogram(_labelled(spark, data_dir))
 
 
 def volume_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of the volume, by label."""
-    return distributions.volume_box_stats(_inputs.activity(spark, data_dir))
+    return distributions.volume_box_stats(_labelled(spark, data_dir))
 
 
 def login_hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal and anomalous logins in each hour of the day."""
-    return summaries.login_hour_histogram(_inputs.activity(spark, data_dir))
+    return summaries.login_hour_histogram(_labelled(spark, data_dir))
 
 
 def department_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments ranked by their share of anomalous sessions."""
-    return summaries.department_anomaly_rates(_inputs.activity(spark, data_dir))
+    return summaries.department_anomaly_rates(_labelled(spark, data_dir))
 
 
 def session_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

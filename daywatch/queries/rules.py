@@ -67,7 +67,10 @@ def resignation_window_comparison(spark: SparkSession, data_dir: str) -> DataFra
 
 def threat_scenario_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions labelled anomalous, by the scenario that explains them."""
-    return rule_metrics.scenario_breakdown(_matches(spark, data_dir), _inputs.activity(spark, data_dir))
+    data, activity = DataFolder(spark, data_dir), _inputs.activity(spark, data_dir)
+    anomalous, usual = activity.where("is_anomaly = 1"), rules.usual_locations(activity)
+    explained = rules.with_scenarios(anomalous, data["file_catalog"], data["employees"], usual)
+    return rule_metrics.scenario_breakdown(explained)
 
 
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:

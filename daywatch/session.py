@@ -8,7 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed: every job gives the same rows in a session with Spark's defaults.
+# These only affect speed and space: every job gives the same rows in a session with Spark's defaults.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Intermediate results in the shared folder go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -11,7 +11,7 @@ from daywatch import schemas
 from daywatch.functions.clock import strict_date
 from daywatch.functions.numeric import finite
 from daywatch.functions.sql import named
-from daywatch.operators.lookups import look_up
+from daywatch.operators.lookups import look_up_computed
 from daywatch.operators.ordering import running_totals
 from daywatch.sources.storage import exists
 from daywatch.workspace import materialize
@@ -46,7 +46,7 @@ def with_log_ids(sessions: DataFrame) -> DataFrame:
     placed = sessions.selectExpr("*", "line_id.file", "line_id.block")
     blocks = placed.groupBy("file", "block").agg(*named(first_row="min(line_id.row)", last_row="max(line_id.row)"))
     ends = running_totals(materialize(blocks), [], ["file", "block"], sums={"last_id": "last_row - first_row + 1"})
-    numbered = look_up(placed, ends, ["file", "block"])
+    numbered = look_up_computed(placed, ends, ["file", "block"])
     return numbered.selectExpr("last_id - (last_row - line_id.row) AS log_id", *sessions.columns)
 
 

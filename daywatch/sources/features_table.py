@@ -1,20 +1,31 @@
 """The features table, as a batch job writes it, in Parquet or CSV, or as the live jobs keep it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from daywatch import schemas
+from daywatch.functions.numeric import zscore
+from daywatch.functions.sql import WHOLE, over
+from daywatch.operators.lookups import one_user
+from daywatch.operators.profiles import USER_DAY
+from daywatch.operators.sessions import of_user
 from daywatch.sources.incremental import MergeTable
 from daywatch.sources.storage import exists, holds_csv
 from daywatch.sources.tables import read_csv, read_table
 
+# One new record shifts the z-score of all its user's days, so the live jobs store each day's volume instead.
+LIVE_FEATURES = schemas.extended(
+    StructType([field for field in schemas.FEATURES if field.name != "data_transfer_zscore"]), total_mb=schemas.DOUBLE
+)
 
-def live_features_table(spark: SparkSession, path: str) -> MergeTable:
-    """Keyed by user, because one new record shifts the baseline of all that user's days."""
-    return MergeTable(spark, path, schemas.FEATURES, keys=["user_id"])
 
-
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any kind of features table. A missing one is an error."""
+def read_features(spark: SparkSession, path: str, user_id: str | None = None) -> DataFrame:
+    """The current rows of any kind of features table, or those of one user. A missing table is an error."""
     if exists(spark, f"{path}/snapshots"):
-        return live_features_table(spark, path).read()
-    return (read_csv if holds_csv(spark, path) else read_table)(spark, path, schemas.FEATURES)
+        users = None if user_id is None else one_user(spark, user_id)
+        days = MergeTable(spark, path, LIVE_FEATURES, USER_DAY).read(users=users)
+        all_days = over(["user_id"], ["date"], WHOLE)
+        score = zscore("total_mb", f"avg(total_mb) {all_days}", f"stddev_samp(total_mb) {all_days}")
+        return days.withColumn("data_transfer_zscore", score).selectExpr(*schemas.FEATURES.names)
+    features = (read_csv if holds_csv(spark, path) else read_table)(spark, path, schemas.FEATURES)
+    return features if user_id is None else of_user(features, user_id)

@@ -1,12 +1,11 @@
 """Parquet tables that grow batch by batch.
 
 Every batch has a folder of its own and replaces that folder when it is written again. A batch that
-Structured Streaming replays after a failure therefore leaves its rows exactly once. Older folders
-are never changed or removed.
+Structured Streaming replays after a failure therefore leaves its rows exactly once.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daywatch.functions.sql import over
-from daywatch.operators.lookups import look_up
-from daywatch.schemas import BIGINT, extended
-from daywatch.sources.storage import complete_versions, is_complete, size_in_bytes
+from daywatch.operators.lookups import USER_SLOT, USER_SLOTS, Users, look_up
+from daywatch.schemas import BIGINT, INT, extended
+from daywatch.sources.storage import OwnFolders, complete_versions, is_complete, size_in_bytes
 from daywatch.sources.tables import empty_table, read_optional_table, write_table
 
-_BEFORE_FIRST_BATCH = -1
+BUCKET_SETTING = "spark.daywatch.bucketBytes"
+DEFAULT_BUCKET_BYTES = 64 * 1024 * 1024
+
+BEFORE_FIRST_BATCH = -1
 _CHANGED_SHARE = 0.25
 _MOST_PENDING_BATCHES = 500
+_BUCKET_COUNTS = [1 << power for power in range(USER_SLOTS.bit_length())]
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,30 @@ class AppendTable:
         path = self.path if batch is None else f"{self.path}/batch={batch}"
         return read_optional_table(self.spark, path, self.schema)
 
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of some written batches, each with the number of its `batch`."""
+        reader = self.spark.read.schema(extended(self.schema, batch=BIGINT)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+
+
+@dataclass(frozen=True)
+class StateTable(AppendTable):
+    """A table of which every batch writes a whole new version. Only a repeated batch needs the one before."""
+
+    own_folders: OwnFolders = field(default_factory=OwnFolders)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        self.own_folders.claim(self.spark, self.path, f"{self.path}/batch={batch}", batch)
+        super().append(rows, batch)
+        self.own_folders.retire(self.spark, self.path, before=batch - 1)
+
+
+def _holds_any(users: Users) -> str:
+    """A condition on `bucket`. One digit per bucket is planned much faster than a list of thousands of numbers."""
+    theirs = {buckets + slot % buckets for buckets in _BUCKET_COUNTS for slot in users.slots}
+    digits = "".join(str(int(bucket in theirs)) for bucket in range(1, 2 * USER_SLOTS))
+    return f"substr('{digits}', bucket, 1) = '1'"
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -55,7 +82,10 @@ class MergeTable:
 
     A batch writes just its own rows, to `changes/batch=N`, so its cost does not grow with the table.
     Reading lays the changes over the latest `snapshots/batch=N`. Every `snapshot_every` batches a new
-    snapshot is considered. Each file is sorted by `user_id`, so a read for a few users skips most of it.
+    snapshot is considered; with it, the run removes what it wrote before the previous one.
+
+    Each folder is divided into buckets of users, more as the table grows, and a read for some users
+    opens only theirs. Of B buckets, user slot S is in `bucket=<B + S % B>`, so a reader need not know B.
     """
 
     spark: SparkSession
@@ -63,46 +93,52 @@ class MergeTable:
     schema: StructType
     keys: Sequence[str] = ()
     snapshot_every: int = 50
+    own_folders: OwnFolders = field(default_factory=OwnFolders)
 
-    def start_with(self, rows: Callable[[], DataFrame]) -> None:
-        """Give the table its first rows, unless an earlier run already has."""
+    def start_with(self, rows: Callable[[], DataFrame], like: str | None = None) -> None:
+        """Give the table its first rows, unless an earlier run already has. It gets as many buckets as `like` would."""
         if self._latest_snapshot() is None:
-            self._write(rows(), "snapshots", _BEFORE_FIRST_BATCH)
+            self._write(rows(), "snapshots", BEFORE_FIRST_BATCH, size_in_bytes(self.spark, like) if like else 0)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Apply the next batch, counting from 0. Applying the latest one again changes nothing."""
         if self._has_changes(batch + 1) or batch > 0 and not self._has_changes(batch - 1):
             raise ValueError(f"Batch {batch} does not follow on {self.path}; was the job's checkpoint replaced?")
-        self._write(rows, "changes", batch)
-        if (batch + 1) % self.snapshot_every == 0 and self._is_snapshot_due():
-            self._write(self.read().hint("rebalance"), "snapshots", batch)
+        snapshot = self._latest_snapshot()
+        if snapshot is not None and snapshot > batch:
+            raise ValueError(f"Batch {batch} does not follow on the snapshot in {self.path}")
+        kept = 0 if snapshot is None else size_in_bytes(self.spark, self._folder("snapshots", snapshot))
+        self._write(rows, "changes", batch, kept)
+        if (batch + 1) % self.snapshot_every == 0 and snapshot != batch:
+            self._consider_snapshot(snapshot, kept, batch)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The current rows, or those as of batch `up_to`. Half-written batches are not seen."""
+    def read(self, up_to: int | None = None, users: Users | None = None) -> DataFrame:
+        """The current rows, or those as of batch `up_to`, of all or some users. Half-written batches are not seen."""
         snapshot = self._latest_snapshot(up_to)
-        base = empty_table(self.spark, self.schema) if snapshot is None else self._read("snapshots", [snapshot])
-        base = base.drop("batch")
+        base = self._read("snapshots", [] if snapshot is None else [snapshot], users).drop("batch")
         later = self._changes_after(snapshot, up_to)
         if not later:
             return base
-        changes = self._read("changes", later)
-        if self.keys:
-            key = F.struct(*self.keys)
-            base = look_up(base, changes.select(key.alias("changed")).distinct(), key == F.col("changed"), "left_anti")
-            if len(later) > 1:
-                changes = changes.withColumn("age", F.expr(f"rank() {over(self.keys, ['batch DESC'])}"))
-                changes = changes.where("age = 1")
+        changes, key = self._read("changes", later, users), F.struct(*self.keys)
+        if self.keys and snapshot is not None:
+            changed = changes.select(key.alias("changed"))
+            base = look_up(base, changed, key == F.col("changed"), "left_anti", lambda keys: keys.distinct())
+        if self.keys and len(later) > 1:
+            changes = changes.withColumn("age", F.expr(f"rank() {over(self.keys, ['batch DESC'])}")).where("age = 1")
         return base.unionByName(changes.selectExpr(*self.schema.names))
 
-    def _is_snapshot_due(self) -> bool:
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that the latest batch wrote."""
+        return self._read("changes", [batch]).drop("batch")
+
+    def _consider_snapshot(self, previous: int | None, kept: int, batch: int) -> None:
         """Rewriting the table pays once the changes are a good part of it, or lie in very many folders."""
-        snapshot = self._latest_snapshot()
-        later = self._changes_after(snapshot)
-        if not later:
-            return False
-        changed = sum(size_in_bytes(self.spark, self._folder("changes", batch)) for batch in later)
-        kept = 0 if snapshot is None else size_in_bytes(self.spark, self._folder("snapshots", snapshot))
-        return changed >= kept * _CHANGED_SHARE or len(later) >= _MOST_PENDING_BATCHES
+        later = self._changes_after(previous)
+        changed = sum(size_in_bytes(self.spark, self._folder("changes", number)) for number in later)
+        if changed >= kept * _CHANGED_SHARE or len(later) >= _MOST_PENDING_BATCHES:
+            self._write(self.read().hint("rebalance"), "snapshots", batch, kept + changed)
+            if previous is not None:
+                self.own_folders.retire(self.spark, self.path, before=previous)
 
     def _latest_snapshot(self, up_to: int | None = None) -> int | None:
         snapshots = complete_versions(self.spark, f"{self.path}/snapshots/batch")
@@ -118,9 +154,19 @@ class MergeTable:
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}/batch={batch}"
 
-    def _read(self, kind: str, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(extended(self.schema, batch=BIGINT)).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, batch) for batch in batches))
-
-    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        write_table(rows.selectExpr(*self.schema.names).sortWithinPartitions("user_id"), self._folder(kind, batch))
+    def _read(self, kind: str, batches: Sequence[int], users: Users | None = None) -> DataFrame:
+        if not batches:
+            return empty_table(self.spark, extended(self.schema, batch=BIGINT))
+        reader = self.spark.read.schema(extended(self.schema, batch=BIGINT, bucket=INT))
+        rows = reader.option("basePath", f"{self.path}/{kind}").parquet(*(self._folder(kind, n) for n in batches))
+        if users is not None:
+            rows = users.restrict(rows.where(_holds_any(users)))
+        return rows.selectExpr(*self.schema.names, "batch")
+
+    def _write(self, rows: DataFrame, kind: str, batch: int, table_bytes: int) -> None:
+        wanted = table_bytes // int(self.spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        buckets = max(number for number in _BUCKET_COUNTS if number <= max(wanted, 1))
+        rows = rows.selectExpr(*self.schema.names, f"{buckets} + {USER_SLOT} % {buckets} AS bucket")
+        rows = rows.hint("rebalance", "bucket") if buckets > 1 else rows
+        self.own_folders.claim(self.spark, self.path, self._folder(kind, batch), batch)
+        write_table(rows.sortWithinPartitions("bucket", "user_id"), self._folder(kind, batch), "bucket")

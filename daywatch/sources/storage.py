@@ -1,6 +1,8 @@
 """Questions about paths, on whichever file system Spark uses."""
 
-from pyspark.sql import SparkSession
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,10 +31,27 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path is a CSV file, or a folder with such files."""
-    file_system, pattern = _locate(spark, path if path.endswith(".csv") else f"{path}/*.csv")
-    return bool(file_system.globStatus(pattern))
+    return any_matches(spark, path if path.endswith(".csv") else f"{path}/*.csv")
+
+
+def stored_columns(scan: DataFrame) -> set[str] | None:
+    """The lower-cased columns of a Parquet scan's first file and of its folders; None without files. No job is run."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    fields = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+    names = [fields.getFieldName(place) for place in range(fields.getFieldCount())]
+    partitions = [folder.partition("=")[0] for folder in files[0].split("/") if "=" in folder]
+    return {name.lower() for name in names + partitions}
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -45,3 +64,23 @@ def complete_versions(spark: SparkSession, prefix: str, suffix: str = "") -> lis
     file_system, pattern = _locate(spark, f"{prefix}=*{suffix}/_SUCCESS")
     markers = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
     return sorted(int(marker.removesuffix(f"{suffix}/_SUCCESS").rpartition("=")[2]) for marker in markers)
+
+
+class OwnFolders:
+    """The versions of tables that this very run has created. Nothing else is ever removed."""
+
+    def __init__(self):
+        self._versions: dict[str, dict[str, int]] = defaultdict(dict)
+
+    def claim(self, spark: SparkSession, table: str, folder: str, version: int) -> None:
+        """Note a folder that is about to be written, unless it is there already."""
+        if not exists(spark, folder):
+            self._versions[table][folder] = version
+
+    def retire(self, spark: SparkSession, table: str, before: int) -> None:
+        """Remove the claimed folders of a table's earlier versions."""
+        versions = self._versions[table]
+        for folder in [folder for folder, version in versions.items() if version < before]:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+            del versions[folder]

@@ -10,12 +10,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daywatch import schemas
-from daywatch.sources.storage import exists, holds_csv, is_file
+from daywatch.sources.storage import exists, holds_csv, is_file, stored_columns
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Doubled quotes, and no trimming, so that any text survives writing and reading.
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+}
 
 # Whatever the cluster's defaults, a write replaces its whole folder and marks it as complete.
 _REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -59,11 +65,22 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder, with exactly the schema's columns. A missing table is an error."""
+def _scan(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, list[str]]:
+    """The schema's columns of a Parquet file or folder, and those of them that it lacks."""
     if not exists(spark, path):
         raise FileNotFoundError(f"No table at {path}")
-    return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
+    scan = spark.read.schema(schema).parquet(path)
+    stored = stored_columns(scan)
+    missing = [] if stored is None else [name for name in schema.names if name.lower() not in stored]
+    return scan.selectExpr(*(f"`{name}`" for name in schema.names)), missing
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder, with exactly the schema's columns. A missing table or column is an error."""
+    table, missing = _scan(spark, path, schema)
+    if missing:
+        raise ValueError(f"The table at {path} lacks {', '.join(missing)}")
+    return table
 
 
 def read_optional_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -75,11 +92,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A CSV file or folder with headers. A missing table, other columns or a broken line are errors."""
     if not exists(spark, path):
         raise FileNotFoundError(f"No table at {path}")
-    return spark.read.csv(path, schema, mode="FAILFAST", enforceSchema=False, multiLine=True, **_CSV_OPTIONS)
+    return spark.read.options(**_CSV_OPTIONS).csv(path, schema, mode="FAILFAST", enforceSchema=False, multiLine=True)
 
 
 def read_activity(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.ACTIVITY_LOG)
+    """A session log, or the activity table that a live job has grown from one.
+
+    The grown table has `origin`, `source_id` and `received_at` as well, and its live rows have no `log_id`.
+    """
+    log, missing = _scan(spark, path, schemas.ACTIVITY_LOG)
+    if not missing:
+        return log
+    grown, missing_if_grown = _scan(spark, path, schemas.GROWN_ACTIVITY)
+    if missing_if_grown:
+        raise ValueError(f"The table at {path} lacks {', '.join(min(missing_if_grown, missing, key=len))}")
+    return grown.selectExpr("IF(origin = 'log', source_id, NULL) AS log_id", "*")
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -128,14 +155,21 @@ def replacing(table: DataFrame) -> DataFrameWriter:
     return table.write.mode("overwrite").options(**_REPLACE_OPTIONS)
 
 
-def write_table(table: DataFrame, path: str) -> None:
+def write_table(table: DataFrame, path: str, *partition_by: str) -> None:
     """Replace a Parquet table."""
-    replacing(table).parquet(path)
+    replacing(table).parquet(path, partitionBy=list(partition_by) or None)
 
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Replace a folder with CSV files that each have a header."""
-    replacing(table).csv(path, **_CSV_OPTIONS)
+    replacing(table).options(**_CSV_OPTIONS).csv(path)
+
+
+def append_csv(table: DataFrame, path: str) -> None:
+    """Add CSV files with headers to a folder. Times are whole UTC seconds; null, NaN and empty text are empty fields."""
+    cells = (f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`" for name, kind in table.dtypes)
+    writer = table.selectExpr(*cells).write.mode("append").options(**_CSV_OPTIONS)
+    writer.csv(path, timestampFormat="yyyy-MM-dd HH:mm:ss", emptyValue="")
 
 
 def write_json(table: DataFrame, path: str) -> None:

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from daywatch import schemas
 from daywatch.operators.sessions import with_rejection_reason
 from daywatch.session import default_settings, run_together
-from daywatch.sources.incremental import AppendTable, MergeTable
+from daywatch.sources.incremental import AppendTable, MergeTable, StateTable
+from daywatch.sources.storage import OwnFolders
 from daywatch.sources.tables import stream_table
 
 STATE_SETTINGS = {
@@ -41,6 +42,8 @@ class StreamJob(ABC):
     Every id is remembered by default, so a copy is recognised however late it comes. A
     `redelivery_window`, such as "7 days", bounds that state: an id is forgotten that long after it was
     first processed. No record is ever dropped for being old. The choice cannot change between runs.
+
+    Every `snapshot_every` batches, the tables that batches change are considered for compaction.
     """
 
     spark: SparkSession
@@ -49,6 +52,8 @@ class StreamJob(ABC):
     interval: str | None = None
     files_per_batch: int | None = None
     redelivery_window: str | None = None
+    snapshot_every: int = 50
+    _own_folders: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False)
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -94,8 +99,11 @@ class StreamJob(ABC):
         """Append each row to one of two tables, in no more files than their sizes call for."""
 
         def append(table: AppendTable, condition: str, count: int) -> None:
-            table.append(rows.where(condition).coalesce(count // MIN_ROWS_PER_FILE + 1), batch)
+            # All tasks filter; only the rows that pass are gathered, and only if they are few.
+            chosen, files = rows.where(condition), count // MIN_ROWS_PER_FILE + 1
+            table.append(chosen.repartition(files) if files < partitions else chosen, batch)
 
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         conditions = (is_good, f"NOT ({is_good})")
         rows.persist()
         try:
@@ -108,7 +116,10 @@ class StreamJob(ABC):
         return AppendTable(self.spark, f"{self.output}/{name}", schema)
 
     def _merge_table(self, name: str, schema: StructType, *keys: str) -> MergeTable:
-        return MergeTable(self.spark, f"{self.output}/{name}", schema, keys)
+        return MergeTable(self.spark, f"{self.output}/{name}", schema, keys, self.snapshot_every, self._own_folders)
+
+    def _state_table(self, name: str, schema: StructType) -> StateTable:
+        return StateTable(self.spark, f"{self.output}/{name}", schema, self._own_folders)
 
 
 @dataclass(kw_only=True)
@@ -136,4 +147,7 @@ class RecordJob(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self._sort_out(rows, batch, "reason IS NULL", self.accepted, self.quarantine)
+        self._process_accepted(batch)
+
+    def _process_accepted(self, batch: int) -> None:
         run_together(self.spark, *self.writes(self.accepted.read(batch), batch))

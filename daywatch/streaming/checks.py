@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from daywatch import schemas
 from daywatch.functions.clock import utc_date
 from daywatch.operators import rules
-from daywatch.operators.lookups import look_up, restrict_to_users
+from daywatch.operators.lookups import look_up_computed, restrict_to_users, users_of
 from daywatch.operators.profiles import USER_DAY
 from daywatch.operators.sessions import attributable, flag_sessions, with_registry_details
 from daywatch.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema
-from daywatch.sources.incremental import AppendTable
+from daywatch.sources.incremental import AppendTable, MergeTable
 from daywatch.sources.tables import read_activity, read_catalog, read_employees
 from daywatch.streaming.base import RecordJob, Write
 from daywatch.streaming.windows import CLOSES_AFTER_DAYS
@@ -76,18 +76,21 @@ class ThreatRules(RecordJob):
         return self._append_table("hits", RULE_HITS)
 
     @property
-    def usual_locations(self) -> AppendTable:
-        return self._append_table("usual_locations", schema(user_id=STRING, usual_location=STRING))
+    def usual_locations(self) -> MergeTable:
+        return self._merge_table("usual_locations", schema(user_id=STRING, usual_location=STRING))
 
     def prepare(self) -> None:
-        self.usual_locations.start_with(lambda: rules.usual_locations(read_activity(self.spark, self.history)))
+        self.usual_locations.start_with(
+            lambda: rules.usual_locations(read_activity(self.spark, self.history)), like=self.employees
+        )
 
     def writes(self, records: DataFrame, batch: int) -> list[Write]:
+        users = users_of(records)
         matches = rules.scenario_matches(
             records,
             read_catalog(self.spark, self.catalog),
-            restrict_to_users(read_employees(self.spark, self.employees), records),
-            restrict_to_users(self.usual_locations.read(), records),
+            users.restrict(read_employees(self.spark, self.employees)),
+            self.usual_locations.read(users=users),
             self.thresholds,
         )
         return [lambda: self.hits.append(matches.selectExpr("*", "explode(scenarios) AS scenario"), batch)]
@@ -107,19 +110,20 @@ class LateRecords(RecordJob):
         return self._append_table("late", LATE_RECORDS)
 
     @property
-    def logged_days(self) -> AppendTable:
-        return self._append_table("logged_days", schema(user_id=STRING, date=DATE))
+    def logged_days(self) -> MergeTable:
+        return self._merge_table("logged_days", schema(user_id=STRING, date=DATE))
 
     def prepare(self) -> None:
         self.logged_days.start_with(
-            lambda: attributable(read_activity(self.spark, self.history)).select(*USER_DAY).distinct()
+            lambda: attributable(read_activity(self.spark, self.history)).select(*USER_DAY).distinct(),
+            like=self.history,
         )
 
     def writes(self, records: DataFrame, batch: int) -> list[Write]:
         late = records.withColumn("days_late", F.datediff(utc_date("received_at"), "date"))
         late = late.where(f"days_late >= {CLOSES_AFTER_DAYS}")
-        logged = restrict_to_users(self.logged_days.read(), late).selectExpr("*", "true AS reopens_logged_day")
-        marked = look_up(late, logged, USER_DAY).fillna(False, ["reopens_logged_day"])
+        logged = self.logged_days.read(users=users_of(late)).selectExpr("*", "true AS reopens_logged_day")
+        marked = look_up_computed(late, logged, USER_DAY).fillna(False, ["reopens_logged_day"])
         return [lambda: self.late.append(marked, batch)]
 
     def result(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from daywatch import schemas
+from daywatch.operators.sessions import is_grown
 from daywatch.schemas import ACTIVITY_FIELDS, STRING
 from daywatch.sources.incremental import AppendTable
 from daywatch.sources.json_requests import validate_requests
@@ -17,6 +18,8 @@ REFUSED_REQUESTS = schemas.extended(schemas.ACTIVITY_REQUESTS, status=STRING, ba
 
 def logged_rows(activity: DataFrame) -> DataFrame:
     """Logged sessions as rows of the grown activity table."""
+    if is_grown(activity):
+        return activity
     return activity.selectExpr("'log' AS origin", "log_id AS source_id", "timestamp(NULL) AS received_at", "*")
 
 

@@ -1,7 +1,7 @@
 """Live jobs that set each record against its user's history.
 
 The raw log is read once, at the first start, and condensed into the `visits` table. From then on a
-batch takes only the visits of its own users, and adds its own visits for the batches after it.
+batch opens only the buckets of its own users, and adds its own visits for the batches after it.
 """
 
 from abc import abstractmethod
@@ -11,23 +11,22 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from daywatch import schemas
-from daywatch.functions.sql import columns
+from daywatch.functions.sql import columns, named
 from daywatch.models.scoring import RiskModel
 from daywatch.models.store import load_model
 from daywatch.operators.alerts import raise_alerts
-from daywatch.operators.features import current_baselines, features_of
-from daywatch.operators.lookups import restrict_to_users
-from daywatch.operators.profiles import DAY_SUMS, LIVE_RECORDS, live_visits, logged_visits, profiles_of
+from daywatch.operators.features import changed_features, current_baselines, with_features
+from daywatch.operators.lookups import look_up_computed, users_of
+from daywatch.operators.profiles import DAY_SUMS, LIVE_RECORDS, USER_DAY, live_visits, logged_visits, profiles_of
 from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import ARRIVAL_ORDER, flag_sessions
 from daywatch.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, schema
 from daywatch.session import run_together
-from daywatch.sources.features_table import live_features_table
-from daywatch.sources.incremental import AppendTable, MergeTable
+from daywatch.sources.features_table import LIVE_FEATURES, read_features
+from daywatch.sources.incremental import BEFORE_FIRST_BATCH, AppendTable, MergeTable
 from daywatch.sources.tables import read_activity, read_alerts, read_catalog
 from daywatch.streaming.base import RecordJob, Write
-from daywatch.streaming.intake import live_rows, logged_rows
-from daywatch.workspace import materialize
+from daywatch.streaming.intake import ActivityAppender, RequestValidation
 
 VISITS = schema(
     **schemas.IDENTITY,
@@ -37,11 +36,14 @@ VISITS = schema(
     **{**dict.fromkeys(DAY_SUMS, BIGINT), "total_mb": DOUBLE},
     earliest_login_hour=INT,
     is_anomaly=INT,
+    added_in=BIGINT,
+    last_received=TIMESTAMP,
 )
 # What an alert quotes from the record that raised it.
 _QUOTED = ("name", "department", "role", "application_used", "files_accessed")
 SCORES = schema(
     record_id=BIGINT,
+    added_in=BIGINT,
     received_at=TIMESTAMP,
     user_id=STRING,
     date=DATE,
@@ -64,6 +66,18 @@ BASELINES = schema(
 )
 
 
+def _visits_added(sessions: DataFrame, batch: int) -> DataFrame:
+    return live_visits(sessions, added_in=f"{batch}L", last_received="max(received_at)")
+
+
+def _overtaken(known: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The users whose new records arrived before some already scored: `since` when, and the first batch of those."""
+    earliest = sessions.groupBy("user_id").agg(*named(since="min(received_at)"))
+    scored = known.where("last_received IS NOT NULL").groupBy("user_id", "added_in")
+    later = scored.agg(*named(until="max(last_received)")).join(earliest, "user_id").where("until >= since")
+    return later.groupBy("user_id", "since").agg(*named(replay_from="min(added_in)"))
+
+
 @dataclass(kw_only=True)
 class HistoryJob(RecordJob):
     """A job that starts from the `history` log and takes the owners of files from the `catalog`."""
@@ -80,12 +94,19 @@ class HistoryJob(RecordJob):
         """Write the results of a batch of flagged records, given the visits of their users before it."""
 
     def prepare(self) -> None:
-        self.visits.start_with(lambda: logged_visits(self._flagged(read_activity(self.spark, self.history))))
+        def first_visits() -> DataFrame:
+            visits = logged_visits(self._flagged(read_activity(self.spark, self.history)))
+            return visits.withColumns(columns(added_in=f"{BEFORE_FIRST_BATCH}L", last_received="timestamp(NULL)"))
+
+        self.visits.start_with(first_visits, like=self.history)
 
     def writes(self, records: DataFrame, batch: int) -> list[Write]:
-        sessions = self._flagged(records)
-        known = restrict_to_users(self.visits.read(up_to=batch - 1), records)
-        return [lambda: self.visits.merge(live_visits(sessions), batch), lambda: self.update(sessions, known, batch)]
+        sessions, users = run_together(self.spark, lambda: self._flagged(records), lambda: users_of(records))
+        known = self.visits.read(batch - 1, users)
+        return [
+            lambda: self.visits.merge(_visits_added(sessions, batch), batch),
+            lambda: self.update(sessions, known, batch),
+        ]
 
     def _flagged(self, activity: DataFrame) -> DataFrame:
         return flag_sessions(activity, read_catalog(self.spark, self.catalog) if self.catalog else None)
@@ -102,7 +123,7 @@ class BaselineUpkeep(HistoryJob):
         return self._merge_table("baselines", BASELINES, "user_id")
 
     def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        days = profiles_of(known.unionByName(live_visits(sessions)), live_records=LIVE_RECORDS)
+        days = profiles_of(known.unionByName(_visits_added(sessions, batch)), live_records=LIVE_RECORDS)
         self.baselines.merge(current_baselines(days, live_records="sum(live_records)"), batch)
 
     def result(self) -> DataFrame:
@@ -111,29 +132,33 @@ class BaselineUpkeep(HistoryJob):
 
 @dataclass(kw_only=True)
 class FeatureUpkeep(HistoryJob):
-    """Keep `features` equal to the batch features of the grown log, recomputing only the users of each batch."""
+    """Keep `features` equal to the batch features of the grown log.
+
+    A batch rewrites only the days whose frames it changes; `read_features` derives the z-scores.
+    """
 
     @property
     def features(self) -> MergeTable:
-        return live_features_table(self.spark, f"{self.output}/features")
+        return self._merge_table("features", LIVE_FEATURES, *USER_DAY)
 
     def prepare(self) -> None:
-        super().prepare()
-        self.features.start_with(lambda: features_of(profiles_of(self.visits.read())))
+        HistoryJob.prepare(self)
+        self.features.start_with(lambda: with_features(profiles_of(self.visits.read())), like=self.visits.path)
 
     def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        self.features.merge(features_of(profiles_of(known.unionByName(live_visits(sessions)))), batch)
+        days = profiles_of(known.unionByName(_visits_added(sessions, batch)), is_changed=f"max(added_in) = {batch}")
+        self.features.merge(changed_features(days), batch)
 
     def result(self) -> DataFrame:
-        return self.features.read()
+        return read_features(self.spark, self.features.path)
 
 
 @dataclass(kw_only=True)
 class LiveAlerts(HistoryJob):
     """Score each record as of its arrival into `scores`, and append to `alerts` if it is High.
 
-    Files should land in the order of arrival; within a batch, records are put in that order. The
-    alert table starts as `earlier_alerts`, if that exists.
+    Files may land in any order. If one brings a record that arrived before others of its user, those are
+    scored again and their alerts are corrected. The alert table starts as `earlier_alerts`, if that exists.
     """
 
     model: str
@@ -141,8 +166,8 @@ class LiveAlerts(HistoryJob):
     earlier_alerts: str | None = None
 
     @property
-    def scores(self) -> AppendTable:
-        return self._append_table("scores", SCORES)
+    def scores(self) -> MergeTable:
+        return self._merge_table("scores", SCORES, "record_id", "added_in")
 
     @property
     def alerts(self) -> AppendTable:
@@ -159,9 +184,29 @@ class LiveAlerts(HistoryJob):
         run_together(self.spark, *steps)
 
     def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        scored = self.risk_model.score(features_on_arrival(sessions, ARRIVAL_ORDER, known, keep=_QUOTED))
-        self.scores.append(scored.withColumns(columns(alert_triggered="risk_level = 'High'")), batch)
-        self.alerts.append(raise_alerts(self.scores.read(batch), "received_at"), batch)
+        arrivals = sessions.withColumns(columns(added_in=f"{batch}L", is_due="true"))
+        overtaken = _overtaken(known, sessions)
+        replay_from = overtaken.selectExpr("min(replay_from)").first()[0] if batch else None
+        if replay_from is not None:
+            # Visits cannot be taken apart, so these users start again from the last batch that is wholly earlier.
+            stored = self.accepted.read_batches(range(replay_from, batch)).withColumnRenamed("batch", "added_in")
+            again = look_up_computed(stored, overtaken, "user_id", "inner").where("added_in >= replay_from")
+            again = self._flagged(again).withColumns(columns(is_due="received_at >= since"))
+            arrivals = arrivals.union(again.select(*arrivals.columns))
+            known = look_up_computed(known, overtaken, "user_id").where("(added_in >= replay_from) IS NOT TRUE")
+
+        features = features_on_arrival(arrivals, ARRIVAL_ORDER, known, keep=[*_QUOTED, "added_in", "is_due"])
+        scored = self.risk_model.score(features.where("is_due"))
+        self.scores.merge(scored.withColumns(columns(alert_triggered="risk_level = 'High'")), batch)
+        self._write_alerts(self.scores.changes(batch), batch)
+        if replay_from is not None:
+            rescored = self.scores.changes(batch).where(f"added_in < {batch}").select("added_in").distinct()
+            current = self.scores.read()
+            for (earlier,) in rescored.collect():
+                self._write_alerts(current, earlier)
+
+    def _write_alerts(self, scores: DataFrame, batch: int) -> None:
+        self.alerts.append(raise_alerts(scores.where(f"added_in = {batch}"), "received_at"), batch)
 
     def result(self) -> DataFrame:
         """The alerts that this job has raised, each with the id of its record."""
@@ -169,25 +214,19 @@ class LiveAlerts(HistoryJob):
 
 
 @dataclass(kw_only=True)
-class LiveScoring(LiveAlerts, FeatureUpkeep):
-    """The whole live job: score and alert, append each record to `activity`, and keep `features` current.
+class LiveScoring(LiveAlerts, FeatureUpkeep, ActivityAppender):
+    """The whole live job: score and alert, grow `activity` from a copy of the history, and keep `features` current.
 
-    The history is not copied: `activity` holds the appended rows, and `grown_log` reads both.
+    Every batch job can read `activity` in place of a log, and `features` in place of a features table.
     """
 
-    @property
-    def activity(self) -> AppendTable:
-        return self._append_table("activity", schemas.GROWN_ACTIVITY)
-
-    def grown_log(self) -> DataFrame:
-        logged = logged_rows(read_activity(self.spark, self.history)).selectExpr(*schemas.GROWN_ACTIVITY.names)
-        return logged.unionByName(self.activity.read())
+    def prepare(self) -> None:
+        run_together(self.spark, super().prepare, lambda: ActivityAppender.prepare(self))
 
     def writes(self, records: DataFrame, batch: int) -> list[Write]:
-        return [*super().writes(records, batch), lambda: self.activity.append(live_rows(records), batch)]
+        return [*super().writes(records, batch), *ActivityAppender.writes(self, records, batch)]
 
     def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        known = materialize(known)
         run_together(
             self.spark,
             lambda: LiveAlerts.update(self, sessions, known, batch),
@@ -196,3 +235,15 @@ class LiveScoring(LiveAlerts, FeatureUpkeep):
 
     def result(self) -> DataFrame:
         return self.scores.read()
+
+
+@dataclass(kw_only=True)
+class RequestScoring(RequestValidation, LiveScoring):
+    """The whole live job on posted JSON: each batch is validated, and its accepted records are scored at once."""
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        super().process(rows, batch)
+        self._process_accepted(batch)
+
+    def result(self) -> DataFrame:
+        return self.scores.read()

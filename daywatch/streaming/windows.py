@@ -12,20 +12,23 @@ from daywatch.functions.clock import utc_date, utc_instant
 from daywatch.functions.sql import named
 from daywatch.operators.alerts import EVENT_COLUMNS, alert_events
 from daywatch.operators.features import WEEK_DAYS
+from daywatch.operators.lookups import users_of
 from daywatch.operators.profiles import DAY_SUMS, MERGED_TOTALS, USER_DAY
 from daywatch.operators.sessions import acceptable, flag_sessions
 from daywatch.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, schema
-from daywatch.sources.incremental import AppendTable, MergeTable
+from daywatch.sources.incremental import AppendTable, MergeTable, StateTable
 from daywatch.sources.storage import complete_versions
 from daywatch.sources.tables import empty_table, read_catalog, small_table
 from daywatch.streaming.base import SET_ASIDE, RecordJob, StreamJob, Write
 
 # A date closes at 00:00 UTC this many days after it begins: its own day, and one more for stragglers.
 CLOSES_AFTER_DAYS = 2
+_LATE = "received after its day closed"
 
 _DAY_TOTALS = schema(
     user_id=STRING, date=DATE, **{**dict.fromkeys(DAY_SUMS, BIGINT), "total_mb": DOUBLE}, earliest_login_hour=INT
 )
+_DAY_PARTS = schemas.extended(_DAY_TOTALS, login_location=STRING)
 CLOSED_DAYS = schemas.extended(_DAY_TOTALS, distinct_locations=INT)
 WEEKS = schema(
     user_id=STRING,
@@ -55,34 +58,43 @@ def _day_profiles(parts: DataFrame) -> DataFrame:
 
 @dataclass(kw_only=True)
 class DailyProfiles(RecordJob):
-    """Append each user-day to `profiles` once, when it closes; records for a closed day go to `late`.
+    """Write each user-day to `profiles` when it closes; records received after their day closed go to `late`.
 
     Days are closed by the time of *receipt*. A watermark on the records' own dates would let one
     future-dated record close everyone's day, and would drop late records unseen. So the open days
-    and the clock are kept as small tables, one version per batch.
+    and the clock are kept as small tables, one version per batch. A record that was received in time
+    counts even if its file lands after its day closed: the day's one row is then corrected.
 
-    With `input_ends`, a run finishes by writing the days that are still open. Should records come
-    after all, the next batch takes those rows back and reopens their days.
+    With `input_ends`, a run finishes by writing the days that are still open to `last_profiles`. Should
+    records come after all, the next batch takes those rows back and reopens their days.
     """
 
     catalog: str
     input_ends: bool = False
 
     @property
-    def profiles(self) -> AppendTable:
-        return self._append_table("profiles", CLOSED_DAYS)
+    def profiles(self) -> MergeTable:
+        return self._merge_table("profiles", CLOSED_DAYS, *USER_DAY)
+
+    @property
+    def last_profiles(self) -> AppendTable:
+        return self._append_table("last_profiles", CLOSED_DAYS)
 
     @property
     def late(self) -> AppendTable:
         return self._append_table("late", SET_ASIDE)
 
     @property
-    def _open_days(self) -> AppendTable:
-        return self._append_table("open_days", schemas.extended(_DAY_TOTALS, login_location=STRING))
+    def _open_days(self) -> StateTable:
+        return self._state_table("open_days", _DAY_PARTS)
 
     @property
-    def _clock(self) -> AppendTable:
-        return self._append_table("clock", schema(today=DATE))
+    def _closed_days(self) -> MergeTable:
+        return self._merge_table("closed_days", _DAY_PARTS)
+
+    @property
+    def _clock(self) -> StateTable:
+        return self._state_table("clock", schema(today=DATE))
 
     def _dates_around(self, records: DataFrame, batch: int) -> tuple[datetime.date | None, datetime.date | None]:
         """The latest date of receipt before this batch, and after it."""
@@ -92,12 +104,7 @@ class DailyProfiles(RecordJob):
 
     def writes(self, records: DataFrame, batch: int) -> list[Write]:
         before, today = self._dates_around(records, batch)
-        records = records.withColumn(
-            "reason",
-            F.when(_is_closed(utc_date("received_at")), "received after its day closed").when(
-                _is_closed(F.lit(before)), "its file arrived after its day closed"
-            ),
-        )
+        records = records.withColumn("reason", F.when(_is_closed(utc_date("received_at")), _LATE))
         on_time = flag_sessions(records.where("reason IS NULL"), read_catalog(self.spark, self.catalog))
         parts = (
             on_time.select(*USER_DAY, "login_location", *named(**DAY_SUMS, earliest_login_hour="login_hour"))
@@ -105,12 +112,17 @@ class DailyProfiles(RecordJob):
             .groupBy(*USER_DAY, "login_location")
             .agg(*named(**MERGED_TOTALS))
         )
-        if self.profiles.has("end"):
-            self.profiles.append(empty_table(self.spark, CLOSED_DAYS), "end")
+        if self.last_profiles.has("end"):
+            self.last_profiles.append(empty_table(self.spark, CLOSED_DAYS), "end")
         closing = _is_closed(F.lit(today))
+        due = parts.where(closing)
+        if before is not None and (stragglers := users_of(on_time.where(_is_closed(F.lit(before))))).slots:
+            reopened = self._closed_days.read(batch - 1, stragglers).join(due, list(USER_DAY), "left_semi")
+            due = due.unionByName(reopened).groupBy(*USER_DAY, "login_location").agg(*named(**MERGED_TOTALS))
         return [
             lambda: self.late.append(records.where("reason IS NOT NULL"), batch),
-            lambda: self.profiles.append(_day_profiles(parts.where(closing)), batch),
+            lambda: self.profiles.merge(_day_profiles(due), batch),
+            lambda: self._closed_days.merge(parts.where(closing), batch),
             lambda: self._open_days.append(parts.where(~closing), batch),
             lambda: self._clock.append(small_table(self.spark, [{"today": today}], self._clock.schema), batch),
         ]
@@ -118,10 +130,10 @@ class DailyProfiles(RecordJob):
     def finish(self) -> None:
         batches = complete_versions(self.spark, f"{self._open_days.path}/batch") if self.input_ends else []
         if batches:
-            self.profiles.append(_day_profiles(self._open_days.read(batches[-1])), "end")
+            self.last_profiles.append(_day_profiles(self._open_days.read(batches[-1])), "end")
 
     def result(self) -> DataFrame:
-        return self.profiles.read()
+        return self.profiles.read().unionByName(self.last_profiles.read())
 
 
 @dataclass(kw_only=True)

@@ -41,6 +41,23 @@ def test_the_two_kinds_of_frame_on_a_user_with_long_absences(spark, frames, devi
     assert found["data_transfer_zscore"][2] == pytest.approx(1.388730, abs=1e-6)
 
 
+def test_a_day_builds_up_record_by_record_against_a_month_of_weekdays(spark):
+    weekdays = [session(date=day(offset), login_time="08:00:00") for offset in range(-20, 29) if offset % 7 < 5]
+    weekdays[-1]["login_time"] = "09:00:00"
+    today = [
+        session(date=day(29), login_time="12:00:00", files_accessed="keys.kdbx"),
+        session(date=day(29), login_time="03:00:00"),
+        session(date=day(29), login_time="15:00:00", files_accessed="keys.kdbx"),
+        session(date=day(29), user_id="newcomer", files_accessed="keys.kdbx"),
+    ]
+    sessions = flag_sessions(log_of(spark, weekdays + today), small_catalog(spark))
+    found = features_on_arrival(sessions, ["log_id"]).orderBy("log_id").tail(4)
+    # The thirty calendar days hold 22 weekdays, and the 21 before today add up to 169 hours.
+    assert [row.login_hour_deviation for row in found] == pytest.approx([83 / 22, 106 / 22, 106 / 22, 0])
+    assert [row.files_outside_role_pct for row in found] == [1, 1 / 2, 2 / 3, 1]
+    assert [row.data_transfer_zscore is None for row in found] == [False, False, False, True]
+
+
 def recomputed(sessions: list[dict]) -> tuple:
     """Hour deviation, z-score, USB use and locations on the day of the last of one user's sessions."""
     today, days = sessions[-1]["date"], defaultdict(list)

@@ -7,6 +7,7 @@ import pytest
 
 from daywatch.operators.lookups import BROADCAST_SETTING, look_up, restrict_to_users
 from daywatch.queries import features, reporting, rules, scoring
+from daywatch.sources.storage import size_in_bytes
 from daywatch.sources.tables import DataFolder
 from daywatch.workspace import shared_folder
 
@@ -87,6 +88,14 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, plan_of, c
         assert ("skew=true" in plan_of(joined)) == is_split
 
 
+def test_a_small_file_with_large_content_is_neither_gathered_nor_broadcast(spark, plan_of, tmp_path):
+    paths = spark.range(20_000, numPartitions=2).selectExpr("id AS key", "repeat('folder/', 200) || id AS path")
+    paths.write.parquet(f"{tmp_path}/paths", compression="zstd")
+    assert size_in_bytes(spark, f"{tmp_path}/paths") < 1_000_000
+    plan = plan_of(look_up(spark.range(10**9).toDF("key"), spark.read.parquet(f"{tmp_path}/paths"), "key"))
+    assert not re.search("Broadcast|Coalesce", plan)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="spark://cluster.invalid:7077", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -9,21 +9,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from daywatch import schemas
+from daywatch.operators.lookups import one_user
 from daywatch.queries.live import score_posted_requests
 from daywatch.queries.sql import statement
 from daywatch.sources import incremental
 from daywatch.sources.features_table import read_features
-from daywatch.sources.incremental import MergeTable
+from daywatch.sources.incremental import BUCKET_SETTING, MergeTable
 from daywatch.sources.json_requests import validate_requests
-from daywatch.sources.tables import DataFolder, small_table
+from daywatch.sources.tables import DataFolder, read_activity, small_table
 from daywatch.streaming.base import StreamJob
 from daywatch.streaming.checks import Enrichment, LateRecords, ThreatRules
 from daywatch.streaming.intake import ActivityAppender, RequestValidation
-from daywatch.streaming.scoring import BaselineUpkeep, LiveScoring
+from daywatch.streaming.scoring import BaselineUpkeep, FeatureUpkeep, LiveScoring, RequestScoring
 from daywatch.streaming.windows import AlertDeduplication, DailyProfiles, SlidingWeeks
+from daywatch.workspace import shared_folder
 from tests.comparing import assert_same_rows, run_sql
 from tests.failing import stop_at
-from tests.made_up import day, received, session, write_parquet
+from tests.made_up import HOT_USER, day, received, session, write_parquet
 
 TABLES = {"history": "activity_log", "catalog": "file_catalog", "employees": "employees", "earlier_alerts": "alert_log"}
 
@@ -48,7 +50,7 @@ def run_with_trouble(job: StreamJob, rows: pa.Table, failing_table: str, copies:
         pq.write_table(part, path)
         os.utime(path, (1_700_000_000 + number,) * 2)
 
-    def is_failing(_, path: str) -> bool:
+    def is_failing(_, path: str, *partitioning: str) -> bool:
         return f"/{failing_table}/" in path and path.endswith("batch=1")
 
     half_written = stop_at(incremental, "write_table", only_if=is_failing)
@@ -103,12 +105,15 @@ def test_a_redelivery_window_drops_copies_but_no_old_record(make_job, odd_dir, s
     assert_stated(job.result(), name, odd_dir)
 
 
-def test_the_live_job_keeps_all_its_tables_consistent(spark, make_job, odd_dir, in_arrival_order):
+@pytest.mark.parametrize("records", ["in_arrival_order", "shuffled"])
+def test_the_live_job_keeps_all_its_tables_consistent(spark, make_job, odd_dir, request, records):
     job = make_job(LiveScoring, "history", "catalog", "earlier_alerts", model=odd_dir, model_type="autoencoder")
-    run_with_trouble(job, in_arrival_order, "alerts")
+    checkpoints = set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"))
+    run_with_trouble(job, request.getfixturevalue(records), "alerts")
+    assert set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*")) <= checkpoints
 
     assert_stated(job.result(), "score_live_stream", odd_dir)
-    assert_stated(job.grown_log(), "append_live_activity", odd_dir)
+    assert_stated(read_activity(spark, f"{job.output}/activity"), "append_live_activity", odd_dir)
     assert_stated(read_features(spark, f"{job.output}/features"), "upsert_live_features", odd_dir)
     all_alerts = f"FROM alert_log UNION ALL SELECT * EXCLUDE (record_id) FROM ({statement('raise_live_alerts')})"
     assert_same_rows(job.alerts.read(), run_sql(all_alerts, odd_dir))
@@ -116,9 +121,10 @@ def test_the_live_job_keeps_all_its_tables_consistent(spark, make_job, odd_dir,
     assert_same_rows(job.quarantine.read().where("reason <> ''").drop("reason"), run_sql(rejected, odd_dir))
 
 
-def test_each_day_is_written_once_and_late_records_are_set_aside(make_job, odd_dir, in_arrival_order):
+@pytest.mark.parametrize("records", ["in_arrival_order", "shuffled"])
+def test_every_accepted_record_is_either_late_or_in_the_one_row_of_its_day(make_job, odd_dir, request, records):
     job = make_job(DailyProfiles, "catalog", input_ends=True, redelivery_window="30 days")
-    run_with_trouble(job, in_arrival_order, "clock")
+    run_with_trouble(job, request.getfixturevalue(records), "clock")
     assert_stated(job.result(), "stream_daily_profile", odd_dir)
     late = run_sql(f"SELECT record_id FROM ({statement('stream_late_records')})", odd_dir)
     assert_same_rows(job.late.read().select("record_id"), late)
@@ -137,11 +143,9 @@ def test_a_day_closes_by_the_clock_and_not_by_a_future_date(make_job):
     assert deliver(2, dated=0, received_on=1, hour=23) == [(day(0), 1), (day(300), 1)]
     job.input_ends = False
     assert deliver(3, dated=0, received_on=2, hour=0) == [(day(0), 1)]
-    assert deliver(4, dated=0, received_on=0) == [(day(0), 1)]
-    assert sorted(job.late.read().select("record_id", "reason").collect()) == [
-        (3, "received after its day closed"),
-        (4, "its file arrived after its day closed"),
-    ]
+    assert deliver(4, dated=0, received_on=0) == [(day(0), 2)]
+    assert job.late.read().select("record_id", "reason").collect() == [(3, "received after its day closed")]
+    assert {folder.name for folder in Path(job.output, "open_days").iterdir()} == {"batch=2", "batch=3"}
 
 
 def test_a_job_with_an_interval_keeps_taking_files_as_they_land(make_job):
@@ -174,12 +178,45 @@ def test_each_request_is_passed_on_or_quarantined_once(spark, make_job, odd_dir)
     assert_same_rows(job.quarantine.read(), checked.where("status <> 'accepted'").select(job.quarantine.schema.names))
 
 
-def test_posted_requests_score_like_the_records_that_they_hold(spark, odd_dir, tmp_path):
+def test_posted_requests_score_like_the_records_that_they_hold(spark, make_job, odd_dir, tmp_path):
     accepted = validate_requests(DataFolder(spark, odd_dir)["activity_requests"]).where("status = 'accepted'")
     records = accepted.withColumnRenamed("request_id", "record_id").select(schemas.LIVE_ACTIVITY.names)
     pq.write_table(records.toArrow(), tmp_path / "records.parquet")
     sql = f"WITH live_activity AS (FROM '{tmp_path}/records.parquet') FROM ({statement('score_live_stream')})"
-    assert_same_rows(score_posted_requests(spark, odd_dir), run_sql(sql, odd_dir))
+    expected = run_sql(sql, odd_dir)
+    assert_same_rows(score_posted_requests(spark, odd_dir), expected)
+
+    job = make_job(RequestScoring, "history", "catalog", model=odd_dir, model_type="autoencoder")
+    run_with_trouble(job, pq.read_table(f"{odd_dir}/activity_requests.parquet"), "scores")
+    assert_same_rows(job.result().select(expected.column_names), expected)
+
+
+def test_a_small_batch_opens_one_bucket_and_writes_only_the_days_that_it_changes(spark, make_job, configure, odd_dir):
+    configure({BUCKET_SETTING: os.path.getsize(f"{odd_dir}/activity_log.parquet") // 8})
+    job = make_job(FeatureUpkeep, "history", "catalog")
+    for batch, (dated, changed_days) in enumerate([(100, 1), (5, 30)]):
+        record = {"record_id": batch, "received_at": received(100), **session(user_id=HOT_USER, date=day(dated))}
+        write_parquet(Path(job.source) / f"{batch}.parquet", [record], schemas.LIVE_ACTIVITY)
+        job.run()
+        assert job.features.changes(batch).count() == changed_days
+
+    user, visits = one_user(spark, HOT_USER), job.visits.read().where(f"user_id = '{HOT_USER}'").count()
+    own_bucket = f"bucket={8 + user.slots[0] % 8}"
+    others = [file for file in Path(job.visits.path, "snapshots").rglob("*.parquet") if file.parent.name != own_bucket]
+    for file in others:
+        file.write_text("Made-up damage: opening this file would fail.")
+    assert len(others) > 3 and job.visits.read(users=user).count() == visits
+
+
+def test_a_long_run_retires_its_own_old_folders_and_no_others(spark, tmp_path):
+    rows = spark.range(5, numPartitions=1).selectExpr("string(id) AS user_id")
+    MergeTable(spark, str(tmp_path), rows.schema).merge(rows, 0)
+    table = MergeTable(spark, str(tmp_path), rows.schema, snapshot_every=4)
+    for batch in range(1, 20):
+        table.merge(rows, batch)
+    assert {folder.name for folder in (tmp_path / "snapshots").iterdir()} == {"batch=15", "batch=19"}
+    assert {folder.name for folder in (tmp_path / "changes").iterdir()} == {f"batch={n}" for n in (0, *range(15, 20))}
+    assert (table.read(up_to=18).count(), table.read().count()) == (95, 100)
 
 
 def test_a_merge_table_gives_the_same_rows_across_replays_and_snapshots(spark, tmp_path):
