@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daywatch.plans import exploration, features, ingestion, rebuild, reporting, scoring, training
+from daywatch.operators.rules import Thresholds
+from daywatch.plans import exploration, features, ingestion, rebuild, reporting, review, scoring, training
 from daywatch.queries.index import all_queries
 from daywatch.session import build_session
 from daywatch.sources.tables import write_table
@@ -31,6 +33,7 @@ COMMANDS: dict[str, Callable] = {
     "features": features.build_features,
     "explore": exploration.explore,
     "train": training.train_and_select,
+    "score-sessions": training.find_anomalous_sessions,
     "score": scoring.score_features,
     "rebuild": rebuild.rebuild,
     "recalibrate": scoring.recalibrate,
@@ -40,12 +43,17 @@ COMMANDS: dict[str, Callable] = {
     "users": reporting.list_users,
     "timeline": reporting.look_up_user,
     "alert-feed": reporting.export_alert_feed,
+    "alert-csv": reporting.export_alert_csv,
+    "user-payload": review.fresh_payload,
+    "user-report": review.fresh_report,
+    "ingest-and-review": review.ingest_and_review,
     "payloads": reporting.export_payloads,
     "reports": reporting.write_incident_reports,
     "documents": reporting.write_incident_documents,
     "print-document": reporting.read_incident_document,
     "export-documents": reporting.export_incident_documents,
     "live": live.LiveScoring,
+    "live-requests": live.RequestScoring,
     "live-alerts": live.LiveAlerts,
     "live-features": live.FeatureUpkeep,
     "live-baselines": live.BaselineUpkeep,
@@ -60,13 +68,20 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
-# How a parameter of each type is given. Those of other types, such as rule thresholds, keep their defaults.
+
+def thresholds(text: str) -> Thresholds:
+    """Rule thresholds from a JSON object; those that it does not name keep their defaults."""
+    return Thresholds(**json.loads(text))
+
+
+# How a parameter of each type is given.
 _OPTION_KINDS = {
     str: {"type": str},
     str | None: {"type": str},
     int: {"type": int},
     int | None: {"type": int},
     bool: {"action": "store_true"},
+    Thresholds: {"type": thresholds, "help": 'a JSON object, such as {"odd_hour_usb_mb": 250}'},
 }
 
 

@@ -12,9 +12,18 @@ from daywatch.operators.payloads import payload_outlines, payload_pieces
 from daywatch.operators.reports import incident_reports
 from daywatch.operators.sessions import of_user
 from daywatch.sources.features_table import read_features
-from daywatch.sources.tables import read_activity, read_alerts, read_catalog, read_table, write_json
+from daywatch.sources.tables import (
+    append_csv,
+    read_activity,
+    read_alerts,
+    read_catalog,
+    read_csv,
+    read_table,
+    write_json,
+)
 from daywatch.sources.text_files import write_text_files
 from daywatch.sources.user_folders import UserFolder
+from daywatch.workspace import materialize
 
 _DOCUMENTS = schemas.schema(user_id=schemas.STRING, document=schemas.STRING)
 
@@ -80,11 +89,17 @@ def export_payloads(spark: SparkSession, scored: str, activity: str, output: str
 
 def export_alert_feed(spark: SparkSession, alerts: str, output: str) -> DataFrame:
     """Write the alerts as JSON lines, newest first across the files in name order. No alert table, no alerts."""
-    feed = alert_feed(read_alerts(spark, alerts))
+    feed = materialize(alert_feed(read_alerts(spark, alerts)))
     write_json(feed, output)
     return feed
 
 
+def export_alert_csv(spark: SparkSession, alerts: str, output: str) -> DataFrame:
+    """Append alerts to the auditors' CSV alert log, which is created if it is absent, and read the whole log back."""
+    append_csv(read_alerts(spark, alerts), output)
+    return read_csv(spark, output, schemas.ALERTS)
+
+
 def list_users(spark: SparkSession, features: str) -> DataFrame:
     """List the monitored users of a stored features table, sorted by id."""
     return console.user_directory(read_features(spark, features)).orderBy("user_id")

@@ -12,6 +12,8 @@ from daywatch.workspace import new_run_folder
 
 # The one of a data folder's stored models that grades days and records.
 SCORING_MODEL = Autoencoder.model_type
+# The account that the queries for one user look at by default.
+SHARED_ACCOUNT = "SVC-SYNC"
 
 
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daywatch.queries._inputs import SCORING_MODEL
+from daywatch.models.forest import IsolationForest
+from daywatch.operators.payloads import payload_entries
+from daywatch.operators.reports import SUMMARY_COLUMNS
+from daywatch.plans import review
+from daywatch.queries._inputs import SCORING_MODEL, SHARED_ACCOUNT
 from daywatch.schemas import FEATURE_NAMES, LIVE_ACTIVITY
 from daywatch.sources.tables import DataFolder
 from daywatch.streaming.checks import Enrichment, LateRecords, ThreatRules
 from daywatch.streaming.intake import ActivityAppender, RequestValidation
-from daywatch.streaming.scoring import BaselineUpkeep, FeatureUpkeep, LiveAlerts, LiveScoring
+from daywatch.streaming.scoring import BaselineUpkeep, FeatureUpkeep, LiveAlerts, LiveScoring, RequestScoring
 from daywatch.streaming.windows import AlertDeduplication, DailyProfiles, SlidingWeeks
 from daywatch.workspace import new_run_folder
 
@@ -47,11 +51,45 @@ def score_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_posted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From posted JSON to risk: validate the requests, and run the live job on the accepted ones."""
-    validation = RequestValidation(**_settings(spark, data_dir, source="activity_requests"))
-    validation.run()
-    settings = {**_settings(spark, data_dir, "history", "catalog"), "source": validation.accepted.path}
-    return LiveScoring(**settings, model=data_dir, model_type=SCORING_MODEL).run().selectExpr(*_SCORE_COLUMNS)
+    """From posted JSON to risk: validate the requests and score the accepted ones, in one live job."""
+    settings = _settings(spark, data_dir, "history", "catalog", source="activity_requests")
+    return RequestScoring(**settings, model=data_dir, model_type=SCORING_MODEL).run().selectExpr(*_SCORE_COLUMNS)
+
+
+def ingest_and_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the live records, write all payloads and reports, and return every session beside its day's risk."""
+    settings = _settings(spark, data_dir, "history", "catalog")
+    return review.ingest_and_review(**settings, model=data_dir, model_type=SCORING_MODEL)
+
+
+def _live_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Run the live job, and say where a job for one user reads and writes."""
+    job = LiveScoring(**_settings(spark, data_dir, "history", "catalog"), model=data_dir, model_type=SCORING_MODEL)
+    job.run()
+    tables = {"activity": job.activity.path, "features": job.features.path}
+    return {**tables, "model": data_dir, "output": new_run_folder(spark, "user")}
+
+
+def fetch_user_payload(spark: SparkSession, data_dir: str, user_id: str = SHARED_ACCOUNT) -> DataFrame:
+    """The entries of one user's JSON payload, freshly scored and with live records; none for an unknown user."""
+    tables = _live_tables(spark, data_dir)
+    return payload_entries(review.fresh_payload(spark, user_id, **tables, model_type=SCORING_MODEL, unknown_ok=True))
+
+
+def fresh_user_report(
+    spark: SparkSession, data_dir: str, user_id: str = SHARED_ACCOUNT, model_type: str = IsolationForest.model_type
+) -> DataFrame:
+    """One user's audit report, scored on request and with live records; none for an unknown user."""
+    tables = _live_tables(spark, data_dir)
+    report = review.fresh_report(spark, user_id, **tables, model_type=model_type, unknown_ok=True)
+    day = "struct(day.date AS date, day.risk_score AS risk_score, day.risk_level AS risk_level)"
+    return report.selectExpr(
+        "user_id",
+        "model_type",
+        *(name for name in SUMMARY_COLUMNS if name not in ("user_id", "title_name")),
+        f"transform(top_risk_days, day -> {day}) AS top_days",
+        "anomalous_sessions.log_id AS anomalous_log_ids",
+    )
 
 
 def raise_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from daywatch.sources.tables import DataFolder, read_alerts
 from daywatch.workspace import new_run_folder
 
 SEARCH_TERMS = ("VEN", "svc-", "h & d", "É", "")
-SHARED_ACCOUNT = "SVC-SYNC"
 
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,13 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.export_alert_feed(spark, alerts, new_run_folder(spark, "alert-feed"))
 
 
-def user_timeline(spark: SparkSession, data_dir: str, user_id: str = SHARED_ACCOUNT) -> DataFrame:
+def export_alert_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the alerts to a new CSV alert log, and read it back."""
+    alerts = DataFolder(spark, data_dir).path("alert_log")
+    return reporting.export_alert_csv(spark, alerts, new_run_folder(spark, "alert-csv"))
+
+
+def user_timeline(spark: SparkSession, data_dir: str, user_id: str = _inputs.SHARED_ACCOUNT) -> DataFrame:
     """One user's sessions in time order, each beside the risk of its day."""
     path = DataFolder(spark, data_dir).path
     return reporting.look_up_user(

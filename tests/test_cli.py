@@ -1,6 +1,7 @@
 import pytest
 
-from daywatch.cli import COMMANDS, main
+from daywatch.cli import COMMANDS, build_parser, main
+from daywatch.operators.rules import Thresholds
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -36,3 +37,9 @@ def test_a_stream_and_a_query_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert "alert_count" in capsys.readouterr().out
     main(["query", "--name=login_hour_histogram", f"--data={odd_dir}", f"--output={tmp_path}/hours"])
     assert spark.read.parquet(f"{tmp_path}/hours").count() == 24
+
+
+def test_rule_thresholds_can_be_set():
+    paths = [f"--{name}=somewhere" for name in ("source", "output", "history", "catalog", "employees")]
+    options = build_parser().parse_args(["live-rules", *paths, '--thresholds={"final_days": 14}'])
+    assert options.thresholds == Thresholds(final_days=14)

@@ -8,17 +8,17 @@ from pathlib import Path
 import pytest
 
 from daywatch import schemas
-from daywatch.models.store import load_model
+from daywatch.models.store import load_model, save_model
 from daywatch.operators.payloads import payload_pieces
 from daywatch.plans import exploration, reporting, scoring
 from daywatch.plans.features import build_features
 from daywatch.queries.reporting import render_incident_documents
 from daywatch.queries.sql import statement
 from daywatch.sources.incremental import AppendTable
-from daywatch.sources.tables import read_activity, read_alerts, read_table, write_table
+from daywatch.sources.tables import read_activity, read_alerts, read_table, small_table, write_table
 from daywatch.sources.user_folders import UserFolder
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import HOT_USER, day, log_rows, session, write_parquet
+from tests.made_up import HOT_USER, INFINITY, NAN, day, log_rows, received, session, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,40 @@ def test_missing_inputs_are_errors(spark, odd_dir, catalog, features, tmp_path):
     assert not Path(output).exists()
 
 
+def test_a_table_without_a_required_column_is_an_error_but_a_partition_column_counts(spark, log, tmp_path):
+    sessions = read_activity(spark, log).where(f"date = '{day(1)}'")
+    write_table(sessions.drop("log_id", "role"), f"{tmp_path}/lacking")
+    with pytest.raises(ValueError, match="lacks log_id, role"):
+        read_activity(spark, f"{tmp_path}/lacking")
+    write_table(sessions, f"{tmp_path}/by day", "date")
+    assert_same_rows(read_activity(spark, f"{tmp_path}/by day"), sessions)
+
+
+def test_alerts_appended_to_a_csv_log_in_portions_read_back_equal(spark, tmp_path):
+    # Made-up names that a CSV file could garble.
+    names = ["None", " padded ", 'Jo "JJ", Venn', "back\\slash\\", '\\"', "two\nlines", "a\r\nb", "c\rd", "#É😀", '""', " "]
+    alerts = [
+        {"alert_timestamp": received(n), "name": name, "date": day(n), "risk_score": 0.1 + n / 3, "data_zscore": -INFINITY}
+        for n, name in enumerate(names)
+    ]
+    blank = {"alert_timestamp": received(0), "risk_level": "High"}
+    rounded = {**blank, "alert_timestamp": received(0).replace(microsecond=999_999), "name": "", "risk_score": NAN}
+    for portion in (alerts[:3], [], [*alerts[3:], alerts[0], rounded]):
+        source = write_parquet(tmp_path / f"{len(portion)}.parquet", portion, schemas.ALERTS)
+        written = reporting.export_alert_csv(spark, source, f"{tmp_path}/log")
+    assert_same_rows(written, small_table(spark, [*alerts, alerts[0], blank], schemas.ALERTS))
+    files = [file.read_text(encoding="utf-8") for file in (tmp_path / "log").glob("*.csv")]
+    assert all(text.startswith(",".join(schemas.ALERTS.names) + "\n") for text in files)
+    assert "\n2026-04-06 12:00:00,,,,,,,High,,,,,\n" in "".join(files)
+
+
+def test_the_example_in_the_readme_runs(spark, odd_dir, log, tmp_path, capsys):
+    save_model(spark, load_model(spark, odd_dir, "autoencoder"), str(tmp_path))
+    example = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8").split("```python")[1].split("```")[0]
+    exec(example.replace("data/activity_log.parquet", log).replace("run/model", str(tmp_path)), {})
+    assert "risk_level" in capsys.readouterr().out
+
+
 def test_recalibration_stores_a_model_of_its_own(spark, odd_dir, features, tmp_path):
     row = scoring.recalibrate(spark, features, odd_dir, str(tmp_path), "autoencoder").first()
     given, refitted = load_model(spark, odd_dir, "autoencoder"), load_model(spark, str(tmp_path))
