@@ -119,7 +119,8 @@ def exact_top_k(
     non-finite component take no part. An id counts once, with the vector that sorts first. Zero and
     empty vectors score 0, as shorter vectors are padded with zeros.
     """
-    exact = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, embeddings))
+    kinds = (side.schema["embedding"].dataType.elementType for side in (queries, embeddings))
+    exact = all(isinstance(kind, IntegralType) for kind in kinds)
     by_length = with_position(_with_lengths(embeddings), [], ["-length", "vec_id"])
     index = materialize(by_length.withColumn("shard", F.expr(f"(position - 1) DIV {shard_rows:d}")).drop("position"))
     last_shard = index.select(F.max("shard")).first()[0] or 0

@@ -77,7 +77,8 @@ def _propose(meetings: pa.Table, nodes: pa.Table, degree: int, most_guests: int)
 
     ((owners, ends, scores),) = found
     listed, sizes = np.unique(owners, return_counts=True)
-    return pa.table({"vec_id": ids[listed], "neighbours": as_lists(ids[ends], sizes), "scores": as_lists(scores, sizes)})
+    lists = {"neighbours": as_lists(ids[ends], sizes), "scores": as_lists(scores, sizes)}
+    return pa.table({"vec_id": ids[listed]} | lists)
 
 
 def _accept(nodes: pa.Table, proposals: pa.Table, degree: int) -> pa.Table:
@@ -113,7 +114,7 @@ def _random_meetings(nodes: DataFrame, shards: int, hosts_per_shard: int, blocks
 def _linked_meetings(nodes: DataFrame, blocks: int) -> DataFrame:
     """Every node is the host of its neighbours and of the nodes whose neighbour it is."""
     links = nodes.select("vec_id", F.inline(F.arrays_zip("neighbours", "scores", "is_new")))
-    both_ways = links.selectExpr("stack(2, vec_id, neighbours, neighbours, vec_id) AS (host, guest)", "scores", "is_new")
+    both_ways = links.selectExpr("*", "stack(2, vec_id, neighbours, neighbours, vec_id) AS (host, guest)")
     meetings = both_ways.select(_group_of("host", blocks), "host", "guest", "scores", "is_new")
     return meetings.toDF("block", "host", "vec_id", "score", "is_new")
 

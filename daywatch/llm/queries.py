@@ -53,7 +53,7 @@ def labelled_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel
 
 
 def default_curriculum(documents: DataFrame) -> DataFrame:
-    """The plan for one and a half times the corpus, in at most two epochs, with the sources taking the shapes in turn."""
+    """The plan for one and a half times the corpus in at most two epochs; the sources take the shapes in turn."""
     return plan_curriculum(documents, cycled_schedules(documents, SCHEDULE_SHAPES), budget_ratio=1.5, most_epochs=2)
 
 

@@ -45,14 +45,14 @@ def best_per_owner(owners: np.ndarray, candidates: np.ndarray, scores: np.ndarra
 
 
 def in_blocks(queries: DataFrame, block_rows: int) -> DataFrame:
-    """The queries, each with the number of a `block` of about `block_rows`. They are counted, so pass a stored table."""
+    """The queries, each in a `block` of about `block_rows`. They are counted, so pass a stored table."""
     return queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(queries.count() // block_rows + 1)))
 
 
 def search_tiles(
     queries: DataFrame, index: DataFrame, tiles: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], score: str
 ) -> DataFrame:
-    """Run `search` once for each row (block, shard) of `tiles`, on that block of queries and that shard of the index."""
+    """For each row (block, shard) of `tiles`, run `search` on that block of queries and that shard of the index."""
     blocks, shards = queries.join(tiles, "block"), index.join(tiles, "shard")
     return map_cogroups(blocks, shards, ["block", "shard"], search, f"query_id long, vec_id long, score {score}")
 

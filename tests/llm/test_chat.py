@@ -45,7 +45,8 @@ def test_odd_turns_and_an_endless_conversation_read_back_exactly(spark, configur
     rows = [(0, 0, "system", "be <|kind|>")]
     rows += [(0, n, roles[n % 2], prose(chance, chance.randrange(12))) for n in range(1, 192)]
     rows += [(1, n // 2, role, text) for n, text in enumerate(ODD_TEXTS + IMITATIONS) for role in roles]
-    rows += [(2, None, None, "a"), (2, 0, "<|im_start|>x\ny", "b"), (2, 1, "system", "late"), *[(2, 2, roles[1], "c")] * 2]
+    rows += [(2, None, None, "a"), (2, 0, "<|im_start|>x\ny", "b"), (2, 1, "system", "late")]
+    rows += [(2, 2, "assistant", "said twice")] * 2
     rows += [(None, 0, "assistant", "no id"), (3, 0, "system", "alone"), (4, 0, "assistant", "word " * 50_000)]
     conversations = with_clashing_columns(table(spark, chance.sample(rows, len(rows)), TURNS))
 

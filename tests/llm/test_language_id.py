@@ -58,6 +58,7 @@ def test_without_examples_every_language_is_undetermined(spark):
 
 
 def test_held_out_languages_of_the_sample_are_recognised(spark, sample_dir):
-    predicted = document_languages(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id")
-    share, accuracy = predicted.selectExpr("avg(int(held_out))", "avg(IF(held_out, int(lang = lang_pred), NULL))").first()
-    assert share == pytest.approx(0.25, abs=0.05) and accuracy >= 0.98
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    unseen = document_languages(spark, sample_dir).where("held_out").join(documents, "doc_id")
+    count, accuracy = unseen.selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
+    assert count == pytest.approx(documents.count() / 4, rel=0.2) and accuracy >= 0.98

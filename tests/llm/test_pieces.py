@@ -12,7 +12,7 @@ from daywatch.llm.pieces import encode_documents
 from daywatch.llm.queries import TOKENIZER_FILE, piece_round_trips, stored_tokenizer
 from tests.llm.made_up import ODD_TEXTS, plan_of, table, with_clashing_columns
 
-AWKWARD_PARTS = [" ", "  ", "▁", "\n", "a", "aa", "the", "ing", "=", "-", "<s>", "</s>", "<unk>", "<0x41>", "é", "𠀀", "1"]
+AWKWARD_PARTS = [" ", "  ", "\n", *"▁ a aa the ing = - <s> </s> <unk> <0x41> é 𠀀 1".split()]
 
 
 @pytest.fixture(scope="module")

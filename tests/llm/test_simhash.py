@@ -63,7 +63,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, configure):
     expected = [(doc_id, plain_fingerprint(text), first_ids.get(doc_id, doc_id)) for doc_id, text in staying + copies]
     assert in_any_order((row[0], row[1] % 2**64, row[2]) for row in groups) == in_any_order(expected)
     kept = drop_near_duplicates(documents)
-    assert kept.columns == documents.columns and in_any_order(row[:2] for row in kept.collect()) == in_any_order(staying)
+    assert kept.columns == documents.columns
+    assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(staying)
 
 
 def test_an_empty_table(spark):

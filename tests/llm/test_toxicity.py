@@ -60,7 +60,8 @@ def test_odd_rows_score_low_and_pass_the_filter_unchanged(spark, model):
 
 def test_without_examples_nothing_is_toxic(spark):
     untrained = fit_toxicity_model(table(spark, []), table(spark, [], LABELS))
-    assert [row.predicted for row in score_toxicity(table(spark, [(1, "bl1stow"), (2,)]), untrained).collect()] == [0, 0]
+    scored = score_toxicity(table(spark, [(1, "bl1stow"), (2, None)]), untrained)
+    assert [row.predicted for row in scored.collect()] == [0, 0]
     assert score_toxicity(table(spark, []), untrained).isEmpty()
 
 

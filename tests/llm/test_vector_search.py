@@ -29,7 +29,8 @@ def recall(found: list, expected: list[tuple]) -> float:
 
 
 def clustered(random: np.random.Generator, rows: int, clusters: int, width: int) -> np.ndarray:
-    return random.normal(size=(clusters, width))[random.integers(clusters, size=rows)] + random.normal(0, 0.1, (rows, width))
+    centres = random.normal(size=(clusters, width))
+    return random.normal(centres[random.integers(clusters, size=rows)], 0.1)
 
 
 @pytest.mark.parametrize("cosine", [0.4, 0.9], ids=["by length", "by coordinates"])
@@ -90,13 +91,15 @@ def test_graph_search_finds_remote_clusters_in_every_shard(spark):
 
 def test_graph_search_of_odd_vectors_and_of_none(spark):
     embeddings = with_clashing_columns(table(spark, ODD_VECTORS + ZERO_VECTORS + UNUSABLE, DOUBLES))
-    found = search_graph(embeddings.where("vec_id NOT IN (1, 2, 3)"), build_neighbour_graph(embeddings, shard_rows=1), 9)
+    graph = build_neighbour_graph(embeddings, shard_rows=1)
+    found = search_graph(embeddings.where("vec_id NOT IN (1, 2, 3)"), graph, 9)
     assert sorted(found.collect()) == [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -1.0)]
     assert search_graph(embeddings, build_neighbour_graph(table(spark, [], DOUBLES)), 3).isEmpty()
 
 
 def test_the_neighbours_of_the_sample_have_high_recall_and_exact_scores(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").orderBy("vec_id").collect()
-    vectors, found = np.array([row.embedding for row in rows]), approximate_neighbours(spark, f"{data_root}/sf0.1").collect()
+    vectors = np.array([row.embedding for row in rows])
+    found = approximate_neighbours(spark, f"{data_root}/sf0.1").collect()
     assert len(found) == len(rows) and recall(found, plain_top(vectors, 20, 20)) >= 0.95
-    assert [row.score for row in found] == pytest.approx([vectors[row[0]] @ vectors[row[2]] for row in found], abs=1e-14)
+    assert all(row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], abs=1e-14) for row in found)
