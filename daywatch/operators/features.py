@@ -71,7 +71,7 @@ def features_of(profiles: DataFrame, frames: Frames = Frames.ACTIVE_DAYS, look_a
 
 
 def changed_features(profiles: DataFrame) -> DataFrame:
-    """The days with features whose frames hold a profile that `is_changed`. Of the others, only the z-score can differ."""
+    """The days, with features, whose frames hold a profile that `is_changed`. Others change only their z-score."""
     affected = f"any(is_changed) {Frames.ACTIVE_DAYS.last(HABIT_DAYS)}"
     return with_features(profiles).withColumns(columns(affected=affected)).where("affected")
 

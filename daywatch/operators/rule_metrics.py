@@ -25,7 +25,7 @@ def _beside_anomalous_total(counts: DataFrame, activity: DataFrame, extra: str)
 
 
 def scenario_breakdown(anomalous: DataFrame) -> DataFrame:
-    """The `anomalous` sessions, from `rules.with_scenarios`, by the most specific that explains them, or `unmatched`."""
+    """The `anomalous` sessions, from `rules.with_scenarios`, by their most specific scenario or `unmatched`."""
     explained = anomalous.groupBy(*named(scenario="coalesce(get(scenarios, 0), 'unmatched')"))
     counts = explained.agg(*named(sessions="count(*)"))
     scenarios = anomalous.sparkSession.sql(f"SELECT {_every_scenario('unmatched')}")

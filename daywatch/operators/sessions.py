@@ -21,7 +21,7 @@ def is_grown(activity: DataFrame) -> bool:
 
 
 def append_order(activity: DataFrame) -> str:
-    """The order in which sessions were appended. In a grown log, the logged ones have no arrival time and come first."""
+    """The order in which sessions were appended. In a grown log, logged ones have no arrival time and come first."""
     return "struct(received_at, source_id AS id)" if is_grown(activity) else "log_id"
 
 

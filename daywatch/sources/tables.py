@@ -166,7 +166,7 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def append_csv(table: DataFrame, path: str) -> None:
-    """Add CSV files with headers to a folder. Times are whole UTC seconds; null, NaN and empty text are empty fields."""
+    """Add CSV files with headers to a folder. Times are whole UTC seconds; null, NaN and "" are empty fields."""
     cells = (f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`" for name, kind in table.dtypes)
     writer = table.selectExpr(*cells).write.mode("append").options(**_CSV_OPTIONS)
     writer.csv(path, timestampFormat="yyyy-MM-dd HH:mm:ss", emptyValue="")

@@ -91,9 +91,10 @@ def test_a_table_without_a_required_column_is_an_error_but_a_partition_column_co
 
 def test_alerts_appended_to_a_csv_log_in_portions_read_back_equal(spark, tmp_path):
     # Made-up names that a CSV file could garble.
-    names = ["None", " padded ", 'Jo "JJ", Venn', "back\\slash\\", '\\"', "two\nlines", "a\r\nb", "c\rd", "#É😀", '""', " "]
+    names = ["None", " padded ", 'Jo "JJ", Venn', "back\\slash\\", '\\"', "two\nlines", "a\r\nb", "c\rd"]
+    names += ["#É😀", '""', " "]
     alerts = [
-        {"alert_timestamp": received(n), "name": name, "date": day(n), "risk_score": 0.1 + n / 3, "data_zscore": -INFINITY}
+        {"alert_timestamp": received(n), "name": name, "date": day(n), "risk_score": n / 3, "data_zscore": -INFINITY}
         for n, name in enumerate(names)
     ]
     blank = {"alert_timestamp": received(0), "risk_level": "High"}
@@ -109,7 +110,8 @@ def test_alerts_appended_to_a_csv_log_in_portions_read_back_equal(spark, tmp_pat
 
 def test_the_example_in_the_readme_runs(spark, odd_dir, log, tmp_path, capsys):
     save_model(spark, load_model(spark, odd_dir, "autoencoder"), str(tmp_path))
-    example = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8").split("```python")[1].split("```")[0]
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    example = readme.split("```python")[1].split("```")[0]
     exec(example.replace("data/activity_log.parquet", log).replace("run/model", str(tmp_path)), {})
     assert "risk_level" in capsys.readouterr().out
 

@@ -1,6 +1,7 @@
 """A record that the live job has taken in shows up in every job that reads its tables."""
 
 import json
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ def inputs(odd_dir, tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(scope="module")
 def live(spark, inputs) -> dict[str, str]:
     review.ingest_and_review(spark, **inputs)
-    return {"activity": f"{inputs['output']}/activity", "features": f"{inputs['output']}/features", "model": inputs["model"]}
+    return {name: f"{inputs['output']}/{name}" for name in ("activity", "features")} | {"model": inputs["model"]}
 
 
 def records_in(folder: Path) -> list[dict]:
@@ -33,7 +34,7 @@ def test_a_rerun_doubles_nothing_and_every_payload_and_report_has_the_live_recor
     expected = run_sql(statement("ingest_and_review_activity"), odd_dir)
     assert_same_rows(review.ingest_and_review(spark, **inputs), expected)
 
-    pieces = sorted(records_in(Path(inputs["output"], "payloads")), key=lambda piece: (piece["user_id"], piece["piece"]))
+    pieces = sorted(records_in(Path(inputs["output"], "payloads")), key=itemgetter("user_id", "piece"))
     in_order = expected.sort_by([("user_id", "ascending"), ("position", "ascending")]).to_pylist()
     written = [(row["origin"], row["source_id"]) for piece in pieces for row in piece["raw_sessions"]]
     assert written == [(row["origin"], row["source_id"]) for row in in_order]
