@@ -9,7 +9,7 @@ Sorting by these positions interleaves all sources as their schedules ask.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywatch.llm.tables import columns_of, join_side
@@ -17,6 +17,8 @@ from daywatch.llm.texts import word_count
 from daywatch.operators.ordering import running_totals, with_position
 from daywatch.workspace import materialize
 
+_STRETCH_BITS = 12
+
 
 def cycled_schedules(documents: DataFrame, shapes: Sequence[Sequence[float]]) -> DataFrame:
     """A schedule for every source: in code point order, with null last, the sources take the `shapes` in turn."""
@@ -73,6 +75,20 @@ def _row_key() -> Column:
     return F.struct(F.xxhash64("doc_id", "source", "text").alias("draw"), "doc_id", "source")
 
 
+def _queued(sizes: DataFrame) -> DataFrame:
+    """Add `queue_end`: the words of a source's queue up to and including each document.
+
+    The leading bits of the hash cut every queue into even stretches, so no task holds a whole source.
+    """
+    stretch = F.struct("source", F.shiftright("key.draw", 64 - _STRETCH_BITS).alias("number"))
+    placed = sizes.withColumn("stretch", stretch)
+    in_source = Window.partitionBy("stretch.source").orderBy("stretch.number")
+    stretches = placed.groupBy("stretch").agg(F.sum("size").alias("words"))
+    starts = stretches.select("stretch", (F.sum("words").over(in_source) - F.col("words")).alias("start"))
+    in_stretch = Window.partitionBy("stretch").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    return placed.join(starts, "stretch").withColumn("queue_end", F.col("start") + F.sum("size").over(in_stretch))
+
+
 def plan_curriculum(
     documents: DataFrame, schedules: DataFrame, budget_ratio: float = 1.5, most_epochs: float = 2
 ) -> DataFrame:
@@ -91,7 +107,6 @@ def plan_curriculum(
     sizes = materialize(documents.select(_row_key().alias("key"), "source", word_count().alias("size")))
     targets = _source_targets(sizes, schedules, budget_ratio, most_epochs)
     targets = join_side(targets, F.expr("coalesce(octet_length(listed), 0) + 16 * coalesce(array_size(weights), 0)"))
-    queued = running_totals(sizes, ["source"], ["key.draw", "key.doc_id"], {"queue_end": "size"})
 
     middles = F.transform(
         F.sequence(F.lit(0), F.lit(max(math.ceil(most_epochs) - 1, 0))),
@@ -99,7 +114,7 @@ def plan_curriculum(
     )
     demanded = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
     positions = F.transform(demanded, lambda middle: _moment_of(middle / F.col("target")))
-    return queued.join(targets, F.expr("source <=> listed")).select(
+    return _queued(sizes).join(targets, F.expr("source <=> listed")).select(
         "key.doc_id", "source", "size", "source_size", "target", positions.alias("positions"), "key"
     )
 
