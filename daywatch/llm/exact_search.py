@@ -11,7 +11,7 @@ block of queries has to visit at all.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -26,7 +26,6 @@ from daywatch.llm.vectors import (
     search_tiles,
     usable_vectors,
 )
-from daywatch.operators.ordering import with_position
 from daywatch.workspace import materialize
 
 _BUCKET_ROWS, _BATCH_QUERIES = 1024, 512
@@ -108,6 +107,19 @@ def _with_lengths(embeddings: DataFrame) -> DataFrame:
     return materialize(usable_vectors(embeddings).withColumn("length", F.sqrt(squares)))
 
 
+def _in_shards(vectors: DataFrame, shard_rows: int) -> DataFrame:
+    """Add `shard`: about `shard_rows` vectors each, the longest first. Nothing is sorted.
+
+    Lengths are counted in bands one percent wide, and a hash places each vector within its band. Doubles
+    have room for under 140,000 bands, which bounds the window and the broadcast.
+    """
+    banded = vectors.withColumn("band", F.floor(64 * F.log2(F.greatest("length", F.lit(1e-300)))))
+    longer = F.sum("count").over(Window.orderBy(F.desc("band"))) - F.col("count")
+    bands = banded.groupBy("band").count().withColumn("longer", longer)
+    shard = F.expr(f"(longer + pmod(xxhash64(vec_id), count)) DIV {shard_rows:d}")
+    return banded.join(F.broadcast(bands), "band").select(*vectors.columns, shard.alias("shard"))
+
+
 def exact_top_k(
     queries: DataFrame, embeddings: DataFrame, count: int, shard_rows: int = 16_384, block_rows: int = 8192
 ) -> DataFrame:
@@ -121,8 +133,7 @@ def exact_top_k(
     """
     kinds = (side.schema["embedding"].dataType.elementType for side in (queries, embeddings))
     exact = all(isinstance(kind, IntegralType) for kind in kinds)
-    by_length = with_position(_with_lengths(embeddings), [], ["-length", "vec_id"])
-    index = materialize(by_length.withColumn("shard", F.expr(f"(position - 1) DIV {shard_rows:d}")).drop("position"))
+    index = materialize(_in_shards(_with_lengths(embeddings), shard_rows))
     last_shard = index.select(F.max("shard")).first()[0] or 0
     longest = index.groupBy("shard").agg(F.max("length").alias("longest"))
 
