@@ -104,16 +104,19 @@ def fit_mixture_weights(corpus: CorpusCounts, most_rounds: int = 20) -> np.ndarr
     return weights
 
 
-def count_corpus(documents: DataFrame, learn_from: Column, order: int = 2, block_tokens: int = 1 << 20) -> CorpusCounts:
+def count_corpus(
+    documents: DataFrame, learn_from: Column, order: int = 2, block_tokens: int = 1 << 20, most_fan_out: int = 4096
+) -> CorpusCounts:
     """Count the n-grams of the documents for which `learn_from` holds; the others are only to be scored.
 
     The deleted part is drawn by a hash of the text, so that copies cannot vouch for each other.
+    `block_tokens` and `most_fan_out` size the tasks, and change no count.
     """
     is_deleted = F.pmod(F.xxhash64(whole_text()), F.lit(_DELETED_ONE_IN)) == 0
     training_part = F.when(is_deleted, int(Part.DELETED)).otherwise(int(Part.KEPT))
     part = F.when(learn_from, training_part).otherwise(int(Part.UNSEEN))
     parted = documents.select(F.col("doc_id").cast("long"), part.alias("part"), whole_text().alias("text"))
-    return count_ngrams(parted, order, block_tokens)
+    return count_ngrams(parted, order, block_tokens, most_fan_out)
 
 
 def score_documents(corpus: CorpusCounts, weights: np.ndarray) -> DataFrame:

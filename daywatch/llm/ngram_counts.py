@@ -4,8 +4,12 @@ The counts are complete and never leave the executors. Documents are stored once
 numbers. Each block adds up its own n-grams and sends their hashes to the buckets that own them, so
 even the commonest word is one entry per block. A bucket adds up all blocks and answers in the order
 in which it was asked, so the answers need no keys. Numbers travel packed, at a few bytes per token.
+
+With very many buckets a block would have next to nothing for each. Its questions then pass through
+relays, each of which pools those of many blocks about one range of hashes and asks on their behalf.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -24,6 +28,8 @@ from daywatch.workspace import materialize
 
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 _BLOCKS = "part long, size long, doc_ids array<long>, lengths array<long>, words binary, ranks binary, tokens binary"
+_QUESTIONS = "asker long, n long, bucket long, grams binary, kept binary, deleted binary"
+_ANSWERS = "asker long, n long, bucket long, training binary, kept binary, distinct_grams long"
 
 
 class Part(IntEnum):
@@ -84,7 +90,7 @@ def _blocks(documents: DataFrame, block_tokens: int) -> DataFrame:
         yield from (_block(part, rest) for part, rest in waiting.items())
 
     # The numbers of the blocks are arbitrary, so they are stored before anything refers to them.
-    return materialize(documents.mapInArrow(gather, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
+    return materialize(documents.mapInArrow(gather, _BLOCKS).withColumn("asker", F.monotonically_increasing_id()))
 
 
 def _distinct_grams(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -101,40 +107,90 @@ def _distinct_grams(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[tu
         yield np.unique(grams, return_inverse=True)
 
 
+def _ask(asker: int, n: int, grams: np.ndarray, counts: dict[int, np.ndarray], buckets: int) -> pa.Table:
+    """Ascending n-grams and the asker's counts of them by part, cut into even ranges of hashes."""
+    owners = ((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+    starts = run_starts(owners)
+
+    def packed(part: Part) -> pa.Array:
+        pieces = map(_pack, np.split(counts[part], starts[1:])) if part in counts else [None] * len(starts)
+        return pa.array(pieces, pa.binary())
+
+    columns = {
+        "asker": np.full(len(starts), asker),
+        "n": np.full(len(starts), n),
+        "bucket": owners[starts],
+        "grams": list(map(_pack_ascending, np.split(grams, starts[1:]))),
+        "kept": packed(Part.KEPT),
+        "deleted": packed(Part.DELETED),
+    }
+    return pa.table(columns)
+
+
 def _questions(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            asker, part = block["asker"][0].as_py(), block["part"][0].as_py()
             for n, (grams, gram_of) in enumerate(_distinct_grams(block, order), start=1):
-                owners = ((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
-                starts = run_starts(owners)
-                columns = {name: block[name].take(np.zeros_like(starts)) for name in ("block", "part")} | {
-                    "n": np.full(len(starts), n),
-                    "bucket": owners[starts],
-                    "grams": list(map(_pack_ascending, np.split(grams, starts[1:]))),
-                    "counts": list(map(_pack, np.split(np.bincount(gram_of), starts[1:]))),
-                }
-                yield pa.record_batch(columns)
-
-    return blocks.mapInArrow(ask, "block long, part long, n long, bucket long, grams binary, counts binary")
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Each block's training counts; a deleted block also gets the counts of the kept part alone."""
-    grams = [np.cumsum(_unpack(packed.as_py())) for packed in questions["grams"]]
-    sizes, parts = np.array([len(some) for some in grams]), questions["part"].to_numpy()
-    gram_of, part_of = np.unique(np.concatenate(grams), return_inverse=True)[1], np.repeat(parts.astype(np.int8), sizes)
-    counts = np.concatenate([_unpack(packed.as_py()) for packed in questions["counts"]])
-    training = np.bincount(gram_of, counts * (part_of != Part.UNSEEN))
-    kept = np.bincount(gram_of, counts * (part_of == Part.KEPT))
-
-    asked = np.split(gram_of, np.cumsum(sizes)[:-1])
-    kept_counts = [_pack(kept[some]) if part == Part.DELETED else None for some, part in zip(asked, parts)]
-    columns = {name: questions[name] for name in ("block", "n", "bucket")} | {
-        "training": [_pack(training[some]) for some in asked],
-        "kept": pa.array(kept_counts, pa.binary()),
-        "distinct_grams": np.pad([np.count_nonzero(training)], (0, len(asked) - 1)),
-    }
-    return pa.table(columns)
+                yield from _ask(asker, n, grams, {part: np.bincount(gram_of)}, buckets).to_batches()
+
+    return blocks.mapInArrow(ask, _QUESTIONS)
+
+
+class _Pool:
+    """The questions of many askers about one range of hashes: its distinct `grams`, and their summed `counts`."""
+
+    def __init__(self, questions: pa.Table):
+        grams = [np.cumsum(_unpack(packed.as_py())) for packed in questions["grams"]]
+        self.grams, gram_of = np.unique(np.concatenate(grams), return_inverse=True)
+        self._questions, self._asked = questions, np.split(gram_of, np.cumsum(list(map(len, grams)))[:-1])
+        self.counts = {part: np.zeros(len(self.grams), np.uint64) for part in (Part.KEPT, Part.DELETED)}
+        for part, totals in self.counts.items():
+            for asked, packed in zip(self._asked, questions[part.name.lower()]):
+                if packed.is_valid:
+                    totals[asked] += _unpack(packed.as_py())
+
+    def answer(self, training: np.ndarray, kept: np.ndarray, distinct_grams: int) -> pa.Table:
+        """Each asker's training counts; one with deleted texts also gets the counts of the kept part alone."""
+        wants_kept = self._questions["deleted"].is_valid().to_pylist()
+        kept_counts = [_pack(kept[asked]) if wants else None for asked, wants in zip(self._asked, wants_kept)]
+        columns = {name: self._questions[name] for name in ("asker", "n", "bucket")} | {
+            "training": [_pack(training[asked]) for asked in self._asked],
+            "kept": pa.array(kept_counts, pa.binary()),
+            "distinct_grams": np.pad([distinct_grams], (0, len(self._asked) - 1)),
+        }
+        return pa.table(columns)
+
+
+def _as_asked(answers: pa.Table, of: str) -> np.ndarray:
+    """The counts in one asker's answers, in the order of its n-grams."""
+    in_order = answers.sort_by([("n", "ascending"), ("bucket", "ascending")])[of]
+    return np.concatenate([_unpack(packed.as_py()) for packed in in_order]).view(np.int64)
+
+
+def _answers(questions: DataFrame, ranges: int, buckets: int, fan_out: int) -> DataFrame:
+    """Answer questions that are cut into `ranges`; while those are fewer than `buckets`, relays cut them finer."""
+
+    def settle(pooled: pa.Table) -> pa.Table:
+        pool = _Pool(pooled)
+        training = pool.counts[Part.KEPT] + pool.counts[Part.DELETED]
+        return pool.answer(training, pool.counts[Part.KEPT], np.count_nonzero(training))
+
+    def pass_on(pooled: pa.Table) -> pa.Table:
+        pool = _Pool(pooled)
+        return _ask(pooled["relay"][0].as_py(), pooled["n"][0].as_py(), pool.grams, pool.counts, ranges * fan_out)
+
+    def pass_back(pooled: pa.Table, answers: pa.Table) -> pa.Table:
+        distinct_grams = answers["distinct_grams"].to_numpy().sum()
+        return _Pool(pooled).answer(_as_asked(answers, "training"), _as_asked(answers, "kept"), distinct_grams)
+
+    if ranges >= buckets:
+        return questions.groupBy("n", "bucket").applyInArrow(settle, _ANSWERS)
+    relays = math.ceil(buckets / ranges)
+    relay = (F.col("n") * ranges + F.col("bucket")) * relays + F.pmod(F.xxhash64("asker"), F.lit(relays))
+    relayed = questions.withColumn("relay", relay)
+    answers = _answers(relayed.groupBy("relay").applyInArrow(pass_on, _QUESTIONS), ranges * fan_out, buckets, fan_out)
+    return map_cogroups(relayed, answers.withColumnRenamed("asker", "relay"), ["relay"], pass_back, _ANSWERS)
 
 
 @dataclass(frozen=True)
@@ -169,30 +225,31 @@ class CorpusCounts:
         order = self.order
 
         def unite(block: pa.Table, answers: pa.Table) -> pa.Table:
-            in_order = answers.sort_by([("n", "ascending"), ("bucket", "ascending")])[of]
-            unread, counts = np.concatenate([_unpack(packed.as_py()) for packed in in_order]).view(np.int64), []
+            unread, counts = _as_asked(answers, of), []
             for grams, gram_of in _distinct_grams(block, order):
                 counts.append(unread[gram_of])
                 unread = unread[len(grams) :]
             return kernel(CountedBlock(block["doc_ids"][0].values, elements_of(block["lengths"]), np.stack(counts)))
 
-        answers = self.answers.select("block", "n", "bucket", of).dropna(subset=of)
-        return map_cogroups(blocks, answers, ["block"], unite, schema)
+        answers = self.answers.select("asker", "n", "bucket", of).dropna(subset=of)
+        return map_cogroups(blocks, answers, ["asker"], unite, schema)
 
 
-def count_ngrams(documents: DataFrame, order: int, block_tokens: int) -> CorpusCounts:
+def count_ngrams(documents: DataFrame, order: int, block_tokens: int, most_fan_out: int) -> CorpusCounts:
     """Count the n-grams, up to `order`, of `documents` (doc_id long, part, text; no null texts).
 
     Tokens are words with A to Z lower-cased, and one end per text. N-grams are told apart by a 64-bit
-    hash. A task holds about `block_tokens` tokens or n-grams at a time, or one document if that is longer.
+    hash. A task holds about `block_tokens` tokens or n-grams at a time, or one document if that is longer, and
+    cuts them into at most `most_fan_out` rows.
     """
     blocks = _blocks(documents, block_tokens)
     texts, tokens = dict.fromkeys(Part, 0), dict.fromkeys(Part, 0)
     for part, part_texts, part_tokens in blocks.groupBy("part").agg(F.sum(F.size("lengths")), F.sum("size")).collect():
         texts[part], tokens[part] = part_texts, part_tokens
 
-    questions = _questions(blocks, order, buckets=sum(tokens.values()) // (2 * block_tokens) + 1)
-    schema = "block long, n long, bucket long, training binary, kept binary, distinct_grams long"
-    answers = materialize(questions.groupBy("n", "bucket").applyInArrow(_answer, schema))
+    buckets = sum(tokens.values()) // (2 * block_tokens) + 1
+    hops = max(1, math.ceil(math.log(buckets, most_fan_out)))
+    fan_out = math.ceil(buckets ** (1 / hops))
+    answers = materialize(_answers(_questions(blocks, order, fan_out), fan_out, buckets, fan_out))
     vocabulary_size = answers.where("n = 1").select(F.sum("distinct_grams")).first()[0] or 0
     return CorpusCounts(blocks, answers, order, texts, tokens, vocabulary_size)

@@ -41,13 +41,14 @@ def chained_text(chance: random.Random) -> str:
     return " ".join(f"W{number}" for number in numbers)
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_scores_over_many_blocks_equal_those_of_plain_counting(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 100), (3, 3)], ids=["bigrams", "trigrams through relays"])
+def test_scores_over_many_blocks_equal_those_of_plain_counting(spark, order, fan_out):
     chance = random.Random(1)
     rows = [(n, chained_text(chance), "train" if n % 8 else None) for n in range(100, 400)]
     rows += [(n, text, use) for n, text in enumerate(ODD_TEXTS) for use in ("train", "test")]
     rows += [rows[1], (None, "w1 w8", "train"), (50, "never seen", "test"), (51, "w1 w8 " * 1500, "test")]
-    corpus = count_corpus(with_clashing_columns(table(spark, rows)), F.col("lang") == "train", order, block_tokens=900)
+    documents = with_clashing_columns(table(spark, rows))
+    corpus = count_corpus(documents, F.col("lang") == "train", order, block_tokens=400, most_fan_out=fan_out)
     weights = fit_mixture_weights(corpus)
 
     scores = plain_scores([row[1] for row in rows if row[2] == "train"], [row[1] for row in rows], weights, order)
