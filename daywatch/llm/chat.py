@@ -149,6 +149,7 @@ def format_conversations(
 
     Turns go by `turn`, nulls last, and ties by role and text; a repeated row is another turn. A null
     role or text is empty, rows without `conv_id` form one conversation, and other columns are ignored.
+    An empty table has no windows.
     """
     packed = _sections(conversations, budget, count_tokens).withColumn("spans", _spans(budget))
     following = F.slice("spans", 2, F.size("spans"))

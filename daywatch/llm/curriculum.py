@@ -102,7 +102,8 @@ def plan_curriculum(
     Returns doc_id, source, size, source_size, target, `positions` (0 to 1, one per reading) and `key`.
     Null is a source like any other, and each repeated row is a document of its own. Null and blank
     texts are never read, nor are sources without a schedule. A null or negative weight is 0, and of
-    several schedules for one source the greatest holds. Other columns are ignored.
+    several schedules for one source the greatest holds. A very long document is read if the demand
+    reaches its middle, like any other. Other columns are ignored, and an empty table has an empty plan.
     """
     sizes = materialize(documents.select(_row_key().alias("key"), "source", word_count().alias("size")))
     targets = _source_targets(sizes, schedules, budget_ratio, most_epochs)

@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, pruned by vector length (Teflioudi and others, "LEMP", 2015).
 
-The vectors are sorted by falling length and cut into buckets. A query's k-th best score so far,
+The vectors are grouped by falling length into buckets. A query's k-th best score so far,
 divided by its own length and the bucket's greatest, is a local threshold on the cosine. Above 1, the
 bucket and all later ones are skipped. Otherwise the bucket prunes by coordinates if the thresholds are
 high, or by length if they are low, and the products of what is left are verified.
@@ -129,7 +129,7 @@ def exact_top_k(
     and ties go to the smaller id. Scores are exact longs if both sides hold integers (a match too
     large for a long is an error), and doubles otherwise. Rows with a null id, a null vector or a null or
     non-finite component take no part. An id counts once, with the vector that sorts first. Zero and
-    empty vectors score 0, as shorter vectors are padded with zeros.
+    empty vectors score 0, as shorter vectors are padded with zeros. If either table is empty, so is the result.
     """
     kinds = (side.schema["embedding"].dataType.elementType for side in (queries, embeddings))
     exact = all(isinstance(kind, IntegralType) for kind in kinds)

@@ -89,7 +89,8 @@ def search_graph(
 
     `queries` (vec_id, embedding) is cleaned like the graph's own rows, and other columns are ignored. A
     query never matches its own id. Scores are inner products of the original vectors in double
-    precision, and ties among the rows found go to the smaller id. A wider `beam` misses less.
+    precision, and ties among the rows found go to the smaller id. A wider `beam` misses less. Without
+    queries or nodes there are no rows.
     """
     vectors = searchable_vectors(queries).withColumn("embedding", F.col("embedding").cast("array<double>"))
     asked = in_blocks(materialize(vectors), block_rows)

@@ -198,5 +198,9 @@ def fit_language_classifier(
 
 
 def identify_languages(documents: DataFrame, classifier: LanguageClassifier) -> DataFrame:
-    """One row (doc_id, lang_pred, score) for each input row, repeated or not. Only `text` enters a prediction."""
+    """One row (doc_id, lang_pred, score) for each input row, repeated or not, so none for an empty table.
+
+    Only `text`, of any length, enters a prediction; a null or empty one is `und` with score 0. Ties go to
+    the language that sorts first. Null ids pass through, and other columns are ignored.
+    """
     return documents.select("doc_id", classifier.predict("text").alias("found")).select("doc_id", "found.*")

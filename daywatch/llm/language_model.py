@@ -125,7 +125,7 @@ def score_documents(corpus: CorpusCounts, weights: np.ndarray) -> DataFrame:
     `score` is the model's log10 probability of the whole text, and `base_score` that of a unigram
     model with additive smoothing, for comparison. A null or blank text is the end token alone. Repeated
     rows are each counted and scored, null ids pass through, and other columns are ignored. Without
-    training texts every token is the one unknown word, so both scores are 0.
+    training texts every token is the one unknown word, so both scores are 0; an empty table gives no rows.
     """
     texts, tokens = (sizes[Part.KEPT] + sizes[Part.DELETED] for sizes in (corpus.texts, corpus.tokens))
     totals = _Totals(texts, tokens, corpus.vocabulary_size)

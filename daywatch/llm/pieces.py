@@ -206,7 +206,9 @@ def encode_documents(documents: DataFrame, tokenizer: PieceTokenizer) -> DataFra
     """One row (doc_id, ids, decoded) for each input row, repeated or not, in the same order and without a shuffle.
 
     `decoded` is what the ids decode to: the text itself, except that U+2581 comes back as a space. A
-    null or empty text has no ids and decodes to the empty text. Other columns are ignored.
+    null or empty text has no ids and decodes to the empty text, and a long one is never cut. Pairs of
+    equal rank merge from the left. Null ids pass through, other columns are ignored, and an empty table
+    gives no rows.
     """
 
     def round_trip(texts: pa.Array) -> pa.Array:

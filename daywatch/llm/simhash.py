@@ -105,7 +105,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius:
     `component_id` is the smallest `doc_id` that can be reached through fingerprints at most `radius`
     bits apart. Copies share a fingerprint and are collapsed before the search; null and blank texts
     have fingerprint 0 and are linked like any other. A repeated id is grouped by each of its texts,
-    and `component_id` is null only if all ids of the group are.
+    and `component_id` is null only if all ids of the group are. Every shingle of a text votes, however
+    long it is, and a tied vote gives 0. An empty table has no groups.
     """
     fingerprints = materialize(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     members = _components(fingerprints, radius)

@@ -155,6 +155,7 @@ def remove_repeats(documents: DataFrame, least_words: int = 50) -> DataFrame:
     Runs are judged on the input, so the first occurrence stays, and so do repeats within one document.
     Rows with the same id are each cut by their own text and take nothing from each other. A null,
     empty or short text is left as it is; a row without an id neither loses nor takes words. Other
-    columns are kept, except that `n_words` and `n_removed` replace any of those names.
+    columns are kept, except that `n_words` and `n_removed` replace any of those names. A text of any
+    length is searched to its end, and an empty table stays empty.
     """
     return remove_spans(documents, repeated_spans(documents, least_words))
