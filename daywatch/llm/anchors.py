@@ -5,11 +5,13 @@ others, "Winnowing", 2003). Equal windows have equal anchors, and neighbouring w
 one, so only about one row in sixteen words is shuffled. A window whose anchor occurs in no other
 document cannot repeat. For the others, the anchor's first occurrence names their home.
 
-An anchor that is too common would crowd its home without bound. Its windows are anchored again by
-the hash of all their words, and of those only the first occurrence is needed for comparison.
+An anchor that is too common would crowd its home without bound, so its windows are anchored again.
+Those that the home's first passage holds, which are most, all share one anchor. Any other is anchored by
+the hash of all its words. Either way only the first occurrence is needed for comparison.
 """
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +43,30 @@ def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left ^ (left >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + right
 
 
-def _marks(pieces: DataFrame, window: int, anchor_words: int) -> DataFrame:
+def _run_hashes(text: bytes, words: int) -> np.ndarray:
+    return scramble(_slide(word_hashes(text), words, _chain)).view(np.int64)
+
+
+def _sampled_anchors(pieces: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
+    shorter = max(1, window * 2 // 5)
+    return (_slide(_run_hashes(text, shorter), window - shorter + 1, np.minimum) for text in as_bytes(pieces["text"]))
+
+
+def _exact_anchors(pieces: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
+    held_by = lru_cache(maxsize=256)(lambda leader: np.sort(_run_hashes(leader, window)))
+    for text, leader, home in zip(as_bytes(pieces["text"]), as_bytes(pieces["leader"]), pieces["home"].to_pylist()):
+        hashes, held = _run_hashes(text, window), held_by(leader)
+        yield np.where(held.take(np.searchsorted(held, hashes), mode="clip") == hashes, home, hashes)
+
+
+def _marks(pieces: DataFrame, anchors_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> DataFrame:
     """A row for each run of windows, `first` to `last`, that have the same anchor."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = []
-            for row, hashes in enumerate(map(word_hashes, as_bytes(batch["text"]))):
-                if len(hashes) >= window:
-                    grams = scramble(_slide(hashes, anchor_words, _chain))
-                    anchors = _slide(grams, window - anchor_words + 1, np.minimum).view(np.int64)
+            for row, anchors in enumerate(anchors_of(batch)):
+                if len(anchors):
                     first = run_starts(anchors, np.arange(len(anchors)) // _STRETCH)
                     last = np.append(first[1:], len(anchors)) - 1
                     runs.append((np.full(len(first), row), anchors[first], first, last))
@@ -63,7 +79,7 @@ def _marks(pieces: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
 
 def _cut_passages(marked: DataFrame, window: int) -> DataFrame:
-    """The text of each run of adjoining `marks` that have the same home."""
+    """The text of each run of adjoining `marks` that have the same home, up to one stretch long."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +87,7 @@ def _cut_passages(marked: DataFrame, window: int) -> DataFrame:
             for row, text in enumerate(as_bytes(batch["text"])):
                 words, marks = text.split(), batch["marks"][row].values.flatten()
                 first, last, home, *flags = (field.to_numpy(zero_copy_only=False) for field in marks)
-                opens = run_starts(home, np.cumsum(first != np.roll(last, 1) + 1))
+                opens = run_starts(home, flags[0], first // _STRETCH, np.cumsum(first != np.roll(last, 1) + 1))
                 starts, ends = first[opens], np.maximum.reduceat(last, opens) + window
                 texts += [b" ".join(words[start:end]) for start, end in zip(starts, ends)]
                 flags = [np.logical_or.reduceat(flag, opens) for flag in flags]
@@ -84,23 +100,23 @@ def _cut_passages(marked: DataFrame, window: int) -> DataFrame:
     return marked.mapInArrow(cut, f"{_PIECE_SCHEMA}, home long, {flags}, text string")
 
 
-def _shared_passages(pieces: DataFrame, window: int, anchor_words: int, crowd: int) -> DataFrame:
-    marks = materialize(_marks(pieces, window, anchor_words))
+def _shared_passages(pieces: DataFrame, marks: DataFrame, window: int, crowd: int | None) -> DataFrame:
+    """The passages whose anchors several documents have. Without a `crowd`, the anchors are exact."""
+    marks = materialize(marks)
     anchors = marks.groupBy("anchor").agg(
         F.min("doc_id").alias("first_id"),
         F.min_by((F.col("start") + F.col("first")) / _STRETCH, "doc_id").cast("int").alias("stretch"),
         F.max("doc_id").alias("last_id"),
-        (F.count("*") > crowd).alias("common"),
+        F.count("*").alias("count"),
     )
     shared = marks.join(materialize(anchors.where("first_id < last_id")), "anchor")
 
-    doc_id, exact = F.col("doc_id"), anchor_words == window
-    crowded = F.lit(False) if exact else F.col("common")
+    doc_id, exact = F.col("doc_id"), crowd is None
     mark = F.struct(
         "first",
         "last",
-        F.when(crowded, 0).otherwise(F.xxhash64("first_id", "stretch")).alias("home"),
-        crowded.alias("crowded"),
+        F.xxhash64("first_id", "stretch").alias("home"),
+        (F.lit(False) if exact else F.col("count") > crowd).alias("crowded"),
         (doc_id == F.col("first_id") if exact else doc_id < F.col("last_id")).alias("is_source"),
         (doc_id > F.col("first_id")).alias("is_suspect"),
     )
@@ -116,6 +132,9 @@ def candidate_passages(pieces: DataFrame, window: int, crowd: int = 64) -> DataF
     the window and a source passage that holds an earlier occurrence. An anchor that occurs more than
     `crowd` times counts as too common, so a home's sources are at most that many variants of one stretch.
     """
-    sampled = _shared_passages(pieces, window, max(1, window * 2 // 5), crowd)
-    refined = _shared_passages(sampled.where("crowded").select(*PIECE, "text"), window, window, crowd)
+    sampled = _shared_passages(pieces, _marks(pieces, partial(_sampled_anchors, window=window)), window, crowd)
+    crowded = sampled.where("crowded").select(*PIECE, "home", "text")
+    first_and_longest = F.min_by("text", F.struct("doc_id", -F.length("text")))
+    led = crowded.join(materialize(crowded.groupBy("home").agg(first_and_longest.alias("leader"))), "home")
+    refined = _shared_passages(crowded, _marks(led, partial(_exact_anchors, window=window)), window, None)
     return sampled.where("NOT crowded").union(refined).drop("crowded")
