@@ -26,10 +26,16 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 SCHEDULE_SHAPES = ((4, 3, 2), (0.5, 0.75, 2), (2, 2, 2))
 
 _LEAST_SPLIT_BYTES = 4 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table. One too small for Spark to split among the cores is dealt out, as its rows take long."""
+    """A whole table. One too small for Spark to split among the cores is dealt out, as its rows take long.
+
+    Texts are wide rows, so unless the session has chosen a size for Arrow batches, it gets a small one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
     table = spark.read.parquet(path)
     too_small = len(table.inputFiles()) < cores and size_in_bytes(spark, path) < cores * _LEAST_SPLIT_BYTES
