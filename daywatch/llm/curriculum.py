@@ -99,7 +99,8 @@ def plan_curriculum(
     `most_epochs` times its own. Documents are taken whole, in an order fixed by a hash, so a source
     misses its target by at most half a document and reruns agree.
 
-    Returns doc_id, source, size, source_size, target, `positions` (0 to 1, one per reading) and `key`.
+    Returns doc_id, source, size, source_size, target, `positions` (0 to 1, one per reading), `key` and
+    `slot`: the row's place in its source's queue, which no two rows with words share, whatever their ids.
     Null is a source like any other, and each repeated row is a document of its own. Null and blank
     texts are never read, nor are sources without a schedule. A null or negative weight is 0, and of
     several schedules for one source the greatest holds. A very long document is read if the demand
@@ -115,18 +116,20 @@ def plan_curriculum(
     )
     demanded = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
     positions = F.transform(demanded, lambda middle: _moment_of(middle / F.col("target")))
+    slot = F.struct("source", "queue_end", "size").alias("slot")
     return _queued(sizes).join(targets, F.expr("source <=> listed")).select(
-        "key.doc_id", "source", "size", "source_size", "target", positions.alias("positions"), "key"
+        "key.doc_id", "source", "size", "source_size", "target", positions.alias("positions"), "key", slot
     )
 
 
 def _readings(plan: DataFrame) -> DataFrame:
-    return plan.select("key", "size", F.posexplode("positions").alias("epoch", "position"))
+    return plan.select("key", "slot", "size", F.posexplode("positions").alias("epoch", "position"))
 
 
 def training_order(plan: DataFrame) -> DataFrame:
-    """One row (doc_id, source, size, epoch, position) per reading, range-sorted by position; ties go by the hash."""
-    return _readings(plan).orderBy("position", "key").select("key.doc_id", "key.source", "size", "epoch", "position")
+    """One row (doc_id, source, size, epoch, position, slot) per reading, range-sorted by position, then by hash."""
+    in_order = _readings(plan).orderBy("position", "key")
+    return in_order.select("key.doc_id", "key.source", "size", "epoch", "position", "slot")
 
 
 def mixed_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:

@@ -70,11 +70,14 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curriculum_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the training order holds, beside its source's target, and when they start."""
+    """How many words of each document the training order holds, beside its source's target, and when they start.
+
+    A row whose id is null or repeated reports its own readings, like any other.
+    """
     plan = materialize(default_curriculum(read_corpus_table(spark, data_dir, "documents")))
-    readings = materialize(training_order(plan)).groupBy("doc_id")
+    readings = materialize(training_order(plan)).groupBy("slot")
     read = readings.agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
-    shares = plan.join(read, "doc_id", "left").fillna(0, "taken")
+    shares = plan.join(read, "slot", "left").fillna(0, "taken")
     return shares.select("doc_id", "size", "source_size", "target", "taken", "first_position")
 
 
