@@ -71,9 +71,15 @@ class Landmarks:
         return sum(tile.T @ tile for tile in self._holder_tiles()) * np.outer(self._scale, self._scale)
 
     def gram_weights(self, coefficients: np.ndarray) -> np.ndarray:
-        """Weights per n-gram that give `kernel(texts) @ coefficients` with a single, much narrower product."""
+        """Weights per n-gram that give `kernel(texts) @ coefficients` with a single, much narrower product.
+
+        They are whole multiples of a power of two, so coarse that any sum of them is exact. A text
+        therefore gets the same outputs in whichever order, and beside whichever texts, they are added up.
+        """
         scaled = (self._scale[:, None] * coefficients).astype(np.float32)
-        return np.concatenate([tile @ scaled for tile in self._holder_tiles()])
+        weights = np.concatenate([tile @ scaled for tile in self._holder_tiles()], dtype=np.float64)
+        step = 2 * np.spacing(np.abs(weights).sum(axis=0).max())
+        return np.rint(weights / step) * step
 
     def multiply(self, texts: pa.Array, rows_of: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
         """The texts' presence vectors, of unit length, times a matrix that has a row for each known n-gram."""
@@ -87,9 +93,10 @@ class Landmarks:
         product, step = np.zeros((len(texts), width)), max(1, _TILE_CELLS // max(len(texts), width))
         for first in range(0, len(used), step):
             columns, inside = used[first : first + step], (column_of >= first) & (column_of < first + step)
-            presence = np.zeros((len(texts), len(columns)), np.float32)
+            rows = rows_of(columns)
+            presence = np.zeros((len(texts), len(columns)), rows.dtype)
             presence[text_of[inside], column_of[inside] - first] = 1
-            product += presence @ rows_of(columns)
+            product += presence @ rows
         return product / np.sqrt(np.maximum(sizes, 1))[:, None]
 
     def _holders(self, grams: np.ndarray | slice) -> np.ndarray:
@@ -189,7 +196,7 @@ def fit_language_classifier(
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     landmarks = _choose_landmarks(sample, landmark_count, landmark_grams, longest_gram)
     if not languages:
-        return LanguageClassifier([], landmarks, np.zeros((0, 0), np.float32))
+        return LanguageClassifier([], landmarks, np.zeros((0, 0)))
 
     gram, moments = np.hsplit(_normal_equations(sample, landmarks, languages), [len(landmarks)])
     # Landmarks that are copies of each other make the system singular; a tiny diagonal settles that.
@@ -201,6 +208,7 @@ def identify_languages(documents: DataFrame, classifier: LanguageClassifier) ->
     """One row (doc_id, lang_pred, score) for each input row, repeated or not, so none for an empty table.
 
     Only `text`, of any length, enters a prediction; a null or empty one is `und` with score 0. Ties go to
-    the language that sorts first. Null ids pass through, and other columns are ignored.
+    the language that sorts first, and equal texts get equal scores. Null ids pass through, and other columns
+    are ignored.
     """
     return documents.select("doc_id", classifier.predict("text").alias("found")).select("doc_id", "found.*")
