@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from daywatch.functions.numeric import finite, percentage
 from daywatch.functions.sql import named, over
 from daywatch.functions.text import contains_any_case, has_file, initials
-from daywatch.operators.lookups import look_up_computed
-from daywatch.operators.ordering import top_per_user, with_position
+from daywatch.operators.ordering import running_totals, top_per_user, with_position
 from daywatch.operators.profiles import REPORTED_IDENTITY, USER_DAY
 from daywatch.operators.sessions import attributable, is_grown, of_user, time_order
 from daywatch.schemas import IDENTITY
@@ -87,11 +86,19 @@ def user_timeline(activity: DataFrame, scored_days: DataFrame, user_id: str) ->
 
 
 def timelines(activity: DataFrame, scored_days: DataFrame) -> DataFrame:
-    """Every user's sessions of a grown log, numbered in time order, each with the identity and risk of its day."""
+    """Every user's sessions of a grown log, numbered in time order, each with the identity and risk of its day.
+
+    Each day is sorted in just before its sessions and handed down to them, so the log is shuffled only once.
+    """
     own = ("origin", "source_id", "user_id", "position", "date", "login_time", "is_anomaly")
     of_day = (*REPORTED_IDENTITY, "risk_score", "risk_level")
-    sessions = with_position(attributable(activity), ["user_id"], time_order(activity)).select(*own)
-    return look_up_computed(sessions, scored_days.select(*USER_DAY, *of_day), USER_DAY).select(*own, *of_day)
+    days = scored_days.selectExpr(*USER_DAY, f"struct(-unix_date(date) AS age, {', '.join(of_day)}) AS day")
+    entries = attributable(activity.unionByName(days, allowMissingColumns=True))
+    date, *within_day = time_order(activity)
+    order = [date, "isnull(day)", *within_day]
+    placed = running_totals(entries, ["user_id"], order, {"position": "bigint(isnull(day))"}, {"latest": "day"})
+    handed_down = {name: f"IF(latest.age = -unix_date(date), latest.{name}, NULL)" for name in of_day}
+    return placed.where("day IS NULL").select(*own, *named(**handed_down))
 
 
 def department_daily_risk(scored_days: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ _ROW_OVERHEAD_BYTES = 16
 JoinKeys = str | Sequence[str] | Column
 
 
+def user_bucket(user_id: Column, buckets: Column) -> Column:
+    """The bucket that holds a user in a folder of per-user records."""
+    return F.pmod(F.xxhash64(user_id), buckets).cast("int")
+
+
 def broadcast_limit(table: DataFrame) -> int:
     """The most bytes that the table's session allows a broadcast to have."""
     return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

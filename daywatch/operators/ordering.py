@@ -4,12 +4,16 @@ A window puts a whole group in one task, which a shared service account or a glo
 overwhelm. Here a large group is cut into consecutive slices at points taken from a sample, every
 slice is scanned in a task of its own, and the totals of earlier slices are added afterwards. The
 sample only balances the work: results are exact wherever the cuts fall.
+
+A task's sorts hold its rows decoded, at many times the size that Spark sees in files and shuffles. So
+the number of tasks follows the number of rows.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daywatch.functions.sql import BEFORE, RUNNING, columns, named, over
@@ -19,6 +23,24 @@ MIN_SLICE_SETTING = "spark.daywatch.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
+TASK_ROWS_SETTING = "spark.daywatch.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks it takes to sort so many rows, rounded up so that all cores get equally many."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows / (cores * _task_rows(spark))), 1)
+
+
+def shuffle_by(table: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Gather the groups of a table of about so many `rows`. If one task could sort them all, Spark picks the tasks."""
+    spark = table.sparkSession
+    return table.repartition(tasks_for(spark, rows), *keys) if rows > _task_rows(spark) else table.repartition(*keys)
 
 
 def _as_struct(expressions: Sequence[str]) -> str:
@@ -31,11 +53,12 @@ class Slices:
     """Where the groups of a table are cut. A group's slices are numbered from 0, along its order.
 
     `cuts` has a row for each cut: its group and place, its `_cut_number` within the group, and its
-    `_cut_index` among all cuts in sorted order.
+    `_cut_index` among all cuts in sorted order. `rows` is the size of the table.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    rows: int
     cut_count: int = 0
     cuts: DataFrame | None = None
     may_be_cut: Column | None = None
@@ -72,17 +95,18 @@ class Slices:
 
 
 def plan_slices(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-    """Choose cuts so that no slice of a group is much larger than a quarter of a shuffle partition.
+    """Choose cuts so that no slice of a group is much larger than a quarter of a task.
 
-    `order` holds ascending SQL expressions. The number of cuts is bounded by the number of shuffle
-    partitions, not by the data. The table is counted and sampled, so it should be cheap to scan.
+    `order` holds ascending SQL expressions. There are at most a few cuts per task. The table is counted
+    and sampled, so it should be cheap to scan.
     """
     conf = table.sparkSession.conf
     rows = table.count()
-    most_slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(conf.get("spark.sql.shuffle.partitions")), rows // _task_rows(table.sparkSession))
+    most_slices = SLICES_PER_PARTITION * tasks
     slice_rows = max(int(conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), rows // most_slices, 1)
     if rows <= slice_rows:
-        return Slices(keys, order)
+        return Slices(keys, order, rows)
 
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
     # The unpartitioned window sees one row per cut.
@@ -101,7 +125,7 @@ def plan_slices(table: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     may_be_cut = F.lit(True)
     if keys:
         may_be_cut = F.col(keys[0]).isin(list(set(leading_keys) - {None})) | F.col(keys[0]).isNull()
-    return Slices(keys, order, len(leading_keys), cuts, may_be_cut)
+    return Slices(keys, order, rows, len(leading_keys), cuts, may_be_cut)
 
 
 def running_totals(
@@ -122,7 +146,8 @@ def running_totals(
     slices = plan_slices(table, keys, order)
     sliced = slices.assign(table)
     in_slice = over(slices.partitioning, order, RUNNING)
-    totals = sliced.withColumns(columns(**{name: f"{value} {in_slice}" for name, value in aggregates.items()}))
+    gathered = shuffle_by(sliced, slices.partitioning, slices.rows) if slices.partitioning else sliced
+    totals = gathered.withColumns(columns(**{name: f"{value} {in_slice}" for name, value in aggregates.items()}))
     if not slices.cut_count:
         return totals.drop("slice")
 

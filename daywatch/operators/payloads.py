@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daywatch import schemas
 from daywatch.functions.numeric import json_safe
 from daywatch.functions.sql import BEFORE, columns, named, over
-from daywatch.operators.ordering import plan_slices
+from daywatch.operators.lookups import user_bucket
+from daywatch.operators.ordering import plan_slices, tasks_for
 from daywatch.operators.reports import EARLIEST_IDENTITY
 from daywatch.operators.sessions import attributable, time_order
 
@@ -25,24 +27,30 @@ def _in_order(entry: str) -> str:
 
 
 def payload_pieces(
-    scored_days: DataFrame, activity: DataFrame, sessions_per_piece: int = SESSIONS_PER_PIECE
+    scored_days: DataFrame, activity: DataFrame, sessions_per_piece: int = SESSIONS_PER_PIECE, tasks: int | None = None
 ) -> DataFrame:
     """Each user's `metadata`, `daily_activity` and `raw_sessions`, with JSON-safe numbers, in one shuffle.
 
     Most users fit in `piece` 0. A busy account's sessions go on in further pieces, which hold nothing
     else, so that no record grows without bound and nothing is cut. Piece numbers rise, with gaps.
+
+    Each of the `tasks` makes the pieces of one of as many buckets of users, so they can be written by
+    bucket where they are. Only the later slices of a busy account go to the tasks that follow.
     """
     sessions, order = json_safe(attributable(activity)), time_order(activity)
     slices = plan_slices(sessions, ["user_id"], order)
     day = _entry("date", [*schemas.FEATURES.names, "risk_score", "risk_level"])
     days = json_safe(scored_days).selectExpr("user_id", "0 AS slice", f"{day} AS day")
     identity = ", ".join(f"day.item.{name}" for name in schemas.IDENTITY)
+    tasks, partitioning = tasks or tasks_for(activity.sparkSession, slices.rows), ["task", *slices.partitioning]
     return (
         slices.assign(sessions)
         .unionByName(days, allowMissingColumns=True)
+        .withColumn("task", (user_bucket(F.col("user_id"), F.lit(tasks)) + F.col("slice")) % tasks)
+        .repartitionById(tasks, "task")
         # Days have no session date, so they sort first and fall in the first piece.
-        .withColumns(columns(earlier=f"count(date) {over(slices.partitioning, order, BEFORE)}"))
-        .groupBy(*slices.partitioning, *named(piece=f"slice * {_PIECES_PER_SLICE}L + earlier DIV {sessions_per_piece}"))
+        .withColumns(columns(earlier=f"count(date) {over(partitioning, order, BEFORE)}"))
+        .groupBy(*partitioning, *named(piece=f"slice * {_PIECES_PER_SLICE}L + earlier DIV {sessions_per_piece}"))
         .agg(
             *named(
                 metadata=f"min_by(struct({identity}), day.place)",
@@ -50,7 +58,7 @@ def payload_pieces(
                 raw_sessions=_in_order(f"IF(day IS NULL, {_entry('earlier', activity.columns)}, NULL)"),
             )
         )
-        .drop("slice")
+        .drop("task", "slice")
     )
 
 

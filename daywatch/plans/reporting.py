@@ -8,6 +8,7 @@ from daywatch.operators import console
 from daywatch.operators.alerts import alert_feed
 from daywatch.operators.documents import render_documents
 from daywatch.operators.features import daily_features
+from daywatch.operators.ordering import tasks_for
 from daywatch.operators.payloads import payload_outlines, payload_pieces
 from daywatch.operators.reports import incident_reports
 from daywatch.operators.sessions import of_user
@@ -25,6 +26,9 @@ from daywatch.sources.text_files import write_text_files
 from daywatch.sources.user_folders import UserFolder
 from daywatch.workspace import materialize
 
+PLAIN_PAYLOAD_SETTING = "spark.daywatch.plainPayloadRows"
+DEFAULT_PLAIN_PAYLOAD_ROWS = 100_000
+
 _DOCUMENTS = schemas.schema(user_id=schemas.STRING, document=schemas.STRING)
 
 
@@ -81,9 +85,15 @@ def export_incident_documents(spark: SparkSession, documents: str, output: str)
 
 
 def export_payloads(spark: SparkSession, scored: str, activity: str, output: str) -> DataFrame:
-    """Write every user's scored days and raw sessions as JSON, and return an outline of each payload."""
+    """Write every user's scored days and raw sessions as JSON, and return an outline of each payload.
+
+    JSON takes some thirty times the space of the log in Parquet, so all but small exports are gzip files.
+    """
     days, sessions = read_table(spark, scored, schemas.SCORED_DAYS), read_activity(spark, activity)
-    UserFolder(spark, output).write(payload_pieces(days, sessions))
+    rows = days.count() + sessions.count()
+    buckets = tasks_for(spark, rows)
+    compressed = rows > int(spark.conf.get(PLAIN_PAYLOAD_SETTING, str(DEFAULT_PLAIN_PAYLOAD_ROWS)))
+    UserFolder(spark, output).write_gathered(payload_pieces(days, sessions, tasks=buckets), buckets, compressed)
     return payload_outlines(days, sessions)
 
 

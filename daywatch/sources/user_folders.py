@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daywatch.operators.lookups import user_bucket
 from daywatch.sources.storage import exists
 from daywatch.sources.tables import JSON_OPTIONS, replacing
 from daywatch.workspace import materialize
 
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 def _bucket_of(user_id: Column) -> Column:
-    return F.pmod(F.xxhash64(user_id), F.col("buckets")).cast("int")
+    return user_bucket(user_id, F.col("buckets"))
 
 
 def _may_hold(user_id: str) -> Column:
@@ -25,7 +28,7 @@ def _may_hold(user_id: str) -> Column:
 
 @dataclass(frozen=True)
 class UserFolder:
-    """JSON lines that each have a top-level `user_id`."""
+    """JSON lines that each have a top-level `user_id`, in plain or gzip files."""
 
     spark: SparkSession
     path: str
@@ -38,6 +41,11 @@ class UserFolder:
         task = F.expr("IF(piece = 0, bucket, pmod(hash(bucket, piece), buckets))")
         replacing(lines.repartitionById(buckets, task).drop("piece")).partitionBy("buckets", "bucket").text(self.path)
 
+    def write_gathered(self, records: DataFrame, buckets: int, compressed: bool = False) -> None:
+        """Replace the whole folder without a shuffle. Each task writes a file for each bucket that it holds."""
+        writer = replacing(self._lines(records, buckets).drop("piece")).options(**_GZIP_OPTIONS if compressed else {})
+        writer.partitionBy("buckets", "bucket").text(self.path)
+
     def replace_user(self, user_id: str, records: DataFrame) -> None:
         """Put these records in place of the user's earlier ones, rewriting only that user's bucket."""
         stored = self._stored()

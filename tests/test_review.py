@@ -1,16 +1,22 @@
 """A record that the live job has taken in shows up in every job that reads its tables."""
 
+import gzip
 import json
 from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
+from daywatch import schemas
+from daywatch.operators.console import timelines
+from daywatch.operators.ordering import MIN_SLICE_SETTING, TASK_ROWS_SETTING
 from daywatch.plans import reporting, review
 from daywatch.plans.features import build_features
 from daywatch.queries.sql import statement
+from daywatch.sources.tables import small_table
+from daywatch.streaming.intake import logged_rows
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import HOT_USER
+from tests.made_up import HOT_USER, day, log_of, session
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +49,29 @@ def test_a_rerun_doubles_nothing_and_every_payload_and_report_has_the_live_recor
     assert [report["name"] for report in reports if report["user_id"] == "new"] == ["Ada Quill"]
 
 
+def test_the_payloads_of_a_large_log_are_compressed_and_whole(spark, inputs, live, configure, tmp_path):
+    configure({"spark.daywatch.plainPayloadRows": 10})
+    reporting.export_payloads(spark, f"{inputs['output']}/scored", live["activity"], str(tmp_path))
+    files = [file.read_bytes() for file in tmp_path.rglob("part-*")]
+    lines = [line for file in files for line in gzip.decompress(file).splitlines()]
+    plain, place = records_in(Path(inputs["output"], "payloads")), itemgetter("user_id", "piece")
+    assert sorted(map(json.loads, lines), key=place) == sorted(plain, key=place)
+    assert sum(map(len, files)) < sum(map(len, lines)) / 5
+
+
+@pytest.mark.parametrize("slice_rows", [1, 1_000_000], ids=["cut", "whole"])
+def test_timelines_need_no_join_and_lend_no_risk_to_an_unscored_day(spark, configure, capsys, slice_rows):
+    configure({MIN_SLICE_SETTING: slice_rows, TASK_ROWS_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1})
+    log = logged_rows(log_of(spark, [session(date=day(number // 3)) for number in range(12)]))
+    scores = {-1: 5.0, 1: 10.0, 3: 30.0}
+    days = [session(date=day(offset), risk_score=score) for offset, score in scores.items()]
+    found = timelines(log, small_table(spark, days, schemas.SCORED_DAYS))
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    expected = [(10 * number, number + 1, scores.get(number // 3)) for number in range(12)]
+    assert sorted(found.select("source_id", "position", "risk_score").collect()) == expected
+
+
 def test_the_feature_and_timeline_jobs_read_the_grown_log(spark, odd_dir, inputs, live, tmp_path):
     build_features(spark, live["activity"], inputs["catalog"], str(tmp_path))
     assert_same_rows(spark.read.parquet(str(tmp_path)), run_sql(statement("upsert_live_features"), odd_dir))
