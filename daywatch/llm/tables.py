@@ -36,7 +36,7 @@ def split_by_ids(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFra
     """
 
     def slot(doc_id: Column) -> tuple[Column, Column]:
-        drawn = F.xxhash64(doc_id.cast("long"))
+        drawn = F.xxhash64(doc_id.try_cast("long"))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(drawn, F.lit(64)).cast("int"))
         return F.shiftrightunsigned(drawn, 64 - _BITMAP_WORD_BITS), bit
 

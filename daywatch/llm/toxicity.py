@@ -15,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daywatch.llm.arrays import chunks, lengths_of, run_starts, scramble
+from daywatch.llm.arrays import chunks, elements_of, lengths_of, run_starts, scramble
 from daywatch.llm.deobfuscation import SpellingModel, fit_spelling_model, restore_texts, restored_text
+from daywatch.llm.tables import join_side, split_by_ids
 from daywatch.llm.texts import CHUNK_BYTES, as_bytes, in_chunks, whole_text, word_count, word_hashes
+from daywatch.operators.ordering import tasks_for
 from daywatch.workspace import materialize
 
 THRESHOLD = 0.5
@@ -27,6 +29,8 @@ _CUES_PER_WORD = len(_STEM_LENGTHS) + 1
 _PARAGRAPH_WORDS, _CHAPTER_WORDS = 100, 2000
 # The prior: one cue in a thousand marks toxicity, and then leaves only this part of the usual share of clean texts.
 _MARKER_ODDS, _CLEAN_REMAINDER = 1e-3, 0.3
+_PREDICTORS = 4
+_NEWTON_STEPS, _CONVERGED = 30, 1e-9
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -115,12 +119,12 @@ def _sketches(texts: pa.Array) -> pa.Array:
     return pa.array(np.array(lowest, np.uint64).view(np.int64))
 
 
-def _examples(documents: DataFrame, labels: DataFrame, most_examples: int) -> DataFrame:
-    """The texts of at most `most_examples` labelled documents, drawn by a hash of the id, without near copies."""
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of all labelled documents, without near copies."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    chosen = texts.join(F.broadcast(drawn.limit(most_examples)), "doc_id")
+    verdicts = join_side(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    texts, _ = split_by_ids(documents.select("doc_id", "text"), known)
+    chosen = texts.join(verdicts, "doc_id").withColumn("text", whole_text())
     sketched = chosen.withColumn("sketch", in_chunks(_sketches, F.col("text"), "long"))
     return sketched.groupBy("sketch", "toxic").agg(F.min("text").alias("text")).drop("sketch")
 
@@ -159,45 +163,66 @@ def _fit_lexicon(restored: DataFrame, most_cues: int) -> Lexicon:
     return Lexicon(cues, best["toxic"].to_numpy(), best["clean"].to_numpy(), per_toxic, per_clean, longest or 0)
 
 
-def _logistic_regression(predictors: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _derivatives(examples: DataFrame, coefficients: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slope and curvature of the log likelihood over all examples. Each task sends back one row of sums."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((1 + _PREDICTORS, _PREDICTORS))
+        for batch in batches:
+            predictors = elements_of(batch["predictors"]).reshape(-1, _PREDICTORS) * used
+            expected, texts = _sigmoid(predictors @ coefficients), batch["texts"].to_numpy()
+            sums[0] += predictors.T @ (batch["toxic"].to_numpy() - texts * expected)
+            sums[1:] += (predictors.T * texts * expected * (1 - expected)) @ predictors
+        yield pa.record_batch({"sums": [sums.ravel()]})
+
+    parts = [row.sums for row in examples.mapInArrow(add_up, "sums array<double>").collect()]
+    total = np.reshape(parts, (-1, 1 + _PREDICTORS, _PREDICTORS)).sum(axis=0)
+    return total[0], total[1:]
+
+
+def _logistic_regression(examples: DataFrame, used: np.ndarray) -> np.ndarray:
     """Newton's method. A weak prior keeps the coefficients finite, and the scores low if there are no examples."""
     prior, precision = np.array([-3.0, 0.0, 0.0, 0.0]), 0.02
     coefficients = np.zeros_like(prior)
-    for _ in range(30):
-        expected = _sigmoid(predictors @ coefficients)
-        slope = predictors.T @ (toxic - expected) - precision * (coefficients - prior)
-        curvature = (predictors.T * expected * (1 - expected)) @ predictors + precision * np.eye(len(prior))
-        coefficients += np.linalg.solve(curvature, slope)
+    for _ in range(_NEWTON_STEPS):
+        slope, curvature = _derivatives(examples, coefficients, used)
+        step = np.linalg.solve(curvature + precision * np.eye(_PREDICTORS), slope - precision * (coefficients - prior))
+        coefficients = coefficients + step
+        if np.abs(step).max() < _CONVERGED:
+            break
     return coefficients
 
 
 def _fit_regression(restored: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """Only the label and four numbers of each sampled example leave the executors."""
+    """The examples stay on the executors, in a fixed order, so that a rerun adds them up to the same last digit."""
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for is_toxic, texts in _labelled_chunks(batches):
             predictors = lexicon.predictors(texts, is_toxic)
             yield pa.record_batch({"toxic": np.full(len(texts), is_toxic), "predictors": list(predictors)})
 
-    examples = sorted(restored.mapInArrow(leave_one_out, "toxic boolean, predictors array<double>").collect())
-    toxic, predictors = np.array([row[0] for row in examples]), np.array([row[1] for row in examples]).reshape(-1, 4)
+    examples = materialize(
+        restored.mapInArrow(leave_one_out, "toxic boolean, predictors array<double>")
+        .groupBy("predictors")
+        .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic"))
+        .repartition(tasks_for(restored.sparkSession, restored.count()), F.xxhash64("predictors"))
+        .sortWithinPartitions("predictors")
+    )
+    used = np.ones(_PREDICTORS, bool)
     # Length may excuse a stray cue but must never make a text toxic, so a measure that would is left out.
-    while (accusing := np.flatnonzero((coefficients := _logistic_regression(predictors, toxic))[2:] > 0)).size:
-        predictors[:, 2 + accusing] = 0
+    while (accusing := np.flatnonzero((coefficients := _logistic_regression(examples, used))[2:] > 0)).size:
+        used[2 + accusing] = False
     return coefficients
 
 
-def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, most_examples: int = 30_000, most_cues: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, *, most_cues: int = 20_000) -> ToxicityModel:
     """Learn spelling and cues from `documents` (doc_id, text) and `labels` (doc_id, toxic 0/1).
 
-    The model is fitted on a sample of at most `most_examples` labelled documents, and keeps the
-    `most_cues` best cues. Null ids and null labels are ignored, a document with several labels is
-    toxic if any says so, and copies of a text count once. Without toxic examples there are no cues,
-    and every text scores low.
+    The model is fitted on all labelled documents, and keeps the `most_cues` best cues. Null ids and
+    null labels are ignored, a document with several labels is toxic if any says so, and copies of a
+    text count once. Without toxic examples there are no cues, and every text scores low.
     """
-    examples = materialize(_examples(documents, labels, most_examples))
+    examples = materialize(_examples(documents, labels))
     spelling = fit_spelling_model(examples)
     restored = materialize(examples.withColumn("text", restored_text("text", spelling)))
     lexicon = _fit_lexicon(restored, most_cues)

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from daywatch.llm.deobfuscation import restored_text
@@ -58,6 +60,19 @@ def test_odd_rows_score_low_and_pass_the_filter_unchanged(spark, model):
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(clean)
 
 
+def test_every_labelled_document_counts_in_the_lexicon_and_the_regression(spark):
+    text = f"concat_ws(' ', id, IF(id % 4 = 0, '{INSULTS[0]}', 'kalo'), id)"
+    documents = spark.range(40_000).selectExpr("'doc-' || id AS doc_id", f"{text} AS text", "id % 8 = 0 AS toxic")
+    fitted = fit_toxicity_model(documents, documents.where("toxic OR text LIKE '%kalo%'"))
+    assert fitted.lexicon.toxic[fitted.lexicon.cues.to_pylist().index(INSULTS[0])] == 5000
+    # At the optimum, the errors of all 35,000 examples just balance the prior's pull on the constant.
+    toxic, clean = (
+        1 / (1 + np.exp(-fitted.lexicon.predictors(pa.array([f"1 {word} 1"]), label)[0] @ fitted.coefficients))
+        for word, label in ((INSULTS[0], True), ("kalo", False))
+    )
+    assert 5000 * (1 - toxic) - 30_000 * clean == pytest.approx(0.02 * (fitted.coefficients[0] + 3))
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untrained = fit_toxicity_model(table(spark, []), table(spark, [], LABELS))
     scored = score_toxicity(table(spark, [(1, "bl1stow"), (2, None)]), untrained)
