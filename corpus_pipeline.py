@@ -28,7 +28,7 @@ from daywatch.workspace import new_run_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the data folder's labels finds toxic.
+    """Drop the documents that a model of all the data folder's training labels finds toxic.
 
     Each row is judged by its own text, repeated or not. Null and empty texts are harmless and stay.
     """

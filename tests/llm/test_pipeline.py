@@ -1,5 +1,7 @@
+import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -41,6 +43,20 @@ def test_odd_tables_with_clashing_columns_pass_through_all_stages(spark, sample_
     }
 
 
+def test_the_toxicity_stage_knows_insults_that_few_of_very_many_labels_show(spark, tmp_path):
+    # Each made-up insult is one Chinese character, held by just three of the texts that are not held out.
+    ids = [n for n in range(75_000) if zlib.crc32(str(n).encode()) % 5]
+    insults = [chr(0x4E00 + n) for n in range(100)]
+    words = insults * 3 + ["kalo"] * (len(ids) - 300)
+    texts = [f"{n % 997} {word} {n % 991}" for n, word in zip(ids, words)]
+    pq.write_table(pa.table({"doc_id": ids, "text": texts}), tmp_path / "documents.parquet")
+    labels = {"doc_id": ids, "toxic": [int(word != "kalo") for word in words]}
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+
+    new = table(spark, [(n, f"10 {word} 10") for n, word in enumerate(["kalo", *insults])])
+    assert [row.doc_id for row in corpus_pipeline.filter_toxicity(spark, new, str(tmp_path)).collect()] == [0]
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     def keep_even(spark, docs, data_dir):
         started.append("even")
