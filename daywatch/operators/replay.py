@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from daywatch.functions.sql import BEFORE, RUNNING, WHOLE, columns, named, over
 from daywatch.operators.features import HABIT_DAYS, WEEK_DAYS, compare_with_habits
-from daywatch.operators.ordering import Slices, plan_slices
+from daywatch.operators.ordering import Slices, plan_slices, shuffle_by
 from daywatch.operators.profiles import DAY_SUMS, MERGED_TOTALS, USER_DAY
 from daywatch.operators.sessions import attributable
 from daywatch.schemas import FEATURE_NAMES
@@ -51,7 +51,7 @@ def features_on_arrival(
     # which does no harm: only their sum reaches an arrival.
     turn_order = ["opening_date NULLS LAST", *order]
     replayed = (
-        entries.repartition(*slices.partitioning)
+        shuffle_by(entries, slices.partitioning, slices.rows)
         .withColumns(columns(opening_date="IF(is_arrival, NULL, date)"))
         .transform(_with_day_so_far, turn_order)
         .transform(_with_turns, turn_order)
