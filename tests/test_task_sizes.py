@@ -1,14 +1,19 @@
 """A larger log gets more tasks rather than larger ones, however few shuffle partitions the session has."""
 
+import gzip
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daywatch import schemas
 from daywatch.operators.ordering import MIN_SLICE_SETTING, TASK_ROWS_SETTING
 from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import flag_sessions
+from daywatch.plans.reporting import PLAIN_PAYLOAD_SETTING, export_payloads
+from daywatch.sources.user_folders import UserFolder
 from tests.comparing import assert_same_rows
-from tests.made_up import HOT_USER, day, log_of, session
+from tests.made_up import HOT_USER, day, log_of, log_rows, session, write_parquet
 
 SMALL_TASKS = {TASK_ROWS_SETTING: 40, MIN_SLICE_SETTING: 1, "spark.sql.shuffle.partitions": 2}
 # Hashing deals users out unevenly.
@@ -26,6 +31,11 @@ def log(spark) -> DataFrame:
     return log_of(spark, SESSIONS)
 
 
+@pytest.fixture
+def history(tmp_path) -> str:
+    return write_parquet(tmp_path / "log.parquet", log_rows(SESSIONS), schemas.ACTIVITY_LOG)
+
+
 def most_rows_in_a_task(table: DataFrame) -> int:
     return table.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task.value_counts().max()
 
@@ -36,3 +46,17 @@ def test_a_replay_gives_the_same_features_in_small_tasks(log, configure):
     replayed = features_on_arrival(flag_sessions(log), ["log_id"])
     assert most_rows_in_a_task(replayed) <= LARGEST_TASK
     assert_same_rows(replayed, expected)
+
+
+def test_payloads_lie_in_small_compressed_files_and_are_found_by_user(spark, history, configure, tmp_path):
+    configure({**SMALL_TASKS, PLAIN_PAYLOAD_SETTING: 10})
+    scored = write_parquet(tmp_path / "scored.parquet", SESSIONS[: len(USERS) + 1], schemas.SCORED_DAYS)
+    export_payloads(spark, scored, history, f"{tmp_path}/payloads")
+    sizes = [gzip.decompress(file.read_bytes()).count(b'"log_id"') for file in tmp_path.rglob("part-*")]
+    assert sum(sizes) == len(SESSIONS) and max(sizes) <= LARGEST_TASK
+    assert len(sizes) <= 2 * len(list(tmp_path.rglob("bucket=*")))
+
+    piece = "user_id string, piece bigint, raw_sessions array<struct<log_id: bigint>>"
+    found = sorted(UserFolder(spark, f"{tmp_path}/payloads").read(piece, HOT_USER).collect())
+    expected = [row["log_id"] for row in log_rows(SESSIONS) if row["user_id"] == HOT_USER]
+    assert [row.log_id for piece in found for row in piece.raw_sessions] == expected
