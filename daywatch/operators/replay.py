@@ -40,18 +40,20 @@ def features_on_arrival(
     slices = plan_slices(arrivals, ["user_id"], order)
     arrivals = slices.assign(arrivals)
 
-    parts = [arrivals]
+    parts, rows = [arrivals], slices.rows
     if slices.cut_count:
         parts.append(_carried_over(arrivals, slices))
     if history is not None:
         parts.append(_known_before(history, slices))
+        # Unlike most sessions, a visit may well be copied to every day of the week that it opens.
+        rows += WEEK_DAYS * history.count()
     entries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
     # Opening totals come first, oldest day first, and then the arrivals. Opening totals of one day tie,
     # which does no harm: only their sum reaches an arrival.
     turn_order = ["opening_date NULLS LAST", *order]
     replayed = (
-        shuffle_by(entries, slices.partitioning, slices.rows)
+        shuffle_by(entries, slices.partitioning, rows)
         .withColumns(columns(opening_date="IF(is_arrival, NULL, date)"))
         .transform(_with_day_so_far, turn_order)
         .transform(_with_turns, turn_order)

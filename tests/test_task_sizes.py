@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daywatch import schemas
 from daywatch.operators.ordering import MIN_SLICE_SETTING, TASK_ROWS_SETTING
+from daywatch.operators.profiles import logged_visits
 from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import flag_sessions
 from daywatch.plans.reporting import PLAIN_PAYLOAD_SETTING, export_payloads
@@ -60,3 +61,10 @@ def test_payloads_lie_in_small_compressed_files_and_are_found_by_user(spark, his
     found = sorted(UserFolder(spark, f"{tmp_path}/payloads").read(piece, HOT_USER).collect())
     expected = [row["log_id"] for row in log_rows(SESSIONS) if row["user_id"] == HOT_USER]
     assert [row.log_id for piece in found for row in piece.raw_sessions] == expected
+
+
+def test_the_history_behind_a_few_arrivals_is_spread_over_tasks(spark, log, configure):
+    configure({**SMALL_TASKS, TASK_ROWS_SETTING: len(USERS)})
+    arrivals = flag_sessions(log_of(spark, [session(user_id=user_id, date=day(3)) for user_id in USERS]))
+    replayed = features_on_arrival(arrivals, ["log_id"], logged_visits(flag_sessions(log)))
+    assert most_rows_in_a_task(replayed) <= len(USERS) / 8
