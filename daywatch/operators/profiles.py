@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from daywatch.functions.numeric import safe_ratio
 from daywatch.functions.sql import columns, named
-from daywatch.operators.ordering import running_totals
+from daywatch.operators.ordering import running_totals, shuffle_by
 from daywatch.operators.sessions import append_order, attributable, flag_sessions, is_grown
 
 USER_DAY = ("user_id", "date")
@@ -67,13 +67,14 @@ def live_visits(sessions: DataFrame, **extra: str) -> DataFrame:
     return visits_of(unlabelled, "struct(received_at, record_id AS id)", **extra)
 
 
-def profiles_of(visits: DataFrame, **extra: str) -> DataFrame:
+def profiles_of(visits: DataFrame, rows: int = 0, **extra: str) -> DataFrame:
     """One profile per user-day. Name, department and role are each the first that the day reported.
 
-    `extra` names further SQL aggregates over the day's visits.
+    `extra` names further SQL aggregates over the day's visits. `rows` is about how many visits there are,
+    if that is cheap to know; the tasks are then sized by it.
     """
     return (
-        visits.repartition("user_id")
+        shuffle_by(visits, ["user_id"], rows)
         .groupBy(*USER_DAY)
         .agg(
             *named(

@@ -123,7 +123,7 @@ class BaselineUpkeep(HistoryJob):
         return self._merge_table("baselines", BASELINES, "user_id")
 
     def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        days = profiles_of(known.unionByName(_visits_added(sessions, batch)), live_records=LIVE_RECORDS)
+        days = profiles_of(known.unionByName(_visits_added(sessions, batch)), known.count(), live_records=LIVE_RECORDS)
         self.baselines.merge(current_baselines(days, live_records="sum(live_records)"), batch)
 
     def result(self) -> DataFrame:
@@ -142,11 +142,16 @@ class FeatureUpkeep(HistoryJob):
         return self._merge_table("features", LIVE_FEATURES, *USER_DAY)
 
     def prepare(self) -> None:
+        def first_features() -> DataFrame:
+            visits = self.visits.read()
+            return with_features(profiles_of(visits, visits.count()))
+
         HistoryJob.prepare(self)
-        self.features.start_with(lambda: with_features(profiles_of(self.visits.read())), like=self.visits.path)
+        self.features.start_with(first_features, like=self.visits.path)
 
     def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        days = profiles_of(known.unionByName(_visits_added(sessions, batch)), is_changed=f"max(added_in) = {batch}")
+        visits = known.unionByName(_visits_added(sessions, batch))
+        days = profiles_of(visits, known.count(), is_changed=f"max(added_in) = {batch}")
         self.features.merge(changed_features(days), batch)
 
     def result(self) -> DataFrame:

@@ -1,7 +1,9 @@
 """A larger log gets more tasks rather than larger ones, however few shuffle partitions the session has."""
 
 import gzip
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import flag_sessions
 from daywatch.plans.reporting import PLAIN_PAYLOAD_SETTING, export_payloads
 from daywatch.sources.user_folders import UserFolder
+from daywatch.streaming.scoring import FeatureUpkeep
 from tests.comparing import assert_same_rows
-from tests.made_up import HOT_USER, day, log_of, log_rows, session, write_parquet
+from tests.made_up import HOT_USER, day, log_of, log_rows, received, session, write_parquet
 
 SMALL_TASKS = {TASK_ROWS_SETTING: 40, MIN_SLICE_SETTING: 1, "spark.sql.shuffle.partitions": 2}
 # Hashing deals users out unevenly.
@@ -37,6 +40,20 @@ def history(tmp_path) -> str:
     return write_parquet(tmp_path / "log.parquet", log_rows(SESSIONS), schemas.ACTIVITY_LOG)
 
 
+@pytest.fixture
+def live(spark, history, configure, tmp_path) -> dict:
+    """The settings of a live job to which every ordinary user sends one outsized transfer."""
+    configure({**SMALL_TASKS, MIN_SLICE_SETTING: 1000})
+    transfer = {"date": day(3), "received_at": received(3), "data_transferred_mb": 9000.0}
+    records = [session(user_id=user_id, record_id=number, **transfer) for number, user_id in enumerate(USERS)]
+    source = write_parquet(tmp_path / "live.parquet", records, schemas.LIVE_ACTIVITY)
+    return {"spark": spark, "source": source, "history": history, "catalog": None, "output": f"{tmp_path}/out"}
+
+
+def rows_by_file(table: str) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in Path(table).rglob("part-*")]
+
+
 def most_rows_in_a_task(table: DataFrame) -> int:
     return table.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task.value_counts().max()
 
@@ -68,3 +85,9 @@ def test_the_history_behind_a_few_arrivals_is_spread_over_tasks(spark, log, conf
     arrivals = flag_sessions(log_of(spark, [session(user_id=user_id, date=day(3)) for user_id in USERS]))
     replayed = features_on_arrival(arrivals, ["log_id"], logged_visits(flag_sessions(log)))
     assert most_rows_in_a_task(replayed) <= len(USERS) / 8
+
+
+def test_live_features_are_built_and_updated_in_small_tasks(live):
+    job = FeatureUpkeep(**live)
+    assert job.run().count() == 4 * len(USERS) + 3
+    assert max(rows_by_file(job.features.path)) <= LARGEST_TASK
