@@ -15,7 +15,7 @@ from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import flag_sessions
 from daywatch.plans.reporting import PLAIN_PAYLOAD_SETTING, export_payloads
 from daywatch.sources.user_folders import UserFolder
-from daywatch.streaming.scoring import FeatureUpkeep
+from daywatch.streaming.scoring import FeatureUpkeep, LiveAlerts
 from tests.comparing import assert_same_rows
 from tests.made_up import HOT_USER, day, log_of, log_rows, received, session, write_parquet
 
@@ -91,3 +91,12 @@ def test_live_features_are_built_and_updated_in_small_tasks(live):
     job = FeatureUpkeep(**live)
     assert job.run().count() == 4 * len(USERS) + 3
     assert max(rows_by_file(job.features.path)) <= LARGEST_TASK
+
+
+@pytest.mark.parametrize("kind", [LiveAlerts])
+def test_live_records_are_scored_and_alerted_in_small_tasks(live, sample_dir, kind):
+    job = kind(**live, model=sample_dir, model_type="autoencoder")
+    job.run()
+    scores = rows_by_file(job.scores.path)
+    assert sum(scores) == len(USERS) and max(scores) <= len(USERS) / 8
+    assert sum(rows_by_file(job.alerts.path)) == job.scores.read().where("risk_level = 'High'").count()
