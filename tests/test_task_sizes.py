@@ -15,7 +15,7 @@ from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import flag_sessions
 from daywatch.plans.reporting import PLAIN_PAYLOAD_SETTING, export_payloads
 from daywatch.sources.user_folders import UserFolder
-from daywatch.streaming.scoring import FeatureUpkeep, LiveAlerts
+from daywatch.streaming.scoring import FeatureUpkeep, LiveAlerts, LiveScoring
 from tests.comparing import assert_same_rows
 from tests.made_up import HOT_USER, day, log_of, log_rows, received, session, write_parquet
 
@@ -93,7 +93,7 @@ def test_live_features_are_built_and_updated_in_small_tasks(live):
     assert max(rows_by_file(job.features.path)) <= LARGEST_TASK
 
 
-@pytest.mark.parametrize("kind", [LiveAlerts])
+@pytest.mark.parametrize("kind", [LiveAlerts, LiveScoring])
 def test_live_records_are_scored_and_alerted_in_small_tasks(live, sample_dir, kind):
     job = kind(**live, model=sample_dir, model_type="autoencoder")
     job.run()
