@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daywatch.functions.numeric import finite, percentage
 from daywatch.functions.sql import named, over
 from daywatch.functions.text import contains_any_case, has_file, initials
-from daywatch.operators.ordering import running_totals, top_per_user, with_position
+from daywatch.operators.ordering import running_totals, spread_users, top_per_user, with_position
 from daywatch.operators.profiles import REPORTED_IDENTITY, USER_DAY
 from daywatch.operators.sessions import attributable, is_grown, of_user, time_order
 from daywatch.schemas import IDENTITY
@@ -51,7 +51,8 @@ def dashboard_counters(features: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def recent_sessions(activity: DataFrame, count: int = RECENT_SESSIONS) -> DataFrame:
     """Each user's latest sessions, newest first, worded for display."""
-    latest = top_per_user(attributable(activity), [f"{key} DESC" for key in time_order(activity)], count)
+    order = time_order(activity)
+    latest = top_per_user(spread_users(attributable(activity), order), [f"{key} DESC" for key in order], count)
     return latest.select(
         "user_id",
         "position",

@@ -178,6 +178,14 @@ def with_position(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return running_totals(table, keys, order, sums={"position": "1L"})
 
 
+def spread_users(table: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The same rows, in tasks that are small enough to sort and hold whole users, or slices of a hot one."""
+    slices = plan_slices(table, ["user_id"], order)
+    if slices.rows <= _task_rows(table.sparkSession):
+        return table
+    return shuffle_by(slices.assign(table), slices.partitioning, slices.rows).drop("slice")
+
+
 def top_per_user(table: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Each user's first rows, with their `position`.
 

@@ -7,7 +7,7 @@ from daywatch.functions.numeric import finite
 from daywatch.functions.risk import report_level
 from daywatch.functions.sql import named
 from daywatch.functions.text import shorten
-from daywatch.operators.ordering import top_per_user
+from daywatch.operators.ordering import spread_users, top_per_user
 from daywatch.operators.profiles import REPORTED_IDENTITY
 from daywatch.operators.sessions import attributable, time_order
 
@@ -54,7 +54,8 @@ def top_risk_days(scored_days: DataFrame, count: int = TOP_DAYS) -> DataFrame:
 
 def anomalous_sessions(activity: DataFrame, count: int = LISTED_SESSIONS) -> DataFrame:
     """Each user's first sessions labelled 1, with texts cut to the width of the report's columns."""
-    return top_per_user(attributable(activity).where("is_anomaly = 1"), time_order(activity), count).select(
+    order = time_order(activity)
+    return top_per_user(spread_users(attributable(activity).where("is_anomaly = 1"), order), order, count).select(
         "user_id",
         "position",
         "log_id",

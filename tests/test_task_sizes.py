@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch import schemas
-from daywatch.operators.ordering import MIN_SLICE_SETTING, TASK_ROWS_SETTING
+from daywatch.operators import console, reports
+from daywatch.operators.ordering import MIN_SLICE_SETTING, TASK_ROWS_SETTING, top_per_user
 from daywatch.operators.profiles import logged_visits
 from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import flag_sessions
@@ -100,3 +101,17 @@ def test_live_records_are_scored_and_alerted_in_small_tasks(live, sample_dir, ki
     scores = rows_by_file(job.scores.path)
     assert sum(scores) == len(USERS) and max(scores) <= len(USERS) / 8
     assert sum(rows_by_file(job.alerts.path)) == job.scores.read().where("risk_level = 'High'").count()
+
+
+@pytest.mark.parametrize(("module", "name"), [(console, "recent_sessions"), (reports, "anomalous_sessions")])
+def test_no_task_sorts_a_whole_input_partition_for_a_listing(log, configure, monkeypatch, module, name):
+    def measured(table: DataFrame, *arguments) -> DataFrame:
+        sizes.append(most_rows_in_a_task(table))
+        return top_per_user(table, *arguments)
+
+    sizes, listing, sessions = [], getattr(module, name), log.withColumn("is_anomaly", F.lit(1))
+    expected = listing(sessions).toArrow()
+    configure(SMALL_TASKS)
+    monkeypatch.setattr(module, "top_per_user", measured)
+    assert_same_rows(listing(sessions), expected)
+    assert max(sizes) <= LARGEST_TASK
