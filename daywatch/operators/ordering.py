@@ -11,12 +11,14 @@ the number of tasks follows the number of rows.
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daywatch.functions.sql import BEFORE, RUNNING, columns, named, over
+from daywatch.session import default_settings
 from daywatch.workspace import materialize
 
 MIN_SLICE_SETTING = "spark.daywatch.minSliceRows"
@@ -25,6 +27,8 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 TASK_ROWS_SETTING = "spark.daywatch.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+# A scan holds its rows once at most, so it takes those of several sorting tasks.
+_SORTS_PER_SCAN = 4
 
 
 def _task_rows(spark: SparkSession) -> int:
@@ -43,6 +47,23 @@ def shuffle_by(table: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     return table.repartition(tasks_for(spark, rows), *keys) if rows > _task_rows(spark) else table.repartition(*keys)
 
 
+def sized_tasks(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Size the scans and groupings that are built and run within the block for about so many `rows`.
+
+    Left alone, a grouping has a fixed number of tasks, and a scan that feeds a wide shuffle holds its whole
+    split decoded. On a large table both spill. Settings that the session has chosen itself are kept.
+    """
+    if rows <= _task_rows(spark):
+        return nullcontext()
+    groupings = max(tasks_for(spark, rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks_for(spark, rows // _SORTS_PER_SCAN)),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(groupings),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    return default_settings(spark, settings)
+
+
 def _as_struct(expressions: Sequence[str]) -> str:
     fields = (f"'field_{place}', {expression}" for place, expression in enumerate(expressions or ["0"]))
     return f"named_struct({', '.join(fields)})"

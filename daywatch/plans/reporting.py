@@ -8,7 +8,7 @@ from daywatch.operators import console
 from daywatch.operators.alerts import alert_feed
 from daywatch.operators.documents import render_documents
 from daywatch.operators.features import daily_features
-from daywatch.operators.ordering import tasks_for
+from daywatch.operators.ordering import sized_tasks, tasks_for
 from daywatch.operators.payloads import payload_outlines, payload_pieces
 from daywatch.operators.reports import incident_reports
 from daywatch.operators.sessions import of_user
@@ -93,7 +93,8 @@ def export_payloads(spark: SparkSession, scored: str, activity: str, output: str
     rows = days.count() + sessions.count()
     buckets = tasks_for(spark, rows)
     compressed = rows > int(spark.conf.get(PLAIN_PAYLOAD_SETTING, str(DEFAULT_PLAIN_PAYLOAD_ROWS)))
-    UserFolder(spark, output).write_gathered(payload_pieces(days, sessions, tasks=buckets), buckets, compressed)
+    with sized_tasks(spark, rows):
+        UserFolder(spark, output).write_gathered(payload_pieces(days, sessions, tasks=buckets), buckets, compressed)
     return payload_outlines(days, sessions)
 
 

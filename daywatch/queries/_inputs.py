@@ -6,6 +6,7 @@ from daywatch.models.autoencoder import Autoencoder
 from daywatch.models.scoring import RiskModel
 from daywatch.models.store import load_model
 from daywatch.operators.features import daily_features
+from daywatch.operators.ordering import sized_tasks
 from daywatch.operators.sessions import flag_sessions
 from daywatch.sources.tables import DataFolder, write_table
 from daywatch.workspace import new_run_folder
@@ -48,5 +49,6 @@ def features_path(spark: SparkSession, data_dir: str) -> str:
 def scored_days_path(spark: SparkSession, data_dir: str) -> str:
     """Write the scored table for a job that reads it, and say where it is."""
     path = new_run_folder(spark, "scored")
-    write_table(scored_days(spark, data_dir), path)
+    with sized_tasks(spark, activity(spark, data_dir).count()):
+        write_table(scored_days(spark, data_dir), path)
     return path

@@ -1,6 +1,7 @@
 """A larger log gets more tasks rather than larger ones, however few shuffle partitions the session has."""
 
 import gzip
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch import schemas
-from daywatch.operators import console, reports
+from daywatch.operators import console, profiles, reports
 from daywatch.operators.ordering import MIN_SLICE_SETTING, TASK_ROWS_SETTING, top_per_user
 from daywatch.operators.profiles import logged_visits
 from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import flag_sessions
+from daywatch.plans import reporting
 from daywatch.plans.reporting import PLAIN_PAYLOAD_SETTING, export_payloads
+from daywatch.queries.reporting import user_activity_payloads
 from daywatch.sources.user_folders import UserFolder
 from daywatch.streaming.scoring import FeatureUpkeep, LiveAlerts, LiveScoring
 from tests.comparing import assert_same_rows
@@ -23,6 +26,7 @@ from tests.made_up import HOT_USER, day, log_of, log_rows, received, session, wr
 SMALL_TASKS = {TASK_ROWS_SETTING: 40, MIN_SLICE_SETTING: 1, "spark.sql.shuffle.partitions": 2}
 # Hashing deals users out unevenly.
 LARGEST_TASK = 120
+LARGEST_SCAN = 200
 USERS = [f"u{number}" for number in range(200)]
 SESSIONS = [
     session(user_id=user_id, date=day(offset), data_transferred_mb=float(offset + len(user_id)))
@@ -51,6 +55,40 @@ def live(spark, history, configure, tmp_path) -> dict:
     return {"spark": spark, "source": source, "history": history, "catalog": None, "output": f"{tmp_path}/out"}
 
 
+@pytest.fixture
+def crowd(spark, configure) -> list[dict]:
+    """One session each of far more users than one task per core should hold."""
+    configure({**SMALL_TASKS, MIN_SLICE_SETTING: 10**6, "spark.sql.files.openCostInBytes": 1})
+    # Adaptive execution would merge partitions as tiny as these.
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": 1})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1})
+    users = 2 * LARGEST_SCAN * spark.sparkContext.defaultParallelism
+    return [session(user_id=f"u{number}", date=day(0)) for number in range(users)]
+
+
+@pytest.fixture
+def task_sizes(monkeypatch):
+    """Note the most rows in a task of each table that a function is given."""
+
+    def watch(module, name: str) -> list[int]:
+        def measured(*arguments, **options):
+            sizes.extend(most_rows_in_a_task(table) for table in arguments if isinstance(table, DataFrame))
+            return function(*arguments, **options)
+
+        sizes, function = [], getattr(module, name)
+        monkeypatch.setattr(module, name, measured)
+        return sizes
+
+    return watch
+
+
+def write_small_files(folder: Path, rows: list[dict], schema) -> str:
+    folder.mkdir()
+    for start in range(0, len(rows), 40):
+        write_parquet(folder / f"{start}.parquet", rows[start : start + 40], schema)
+    return str(folder)
+
+
 def rows_by_file(table: str) -> list[int]:
     return [pq.read_metadata(file).num_rows for file in Path(table).rglob("part-*")]
 
@@ -81,6 +119,18 @@ def test_payloads_lie_in_small_compressed_files_and_are_found_by_user(spark, his
     assert [row.log_id for piece in found for row in piece.raw_sessions] == expected
 
 
+def test_the_log_behind_payloads_is_scanned_and_grouped_in_small_tasks(spark, crowd, task_sizes, sample_dir, tmp_path):
+    write_small_files(tmp_path / "activity_log.parquet", log_rows(crowd), schemas.ACTIVITY_LOG)
+    write_parquet(tmp_path / "file_catalog.parquet", [], schemas.FILE_CATALOG)
+    shutil.copy(f"{sample_dir}/risk_models.parquet", tmp_path)
+    scans, groupings = task_sizes(reporting, "payload_pieces"), task_sizes(profiles, "profiles_of")
+    settings = spark.conf.getAll
+    outlines = user_activity_payloads(spark, str(tmp_path)).toArrow()
+    assert outlines["session_count"].to_pylist() == [1] * len(crowd)
+    assert max(scans) <= LARGEST_SCAN and max(groupings) <= LARGEST_TASK
+    assert spark.conf.getAll == settings
+
+
 def test_the_history_behind_a_few_arrivals_is_spread_over_tasks(spark, log, configure):
     configure({**SMALL_TASKS, TASK_ROWS_SETTING: len(USERS)})
     arrivals = flag_sessions(log_of(spark, [session(user_id=user_id, date=day(3)) for user_id in USERS]))
