@@ -95,9 +95,12 @@ class MergeTable:
     snapshot_every: int = 50
     own_folders: OwnFolders = field(default_factory=OwnFolders)
 
+    def is_started(self) -> bool:
+        return self._latest_snapshot() is not None
+
     def start_with(self, rows: Callable[[], DataFrame], like: str | None = None) -> None:
         """Give the table its first rows, unless an earlier run already has. It gets as many buckets as `like` would."""
-        if self._latest_snapshot() is None:
+        if not self.is_started():
             self._write(rows(), "snapshots", BEFORE_FIRST_BATCH, size_in_bytes(self.spark, like) if like else 0)
 
     def merge(self, rows: DataFrame, batch: int) -> None:

@@ -17,6 +17,7 @@ from daywatch.models.store import load_model
 from daywatch.operators.alerts import raise_alerts
 from daywatch.operators.features import changed_features, current_baselines, with_features
 from daywatch.operators.lookups import look_up_computed, users_of
+from daywatch.operators.ordering import sized_tasks
 from daywatch.operators.profiles import DAY_SUMS, LIVE_RECORDS, USER_DAY, live_visits, logged_visits, profiles_of
 from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import ARRIVAL_ORDER, flag_sessions
@@ -70,6 +71,11 @@ def _visits_added(sessions: DataFrame, batch: int) -> DataFrame:
     return live_visits(sessions, added_in=f"{batch}L", last_received="max(received_at)")
 
 
+def _batch_rows(known: DataFrame, sessions: DataFrame) -> int:
+    """How many rows a batch works on: its records, and the earlier visits of their users."""
+    return known.select("user_id").union(sessions.select("user_id")).count()
+
+
 def _overtaken(known: DataFrame, sessions: DataFrame) -> DataFrame:
     """The users whose new records arrived before some already scored: `since` when, and the first batch of those."""
     earliest = sessions.groupBy("user_id").agg(*named(since="min(received_at)"))
@@ -95,18 +101,27 @@ class HistoryJob(RecordJob):
 
     def prepare(self) -> None:
         def first_visits() -> DataFrame:
-            visits = logged_visits(self._flagged(read_activity(self.spark, self.history)))
+            visits = logged_visits(self._flagged(log))
             return visits.withColumns(columns(added_in=f"{BEFORE_FIRST_BATCH}L", last_received="timestamp(NULL)"))
 
-        self.visits.start_with(first_visits, like=self.history)
+        if not self.visits.is_started():
+            log = read_activity(self.spark, self.history)
+            with sized_tasks(self.spark, log.count()):
+                self.visits.start_with(first_visits, like=self.history)
 
     def writes(self, records: DataFrame, batch: int) -> list[Write]:
         sessions, users = run_together(self.spark, lambda: self._flagged(records), lambda: users_of(records))
         known = self.visits.read(batch - 1, users)
-        return [
-            lambda: self.visits.merge(_visits_added(sessions, batch), batch),
-            lambda: self.update(sessions, known, batch),
-        ]
+
+        def write() -> None:
+            with sized_tasks(self.spark, _batch_rows(known, records)):
+                run_together(
+                    self.spark,
+                    lambda: self.visits.merge(_visits_added(sessions, batch), batch),
+                    lambda: self.update(sessions, known, batch),
+                )
+
+        return [write]
 
     def _flagged(self, activity: DataFrame) -> DataFrame:
         return flag_sessions(activity, read_catalog(self.spark, self.catalog) if self.catalog else None)

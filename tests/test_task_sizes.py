@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from daywatch import schemas
 from daywatch.operators import console, profiles, reports
-from daywatch.operators.ordering import MIN_SLICE_SETTING, TASK_ROWS_SETTING, top_per_user
+from daywatch.operators.ordering import MIN_SLICE_SETTING, TASK_ROWS_SETTING, Slices, top_per_user
 from daywatch.operators.profiles import logged_visits
 from daywatch.operators.replay import features_on_arrival
 from daywatch.operators.sessions import flag_sessions
 from daywatch.plans import reporting
 from daywatch.plans.reporting import PLAIN_PAYLOAD_SETTING, export_payloads
 from daywatch.queries.reporting import user_activity_payloads
+from daywatch.sources.incremental import MergeTable
 from daywatch.sources.user_folders import UserFolder
 from daywatch.streaming.scoring import FeatureUpkeep, LiveAlerts, LiveScoring
 from tests.comparing import assert_same_rows
@@ -56,12 +57,16 @@ def live(spark, history, configure, tmp_path) -> dict:
 
 
 @pytest.fixture
-def crowd(spark, configure) -> list[dict]:
-    """One session each of far more users than one task per core should hold."""
-    configure({**SMALL_TASKS, MIN_SLICE_SETTING: 10**6, "spark.sql.files.openCostInBytes": 1})
-    # Adaptive execution would merge partitions as tiny as these.
+def unmerged(configure) -> None:
+    """Keep adaptive execution from merging partitions as tiny as these."""
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": 1})
     configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1})
+
+
+@pytest.fixture
+def crowd(spark, configure, unmerged) -> list[dict]:
+    """One session each of far more users than one task per core should hold."""
+    configure({**SMALL_TASKS, MIN_SLICE_SETTING: 10**6, "spark.sql.files.openCostInBytes": 1})
     users = 2 * LARGEST_SCAN * spark.sparkContext.defaultParallelism
     return [session(user_id=f"u{number}", date=day(0)) for number in range(users)]
 
@@ -153,6 +158,14 @@ def test_live_records_are_scored_and_alerted_in_small_tasks(live, sample_dir, ki
     assert sum(rows_by_file(job.alerts.path)) == job.scores.read().where("risk_level = 'High'").count()
 
 
+def test_the_visits_behind_live_alerts_are_added_up_in_small_tasks(live, unmerged, task_sizes, sample_dir):
+    written, opening_totals = task_sizes(MergeTable, "_write"), task_sizes(Slices, "with_last_slice")
+    job = LiveAlerts(**live, model=sample_dir, model_type="autoencoder")
+    job.run()
+    assert job.visits.read().selectExpr("sum(sessions)").first()[0] == len(SESSIONS) + len(USERS)
+    assert max(written) <= LARGEST_TASK and max(opening_totals) <= LARGEST_TASK
+
+
 @pytest.mark.parametrize(("module", "name"), [(console, "recent_sessions"), (reports, "anomalous_sessions")])
 def test_no_task_sorts_a_whole_input_partition_for_a_listing(log, configure, monkeypatch, module, name):
     def measured(table: DataFrame, *arguments) -> DataFrame:
