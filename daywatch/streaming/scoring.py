@@ -76,6 +76,11 @@ def _batch_rows(known: DataFrame, sessions: DataFrame) -> int:
     return known.select("user_id").union(sessions.select("user_id")).count()
 
 
+def _profiles_after(known: DataFrame, sessions: DataFrame, batch: int, **extra: str) -> DataFrame:
+    """The daily profiles of a batch's users, once its records are added."""
+    return profiles_of(known.unionByName(_visits_added(sessions, batch)), _batch_rows(known, sessions), **extra)
+
+
 def _overtaken(known: DataFrame, sessions: DataFrame) -> DataFrame:
     """The users whose new records arrived before some already scored: `since` when, and the first batch of those."""
     earliest = sessions.groupBy("user_id").agg(*named(since="min(received_at)"))
@@ -138,7 +143,7 @@ class BaselineUpkeep(HistoryJob):
         return self._merge_table("baselines", BASELINES, "user_id")
 
     def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        days = profiles_of(known.unionByName(_visits_added(sessions, batch)), known.count(), live_records=LIVE_RECORDS)
+        days = _profiles_after(known, sessions, batch, live_records=LIVE_RECORDS)
         self.baselines.merge(current_baselines(days, live_records="sum(live_records)"), batch)
 
     def result(self) -> DataFrame:
@@ -157,16 +162,15 @@ class FeatureUpkeep(HistoryJob):
         return self._merge_table("features", LIVE_FEATURES, *USER_DAY)
 
     def prepare(self) -> None:
-        def first_features() -> DataFrame:
-            visits = self.visits.read()
-            return with_features(profiles_of(visits, visits.count()))
-
         HistoryJob.prepare(self)
-        self.features.start_with(first_features, like=self.visits.path)
+        if not self.features.is_started():
+            visits = self.visits.read()
+            rows = visits.count()
+            with sized_tasks(self.spark, rows):
+                self.features.start_with(lambda: with_features(profiles_of(visits, rows)), like=self.visits.path)
 
     def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        visits = known.unionByName(_visits_added(sessions, batch))
-        days = profiles_of(visits, known.count(), is_changed=f"max(added_in) = {batch}")
+        days = _profiles_after(known, sessions, batch, is_changed=f"max(added_in) = {batch}")
         self.features.merge(changed_features(days), batch)
 
     def result(self) -> DataFrame:

@@ -166,6 +166,15 @@ def test_the_visits_behind_live_alerts_are_added_up_in_small_tasks(live, unmerge
     assert max(written) <= LARGEST_TASK and max(opening_totals) <= LARGEST_TASK
 
 
+def test_a_batch_far_larger_than_its_history_updates_the_features_in_small_tasks(live, crowd, sample_dir, tmp_path):
+    records = [{**row, "record_id": number, "received_at": received(3)} for number, row in enumerate(crowd)]
+    source = write_parquet(tmp_path / "crowd.parquet", records, schemas.LIVE_ACTIVITY)
+    job = LiveScoring(**{**live, "source": source}, model=sample_dir, model_type="autoencoder")
+    assert job.run().count() == len(crowd)
+    changed = rows_by_file(f"{job.features.path}/changes")
+    assert sum(changed) == len(crowd) + 2 * len(USERS) and max(changed) <= LARGEST_TASK
+
+
 @pytest.mark.parametrize(("module", "name"), [(console, "recent_sessions"), (reports, "anomalous_sessions")])
 def test_no_task_sorts_a_whole_input_partition_for_a_listing(log, configure, monkeypatch, module, name):
     def measured(table: DataFrame, *arguments) -> DataFrame:
