@@ -1,6 +1,7 @@
 """The tables behind an analyst's console: who is monitored, and what each of them has been doing."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from daywatch.functions.numeric import finite, percentage
 from daywatch.functions.sql import named, over
 from daywatch.functions.text import contains_any_case, has_file, initials
-from daywatch.operators.ordering import running_totals, spread_users, top_per_user, with_position
+from daywatch.operators.ordering import Slices, running_totals, spread_users, top_per_user, with_position
 from daywatch.operators.profiles import REPORTED_IDENTITY, USER_DAY
 from daywatch.operators.sessions import attributable, is_grown, of_user, time_order
 from daywatch.schemas import IDENTITY
@@ -86,18 +87,22 @@ def user_timeline(activity: DataFrame, scored_days: DataFrame, user_id: str) ->
     )
 
 
-def timelines(activity: DataFrame, scored_days: DataFrame) -> DataFrame:
+def timelines(activity: DataFrame, scored_days: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Every user's sessions of a grown log, numbered in time order, each with the identity and risk of its day.
 
     Each day is sorted in just before its sessions and handed down to them, so the log is shuffled only once.
+    Given the `payloads.session_slices` of both tables, neither is counted and sampled again.
     """
     own = ("origin", "source_id", "user_id", "position", "date", "login_time", "is_anomaly")
     of_day = (*REPORTED_IDENTITY, "risk_score", "risk_level")
     days = scored_days.selectExpr(*USER_DAY, f"struct(-unix_date(date) AS age, {', '.join(of_day)}) AS day")
     entries = attributable(activity.unionByName(days, allowMissingColumns=True))
-    date, *within_day = time_order(activity)
-    order = [date, "isnull(day)", *within_day]
-    placed = running_totals(entries, ["user_id"], order, {"position": "bigint(isnull(day))"}, {"latest": "day"})
+    date, is_untimed, *within_day = time_order(activity)
+    # A day's null time sorts first. Sessions keep their very places, so cuts that were planned on them alone hold.
+    order = [date, f"isnull(day) AND {is_untimed}", *within_day]
+    slices = replace(slices, order=order) if slices else None
+    sums, minima = {"position": "bigint(isnull(day))"}, {"latest": "day"}
+    placed = running_totals(entries, ["user_id"], order, sums, minima, slices)
     handed_down = {name: f"IF(latest.age = -unix_date(date), latest.{name}, NULL)" for name in of_day}
     return placed.where("day IS NULL").select(*own, *named(**handed_down))
 

@@ -115,14 +115,14 @@ class Slices:
         return search.join(cuts, F.expr("_cut_index = _passed"), "left").selectExpr(*kept, number)
 
 
-def plan_slices(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+def plan_slices(table: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None) -> Slices:
     """Choose cuts so that no slice of a group is much larger than a quarter of a task.
 
-    `order` holds ascending SQL expressions. There are at most a few cuts per task. The table is counted
-    and sampled, so it should be cheap to scan.
+    `order` holds ascending SQL expressions. There are at most a few cuts per task. The table is sampled,
+    and counted unless `rows` says about how many will be sorted, so it should be cheap to scan.
     """
     conf = table.sparkSession.conf
-    rows = table.count()
+    rows = table.count() if rows is None else rows
     tasks = max(int(conf.get("spark.sql.shuffle.partitions")), rows // _task_rows(table.sparkSession))
     most_slices = SLICES_PER_PARTITION * tasks
     slice_rows = max(int(conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), rows // most_slices, 1)
@@ -155,16 +155,18 @@ def running_totals(
     order: Sequence[str],
     sums: Mapping[str, str],
     minima: Mapping[str, str] | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add sums and minima over each group's rows up to and including the current one.
 
     `sums` and `minima` map new column names to SQL expressions. Nulls are skipped, and a sum of
-    nothing is 0. `order` must tell the rows of a group apart.
+    nothing is 0. `order` must tell the rows of a group apart. `slices` that have been planned for the same
+    keys and order save counting and sampling the table.
     """
     minima = minima or {}
     aggregates = {name: f"sum(coalesce({value}, 0))" for name, value in sums.items()}
     aggregates |= {name: f"min({value})" for name, value in minima.items()}
-    slices = plan_slices(table, keys, order)
+    slices = slices or plan_slices(table, keys, order)
     sliced = slices.assign(table)
     in_slice = over(slices.partitioning, order, RUNNING)
     gathered = shuffle_by(sliced, slices.partitioning, slices.rows) if slices.partitioning else sliced
@@ -201,9 +203,10 @@ def with_position(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def spread_users(table: DataFrame, order: Sequence[str]) -> DataFrame:
     """The same rows, in tasks that are small enough to sort and hold whole users, or slices of a hot one."""
-    slices = plan_slices(table, ["user_id"], order)
-    if slices.rows <= _task_rows(table.sparkSession):
+    rows = table.count()
+    if rows <= _task_rows(table.sparkSession):
         return table
+    slices = plan_slices(table, ["user_id"], order, rows)
     return shuffle_by(slices.assign(table), slices.partitioning, slices.rows).drop("slice")
 
 

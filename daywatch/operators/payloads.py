@@ -1,6 +1,7 @@
 """Each user's whole activity as nested records, ready to be written as JSON."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from daywatch import schemas
 from daywatch.functions.numeric import json_safe
 from daywatch.functions.sql import BEFORE, columns, named, over
 from daywatch.operators.lookups import user_bucket
-from daywatch.operators.ordering import plan_slices, tasks_for
+from daywatch.operators.ordering import Slices, plan_slices, tasks_for
 from daywatch.operators.reports import EARLIEST_IDENTITY
 from daywatch.operators.sessions import attributable, time_order
 
@@ -26,8 +27,22 @@ def _in_order(entry: str) -> str:
     return f"sort_array(collect_list({entry})).item"
 
 
+def session_slices(scored_days: DataFrame, activity: DataFrame) -> Slices:
+    """Where busy accounts are cut along their time order, for any job that sorts the days in among the sessions.
+
+    The cuts follow the attributable sessions alone, while `rows` is the size of both tables together.
+    """
+    rows, attributable_rows = activity.selectExpr("count(*)", "count(user_id, date)").first()
+    slices = plan_slices(attributable(activity), ["user_id"], time_order(activity), attributable_rows)
+    return replace(slices, rows=rows + scored_days.count())
+
+
 def payload_pieces(
-    scored_days: DataFrame, activity: DataFrame, sessions_per_piece: int = SESSIONS_PER_PIECE, tasks: int | None = None
+    scored_days: DataFrame,
+    activity: DataFrame,
+    sessions_per_piece: int = SESSIONS_PER_PIECE,
+    tasks: int | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Each user's `metadata`, `daily_activity` and `raw_sessions`, with JSON-safe numbers, in one shuffle.
 
@@ -36,9 +51,10 @@ def payload_pieces(
 
     Each of the `tasks` makes the pieces of one of as many buckets of users, so they can be written by
     bucket where they are. Only the later slices of a busy account go to the tasks that follow.
+    Given the `session_slices` of both tables, the log is not counted and sampled again.
     """
     sessions, order = json_safe(attributable(activity)), time_order(activity)
-    slices = plan_slices(sessions, ["user_id"], order)
+    slices = slices or plan_slices(sessions, ["user_id"], order)
     day = _entry("date", [*schemas.FEATURES.names, "risk_score", "risk_level"])
     days = json_safe(scored_days).selectExpr("user_id", "0 AS slice", f"{day} AS day")
     identity = ", ".join(f"day.item.{name}" for name in schemas.IDENTITY)

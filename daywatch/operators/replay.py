@@ -26,18 +26,23 @@ _PLACE = (*USER_DAY, "login_location")
 
 
 def features_on_arrival(
-    sessions: DataFrame, order: Sequence[str], history: DataFrame | None = None, keep: Sequence[str] = ()
+    sessions: DataFrame,
+    order: Sequence[str],
+    history: DataFrame | None = None,
+    keep: Sequence[str] = (),
+    session_rows: int | None = None,
+    history_rows: int | None = None,
 ) -> DataFrame:
     """The calendar-frame features of each flagged session, over the sessions up to and including it.
 
     `order` names the columns that give the arrival order and tell sessions apart. `history` holds
     visits that precede all the sessions. The result has the `order` and `keep` columns, user, date
-    and the six features.
+    and the six features. Both tables are counted to size the tasks, unless their rows are given.
     """
     arrivals = attributable(sessions).select(
         *order, *keep, *_PLACE, *named(**DAY_SUMS, earliest_login_hour="login_hour", is_arrival="true")
     )
-    slices = plan_slices(arrivals, ["user_id"], order)
+    slices = plan_slices(arrivals, ["user_id"], order, session_rows)
     arrivals = slices.assign(arrivals)
 
     parts, rows = [arrivals], slices.rows
@@ -46,7 +51,7 @@ def features_on_arrival(
     if history is not None:
         parts.append(_known_before(history, slices))
         # Unlike most sessions, a visit may well be copied to every day of the week that it opens.
-        rows += WEEK_DAYS * history.count()
+        rows += WEEK_DAYS * (history.count() if history_rows is None else history_rows)
     entries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
     # Opening totals come first, oldest day first, and then the arrivals. Opening totals of one day tie,

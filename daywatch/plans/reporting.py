@@ -8,8 +8,8 @@ from daywatch.operators import console
 from daywatch.operators.alerts import alert_feed
 from daywatch.operators.documents import render_documents
 from daywatch.operators.features import daily_features
-from daywatch.operators.ordering import sized_tasks, tasks_for
-from daywatch.operators.payloads import payload_outlines, payload_pieces
+from daywatch.operators.ordering import Slices, sized_tasks, tasks_for
+from daywatch.operators.payloads import payload_outlines, payload_pieces, session_slices
 from daywatch.operators.reports import incident_reports
 from daywatch.operators.sessions import of_user
 from daywatch.sources.features_table import read_features
@@ -84,17 +84,21 @@ def export_incident_documents(spark: SparkSession, documents: str, output: str)
     return write_text_files(stored.selectExpr(f"{name} AS file_name", "document AS text"), output)
 
 
-def export_payloads(spark: SparkSession, scored: str, activity: str, output: str) -> DataFrame:
+def export_payloads(
+    spark: SparkSession, scored: str, activity: str, output: str, slices: Slices | None = None
+) -> DataFrame:
     """Write every user's scored days and raw sessions as JSON, and return an outline of each payload.
 
     JSON takes some thirty times the space of the log in Parquet, so all but small exports are gzip files.
     """
     days, sessions = read_table(spark, scored, schemas.SCORED_DAYS), read_activity(spark, activity)
-    rows = days.count() + sessions.count()
+    slices = slices or session_slices(days, sessions)
+    rows = slices.rows
     buckets = tasks_for(spark, rows)
     compressed = rows > int(spark.conf.get(PLAIN_PAYLOAD_SETTING, str(DEFAULT_PLAIN_PAYLOAD_ROWS)))
     with sized_tasks(spark, rows):
-        UserFolder(spark, output).write_gathered(payload_pieces(days, sessions, tasks=buckets), buckets, compressed)
+        pieces = payload_pieces(days, sessions, tasks=buckets, slices=slices)
+        UserFolder(spark, output).write_gathered(pieces, buckets, compressed)
     return payload_outlines(days, sessions)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daywatch.models.store import load_model
 from daywatch.operators.console import timelines
 from daywatch.operators.documents import render_documents
-from daywatch.operators.payloads import payload_pieces
+from daywatch.operators.payloads import payload_pieces, session_slices
 from daywatch.operators.reports import incident_reports
 from daywatch.operators.sessions import of_user
 from daywatch.plans.reporting import UnknownUserError, export_payloads, write_incident_reports
@@ -87,9 +87,11 @@ def ingest_and_review(
     job.run()
     scored, activity = f"{output}/scored", job.activity.path
     days = score_features(spark, job.features.path, model, scored, model_type)
+    sessions = read_activity(spark, activity)
+    slices = session_slices(days, sessions)
     run_together(
         spark,
-        lambda: export_payloads(spark, scored, activity, f"{output}/payloads"),
+        lambda: export_payloads(spark, scored, activity, f"{output}/payloads", slices),
         lambda: write_incident_reports(spark, scored, activity, f"{output}/reports"),
     )
-    return timelines(read_activity(spark, activity), days)
+    return timelines(sessions, days, slices)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,10 +35,13 @@ class AppendTable:
     path: str
     schema: StructType
 
-    def start_with(self, rows: Callable[[], DataFrame]) -> None:
-        """Give the table its first rows, unless an earlier run already has."""
-        if not self.has("start"):
-            self.append(rows(), "start")
+    def start_with(self, rows: Callable[[], DataFrame]) -> int | None:
+        """Give the table its first rows and say how many they are, unless an earlier run already has."""
+        if self.has("start"):
+            return None
+        written = Observation()
+        self.append(rows().observe(written, F.count("*").alias("rows")), "start")
+        return written.get["rows"]
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         write_table(rows.selectExpr(*self.schema.names), f"{self.path}/batch={batch}")

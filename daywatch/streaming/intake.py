@@ -69,10 +69,14 @@ class ActivityAppender(RecordJob):
         return self._append_table("activity", schemas.GROWN_ACTIVITY)
 
     def prepare(self) -> None:
-        self.activity.start_with(lambda: logged_rows(read_activity(self.spark, self.history)))
+        self._copy_history()
 
     def writes(self, records: DataFrame, batch: int) -> list[Write]:
         return [lambda: self.activity.append(live_rows(records), batch)]
 
     def result(self) -> DataFrame:
         return self.activity.read()
+
+    def _copy_history(self) -> int | None:
+        """Start `activity` and say how many rows that took; None if an earlier run has started it."""
+        return self.activity.start_with(lambda: logged_rows(read_activity(self.spark, self.history)))

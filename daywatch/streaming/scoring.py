@@ -7,6 +7,7 @@ batch opens only the buckets of its own users, and adds its own visits for the b
 from abc import abstractmethod
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -67,18 +68,25 @@ BASELINES = schema(
 )
 
 
+class BatchRows(NamedTuple):
+    """How many rows a batch works on: its records, and the earlier visits of their users."""
+
+    records: int
+    visits: int
+
+
 def _visits_added(sessions: DataFrame, batch: int) -> DataFrame:
     return live_visits(sessions, added_in=f"{batch}L", last_received="max(received_at)")
 
 
-def _batch_rows(known: DataFrame, sessions: DataFrame) -> int:
-    """How many rows a batch works on: its records, and the earlier visits of their users."""
-    return known.select("user_id").union(sessions.select("user_id")).count()
+def _batch_rows(known: DataFrame, sessions: DataFrame) -> BatchRows:
+    rows = known.selectExpr("false AS is_new").union(sessions.selectExpr("true AS is_new"))
+    return BatchRows(*rows.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first())
 
 
-def _profiles_after(known: DataFrame, sessions: DataFrame, batch: int, **extra: str) -> DataFrame:
-    """The daily profiles of a batch's users, once its records are added."""
-    return profiles_of(known.unionByName(_visits_added(sessions, batch)), _batch_rows(known, sessions), **extra)
+def _profiles_after(known: DataFrame, added: DataFrame, rows: BatchRows, **extra: str) -> DataFrame:
+    """The daily profiles of a batch's users, once its visits are added."""
+    return profiles_of(known.unionByName(added), sum(rows), **extra)
 
 
 def _overtaken(known: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -101,17 +109,22 @@ class HistoryJob(RecordJob):
         return self._merge_table("visits", VISITS)
 
     @abstractmethod
-    def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        """Write the results of a batch of flagged records, given the visits of their users before it."""
+    def update(self, sessions: DataFrame, known: DataFrame, batch: int, rows: BatchRows) -> None:
+        """Write the results of a batch of flagged records, given the visits of their users before it.
+
+        The batch's own visits have been stored by now.
+        """
+
+    def prepare(self, history_rows: int | None = None) -> None:
+        """Condense the history into visits. It is counted to size the tasks, unless `history_rows` is given."""
 
-    def prepare(self) -> None:
         def first_visits() -> DataFrame:
             visits = logged_visits(self._flagged(log))
             return visits.withColumns(columns(added_in=f"{BEFORE_FIRST_BATCH}L", last_received="timestamp(NULL)"))
 
         if not self.visits.is_started():
             log = read_activity(self.spark, self.history)
-            with sized_tasks(self.spark, log.count()):
+            with sized_tasks(self.spark, log.count() if history_rows is None else history_rows):
                 self.visits.start_with(first_visits, like=self.history)
 
     def writes(self, records: DataFrame, batch: int) -> list[Write]:
@@ -119,12 +132,10 @@ class HistoryJob(RecordJob):
         known = self.visits.read(batch - 1, users)
 
         def write() -> None:
-            with sized_tasks(self.spark, _batch_rows(known, records)):
-                run_together(
-                    self.spark,
-                    lambda: self.visits.merge(_visits_added(sessions, batch), batch),
-                    lambda: self.update(sessions, known, batch),
-                )
+            rows = _batch_rows(known, records)
+            with sized_tasks(self.spark, sum(rows)):
+                self.visits.merge(_visits_added(sessions, batch), batch)
+                self.update(sessions, known, batch, rows)
 
         return [write]
 
@@ -142,8 +153,8 @@ class BaselineUpkeep(HistoryJob):
     def baselines(self) -> MergeTable:
         return self._merge_table("baselines", BASELINES, "user_id")
 
-    def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        days = _profiles_after(known, sessions, batch, live_records=LIVE_RECORDS)
+    def update(self, sessions: DataFrame, known: DataFrame, batch: int, rows: BatchRows) -> None:
+        days = _profiles_after(known, self.visits.changes(batch), rows, live_records=LIVE_RECORDS)
         self.baselines.merge(current_baselines(days, live_records="sum(live_records)"), batch)
 
     def result(self) -> DataFrame:
@@ -161,16 +172,16 @@ class FeatureUpkeep(HistoryJob):
     def features(self) -> MergeTable:
         return self._merge_table("features", LIVE_FEATURES, *USER_DAY)
 
-    def prepare(self) -> None:
-        HistoryJob.prepare(self)
+    def prepare(self, history_rows: int | None = None) -> None:
+        HistoryJob.prepare(self, history_rows)
         if not self.features.is_started():
             visits = self.visits.read()
             rows = visits.count()
             with sized_tasks(self.spark, rows):
                 self.features.start_with(lambda: with_features(profiles_of(visits, rows)), like=self.visits.path)
 
-    def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
-        days = _profiles_after(known, sessions, batch, is_changed=f"max(added_in) = {batch}")
+    def update(self, sessions: DataFrame, known: DataFrame, batch: int, rows: BatchRows) -> None:
+        days = _profiles_after(known, self.visits.changes(batch), rows, is_changed=f"max(added_in) = {batch}")
         self.features.merge(changed_features(days), batch)
 
     def result(self) -> DataFrame:
@@ -201,13 +212,14 @@ class LiveAlerts(HistoryJob):
     def risk_model(self) -> RiskModel:
         return load_model(self.spark, self.model, self.model_type)
 
-    def prepare(self) -> None:
-        steps = [lambda: self.risk_model, super().prepare]
+    def prepare(self, history_rows: int | None = None) -> None:
+        steps = [lambda: self.risk_model, partial(super().prepare, history_rows)]
         if self.earlier_alerts:
             steps.append(partial(self.alerts.start_with, lambda: read_alerts(self.spark, self.earlier_alerts)))
         run_together(self.spark, *steps)
 
-    def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
+    def update(self, sessions: DataFrame, known: DataFrame, batch: int, rows: BatchRows) -> None:
+        arrival_rows, known_rows = rows
         arrivals = sessions.withColumns(columns(added_in=f"{batch}L", is_due="true"))
         overtaken = _overtaken(known, sessions)
         replay_from = overtaken.selectExpr("min(replay_from)").first()[0] if batch else None
@@ -218,8 +230,10 @@ class LiveAlerts(HistoryJob):
             again = self._flagged(again).withColumns(columns(is_due="received_at >= since"))
             arrivals = arrivals.union(again.select(*arrivals.columns))
             known = look_up_computed(known, overtaken, "user_id").where("(added_in >= replay_from) IS NOT TRUE")
+            arrival_rows, known_rows = _batch_rows(known, arrivals)
 
-        features = features_on_arrival(arrivals, ARRIVAL_ORDER, known, keep=[*_QUOTED, "added_in", "is_due"])
+        keep = [*_QUOTED, "added_in", "is_due"]
+        features = features_on_arrival(arrivals, ARRIVAL_ORDER, known, keep, arrival_rows, known_rows)
         scored = self.risk_model.score(features.where("is_due"))
         self.scores.merge(scored.withColumns(columns(alert_triggered="risk_level = 'High'")), batch)
         self._write_alerts(self.scores.changes(batch), batch)
@@ -244,17 +258,18 @@ class LiveScoring(LiveAlerts, FeatureUpkeep, ActivityAppender):
     Every batch job can read `activity` in place of a log, and `features` in place of a features table.
     """
 
-    def prepare(self) -> None:
-        run_together(self.spark, super().prepare, lambda: ActivityAppender.prepare(self))
+    def prepare(self, history_rows: int | None = None) -> None:
+        copied_rows = self._copy_history()
+        super().prepare(copied_rows or history_rows)
 
     def writes(self, records: DataFrame, batch: int) -> list[Write]:
         return [*super().writes(records, batch), *ActivityAppender.writes(self, records, batch)]
 
-    def update(self, sessions: DataFrame, known: DataFrame, batch: int) -> None:
+    def update(self, sessions: DataFrame, known: DataFrame, batch: int, rows: BatchRows) -> None:
         run_together(
             self.spark,
-            lambda: LiveAlerts.update(self, sessions, known, batch),
-            lambda: FeatureUpkeep.update(self, sessions, known, batch),
+            lambda: LiveAlerts.update(self, sessions, known, batch, rows),
+            lambda: FeatureUpkeep.update(self, sessions, known, batch, rows),
         )
 
     def result(self) -> DataFrame:
