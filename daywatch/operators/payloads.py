fetch_user_payload: stop rereading the user's rows and payload

Symptom: One user's payload searched the whole activity table three times, and its JSON was parsed four times.
Evidence: The count, the sample and the sort each read the same 2,354,255 rows, and the features were read twice. Each of the three sections, and the positions, scanned the 190 MB payload.
Fix: Each source is read once and shared. The user's sessions and scored days are kept in the shared folder for the run, and all three sections are unpacked in one pass over the pieces.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1988 -> 2055 s, shuffle 3.66 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 11.43 -> 7.15 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 262 -> 262 MB; at 6 GB of input CPU 7258 -> 7084 s, shuffle 22.56 -> 21.43 GB, spill 0.00 -> 0.00 GB, read 68.65 -> 42.91 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 363 -> 398 MB; with hot keys, at 1 GB of input CPU 2270 -> 1724 s, shuffle 5.31 -> 5.15 GB, spill 0.21 -> 0.21 GB, read 10.53 -> 6.85 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 480 -> 480 MB.

@@ -95,16 +95,19 @@ def payload_entries(pieces: DataFrame) -> DataFrame:
     """One row per entry of the payloads, with its `section` and `position`; the fields that it lacks are null."""
     # The window sees one number per piece.
     earlier = f"coalesce(sum(size(raw_sessions)) {over(['user_id'], ['piece'], BEFORE)}, 0) AS earlier"
-    placed = pieces.join(pieces.selectExpr("user_id", "piece", earlier), ["user_id", "piece"])
-
-    def section(rows: DataFrame, name: str, items: str, before: str = "0L") -> DataFrame:
-        entries = rows.selectExpr(f"{before} AS before", f"posexplode({items}) AS (place, item)")
-        return entries.selectExpr(f"'{name}' AS section", "before + place + 1 AS position", "item.*")
-
+    placed = pieces.join(pieces.selectExpr("user_id", "piece", earlier), ["user_id", "piece"], "left")
     fields = dict.fromkeys([*schemas.FEATURES.names, "risk_score", "risk_level", *schemas.ACTIVITY_FIELDS])
-    return (
-        section(pieces, "metadata", "array_compact(array(metadata))")
-        .unionByName(section(pieces, "daily_activity", "daily_activity"), allowMissingColumns=True)
-        .unionByName(section(placed, "raw_sessions", "raw_sessions", "earlier"), allowMissingColumns=True)
-        .select("section", "position", *fields)
+
+    def section(name: str, items: str, before: str = "0L") -> str:
+        own = pieces.selectExpr(f"inline({items})").columns
+        values = ", ".join(f"item.{field} AS {field}" if field in own else f"NULL AS {field}" for field in fields)
+        entry = f"struct('{name}' AS section, {before} + place + 1 AS position, {values})"
+        return f"transform(coalesce({items}, array()), (item, place) -> {entry})"
+
+    # A union of the sections would read and parse the pieces once for each.
+    sections = (
+        section("metadata", "array_compact(array(metadata))"),
+        section("daily_activity", "daily_activity"),
+        section("raw_sessions", "raw_sessions", "earlier"),
     )
+    return placed.selectExpr(f"inline(concat({', '.join(sections)}))")

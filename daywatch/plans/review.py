@@ -45,9 +45,10 @@ def fresh_payload(
     A user without a dated session is an error; with `unknown_ok`, their payload has no pieces.
     """
     days, sessions = read_features(spark, features, user_id), of_user(read_activity(spark, activity), user_id)
-    scored = load_model(spark, model, model_type).score(days)
-    _is_known(days, user_id, unknown_ok)
-    pieces = payload_pieces(scored, sessions)
+    scored = materialize(load_model(spark, model, model_type).score(days))
+    _is_known(scored, user_id, unknown_ok)
+    # The sessions are counted, sampled and sorted, and each of these would search the whole log for them.
+    pieces = payload_pieces(scored, materialize(sessions))
     write_json(pieces, output)
     return spark.read.schema(pieces.schema).options(**JSON_OPTIONS).json(output)
 

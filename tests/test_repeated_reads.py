@@ -78,6 +78,15 @@ def inputs(spark, sample_dir, tmp_path) -> dict:
     }
 
 
+@pytest.fixture
+def stored(inputs, tmp_path) -> dict:
+    """Where a job for one user reads and writes."""
+    days = [session(user_id=HOT_USER, date=day(offset)) for offset in range(6)]
+    features = write_parquet(tmp_path / "features.parquet", days, schemas.FEATURES)
+    shared = {name: inputs[name] for name in ("spark", "model", "model_type", "output")}
+    return {**shared, "activity": inputs["history"], "features": features}
+
+
 def test_the_history_is_read_only_to_be_copied_and_condensed(inputs, reads):
     reads.watch("read_activity", intake, scoring)
     for _ in range(2):
@@ -133,3 +142,30 @@ def test_shared_cuts_keep_each_day_ahead_of_its_untimed_and_repeated_sessions(sp
     expected = [(1, 10, 0.0), (2, 0, 0.0), (3, 40, 1.0), (4, 7, 2.0), (5, 7, 2.0), (6, 70, None)]
     for found in (timelines(log, days, slices), timelines(log, days)):
         assert sorted(found.select("position", "source_id", "risk_score").collect()) == expected
+
+
+@pytest.mark.parametrize(("reader", "rows"), [("read_activity", len(SESSIONS)), ("read_features", 6)])
+def test_a_fresh_payload_reads_each_table_once(stored, reads, reader, rows):
+    reads.watch(reader, review)
+    pieces = review.fresh_payload(user_id=HOT_USER, **stored).collect()
+    assert sum(len(piece.raw_sessions) for piece in pieces) == 48
+    assert reads.rows.value == rows
+
+
+def test_a_payload_is_parsed_once_for_its_positions_and_once_for_its_entries(stored, reads):
+    pieces = review.fresh_payload(user_id=HOT_USER, **stored)
+    assert len(payloads.payload_entries(reads.of(pieces)).collect()) == 1 + 6 + 48
+    assert reads.rows.value == 2 * pieces.count()
+
+
+def test_payload_entries_keep_repeats_null_fields_and_days_without_a_user(spark):
+    scored = [session(user_id=None, name=None, risk_score=5.0)]
+    pieces = payloads.payload_pieces(small_table(spark, scored, schemas.SCORED_DAYS), log_of(spark, ODD_SESSIONS), 2)
+    entries = payloads.payload_entries(pieces).select("section", "position", "user_id", "login_time", "risk_score")
+    times = ["", None, None, *["09:00:00"] * 3]
+    assert sorted(entries.collect()) == [
+        ("daily_activity", 1, None, None, 5.0),
+        ("metadata", 1, None, None, None),
+        *(("raw_sessions", place, "u1", time, None) for place, time in enumerate(times, start=1)),
+    ]
+    assert payloads.payload_entries(pieces.limit(0)).isEmpty()
