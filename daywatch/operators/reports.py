@@ -52,6 +52,13 @@ def top_risk_days(scored_days: DataFrame, count: int = TOP_DAYS) -> DataFrame:
     )
 
 
+def listable_sessions(activity: DataFrame) -> DataFrame:
+    """The rows and columns of a log that `anomalous_sessions` needs."""
+    shown = ("log_id", "files_accessed", "data_transferred_mb", "usb_connected", "login_location", "ip_address")
+    needed = {"user_id", "is_anomaly", *time_order(activity), *shown, "application_used"}
+    return attributable(activity).where("is_anomaly = 1").select([name for name in activity.columns if name in needed])
+
+
 def anomalous_sessions(activity: DataFrame, count: int = LISTED_SESSIONS) -> DataFrame:
     """Each user's first sessions labelled 1, with texts cut to the width of the report's columns."""
     order = time_order(activity)

@@ -11,7 +11,7 @@ from daywatch.models.store import load_model
 from daywatch.operators.console import timelines
 from daywatch.operators.documents import render_documents
 from daywatch.operators.payloads import payload_pieces, session_slices
-from daywatch.operators.reports import incident_reports
+from daywatch.operators.reports import incident_reports, listable_sessions
 from daywatch.operators.sessions import of_user
 from daywatch.plans.reporting import UnknownUserError, export_payloads, write_incident_reports
 from daywatch.plans.scoring import score_features
@@ -69,7 +69,9 @@ def fresh_report(
     """
     days, sessions = read_features(spark, features, user_id), of_user(read_activity(spark, activity), user_id)
     risk_model = load_model(spark, model, model_type)
-    report = materialize(incident_reports(materialize(risk_model.score(days)), sessions))
+    # These are counted, perhaps sampled, and ranked, and each of those would search the whole log for them.
+    listable = materialize(listable_sessions(sessions))
+    report = materialize(incident_reports(materialize(risk_model.score(days)), listable))
     if _is_known(report, user_id, unknown_ok):
         UserFolder(spark, output).replace_user(user_id, render_documents(report))
     return report.withColumn("model_type", F.lit(risk_model.model_type))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch import schemas
-from daywatch.operators import payloads
+from daywatch.operators import payloads, reports
 from daywatch.operators.console import timelines
 from daywatch.operators.ordering import MIN_SLICE_SETTING, TASK_ROWS_SETTING, spread_users
 from daywatch.plans import reporting, review
@@ -169,3 +169,21 @@ def test_payload_entries_keep_repeats_null_fields_and_days_without_a_user(spark)
         *(("raw_sessions", place, "u1", time, None) for place, time in enumerate(times, start=1)),
     ]
     assert payloads.payload_entries(pieces.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("task_rows", [10, 1000], ids=["spread", "whole"])
+def test_a_fresh_report_reads_the_log_once(stored, reads, configure, task_rows):
+    configure({TASK_ROWS_SETTING: task_rows})
+    reads.watch("read_activity", review)
+    (report,) = review.fresh_report(user_id=HOT_USER, **stored).collect()
+    labelled = [row["log_id"] for row in log_rows(SESSIONS) if row["user_id"] == HOT_USER and row["is_anomaly"]]
+    assert [row.log_id for row in report.anomalous_sessions] == labelled[:10]
+    assert reads.rows.value == len(SESSIONS)
+
+
+@pytest.mark.parametrize(("label", "log_ids"), [(1, [10, 0, 40, 7, 7, 70]), (0, []), (None, [])])
+def test_listable_sessions_give_the_same_listing_as_the_whole_log(spark, label, log_ids):
+    log = log_of(spark, [{**row, "is_anomaly": label} for row in ODD_SESSIONS])
+    listing = sorted(reports.anomalous_sessions(reports.listable_sessions(log)).collect())
+    assert listing == sorted(reports.anomalous_sessions(log).collect())
+    assert [row.log_id for row in listing] == log_ids
